@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 FULL_STOP = "。"
 
 # Every code point with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+_WHITE_SPACE_POINTS = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 # A run of letters and digits of any script but Han, as a Java pattern.
 LETTER_RUN = r"[\p{L}\p{N}&&\P{IsHan}]+"
@@ -38,7 +39,7 @@ def fold_case(text: Column | str) -> Column:
 def substrings(text: Column, longest: int) -> Column:
     """The distinct substrings of up to `longest` code points, found in linear time."""
     by_length = [
-        F.regexp_extract_all(text, F.lit(rf"(?=([\x{{0}}-\x{{10FFFF}}]{{{n}}}))(?s:.)"), 1)
+        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
         for n in range(1, longest + 1)
     ]
     return F.array_distinct(F.concat(*by_length))

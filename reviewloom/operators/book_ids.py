@@ -1,0 +1,207 @@
+"""Settle clashes between the ids of incoming books and those in the catalogue.
+
+An id that is already held under another title gets a `9` appended. All work is done on *claims*,
+one per upload and book id, never on the reviews themselves. An id can only ever meet the ids that
+differ from it in their trailing nines, so each such *family* is settled on its own in one row.
+A family has at most one id per length, which bounds it by the length of its longest id.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewloom.functions.arrays import bind, or_empty
+from reviewloom.operators.catalogue import current_books
+from reviewloom.operators.joins import skew_join
+from reviewloom.operators.ranking import first_per_key, top_k
+from reviewloom.operators.reviews import is_valid
+from reviewloom.schemas import BOOK_FIELDS
+
+SUFFIX = "9"
+
+_CLAIM = "struct<upload_id:string, seq:bigint, book_title:string>"
+_OUTCOME = f"struct<book_id:string, holder:{_CLAIM}, next_holder:{_CLAIM}>"
+
+
+def book_claims(reviews: DataFrame) -> DataFrame:
+    """Per upload and book id: its first row's `seq` and fields, `raw_rows` and `valid_rows`.
+
+    Rows without an id form a claim too, so that the claims of an upload add up to its rows.
+    """
+    first_row = F.min_by(F.struct("seq", *BOOK_FIELDS[1:]), "seq")
+    return (
+        reviews.groupBy("upload_id", "book_id")
+        .agg(
+            first_row.alias("first_row"),
+            F.count("*").alias("raw_rows"),
+            F.count_if(is_valid()).alias("valid_rows"),
+        )
+        .select("upload_id", "book_id", "first_row.*", "raw_rows", "valid_rows")
+    )
+
+
+def remap_claims(claims: DataFrame, books: DataFrame) -> DataFrame:
+    """Check each claim against the catalogue alone, adding `remapped` and `final_id`."""
+    checked = _with_clash(claims, books, "book_id", "remapped")
+    return checked.withColumn("final_id", _final_id())
+
+
+def with_conflicts(remapped: DataFrame, books: DataFrame) -> DataFrame:
+    """Add `still_conflicts`: whether a claim's final id is held under another title too."""
+    return _with_clash(remapped, books, "final_id", "still_conflicts")
+
+
+def settle_in_order(claims: DataFrame, books: DataFrame) -> DataFrame:
+    """Settle claims as if their uploads were loaded one after another, by `upload_id`.
+
+    Adds `remapped`, `final_id`, and `new_book` if the claim's upload is the one to catalogue that
+    id. Books remember which upload added them, so the outcome is the same when a stopped run has
+    already stored them.
+    """
+    holders = _holders(_deciding_claims(claims), books)
+
+    def is_own(holder: str) -> Column:
+        return F.col(holder)["upload_id"].eqNullSafe(F.col("upload_id"))
+
+    remapped = _has_other_title(F.col("holder")) & ~is_own("holder")
+    new_book = F.when(F.col("remapped"), is_own("next_holder")).otherwise(is_own("holder"))
+    return (
+        skew_join(claims, holders, "book_id", "left")
+        .withColumn("remapped", remapped)
+        .withColumns({"final_id": _final_id(), "new_book": new_book})
+        .drop("holder", "next_holder")
+    )
+
+
+def resolve_chains(claims: DataFrame, books: DataFrame) -> DataFrame:
+    """Extend each claimed id until it is free or catalogued under the claim's title.
+
+    Adds `final_id`, the number of `suffixes` appended and whether that id is `catalogued`.
+    """
+    length = F.length("book_id")
+    families = (
+        current_books(books)
+        .groupBy(_stem())
+        .agg(F.collect_list(F.struct(length.alias("length"), "book_title")).alias("family"))
+    )
+
+    def first_free(taken: Column) -> Column:
+        return F.array_min(F.array_except(F.sequence(length, length + F.size(taken)), taken))
+
+    family = or_empty("family")
+    suffixes = bind(F.filter(family, _has_other_title)["length"], first_free) - length
+    named = claims.where(F.col("book_id").isNotNull()).select("*", _stem())
+    resolved = skew_join(named, families, "stem", "left").withColumn("suffixes", suffixes)
+    return resolved.select(
+        *claims.columns,
+        F.concat("book_id", F.repeat(F.lit(SUFFIX), F.col("suffixes"))).alias("final_id"),
+        "suffixes",
+        F.array_contains(family["length"], length + F.col("suffixes")).alias("catalogued"),
+    )
+
+
+def with_final_ids(reviews: DataFrame, settled: DataFrame, *flags: str) -> DataFrame:
+    """Give reviews their settled `book_id`, and the named flags of the claims that moved."""
+    moves = settled.where("remapped").select("upload_id", "book_id", "final_id", *flags)
+    moved = skew_join(reviews, moves, ["upload_id", "book_id"], "left")
+    columns = {"book_id": F.coalesce("final_id", "book_id")}
+    columns |= {flag: F.coalesce(flag, F.lit(False)) for flag in flags}
+    return moved.withColumns(columns).drop("final_id")
+
+
+def new_books(settled: DataFrame) -> DataFrame:
+    """The catalogue rows that claims settled in order add, under their final ids."""
+    founders = first_per_key(settled.where("new_book"), ["final_id"], ["seq"])
+    return founders.withColumn("book_id", F.col("final_id")).select(*BOOK_FIELDS, "upload_id")
+
+
+def upload_totals(settled: DataFrame) -> DataFrame:
+    """Per upload: its rows, its valid rows, its sorted final ids and how many moved or are new."""
+    is_new = F.col("new_book") if "new_book" in settled.columns else F.lit(False)
+    return settled.groupBy("upload_id").agg(
+        F.sum("raw_rows").alias("total_records"),
+        F.sum("valid_rows").alias("processed_records"),
+        F.sort_array(F.collect_set("final_id")).alias("book_ids"),
+        F.count_if("remapped").alias("remapped_ids"),
+        F.size(F.collect_set(F.when(is_new, F.col("final_id")))).cast("long").alias("new_books"),
+    )
+
+
+def _stem() -> Column:
+    return F.rtrim("book_id", F.lit(SUFFIX)).alias("stem")
+
+
+def _final_id() -> Column:
+    return F.concat("book_id", F.when(F.col("remapped"), SUFFIX).otherwise(""))
+
+
+def _has_other_title(holder: Column) -> Column:
+    return holder.isNotNull() & ~holder["book_title"].eqNullSafe(F.col("book_title"))
+
+
+def _with_clash(claims: DataFrame, books: DataFrame, id_column: str, flag: str) -> DataFrame:
+    held = current_books(books).select(
+        F.col("book_id").alias(id_column), F.struct("book_title").alias("holder")
+    )
+    joined = skew_join(claims, held, id_column, "left")
+    return joined.withColumn(flag, _has_other_title(F.col("holder"))).drop("holder")
+
+
+def _deciding_claims(claims: DataFrame) -> DataFrame:
+    """At most four claims per id, among which are all that can decide who holds an id.
+
+    Only an id's first claim can win it, and only its first clashing claim can win the next id.
+    Whatever the holder's title, that one is the first claim, the second, or the first after the
+    second to differ from it. All three are among the first four that remain when each title keeps
+    its first two claims.
+    """
+    named = claims.select("book_id", "upload_id", "seq", "book_title").dropna(subset="book_id")
+    per_title = top_k(named, ["upload_id"], 2, ["book_id", "book_title"])
+    return top_k(per_title, ["upload_id"], 4, ["book_id"])
+
+
+def _holders(deciding: DataFrame, books: DataFrame) -> DataFrame:
+    """For each id in play: who holds it in the end, and who holds the id one suffix on."""
+    claimed = deciding.select(
+        "book_id", F.struct("upload_id", "seq", "book_title").alias("claim"), F.lit(False)
+    )
+    added_by = "upload_id" if "upload_id" in books.columns else F.lit(None)
+    stored = current_books(books).select(
+        "book_id", F.struct(added_by, F.lit(None), "book_title").cast(_CLAIM), F.lit(True)
+    )
+    families = (
+        claimed.union(stored)
+        .toDF("book_id", "claim", "stored")
+        .groupBy(_stem())
+        .agg(F.collect_list(F.struct("book_id", "claim", "stored")).alias("family"))
+        .where(F.exists("family", lambda member: ~member["stored"]))
+    )
+
+    def claims_on(book_id: Column, stored: bool) -> Column:
+        members = F.filter(
+            "family", lambda member: (member["book_id"] == book_id) & (member["stored"] == stored)
+        )
+        return members["claim"]
+
+    def holder_of(book_id: Column, pushed_in: Column) -> Column:
+        first_come = F.least(F.array_min(claims_on(book_id, False)), pushed_in)
+        return F.coalesce(F.array_min(claims_on(book_id, True)), first_come)
+
+    def settle_next(done: Column, book_id: Column) -> Column:
+        shorter = F.try_element_at(done, F.lit(-1))
+        follows = F.concat(shorter["book_id"], F.lit(SUFFIX)) == book_id
+
+        def outcome(holder: Column) -> Column:
+            clashing = F.filter(
+                claims_on(book_id, False),
+                lambda claim: ~claim["upload_id"].eqNullSafe(holder["upload_id"])
+                & ~claim["book_title"].eqNullSafe(holder["book_title"]),
+            )
+            next_holder = holder_of(F.concat(book_id, F.lit(SUFFIX)), F.array_min(clashing))
+            return F.struct(book_id, holder, next_holder).cast(_OUTCOME)
+
+        holder = holder_of(book_id, F.when(follows, shorter["next_holder"]))
+        return F.concat(done, F.array(bind(holder, outcome)))
+
+    shortest_first = F.sort_array(F.array_distinct(F.col("family.book_id")))
+    nothing = F.array().cast(f"array<{_OUTCOME}>")
+    return families.select(F.inline(F.aggregate(shortest_first, nothing, settle_next)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.operators.joins import skew_join
 from reviewloom.operators.ranking import first_per_key, seeded_draw
 from reviewloom.operators.uploads import listed_books
+from reviewloom.schemas import BOOK_FIELDS
 
 
 def book_ids(books: DataFrame) -> DataFrame:
@@ -30,6 +31,12 @@ def sample_books(books: DataFrame, seed: int, n: int = 8) -> DataFrame:
     return seeded_draw(current_books(books), "book_id", seed, n)
 
 
+def upload_books(uploads: DataFrame, books: DataFrame) -> DataFrame:
+    """One row per upload and catalogued book that it lists."""
+    catalogued = current_books(books).select(*BOOK_FIELDS)
+    return skew_join(listed_books(uploads, "filename"), catalogued, "book_id")
+
+
 def with_dropped_copies(kept: DataFrame, books: DataFrame) -> DataFrame:
     """For each kept row, count the book's other rows in `books` and their differing titles."""
     copies = books.groupBy("book_id").agg(

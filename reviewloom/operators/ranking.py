@@ -55,14 +55,19 @@ def seeded_draw(rows: DataFrame, key: str, seed: int, n: int) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Order, by: Sequence[str] = (), into: str = "position"
+    rows: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    into: str = "position",
+    size_into: str | None = None,
 ) -> DataFrame:
     """Number all rows, or those of each group, from 1, however large a group is.
 
     A range shuffle cuts the ordered rows into even slices. A row's number is its place in its
     slice plus the sizes of its group's earlier slices, so the only window runs over one row per
     slice. The slices are pinned first, because both the sizes and the places must see the same
-    cuts. `order` must be free of ties within a group, and `by` free of nulls.
+    cuts. `order` must be free of ties within a group, and `by` free of nulls. `size_into` names
+    a column for the size of the whole group.
     """
     sliced = materialize(
         rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
@@ -72,9 +77,11 @@ def number_rows(
     sizes = sliced.groupBy(*by, "_slice").agg(
         F.count("*").alias("size"), F.max("_row").alias("last_row")
     )
-    rows_so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("_slice"))
-    shifts = sizes.select(*by, "_slice", (rows_so_far - F.col("last_row")).alias("_shift"))
+    group = Window.partitionBy(*by)
+    shift = F.sum("size").over(group.orderBy("_slice")) - F.col("last_row")
+    group_size = [F.sum("size").over(group).alias(size_into)] if size_into else []
+    shifts = sizes.select(*by, "_slice", shift.alias("_shift"), *group_size)
     if not by:
         shifts = F.broadcast(shifts)  # one row per task
-    numbered = sliced.join(shifts, [*by, "_slice"])
-    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(into))
+    numbered = sliced.join(shifts, [*by, "_slice"]).withColumn(into, F.expr("_row + _shift"))
+    return numbered.drop("_slice", "_row", "_shift")
