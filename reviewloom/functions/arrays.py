@@ -21,6 +21,12 @@ def at(items: Column, position: Column) -> Column:
     return F.when(position > 0, F.try_element_at(items, position))
 
 
+def shifted(items: Column, offset: int) -> Column:
+    """For each string of an array, the one `offset` places on, or '' beyond the array's ends."""
+    padding = F.array_repeat(F.lit(""), abs(offset))
+    return F.slice(F.concat(padding, items, padding), abs(offset) + offset + 1, F.size(items))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once per row, even if `body` uses it in a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -88,7 +88,8 @@ def segment(texts: list[str], index: dict) -> Tokens:
     points[text_ends - 1] = _END_OF_TEXT
 
     is_start = _left_to_right(_longest_matches(points, np.flatnonzero(kinds == _HAN), index))
-    is_start[1:] &= (kinds[1:] != _LETTER) | (kinds[:-1] != _LETTER)
+    loose_letter = is_start & (kinds == _LETTER)
+    is_start[1:] &= ~(loose_letter[1:] & loose_letter[:-1])
     starts = np.flatnonzero(is_start)
     visible = kinds[starts] != _SPACE
     spelled = _cut(joined, starts).filter(visible).dictionary_encode()

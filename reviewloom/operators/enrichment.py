@@ -18,9 +18,9 @@ KEYWORDS_PER_TEXT = 5
 SENTENCES_PER_SUMMARY = 2
 
 
-def sentiment_of(text: Column | str, score: Column) -> Column:
-    """Positive above 0 and otherwise negative; there is no neutral class, but empty has none."""
-    return F.when(~is_readable(text), UNCLASSED).when(score > 0, POSITIVE).otherwise(NEGATIVE)
+def sentiment_of(score: Column, readable: Column) -> Column:
+    """Positive above 0, else negative: there is no neutral class. Unreadable text has none."""
+    return F.when(~readable, UNCLASSED).when(score > 0, POSITIVE).otherwise(NEGATIVE)
 
 
 def tokenize(rows: DataFrame, dictionary: Dictionary, text: str = "content") -> DataFrame:
@@ -63,7 +63,7 @@ def summarize(
 def lexicon_sentiment(rows: DataFrame, dictionary: Dictionary, text: str = "content") -> DataFrame:
     """Add `score`, the sum of the words' lexicon weights, and the `sentiment` it gives."""
     scored = dictionary.scan(rows, text, score=measures.POLARITY)
-    return scored.withColumn("sentiment", sentiment_of(text, F.col("score")))
+    return scored.withColumn("sentiment", sentiment_of(F.col("score"), is_readable(text)))
 
 
 def noun_phrases(rows: DataFrame, dictionary: Dictionary, text: str = "content") -> DataFrame:
@@ -72,7 +72,7 @@ def noun_phrases(rows: DataFrame, dictionary: Dictionary, text: str = "content")
     pairs = labels.noun_pairs(F.col("_words"), F.col("_pos"))
     added = {
         "labels": F.array_distinct(pairs["label"]),
-        "sentiment": sentiment_of(text, F.col("_score")),
+        "sentiment": sentiment_of(F.col("_score"), is_readable(text)),
     }
     return dictionary.scan(rows, text, **found).withColumns(added).drop(*found)
 
@@ -110,6 +110,6 @@ def enrich(
         "summary": summaries.summary(content, chosen),
         "keywords": ranked["keyword"],
         "labels": labels.final_labels(ranked["keyword"], summary_pairs["label"], rules=rules),
-        "sentiment": sentiment_of(text, score),
+        "sentiment": sentiment_of(score, is_readable(text)),
     }
     return dictionary.scan(rows, text, **found).withColumns(added).drop(*found)

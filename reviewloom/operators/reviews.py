@@ -58,6 +58,15 @@ def distinct_books(reviews: DataFrame, by: Sequence[str] = ("upload_id",)) -> Da
     return first_per_key(named, [*by, "book_id"], ["seq"])
 
 
+def upload_volumes(reviews: DataFrame) -> DataFrame:
+    """Per upload, how many rows, distinct books and code points of content the reviews hold."""
+    return reviews.groupBy("upload_id").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("book_id").alias("books"),
+        F.sum(F.length("content")).alias("content_chars"),
+    )
+
+
 def sentiment_by_rating(reviews: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per star rating, how the lexicon classes the valid reviews that have any text."""
     texts = valid_reviews(reviews).where(is_filled("content")).select("rating", "content")

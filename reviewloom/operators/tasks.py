@@ -129,7 +129,8 @@ def resubmit(requests: DataFrame, log: DataFrame) -> DataFrame:
         or_empty("tags").alias("tags"),
         or_empty("tag_infos").alias("tag_infos"),
     )
-    return admit(skew_join(requests, sources, "target")).where(F.col("reject_reason").isNull())
+    asked = requests.select("request_id", "requested_at", "user_id", "target")
+    return admit(skew_join(asked, sources, "target")).where(F.col("reject_reason").isNull())
 
 
 def render_prompts(tasks: DataFrame, templates: DataFrame, any_variant: bool = False) -> DataFrame:

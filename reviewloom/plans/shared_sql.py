@@ -59,3 +59,65 @@ def scaled_cloud(
                 count(*) FILTER (sentiment = '正面') AS p
             FROM {source} GROUP BY ALL))
     WHERE tag_rank <= {size} WINDOW kept AS (PARTITION BY scope))"""
+
+
+def tokens(source: str) -> str:
+    """Recursive CTEs that end in `tokens` and `words`, for a `source` with `id` and `content`.
+
+    They match words within runs of Han characters, so they suit a lexicon in which every word
+    that starts with such a character consists of them.
+    """
+    return rf"""runs AS (
+    SELECT id, unnest(found) AS run, generate_subscripts(found, 1) AS run_no FROM (
+        SELECT id, regexp_extract_all(content,
+            '\p{{Han}}+|(?:[^\PL\p{{Han}}]|[^\PN\p{{Han}}])+|[^\t-\r\x{{85}}\pZ]') AS found
+        FROM {source})),
+han_runs AS (SELECT DISTINCT run FROM runs WHERE regexp_matches(run, '^\p{{Han}}')),
+longest AS (
+    SELECT run, start, max(size) AS size FROM (
+        SELECT run, start, unnest(generate_series(1, least(length(run) - start + 1,
+            (SELECT max(length(word)) FROM lexicon)))) AS size
+        FROM (SELECT run, unnest(generate_series(1, length(run))) AS start FROM han_runs))
+    WHERE size = 1 OR substr(run, start, size) IN (SELECT word FROM lexicon) GROUP BY ALL),
+walk AS (
+    SELECT * FROM longest WHERE start = 1
+    UNION ALL
+    SELECT longest.* FROM walk
+    JOIN longest ON longest.run = walk.run AND longest.start = walk.start + walk.size),
+spelled AS (
+    SELECT id, run_no, start, regexp_matches(run, '^[\pL\pN\p{{Han}}]') AS is_word,
+        coalesce(substr(run, start, size), if(is_word, lower(run), run)) AS word
+    FROM runs LEFT JOIN walk USING (run)),
+tokens AS (
+    SELECT id, row_number() OVER reading::INT AS idx,
+        (1 + count(*) FILTER (word = '。') OVER reading - (word = '。')::INT)::INT AS sent_no,
+        word, if(is_word, coalesce(pos, 'X'), 'PU') AS pos, is_word, weight
+    FROM spelled LEFT JOIN lexicon USING (word)
+    WINDOW reading AS (PARTITION BY id ORDER BY run_no, start)),
+words AS (SELECT * FROM tokens WHERE is_word)"""
+
+
+REVIEW_TOKENS = tokens("(SELECT review_id AS id, content FROM review_rows)")
+
+SCORED_REVIEWS = f"""{REVIEW_TOKENS}, scored AS (
+    SELECT review_rows.*, coalesce(total, 0)::BIGINT AS score,
+        CASE WHEN coalesce(content, '') = '' THEN '' WHEN total > 0 THEN '正面' ELSE '负面' END
+            AS sentiment
+    FROM review_rows
+    LEFT JOIN (SELECT id, sum(weight) AS total FROM words GROUP BY id) ON id = review_id)"""
+
+CHOSEN_TAGS = f"""selections AS (
+    SELECT DISTINCT request_id, requested_at, coalesce(user_id, 'anonymous') AS user_id,
+        writing_type, entries
+    FROM site_requests WHERE route = 'generate'),
+chosen AS (
+    SELECT request_id, place,
+        if(noted, {stripped("split_part(entry, '（', 1)")}, entry) AS tag,
+        if(noted, nullif({stripped("entry[instr(entry, '（') + 1 : -2]")}, ''), NULL) AS info
+    FROM (
+        SELECT request_id, place, {stripped("raw")} AS entry, entry LIKE '%（%）' AS noted
+        FROM (SELECT request_id, unnest(entries) AS raw, generate_subscripts(entries, 1) AS place
+            FROM selections))
+    WHERE entry <> '' QUALIFY row_number() OVER (PARTITION BY request_id, tag ORDER BY place) = 1)"""
+
+NEW_TASK_ID = "md5('writing task for request ' || request_id)::UUID::VARCHAR"

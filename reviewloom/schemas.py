@@ -83,7 +83,7 @@ TABLES = {
     "sentiment_accuracy": "fold int, actual string, texts bigint, correct bigint, accuracy double",
     # Models. The sentiment weight without a word is the class bias.
     "sentiment_weights": "word string, positive_count bigint, negative_count bigint, weight double",
-    "segmenter_weights": "feature bigint, weight bigint",
+    "segmenter_rules": _RULES,
     "tagger_rules": _RULES,
     "arc_rules": _RULES,
     # Tables that streams keep current. `revision` is the micro-batch that wrote the row.
@@ -96,12 +96,9 @@ TABLES = {
     "task_states": """
         task_id string, user_id string, status string, updated_at timestamp, content string,
         error string, revision bigint""",
-    "leading_tags": """
-        name string, total_count bigint, positive_count bigint, book_count bigint,
-        revision bigint""",
-    "leading_book_tags": "book_id string, name string, total_count bigint, revision bigint",
-    "leading_daily_tags": """
-        cloud_date date, name string, total_count bigint, positive_count bigint, revision bigint""",
+    "leading_tags": "name string, total_count bigint, positive_count bigint, book_count bigint",
+    "leading_book_tags": "book_id string, name string, total_count bigint",
+    "leading_daily_tags": "cloud_date date, name string, total_count bigint, positive_count bigint",
 }
 
 

@@ -57,6 +57,10 @@ class Store:
         rows = read_table(self.spark, self.seed, table)
         return rows.union(self._scan(table, [write.path for write in live])) if live else rows
 
+    def has(self, table: str) -> bool:
+        """Whether the table was ever written or seeded."""
+        return bool(self._live_writes(table)) or self._is_seeded(table)
+
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add all the rows or none, and return them as read back.
 
