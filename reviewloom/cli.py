@@ -21,6 +21,7 @@ from reviewloom.session import build_session
 from reviewloom.sources.documents import read_lines
 from reviewloom.sources.model_clients import ChatClient
 from reviewloom.sources.store import Store
+from reviewloom.sources.templates import default_templates
 from reviewloom.sources.uploaded_files import list_files
 from reviewloom.streaming.reviews import inbox_job
 
@@ -124,7 +125,8 @@ def _delete_tasks(arguments: Arguments) -> DataFrame:
 def _write_guides(arguments: Arguments) -> DataFrame:
     """Open tasks for new tag selections, and have a model answer all that are unfinished."""
     store = _store(arguments)
-    templates = _input(store, "prompt_templates")
+    own = store.has("prompt_templates")
+    templates = store.read("prompt_templates") if own else default_templates(store.spark)
     writing.admit_selections(store, tasks.selections(store.read("site_requests")))
     return writing.resume(store, templates, _client(arguments), _now(arguments)).where("resumed")
 

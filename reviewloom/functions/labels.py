@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import at, length_of, or_empty
+from reviewloom.functions.text import ngrams
 
 # Semantic relations whose label reads head first, and those whose label reads dependent first.
 HEAD_FIRST = ("Exp", "Cont", "Datv", "eResu", "ePurp", "eCau")
@@ -71,10 +72,9 @@ def arc_labels(
         label = F.when(head_first, rules.join(head, dependent)).otherwise(
             rules.join(dependent, head)
         )
-        characters = F.regexp_extract_all(label, F.lit("(?s)."), 0)
         return F.struct(
             label.alias("label"),
-            any_keyword(F.array_append(characters, label)).alias("by_char"),
+            any_keyword(F.array_append(ngrams(label, 1), label)).alias("by_char"),
             any_keyword(F.array(dependent, head, label)).alias("by_word"),
         )
 

@@ -36,10 +36,11 @@ def fold_case(text: Column | str) -> Column:
     return F.upper(F.lower(F.translate(text, "İ", "i")))
 
 
+def ngrams(text: Column, n: int) -> Column:
+    """Every run of `n` code points, in order. Unlike `substring` by position, this is linear."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
+
+
 def substrings(text: Column, longest: int) -> Column:
-    """The distinct substrings of up to `longest` code points, found in linear time."""
-    by_length = [
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
-        for n in range(1, longest + 1)
-    ]
-    return F.array_distinct(F.concat(*by_length))
+    """The distinct substrings of up to `longest` code points."""
+    return F.array_distinct(F.concat(*(ngrams(text, n) for n in range(1, longest + 1))))

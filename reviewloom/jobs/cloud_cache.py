@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators import clouds, snapshots
 from reviewloom.operators.catalogue import book_ids
+from reviewloom.operators.joins import broadcast_if_small
 from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.upload_clouds import upload_tag_clouds
 from reviewloom.operators.uploads import completed, listed_books
@@ -50,7 +51,8 @@ def cache_upload_clouds(store: Store, now: datetime, uploads: DataFrame | None =
 
 def serve_global_cloud(store: Store, now: datetime) -> DataFrame:
     """The valid global snapshot, which is built and cached first if there is none."""
-    cached = snapshots.fresh(snapshots.of_kind(store.read(CACHE), GLOBAL_CLOUD), now)
+    corpus = snapshots.of_kind(store.read(CACHE), GLOBAL_CLOUD).withColumn("scope_id", F.lit(""))
+    cached = snapshots.fresh(corpus, now)
     return cache_global_cloud(store, now) if cached.isEmpty() else cached
 
 
@@ -58,7 +60,7 @@ def serve_book_clouds(store: Store, wanted: DataFrame, now: datetime) -> DataFra
     """A snapshot for each catalogued `book_id` in `wanted`; `cached` is false if it is new."""
     books = book_ids(lookup(store.read("books"), "book_id", wanted))
     valid = snapshots.recent(store.read(CACHE), BOOK_CLOUD, now)
-    misses = materialize(_lacking(books, valid, BOOK_CLOUD))
+    misses = broadcast_if_small(_lacking(books, valid, BOOK_CLOUD))
     cloud = clouds.book_tag_clouds(lookup(store.read("book_comments"), "book_id", misses))
     added = write_snapshots(store, snapshots.pack(cloud, BOOK_CLOUD, now, misses))
     return _hits_and_misses(valid, snapshots.scopes_of(books, BOOK_CLOUD), added)
@@ -84,7 +86,7 @@ def refresh_cloud_cache(store: Store, now: datetime) -> DataFrame:
     valid_scopes = materialize(valid.select(*snapshots.SCOPE))
     stale_books = _lacking(books, valid_scopes, BOOK_CLOUD)
     stale_uploads = _lacking(uploads, valid_scopes, UPLOAD_CLOUD)
-    corpus = snapshots.of_kind(valid_scopes, GLOBAL_CLOUD)
+    corpus = snapshots.of_kind(valid_scopes, GLOBAL_CLOUD).where(F.col("scope_id") == "")
     corpus_is_stale = corpus.isEmpty()
 
     needed = book_ids(stale_books.union(listed_books(stale_uploads).select("book_id")))
@@ -117,7 +119,7 @@ def compact_cloud_cache(store: Store, now: datetime) -> DataFrame:
 def _count_tags(store: Store, books: DataFrame | None) -> DataFrame:
     comments = store.read("book_comments")
     if books is not None:
-        comments = lookup(comments, "book_id", books)
+        comments = lookup(comments, "book_id", broadcast_if_small(books))
     return materialize(clouds.book_tag_counts(comments))
 
 

@@ -22,7 +22,7 @@ from reviewloom.operators.ranking import number_rows
 from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.reviews import distinct_books, valid_reviews, with_validity
 from reviewloom.schemas import COMPLETED, FAILED, FINISHED, REQUIRED_FIELDS
-from reviewloom.session import materialize
+from reviewloom.session import materialize, write_scratch_table
 from reviewloom.sources import review_files
 from reviewloom.sources.review_files import ReviewFiles
 from reviewloom.sources.store import Store
@@ -42,11 +42,12 @@ class Validation(NamedTuple):
     valid_count: int
 
 
-class EnrichmentCounts(NamedTuple):
-    """How many reviews were valid, and how many of them this run enriched and stored."""
+class Enrichment(NamedTuple):
+    """The comments that a run stored, how many reviews were valid, and how many it processed."""
 
-    valid: int
-    processed: int
+    comments: DataFrame
+    valid_count: int
+    processed_count: int
 
 
 def ingest_files(store: Store, location: str, dictionary: Dictionary, now: datetime) -> DataFrame:
@@ -63,7 +64,7 @@ def ingest_listing(store: Store, listing: DataFrame, dictionary: Dictionary, now
     """
     finished = store.read("uploads").where(F.col("status").isin(*FINISHED))
     files = ReviewFiles(without(listing, "upload_id", finished))
-    reviews = materialize(files.records(review_files.failure().isNull()))
+    reviews = write_scratch_table(files.records(review_files.failure().isNull()))
     settled = catalogue_in_order(store, reviews)
     append_comments(store, book_ids.with_final_ids(reviews, settled), dictionary, now)
     judged = files.manifest().withColumns(
@@ -151,7 +152,8 @@ def append_comments(
     texts = valid_reviews(reviews).select(*REVIEW_KEY, "book_id", "comment_id", "content")
     numbered = number_rows(_not_stored(store, "book_comments", texts), REVIEW_KEY)
     row_id = store.last_id("book_comments", "row_id") + F.col("position")
-    comments = enrich(numbered, dictionary).withColumns(
+    # Files sorted by book let a lookup of one book skip most of their pages.
+    comments = enrich(numbered.sortWithinPartitions("book_id"), dictionary).withColumns(
         {"row_id": row_id, "ingested_at": instant(now)}
     )
     return store.append("book_comments", with_arc_labels(store, comments), batch)
@@ -159,13 +161,13 @@ def append_comments(
 
 def enrich_reviews(
     store: Store, reviews: DataFrame, dictionary: Dictionary, now: datetime
-) -> EnrichmentCounts:
+) -> Enrichment:
     """Validate, enrich and store reviews under the ids they have, and report the counts."""
     checked = validate(reviews)
     added = append_comments(store, checked.valid, dictionary, now)
-    counts = EnrichmentCounts(checked.valid_count, added.count())
-    logger.info("Stored %d of %d valid reviews", counts.processed, counts.valid)
-    return counts
+    result = Enrichment(added, checked.valid_count, added.count())
+    logger.info("Stored %d of %d valid reviews", result.processed_count, result.valid_count)
+    return result
 
 
 def record_outcomes(store: Store, files: DataFrame, totals: DataFrame, now: datetime) -> None:
@@ -204,4 +206,13 @@ def merge_upload_records(store: Store, reviews: DataFrame, now: datetime) -> Dat
 
 
 def _not_stored(store: Store, table: str, reviews: DataFrame) -> DataFrame:
-    return reviews.join(store.read(table).select(*REVIEW_KEY), REVIEW_KEY, "left_anti")
+    """Leave out the reviews that the table has, without reading more of it than could match.
+
+    Upload ids rise with time, so file statistics rule out nearly all of the table, and unless this
+    is a retry nothing is left to join with.
+    """
+    if not store.has(table):
+        return reviews
+    first, last = reviews.agg(F.min("upload_id"), F.max("upload_id")).first()
+    stored = store.read(table).where(F.col("upload_id").between(first, last)).select(*REVIEW_KEY)
+    return reviews if stored.isEmpty() else reviews.join(stored, REVIEW_KEY, "left_anti")

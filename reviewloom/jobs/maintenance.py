@@ -8,10 +8,10 @@ from reviewloom.jobs.training import with_arc_labels
 from reviewloom.operators import catalogue, labelling, snapshots, uploads
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
-from reviewloom.operators.joins import skew_join, with_presence
+from reviewloom.operators.joins import broadcast_if_small, skew_join, with_presence
 from reviewloom.operators.requests import without
 from reviewloom.schemas import BOOK_CLOUD, UNCLASSED, UPLOAD_CLOUD
-from reviewloom.session import materialize, spread
+from reviewloom.session import spread
 from reviewloom.sources.store import Store
 
 
@@ -23,7 +23,7 @@ def delete_uploads(store: Store, upload_ids: DataFrame) -> DataFrame:
     distinct ids removed.
     """
     records, books, comments = map(store.read, ("uploads", "books", "book_comments"))
-    doomed = materialize(uploads.doomed_books(records, upload_ids))
+    doomed = broadcast_if_small(uploads.doomed_books(records, upload_ids).select("book_id"))
     found = records.join(upload_ids, "upload_id", "left_semi")
     scopes = snapshots.scopes_of(doomed, BOOK_CLOUD).union(snapshots.scopes_of(found, UPLOAD_CLOUD))
 

@@ -35,7 +35,7 @@ def cross_validate_sentiment(store: Store, dictionary: Dictionary) -> DataFrame:
 
 
 def learn_segmenter(store: Store, parses: DataFrame) -> DataFrame:
-    """Save a segmenter learned from all parses; return their `words` as the other folds cut them."""
+    """Save a segmenter learned from all parses; return each text as the other folds cut it."""
     usable = parsing.with_whole_words(spread(parses))
     rules = _learn_folds(store, "segmenter_rules", parsing.segmenter_examples(usable))
     return parsing.segment(usable.select("row_id", "fold", "text"), rules, keep_spaces=True)

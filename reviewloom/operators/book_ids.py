@@ -13,6 +13,7 @@ from reviewloom.functions.arrays import bind, or_empty
 from reviewloom.operators.catalogue import current_books
 from reviewloom.operators.joins import skew_join
 from reviewloom.operators.ranking import first_per_key, top_k
+from reviewloom.operators.requests import lookup
 from reviewloom.operators.reviews import is_valid
 from reviewloom.schemas import BOOK_FIELDS
 
@@ -57,7 +58,8 @@ def settle_in_order(claims: DataFrame, books: DataFrame) -> DataFrame:
     id. Books remember which upload added them, so the outcome is the same when a stopped run has
     already stored them.
     """
-    holders = _holders(_deciding_claims(claims), books)
+    related = lookup(books.select("*", _stem()), "stem", claims.select(_stem()).distinct())
+    holders = _holders(_deciding_claims(claims), related)
 
     def is_own(holder: str) -> Column:
         return F.col(holder)["upload_id"].eqNullSafe(F.col("upload_id"))
@@ -173,7 +175,6 @@ def _holders(deciding: DataFrame, books: DataFrame) -> DataFrame:
         .toDF("book_id", "claim", "stored")
         .groupBy(_stem())
         .agg(F.collect_list(F.struct("book_id", "claim", "stored")).alias("family"))
-        .where(F.exists("family", lambda member: ~member["stored"]))
     )
 
     def claims_on(book_id: Column, stored: bool) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.operators.catalogue import book_ids, current_books
 from reviewloom.operators.clouds import BOOK_STYLE, CloudStyle, book_tag_clouds
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import broadcast_if_small, skew_join
 from reviewloom.operators.ranking import number_rows, top_k
 from reviewloom.operators.requests import lookup
 from reviewloom.schemas import BOOK_FIELDS, NEGATIVE, POSITIVE
@@ -85,16 +85,11 @@ def sentiment_filter(asked: Column) -> Column:
 
 def filter_comments(comments: DataFrame, lists: DataFrame) -> DataFrame:
     """The comments of each distinct `(book_id, sentiment_filter)` in `lists`, with the filter."""
-    filters = lists.groupBy("book_id").agg(F.collect_set("sentiment_filter").alias("filters"))
     passes = F.col("sentiment_filter") == NO_FILTER
     for name, kept in FILTERS.items():
         passes |= (F.col("sentiment_filter") == name) & (F.col("sentiment") == kept)
-    return (
-        skew_join(comments, filters, "book_id")
-        .withColumn("sentiment_filter", F.explode("filters"))
-        .where(passes)
-        .drop("filters")
-    )
+    wanted = broadcast_if_small(lists.select(*_LIST).distinct())
+    return skew_join(comments, wanted, "book_id").where(passes)
 
 
 def page_comments(requests: DataFrame, books: DataFrame, comments: DataFrame) -> DataFrame:
@@ -104,7 +99,7 @@ def page_comments(requests: DataFrame, books: DataFrame, comments: DataFrame) ->
     Each list is numbered once however many requests it has, on ids alone and across tasks. Pages
     meet it in blocks of positions, and the text is joined on last.
     """
-    pages = _with_page_range(lookup(requests, "book_id", books))
+    pages = _with_page_range(lookup(requests, "book_id", book_ids(books)))
     entries = filter_comments(comments.select("row_id", "book_id", "sentiment"), pages)
     numbered = number_rows(
         entries.select(*_LIST, "row_id"), [F.desc("row_id")], _LIST, size_into="total"
@@ -125,7 +120,7 @@ def page_comments(requests: DataFrame, books: DataFrame, comments: DataFrame) ->
         .where(F.col("position").between(F.col("first"), F.col("last")))
         .select("request_id", "position", "row_id", "total")
     )
-    return skew_join(shown, lookup(comments, "book_id", totals), "row_id")
+    return skew_join(comments, broadcast_if_small(shown), "row_id")
 
 
 def _with_page_range(requests: DataFrame) -> DataFrame:

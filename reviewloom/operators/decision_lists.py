@@ -1,6 +1,6 @@
 """Decision lists (Yarowsky, 1994): classifiers that are learned by counting and applied by joining.
 
-An example has a list of `features`. Every feature becomes a rule that names its commonest label,
+An example has several `features`. Every feature becomes a rule that names its commonest label,
 and an example takes the label of its most confident rule. Rules are a table like any other, so
 neither the examples nor the model need to fit on one machine.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import broadcast_if_small
 
 FOLDS = 5
 NO_FOLD = -1
@@ -23,8 +23,9 @@ def fold_of(text: Column | str) -> Column:
 
 
 def features(*templates: Sequence[Column | str]) -> Column:
-    """One hashed feature per template, each a combination of columns."""
-    return F.array(*(F.xxhash64(F.lit(n), *columns) for n, columns in enumerate(templates)))
+    """A struct of one hashed feature per template, each a combination of columns."""
+    hashes = (F.xxhash64(F.lit(n), *columns).alias(f"f{n}") for n, columns in enumerate(templates))
+    return F.struct(*hashes).alias("features")
 
 
 def fit(examples: DataFrame) -> DataFrame:
@@ -51,20 +52,25 @@ def fit_folds(examples: DataFrame) -> DataFrame:
 def predict(examples: DataFrame, rules: DataFrame) -> DataFrame:
     """Replace `features` by the `predicted` label, which is null if no rule applies.
 
-    The other columns must tell examples apart. Rules with a `fold` apply to that fold only.
+    Rules with a `fold` apply to that fold only. Each template is looked up by a join of its own,
+    so the examples are neither multiplied nor grouped, and stay in place if the rules are small.
     """
-    identity = examples.drop("features").columns
-    match = [column for column in ("fold", "feature") if column in rules.columns]
-    votes = rules.select(*match, F.struct("confidence", "label").alias("vote"))
-    return (
-        skew_join(_occurrences(examples), votes, match, "left")
-        .groupBy(*identity)
-        .agg(F.max("vote")["label"].alias("predicted"))
-    )
+
+    def key(feature: Column) -> Column:
+        return F.xxhash64(feature, "fold") if "fold" in rules.columns else feature
+
+    keyed = rules.select(key(F.col("feature")).alias("key"), "confidence", "label")
+    votes = broadcast_if_small(keyed).select("key", F.struct("confidence", "label"))
+    voted, templates = examples, examples.schema["features"].dataType.names
+    for template in templates:
+        asking = voted.withColumn("key", key(F.col("features")[template]))
+        voted = asking.join(votes.toDF("key", template), "key", "left")
+    predicted = F.greatest(*templates)["label"].alias("predicted")
+    return voted.select(*examples.drop("features").columns, predicted)
 
 
 def _occurrences(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("feature", F.explode_outer("features")).drop("features")
+    return examples.withColumn("feature", F.explode(F.array("features.*")))
 
 
 def _rules(counts: DataFrame, key: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from reviewloom.functions.text import LETTER_RUN, strip, substrings
 from reviewloom.operators.joins import skew_join
 
 BROADCAST_ENTRIES = 2_000_000
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 20
 
 _ENTRY_FIELDS = ("word", "pos", "weight", "in_lexicon", "is_stop")
 
@@ -120,7 +120,7 @@ def _measure(texts: pa.Array, index: dict, measures: dict[str, Measure]) -> pa.A
 
 
 def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Runs of whole texts small enough for the working arrays to stay in the processor's cache."""
+    """Runs of whole texts of about `SLICE_BYTES`, which bounds the size of the working arrays."""
     run = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
     for part in np.split(texts.to_numpy(zero_copy_only=False), np.flatnonzero(np.diff(run)) + 1):
         yield part.tolist()

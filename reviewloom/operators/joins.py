@@ -1,13 +1,41 @@
-"""Joins on keys that may be hot."""
+"""Joins on keys that may be hot, and broadcasts behind a check of their size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.session import materialize
+
+BROADCAST_BYTES = 64 << 20
+
+_FIELD_BYTES = 16
 _KEY_HASH = "_key_hash"
 
 
+def size_hint(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Measure pinned rows of numbers and strings, and give the join hint for sides no larger.
+
+    That is `broadcast` if they fit every executor. Otherwise it is no hint, and joins shuffle.
+    """
+    if not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        row_bytes = _FIELD_BYTES * len(rows.columns) + F.octet_length(F.concat_ws("", *texts))
+        if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+            return F.broadcast
+    return lambda side: side
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Pin one side of a join, and mark it for broadcast if it fits; else the join will shuffle.
+
+    Spark overestimates a side that comes out of a join, and by the time it has measured it, it has
+    shuffled the other side too. Measuring first pays when that side is the comment store.
+    """
+    pinned = materialize(rows)
+    return size_hint(pinned)(pinned)
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

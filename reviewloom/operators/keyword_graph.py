@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import skew_join
-from reviewloom.session import materialize
+from reviewloom.operators.joins import size_hint, skew_join
+from reviewloom.session import materialize, task_count, write_scratch_table
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
 ITERATIONS = 20
-ITERATIONS_PER_CHECKPOINT = 5
 
 
 def keyword_links(comments: DataFrame) -> DataFrame:
@@ -28,17 +27,32 @@ def keyword_links(comments: DataFrame) -> DataFrame:
 
 
 def rank_corpus_keywords(comments: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Each `keyword` with its centrality `score` and its number of `neighbours`."""
+    """Each `keyword` with its centrality `score` and its number of `neighbours`.
+
+    The iterations run on numbered keywords. The edges are sorted by the node that they vote for
+    and cut evenly, so each task sums whole nodes and a hub is shared between tasks. If the nodes
+    fit a broadcast, only the scores ever move.
+    """
     links = materialize(keyword_links(comments))
-    # The graph is symmetric, so the sum that gives a keyword's score gives its total weight too.
-    totals = [F.sum("weight").alias("total"), F.count_if(F.col("weight") > 0).alias("neighbours")]
-    scores = links.groupBy("keyword").agg(F.lit(1.0).alias("score"), *totals)
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        share = F.coalesce(F.try_divide("score", "total"), F.lit(0.0))
-        shares = scores.select(F.col("keyword").alias("neighbour"), share.alias("share"))
-        score = BASE_SCORE + DAMPING * F.sum(F.col("share") * F.col("weight"))
-        votes = skew_join(links, shares, "neighbour")
-        scores = votes.groupBy("keyword").agg(score.alias("score"), *totals)
-    return scores.select("keyword", "score", "neighbours")
+    nodes = materialize(
+        links.groupBy("keyword")
+        .agg(F.sum("weight").alias("total"), F.count_if(F.col("weight") > 0).alias("neighbours"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    hint = size_hint(nodes)
+    sources = nodes.select("keyword", "node", "total").toDF("neighbour", "source", "total")
+    sourced = skew_join(links.where(F.col("weight") > 0), hint(sources), "neighbour")
+    edges = write_scratch_table(
+        skew_join(sourced, hint(nodes.select("keyword", "node")), "keyword")
+        .select("source", "node", (F.col("weight") / F.col("total")).alias("share"))
+        .repartitionByRange(task_count(comments.sparkSession), "node", "source")
+        .sortWithinPartitions("node")
+    )
+
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    score = (BASE_SCORE + DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score")
+    for _ in range(iterations):
+        votes = edges.join(hint(scores.toDF("source", "score")), "source")
+        scores = materialize(votes.groupBy("node").agg(score))
+    ranked = nodes.join(scores, "node", "left").fillna({"score": BASE_SCORE})
+    return ranked.select("keyword", "score", "neighbours")

@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.arrays import at, collect_in_order, or_empty, shifted
+from reviewloom.functions.arrays import at, bind, collect_in_order, or_empty, shifted
 from reviewloom.functions.segmentation import PUNCTUATION_POS, UNKNOWN_POS
-from reviewloom.functions.text import is_filled
+from reviewloom.functions.text import is_filled, ngrams
 from reviewloom.operators.decision_lists import features, fold_of, predict
 from reviewloom.session import materialize
 
@@ -31,12 +31,13 @@ class Parser(NamedTuple):
 
     def parse(self, texts: DataFrame) -> DataFrame:
         """Turn `(row_id, text)` into `(row_id, words, pos, arcs)`. A blank text gives no row."""
-        words = segment(texts.select("row_id", F.lower("text").alias("text")), self.segmenter_rules)
+        lowered = materialize(texts.select("row_id", F.lower("text").alias("text")))
         tagged = materialize(
-            tag(words, self.tagger_rules)
+            tag(segment(lowered, self.segmenter_rules), self.tagger_rules)
             .groupBy("row_id")
             .agg(collect_in_order(F.struct("word", "predicted"), "idx").alias("items"))
-            .select("row_id", F.col("items.word").alias("words"), F.col("items.predicted").alias("pos"))
+            .select("row_id", "items.word", "items.predicted")
+            .toDF("row_id", "words", "pos")
         )
         linked = tagged.join(link(tagged, self.arc_rules), "row_id", "left")
         return linked.withColumn("arcs", or_empty("arcs"))
@@ -55,62 +56,55 @@ def with_whole_classes(parses: DataFrame) -> DataFrame:
 
 
 def segmenter_examples(parses: DataFrame) -> DataFrame:
-    """One example per `character` of the `words`, labelled by whether it starts one."""
+    """One example per character of the `words`, labelled by whether it starts one."""
 
     def labels_of(word: Column) -> Column:
         return F.array_prepend(F.array_repeat(F.lit(_CONTINUES), F.length(word) - 1), _STARTS)
 
-    text, characters, scripts = F.array_join("words", ""), F.col("characters"), F.col("scripts")
+    # A window holds the two characters before the one in question, itself, and the next one.
+    text, margin = F.array_join("words", ""), F.lit(" ")
     items = _items(
-        parses.withColumns({"characters": _split(text), "scripts": _split(_scripts(text))}),
+        parses,
         label=F.flatten(F.transform("words", labels_of)),
-        second_last=shifted(characters, -2),
-        last=shifted(characters, -1),
-        character=characters,
-        following=shifted(characters, 1),
-        last_script=shifted(scripts, -1),
-        script=scripts,
+        window=ngrams(F.concat(margin, margin, text, margin), 4),
+        scripts=ngrams(_scripts(F.concat(margin, text)), 2),
     )
-    clues = features(
-        ["last_script", "script"],
-        ["last"],
-        ["character"],
-        ["second_last", "last"],
-        ["last", "character"],
-        ["character", "following"],
-    )
-    return items.select(*_keys(parses), "idx", "character", "label", clues.alias("features"))
+    spans = [(2, 1), (3, 1), (1, 2), (2, 2), (3, 2)]
+    clues = features(["scripts"], *([F.substring("window", *span)] for span in spans))
+    return items.select(*_keys(parses), "idx", "label", clues)
 
 
 def segment(texts: DataFrame, rules: DataFrame, keep_spaces: bool = False) -> DataFrame:
     """Cut each `text` into `words`. White space only separates, unless it is to be kept."""
-    runs = F.regexp_extract_all("text", F.lit(r"\P{IsWhite_Space}+"), 0)
-    examples = segmenter_examples(texts.withColumn("words", F.array("text") if keep_spaces else runs))
-    starts_word = (F.col("label") == _STARTS) | ~F.col("predicted").eqNullSafe(_CONTINUES)
-    gathered = (
-        predict(examples, rules)
-        .groupBy(*_keys(texts))
-        .agg(
-            collect_in_order(F.col("character"), "idx").alias("characters"),
-            F.sort_array(F.collect_list(F.when(starts_word, F.col("idx")))).alias("starts"),
-        )
+    visible = F.regexp_extract_all("text", F.lit(r"\P{IsWhite_Space}+"), 0)
+    runs = texts.withColumn("words", F.array("text") if keep_spaces else visible)
+    starts = (
+        predict(segmenter_examples(runs), rules)
+        .where((F.col("label") == _STARTS) | ~F.col("predicted").eqNullSafe(_CONTINUES))
+        .groupBy("row_id")
+        .agg(F.sort_array(F.collect_list("idx")).alias("starts"))
     )
 
-    def word_at(start: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("starts", number + 1), F.size("characters") + 1)
-        return F.array_join(F.slice("characters", start, end - start), "")
+    def cut(characters: Column) -> Column:
+        def word_at(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get("starts", number + 1), F.size(characters) + 1)
+            return F.array_join(F.slice(characters, start, end - start), "")
 
-    return gathered.select(*_keys(texts), F.transform("starts", word_at).alias("words"))
+        return F.transform("starts", word_at)
+
+    words = bind(ngrams(F.array_join("words", ""), 1), cut)
+    return runs.join(starts, "row_id").select(*_keys(texts), words.alias("words"))
 
 
 def tagger_examples(parses: DataFrame) -> DataFrame:
     """One example per `word`, labelled with its class if the parses have `pos`."""
     words = F.col("words")
+    lists = {"last": shifted(words, -1), "word": words, "following": shifted(words, 1)}
     truth = {"label": F.col("pos")} if "pos" in parses.columns else {}
-    items = _items(parses, word=words, last=shifted(words, -1), following=shifted(words, 1), **truth)
+    items = _items(parses, **lists, **truth)
     shape = _scripts(F.left("word", F.lit(4)))
     clues = features([F.lower("word")], [shape], ["last", shape], [shape, "following"])
-    return items.select(*_keys(parses), "idx", "word", *truth, clues.alias("features"))
+    return items.select(*_keys(parses), "idx", "word", *truth, clues)
 
 
 def tag(parses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -170,18 +164,17 @@ def link(parses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def score_arcs(parses: DataFrame, predicted: DataFrame) -> DataFrame:
     """Per relation: the parsed arcs, the predicted ones, and how many of those are right."""
-    both = parses.select("row_id", F.array_distinct(F.filter("arcs", is_sound)).alias("truth")).join(
-        predicted, "row_id", "left"
-    )
+    truth = parses.select("row_id", F.array_distinct(F.filter("arcs", is_sound)).alias("truth"))
     kinds = {
         "parsed": F.col("truth"),
-        "predicted": or_empty("arcs"),
-        "correct": F.array_intersect("truth", or_empty("arcs")),
+        "predicted": F.col("arcs"),
+        "correct": F.array_intersect("truth", "arcs"),
     }
-    lists = F.map_from_arrays(F.lit(list(kinds)), F.array(*(arcs["rel"] for arcs in kinds.values())))
     return (
-        both.select(F.explode(lists).alias("kind", "relations"))
-        .select("kind", F.explode("relations").alias("rel"))
+        truth.join(predicted, "row_id", "left")
+        .withColumns(kinds)
+        .unpivot("row_id", list(kinds), "kind", "list")
+        .select("kind", F.inline("list"))
         .groupBy("rel")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
         .withColumn("f1", 2 * F.col("correct") / (F.col("parsed") + F.col("predicted")))
@@ -210,7 +203,7 @@ def _arc_features(parses: DataFrame) -> DataFrame:
         ["own", "following"],
         ["last", "own", "right1"],
     )
-    return items.select(*_keys(parses), "idx", clues.alias("features"))
+    return items.select(*_keys(parses), "idx", clues)
 
 
 def _keys(rows: DataFrame) -> list[str]:
@@ -224,10 +217,6 @@ def _items(rows: DataFrame, **lists: Column) -> DataFrame:
     return exploded.select(*_keys(rows), (F.col("index") + 1).alias("idx"), "item.*")
 
 
-def _split(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
-
-
 def _scripts(text: Column) -> Column:
     """The text with each character replaced by a stand-in for its kind."""
     kinds = {r"[\p{L}&&\P{IsHan}]": "a", r"\p{IsHan}": "H", r"\p{N}": "0", "[^aH0]": "."}

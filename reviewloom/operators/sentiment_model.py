@@ -14,7 +14,7 @@ from reviewloom.functions.text import is_readable
 from reviewloom.operators.decision_lists import FOLDS, fold_of
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import sentiment_of
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import broadcast_if_small, skew_join
 from reviewloom.schemas import NEGATIVE, POSITIVE
 from reviewloom.session import materialize
 
@@ -37,7 +37,8 @@ def fit_weights(comments: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def classify(texts: DataFrame, key: str, weights: DataFrame, dictionary: Dictionary) -> DataFrame:
     """`(key, sentiment)` for each `content`, from any table of `(word, weight)`."""
-    words = _words(texts.withColumn("readable", is_readable("content")), dictionary, key, "readable")
+    marked = texts.withColumn("readable", is_readable("content"))
+    words = _words(marked, dictionary, key, "readable")
     scores = _scores(words, weights.fillna({"word": _BIAS}), ["word"])
     return scores.select(key, sentiment_of(F.col("score"), F.col("readable")).alias("sentiment"))
 
@@ -101,7 +102,7 @@ def _scores(words: DataFrame, weights: DataFrame, match: list[str]) -> DataFrame
     # Whole numbers add up the same in any order, so equal texts get equal scores.
     units = weights.select(*match, (F.col("weight") * _WEIGHT_UNITS).cast("long").alias("units"))
     return (
-        skew_join(words, units, match, "left")
+        skew_join(words, broadcast_if_small(units), match, "left")
         .groupBy(*words.drop("word").columns)
         .agg(F.sum("units").alias("score"))
     )

@@ -9,7 +9,7 @@ from reviewloom.operators.clouds import mentions
 from reviewloom.operators.ranking import top_k
 from reviewloom.session import materialize
 
-# A frequent-items sketch with `m` slots errs by at most 3.5 / m of all items, and fills 3/4 of them.
+# A frequent-items sketch fills 3/4 of its `m` slots and errs by at most 3.5 / m of all items.
 _ERROR_PER_SLOT, _LOAD_FACTOR = 3.5, 0.75
 
 

@@ -31,9 +31,8 @@ def scopes_of(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def of_kind(snapshots: DataFrame, kind: str) -> DataFrame:
-    """The snapshots of one kind; for the global kind, those of its only scope."""
-    chosen = snapshots.where(F.col("kind") == kind)
-    return chosen.where(F.col("scope_id") == "") if kind == GLOBAL_CLOUD else chosen
+    """The snapshots of one kind."""
+    return snapshots.where(F.col("kind") == kind)
 
 
 def pack(cloud: DataFrame, kind: str, now: datetime, scopes: DataFrame | None = None) -> DataFrame:

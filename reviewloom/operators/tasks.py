@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions import prompts
 from reviewloom.functions.arrays import length_of, or_empty
 from reviewloom.functions.text import is_filled
+from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import SHORTLIST_STYLE
 from reviewloom.operators.comments import top_tags
 from reviewloom.operators.joins import skew_join
@@ -161,7 +162,7 @@ def book_prompts(
     books: DataFrame, comments: DataFrame, templates: DataFrame, writing_type: str = "commentary"
 ) -> DataFrame:
     """A `prompt` for each catalogued book with labels, from the ten most frequent of them."""
-    tasks = lookup(top_tags(comments, SHORTLIST_STYLE), "book_id", books).select(
+    tasks = lookup(top_tags(comments, SHORTLIST_STYLE), "book_id", book_ids(books)).select(
         "book_id",
         F.lit(writing_type).alias("writing_type"),
         F.col("top_tags").alias("tags"),

@@ -15,9 +15,11 @@ that give the same clouds, after the threshold algorithm of Cao and Wang (2004):
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import pool_books
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import size_hint, skew_join
 from reviewloom.operators.ranking import top_k
+from reviewloom.operators.requests import lookup
 from reviewloom.operators.uploads import listed_books
 from reviewloom.session import materialize
 
@@ -40,24 +42,17 @@ def upload_tag_clouds(
     `book_counts` comes from `book_tag_counts` and is read three times, so pin it first.
     """
     counts = book_counts.withColumn("tier", _tier(F.col("total_count")))
-    listings = materialize(_listings(uploads, counts, size, max(size, wide_book_labels)))
-    upload = ["upload_id", "listed_ids"]
+    tiers = materialize(_candidate_tiers(uploads, counts, size, max(size, wide_book_labels)))
+    hint = size_hint(tiers)
+    frequent = skew_join(counts, hint(tiers), ["book_id", "tier"])
 
-    tiers = listings.where("first_tier <= last_tier").select(
-        *upload, "book_id", F.explode(F.sequence("first_tier", "last_tier")).alias("tier")
-    )
-    frequent = skew_join(tiers, counts, ["book_id", "tier"])
-
-    cut_short = listings.where("first_tier > 0").select(*upload, "book_id", "first_tier")
-    candidates = (
-        skew_join(frequent, cut_short.select("upload_id"), "upload_id", "left_semi")
-        .select("upload_id", "name")
-        .distinct()
-    )
-    probes = skew_join(candidates, cut_short, "upload_id")
-    rare = skew_join(probes, counts, ["book_id", "name"]).where("tier < first_tier")
+    cut_short = tiers.where("first_tier > 0 AND tier = first_tier").drop("tier")
+    candidates = frequent.where("skips_labels").select("upload_id", "name").distinct()
+    probes = skew_join(candidates, hint(cut_short), "upload_id")
+    wide_counts = lookup(counts, "book_id", hint(book_ids(cut_short)))
+    rare = skew_join(probes, wide_counts, ["book_id", "name"]).where("tier < first_tier")
 
-    return _rank(pool_books(frequent.unionByName(rare.drop("first_tier")), upload), size)
+    return _rank(pool_books(frequent.unionByName(rare), ["upload_id", "listed_ids"]), size)
 
 
 def _tier(count: Column) -> Column:
@@ -65,36 +60,43 @@ def _tier(count: Column) -> Column:
     return F.length(F.bin(F.greatest(count, F.lit(1)))) - 1
 
 
-def _listings(uploads: DataFrame, counts: DataFrame, size: int, wide_labels: int) -> DataFrame:
-    """Per upload and listed book, the range of tiers whose labels are candidates."""
+def _candidate_tiers(uploads: DataFrame, counts: DataFrame, size: int, wide: int) -> DataFrame:
+    """One row per upload, listed book and `tier` of counts whose labels are candidates."""
     histogram = counts.groupBy("book_id", "total_count", "tier").count()
     as_frequent = F.sum("count").over(Window.partitionBy("book_id").orderBy(F.desc("total_count")))
     books = (
         histogram.withColumn("as_frequent", as_frequent)
         .groupBy("book_id")
         .agg(
-            (F.sum("count") > wide_labels).alias("wide"),
+            (F.sum("count") > wide).alias("wide"),
             F.max(F.when(F.col("as_frequent") >= size, F.col("total_count"))).alias("cutoff"),
             F.max("tier").alias("last_tier"),
         )
     )
     upload = Window.partitionBy("upload_id")
     floor = F.ceil(F.try_divide(F.max("cutoff").over(upload) - 1, F.count_if("wide").over(upload)))
-    return skew_join(listed_books(uploads), books, "book_id").select(
-        "upload_id",
-        "listed_ids",
-        "book_id",
-        F.when(F.col("wide"), _tier(floor)).otherwise(0).alias("first_tier"),
-        "last_tier",
+    lowest_tier = F.least(_tier(floor), "last_tier")
+    return (
+        skew_join(listed_books(uploads), books, "book_id")
+        .withColumn("first_tier", F.when(F.col("wide"), lowest_tier).otherwise(0))
+        .withColumn("skips_labels", F.max("first_tier").over(upload) > 0)
+        .withColumn("tier", F.explode(F.sequence("first_tier", "last_tier")))
+        .drop("wide", "cutoff", "last_tier")
     )
 
 
 def _rank(counts: DataFrame, size: int) -> DataFrame:
     n, p, b, listed = map(F.col, ("total_count", "positive_count", "book_count", "listed_ids"))
-    # The value times 10 B, as a whole part and a proper fraction, orders labels exactly.
-    positive = POSITIVE_WEIGHT * p * listed
-    whole = COUNT_WEIGHT * n * listed + BOOK_WEIGHT * b + F.call_function("div", positive, n)
-    fraction = (positive % n).cast("decimal(38,25)") / n.cast("decimal(13,0)")
-    kept = top_k(counts, [whole.desc(), fraction.desc(), "name"], size, ["upload_id"], "tag_rank")
+    # Ten B times the value is `whole + rest / n`. Long division carries that fraction to 76 bits,
+    # which tells any two apart as long as `n` stays below 2 ** 38.
+    quotient, rest = _divmod(POSITIVE_WEIGHT * p * listed, n)
+    whole = COUNT_WEIGHT * n * listed + BOOK_WEIGHT * b + quotient
+    first_bits, rest = _divmod(rest * 2**23, n)
+    order = [whole.desc(), first_bits.desc(), (rest / n).desc(), "name"]
+    kept = top_k(counts, order, size, ["upload_id"], "tag_rank")
     value = (COUNT_WEIGHT * n + POSITIVE_WEIGHT * p / n + BOOK_WEIGHT * b / listed) / 10
     return kept.select("upload_id", "name", "tag_rank", value.alias("value"))
+
+
+def _divmod(dividend: Column, divisor: Column) -> tuple[Column, Column]:
+    return F.call_function("div", dividend, divisor), dividend % divisor

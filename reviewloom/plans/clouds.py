@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import length_of
 from reviewloom.jobs import cloud_cache
 from reviewloom.operators import catalogue, clouds, snapshots
+from reviewloom.operators.joins import broadcast_if_small
 from reviewloom.operators.requests import targets, without
 from reviewloom.operators.uploads import doomed_books
 from reviewloom.plans.settings import AS_OF, RECOMMENDATION_SEED, SHOWCASE_SEED
@@ -56,7 +57,7 @@ def tag_cloud_after_deletes(spark: SparkSession, data_dir: str, now: datetime =
     """Cache the global cloud as it stands once the requested upload deletions have cascaded."""
     store = Store.scratch(spark, data_dir)
     doomed = targets(store.read("site_requests"), "delete_upload", "upload_id")
-    books = doomed_books(store.read("uploads"), doomed)
+    books = broadcast_if_small(doomed_books(store.read("uploads"), doomed).select("book_id"))
     remaining = without(store.read("book_comments"), "book_id", books)
     stored = cloud_cache.cache_global_cloud(store, now, remaining)
     return _ranked_tags(stored).select(*RANKED, *COUNTS)

@@ -60,8 +60,8 @@ def parse_semantic_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = enrichment.summarize(texts, load_dictionary(spark, data_dir))
     parses = parser.parse(summaries.select("review_id", "summary").toDF("row_id", "text"))
     lists = [or_empty(name).alias(name) for name in ("words", "pos", "arcs")]
-    reviews = store.read("review_rows")
-    return reviews.join(parses, reviews.review_id == parses.row_id, "left").select("review_id", *lists)
+    reviews, by_review = store.read("review_rows"), parses.withColumnRenamed("row_id", "review_id")
+    return reviews.join(by_review, "review_id", "left").select("review_id", *lists)
 
 
 def rank_corpus_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,7 @@ chosen AS (
         SELECT request_id, place, {stripped("raw")} AS entry, entry LIKE '%（%）' AS noted
         FROM (SELECT request_id, unnest(entries) AS raw, generate_subscripts(entries, 1) AS place
             FROM selections))
-    WHERE entry <> '' QUALIFY row_number() OVER (PARTITION BY request_id, tag ORDER BY place) = 1)"""
+    WHERE entry <> ''
+    QUALIFY row_number() OVER (PARTITION BY request_id, tag ORDER BY place) = 1)"""
 
 NEW_TASK_ID = "md5('writing task for request ' || request_id)::UUID::VARCHAR"

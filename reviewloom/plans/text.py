@@ -3,9 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reviewloom.jobs import ingest, maintenance
+from reviewloom.jobs import ingest, maintenance, training
 from reviewloom.operators import clouds, enrichment, labelling, reviews
 from reviewloom.operators.dictionary import stop_words
 from reviewloom.plans.inputs import load_dictionary, review_texts, scanned_reviews
@@ -58,17 +57,28 @@ def reviews_to_tag_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     return clouds.global_tag_cloud(labelled).select("name", "value", "total_count", "book_count")
 
 
-def enrich_reviews(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Store each valid review as a comment with a summary, keywords, labels and a sentiment."""
-    store = Store.scratch(spark, data_dir)
-    dictionary = load_dictionary(spark, data_dir)
-    ingest.enrich_reviews(store, scanned_reviews(spark, data_dir), dictionary, now)
-    added = store.read("book_comments").where(F.col("seq").isNotNull())
+def _enrich_into(store: Store, data_dir: str, now: datetime) -> DataFrame:
+    rows = scanned_reviews(store.spark, data_dir)
+    added = ingest.enrich_reviews(store, rows, load_dictionary(store.spark, data_dir), now).comments
     return added.withColumnRenamed("seq", "review_id").select(
         "review_id", "book_id", "comment_id", "summary", "keywords", "labels", "sentiment"
     )
 
 
+def enrich_reviews(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Store each valid review as a comment with a summary, keywords, labels and a sentiment."""
+    return _enrich_into(Store.scratch(spark, data_dir), data_dir, now)
+
+
+def enrich_reviews_with_arcs(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """Like `enrich_reviews`, but first learn a parser, so that semantic arcs give labels too."""
+    store = Store.scratch(spark, data_dir)
+    training.train_parser(store, store.read("comment_parses"))
+    return _enrich_into(store, data_dir, now)
+
+
 def noun_pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that adjacent nouns form in the parsed comments."""
     return labelling.noun_pair_labels(read_table(spark, data_dir, "comment_parses"))

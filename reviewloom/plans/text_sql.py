@@ -121,7 +121,8 @@ WHERE pos[idx] LIKE 'N%' AND pos[idx + 1] LIKE 'N%' AND length(label) BETWEEN 2
 
 _ARC_LABELS = """arc_labels AS (
     SELECT row_id, place, words[arc.idx] AS dependent, words[arc.head] AS head_word, CASE
-        WHEN arc.rel IN ('Exp', 'Cont', 'Datv', 'eResu', 'ePurp', 'eCau') THEN head_word || dependent
+        WHEN arc.rel IN ('Exp', 'Cont', 'Datv', 'eResu', 'ePurp', 'eCau')
+            THEN head_word || dependent
         WHEN arc.rel IN ('Desc', 'mNeg', 'mDegr', 'mMod', 'mFreq', 'mTime', 'mScope', 'mPoss')
             THEN dependent || head_word END AS label,
         list_has_any(keywords, list_append(string_split(label, ''), label)) AS by_char,

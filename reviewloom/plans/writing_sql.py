@@ -29,7 +29,8 @@ _PROMPTS = """worded AS (
     FROM tasks),
 prompts AS (
     SELECT *, list_reduce(
-        list_transform(string_split(template, '{subject}'), lambda p: replace(p, '{tags}', tag_list)),
+        list_transform(string_split(template, '{subject}'),
+            lambda p: replace(p, '{tags}', tag_list)),
         lambda filled, piece: filled || subject || piece) AS prompt
     FROM worded LEFT JOIN prompt_templates USING (writing_type, variant))"""
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,22 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Change session settings, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -46,6 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for bulky rows that are read a few columns at a time."""
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a CPU-bound stage: one per core, or the shuffle width if that was set higher."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
@@ -55,6 +81,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores, unless they already come from enough files to occupy them."""
     spark = rows.sparkSession
-    if rows.isStreaming or len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    file_count = len(rows._jdf.inputFiles())  # the public method would fetch every name
+    if file_count >= spark.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(task_count(spark))

@@ -9,6 +9,8 @@ import csv
 import io
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,8 @@ from reviewloom.schemas import HEADER_NAMES, REQUIRED_FIELDS, REVIEW_FIELDS
 from reviewloom.session import materialize, task_count
 from reviewloom.sources.folders import open_location
 
-PIECE_BYTES = 32 << 20
+PIECE_BYTES = 16 << 20
+TASK_BYTES = 128 << 20
 
 # The encodings to try, in order. GB18030 covers GBK and GB2312. In both, the bytes of a quote, a
 # comma and a line feed never occur inside another character.
@@ -32,6 +35,8 @@ UTF8, GB18030 = "UTF-8", "GB18030"
 NOT_CSV, UNDECODABLE, MISSING_COLUMNS = "not_csv", "undecodable", "missing_columns"
 
 _FILE = ("file_id", "filename", "upload_time", "upload_id", "size_bytes")
+_RECORD_KEY = {"file_id": "bigint", "upload_id": "string", "seq": "bigint"}
+_RECORDS_PER_BATCH = 5000
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _RETURN_STAND_IN = chr(0xD800)  # a surrogate, which decoded text cannot contain
@@ -46,7 +51,7 @@ class ReviewFiles:
         pieces = listing.withColumns({"start": F.lit(0).cast("long"), "end": F.col("size_bytes")})
         if "path" in listing.columns:
             total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
-            self._tasks = max(self._tasks, (total or 0) // (4 * PIECE_BYTES))
+            self._tasks = max(self._tasks, (total or 0) // TASK_BYTES)
             if (largest or 0) > piece_bytes:
                 pieces = _cut_large_files(pieces, piece_bytes, self._tasks)
             pieces = pieces.repartition(self._tasks, "upload_id", "start")
@@ -67,8 +72,9 @@ class ReviewFiles:
             pieces = pieces.repartition(self._tasks, "upload_id", "start")
         else:
             pieces = self._listing.select("file_id", "body").join(pieces, "file_id")
-        fields = ", ".join(f"{name} string" for name in REVIEW_FIELDS)
-        return pieces.mapInArrow(_parse, f"file_id long, upload_id string, seq long, {fields}")
+        types = _RECORD_KEY | dict.fromkeys(REVIEW_FIELDS, "string")
+        records = pieces.mapInArrow(_parse, ", ".join(map(" ".join, types.items())))
+        return records.replace("", None, list(REVIEW_FIELDS))
 
 
 def missing_names(expected: Sequence[str]) -> Column:
@@ -207,22 +213,21 @@ def _inspect_piece(piece: dict, data: bytes) -> dict:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        header = piece["header"]
-        rows = list(_rows(piece, _bytes_of(piece), piece["encoding"]))
-        records = rows if piece["rows_before"] else rows[1:]
-        columns = {
-            "file_id": pa.repeat(piece["file_id"], len(records)),
-            "upload_id": pa.repeat(piece["upload_id"], len(records)),
-            "seq": max(piece["rows_before"], 1) + np.arange(len(records)),
-        }
-        for name, field in zip(HEADER_NAMES, REVIEW_FIELDS):
-            columns[field] = pa.nulls(len(records), pa.string())
-            if name in header:
-                at = header.index(name)
-                values = [record[at] or None if at < len(record) else None for record in records]
-                columns[field] = pa.array(values, pa.string())
-        yield pa.record_batch(columns)
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    records = chain.from_iterable(map(_records, pieces))
+    while some := list(islice(records, _RECORDS_PER_BATCH)):
+        yield pa.record_batch(list(map(pa.array, zip(*some))), [*_RECORD_KEY, *REVIEW_FIELDS])
+
+
+def _records(piece: dict) -> Iterator[tuple]:
+    """A piece's data rows as the key and the review fields; a field that is absent is empty."""
+    header = piece["header"]
+    fields = itemgetter(*(header.index(name) if name in header else -1 for name in HEADER_NAMES))
+    padding = [""] * len(header)
+    rows = _rows(piece, _bytes_of(piece), piece["encoding"])
+    for seq, row in enumerate(rows, piece["rows_before"]):
+        if seq > 0:
+            yield piece["file_id"], piece["upload_id"], seq, *fields(row + padding)
 
 
 def _rows(piece: dict, data: bytes, encoding: str) -> Iterator[list[str]]:

@@ -15,9 +15,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewloom.session import task_count
 from reviewloom.sources.folders import open_location, qualify
 
 _SPOOLED_NAME = r"/upload_(-?\d{1,18})_(-?\d{1,19})_((?:[A-Za-z0-9.+-]|%[0-9A-F]{2}|/=)*+)\z"
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_SCHEMA = pa.schema(
     {"path": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("ms", "UTC")}
 )
@@ -44,21 +47,23 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         for info in found
         if info.is_file and not _is_hidden(tail := info.path.removeprefix(root))
     ]
-    return describe_files(spark.createDataFrame(pa.Table.from_pylist(rows, _FILE_SCHEMA)))
+    return _describe(spark.createDataFrame(pa.Table.from_pylist(rows, _FILE_SCHEMA)))
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """The listing for rows of Spark's `binaryFile` source. Their content is not read."""
-    micros, file_id, name = (F.regexp_extract("path", _SPOOLED_NAME, part) for part in (1, 2, 3))
-    original_name = F.when(micros != "", F.try_url_decode(F.replace(name, F.lit("/="))))
-    upload_time = F.timestamp_micros(micros.try_cast("long"))
-    return files.select(
-        F.coalesce(file_id.try_cast("long"), F.xxhash64(*_FILE_SCHEMA.names)).alias("file_id"),
-        F.coalesce(original_name, F.substring_index("path", "/", -1)).alias("filename"),
-        F.coalesce(upload_time, "modificationTime").alias("upload_time"),
-        F.col("length").alias("size_bytes"),
-        "path",
-    ).withColumn("upload_id", _upload_id())
+def watch_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None, archive: str | None
+) -> DataFrame:
+    """The listing of a folder tree as a stream. Empty files start a batch but have no row in it."""
+    if spark.conf.get(_LOOKUP_TASKS, None) is None:
+        # By default, Spark spends a whole task on looking up each file of a batch.
+        spark.conf.set(_LOOKUP_TASKS, task_count(spark))
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _describe(reader.options(**options).load(folder))
 
 
 def spool(upload_files: DataFrame, folder: str) -> None:
@@ -85,6 +90,19 @@ def spool(upload_files: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def _describe(files: DataFrame) -> DataFrame:
+    micros, file_id, name = (F.regexp_extract("path", _SPOOLED_NAME, part) for part in (1, 2, 3))
+    original_name = F.when(micros != "", F.try_url_decode(F.replace(name, F.lit("/="))))
+    upload_time = F.timestamp_micros(micros.try_cast("long"))
+    return files.select(
+        F.coalesce(file_id.try_cast("long"), F.xxhash64(*_FILE_SCHEMA.names)).alias("file_id"),
+        F.coalesce(original_name, F.substring_index("path", "/", -1)).alias("filename"),
+        F.coalesce(upload_time, "modificationTime").alias("upload_time"),
+        F.col("length").alias("size_bytes"),
+        "path",
+    ).withColumn("upload_id", _upload_id())
+
+
 def _spooled_name() -> Column:
     """An ASCII name that no file system or glob misreads. A long one continues in sub-folders."""
     name = F.url_encode("filename")

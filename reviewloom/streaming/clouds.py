@@ -16,6 +16,7 @@ from reviewloom.operators import clouds, snapshots
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import BOOK_STYLE, GLOBAL_STYLE, SENTIMENT_STYLE, CloudStyle
 from reviewloom.operators.comments import SENTIMENT_COUNTS, sentiment_counts
+from reviewloom.operators.joins import broadcast_if_small
 from reviewloom.operators.ranking import top_k
 from reviewloom.operators.requests import lookup
 from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, POSITIVE
@@ -44,6 +45,8 @@ class LiveCloud:
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         latest = [F.max(count).alias(count) for count in self._style.weights]
+        if self._by:
+            rows = rows.repartition(*self._by)  # a scope has few leaders, so one shuffle will do
         counts = rows.groupBy(*self._by, "name").agg(*latest)
         return clouds.rank_cloud(counts, self._style, self._by)
 
@@ -70,7 +73,7 @@ def book_clouds_job(store: Store, comments: DataFrame, clock: Clock) -> StreamJo
 
     def publish(batch: Batch) -> None:
         PER_BOOK.merge(store, batch)
-        changed = PER_BOOK.read(store, book_ids(batch.rows))
+        changed = PER_BOOK.read(store, broadcast_if_small(book_ids(batch.rows)))
         write_snapshots(store, snapshots.pack(changed, BOOK_CLOUD, clock()), batch.name)
 
     return StreamJob(store, "book_clouds", clouds.book_tag_counts(comments), publish)

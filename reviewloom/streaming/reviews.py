@@ -11,11 +11,10 @@ from reviewloom.operators.requests import lookup
 from reviewloom.operators.reviews import distinct_books, from_scanned
 from reviewloom.schemas import BOOK_FIELDS, REQUIRED_FIELDS
 from reviewloom.sources.store import Store
-from reviewloom.sources.uploaded_files import describe_files, list_files
+from reviewloom.sources.uploaded_files import list_files, watch_files
 from reviewloom.streaming.runner import Batch, Clock, LiveTable, StreamJob
 
 _PROGRESS_COUNTS = ("total_records", "processed_records", "positive", "negative")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _sum_progress(steps: DataFrame) -> DataFrame:
@@ -40,13 +39,7 @@ def inbox_job(
     if one by one, oldest first. Files must appear whole, by a move. With `archive`, Spark clears
     handled files from the inbox by moving them to that folder.
     """
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    if archive:
-        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
-    reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrivals = describe_files(reader.options(**options).load(inbox))
+    arrivals = watch_files(store.spark, inbox, files_per_batch, archive)
 
     def load(batch: Batch) -> None:
         # An empty file starts a batch but yields no row in it.

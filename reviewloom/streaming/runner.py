@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewloom.operators.ranking import first_per_key
-from reviewloom.session import materialize
+from reviewloom.session import materialize, task_count, temporary_settings
 from reviewloom.sources.store import Store
 
 Clock = Callable[[], datetime]
@@ -49,7 +49,10 @@ class StreamJob:
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # State partitions are fixed at the first start, so fit their number to the cluster.
+        spark = self.stream.sparkSession
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": task_count(spark)}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
         """Handle all that has arrived so far, then stop."""

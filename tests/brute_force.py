@@ -51,7 +51,7 @@ def read_file(file: dict) -> dict:
 
 
 def in_upload_order(files: list[dict]) -> list[dict]:
-    return [read_file(file) for file in sorted(files, key=lambda f: (f["upload_time"], f["file_id"]))]
+    return sorted(map(read_file, files), key=lambda file: (file["upload_time"], file["file_id"]))
 
 
 def failure(file: dict, required=REQUIRED_FIELDS) -> str | None:
@@ -107,7 +107,8 @@ def tokens(text: str, lexicon: dict) -> list[tuple[int, str, str]]:
 
 
 def _content_words(text: str, lexicon: dict, stops: set) -> list[tuple[int, str]]:
-    return [(s, word) for s, word, pos in tokens(text, lexicon) if pos != "PU" and word not in stops]
+    found = tokens(text, lexicon)
+    return [(sentence, word) for sentence, word, pos in found if pos != "PU" and word not in stops]
 
 
 def keywords(text: str, lexicon: dict, stops: set) -> list[tuple[str, int]]:

@@ -46,7 +46,8 @@ def test_search_ignores_case_and_reads_keywords_as_patterns(spark, books, monkey
 
 def test_literal_search_gives_no_character_a_meaning(spark, books):
     keywords = spark.createDataFrame([("VOL.3",), ("(上",), ("\\",)], "keyword string")
-    assert _hits(search.search_books(books, keywords, literal=True)) == {"VOL.3": ["b2"], "(上": ["b7"]}
+    found = search.search_books(books, keywords, literal=True)
+    assert _hits(found) == {"VOL.3": ["b2"], "(上": ["b7"]}
 
 
 def test_pages_cover_a_long_list_exactly_and_odd_page_numbers_are_handled(spark, table):
@@ -70,14 +71,16 @@ def test_pages_cover_a_long_list_exactly_and_odd_page_numbers_are_handled(spark,
     rows = [(n, "hot", "all", *typed) for n, typed in enumerate(cases)]
     rows += [(100 + page, "hot", "positive", str(page), "70") for page in range(1, 5)]
     rows += [(200, "uncatalogued", "all", None, None), (201, None, "all", None, None)]
-    columns = "request_id long, book_id string, sentiment_filter string, page string, per_page string"
+    columns = ["request_id", "book_id", "sentiment_filter", "page", "per_page"]
     pages = comments.page_comments(
         spark.createDataFrame(rows, columns),
         table("books", book(1, "hot"), book(2, "hot")),
         table("book_comments", *stored, comment(0, "uncatalogued")),
     )
     expected = [
-        (n, place, (601 - place) ** 2, 600) for n, found in enumerate(cases.values()) for place in found
+        (n, place, (601 - place) ** 2, 600)
+        for n, places in enumerate(cases.values())
+        for place in places
     ]
     expected += [(101 + (p - 1) // 70, p, (603 - 3 * p) ** 2, 200) for p in range(1, 201)]
     assert values(pages, "request_id", "position", "row_id", "total") == expected

@@ -38,7 +38,8 @@ def _one_by_one(files: list[dict], books: list[dict]) -> tuple[list, list]:
             for seq, record in enumerate(file["records"], 1)
             if brute_force.is_valid(record)
         ]
-        counts = len(file["records"]), len(stored), sum(a != b for a, b in final.items()), len(added)
+        moved = sum(old != new for old, new in final.items())
+        counts = len(file["records"]), len(stored), moved, len(added)
         outcomes.append((file["file_id"], "completed", None, *counts))
         comments += stored
     return sorted(outcomes), sorted(comments)
@@ -89,16 +90,34 @@ def test_register_uploads_equals_checking_one_by_one(spark, data_dir):
     assert values(found, *found.columns) == sorted(expected)
 
 
+def test_load_upload_queue_equals_loading_the_queued_files_one_by_one(spark, data_dir):
+    when_queued, expected = brute_force.titles(load(data_dir, "books")), []
+    catalogue = dict(when_queued)
+    for file in brute_force.in_upload_order(load(data_dir, "upload_files")):
+        records = file["records"]
+        if not brute_force.failure(file):
+            final = brute_force.final_ids(records, when_queued)
+            added = brute_force.add_books(records, final, catalogue)
+            moved = sum(old != new for old, new in final.items())
+            counts = len(records), sum(map(brute_force.is_valid, records)), moved, len(added)
+            expected.append((file["file_id"], "completed", None, *counts))
+        elif not brute_force.failure(file, upload_queue.COLUMNS_TO_QUEUE):
+            expected.append((file["file_id"], "failed", "missing_columns", 0, 0, 0, 0))
+    found = queries.load_upload_queue(spark, data_dir)
+    assert values(found, *found.columns) == sorted(expected)
+
+
 @pytest.fixture(scope="module")
 def tangle():
     """Many small families of ids that clash in every way, and one that all uploads fight over."""
     draw = random.Random(11)
+    stems = ["", *["hot"] * 150, *(f"{number}x" for number in range(400))]
 
     def some_id() -> str:
-        return draw.choice(["", *["hot"] * 150, *map("{}x".format, range(400))]) + "9" * draw.randrange(5)
+        return draw.choice(stems) + "9" * draw.randrange(5)
 
     titles = ["甲", "甲", "乙", "丙", None]
-    books = [book(entry, draw.choice([some_id(), None]), draw.choice(titles)) for entry in range(500)]
+    books = [book(n, draw.choice([some_id(), None]), draw.choice(titles)) for n in range(500)]
     rows = [
         review(number, f"u{draw.randrange(12):02}", some_id(), draw.choice(titles))
         for number in draw.sample(range(-5000, 5000), 9000)
@@ -176,8 +195,9 @@ def test_a_file_that_was_loaded_is_not_loaded_again(store, dictionary, tmp_path)
 def test_queued_uploads_are_registered_once_and_loaded_later(store, table, dictionary):
     store.append("books", table("books", book(1, "1", "旧书")))
     store.append("uploads", table("uploads", {"upload_id": "other", "status": "queued"}))
+    listing = list_bodies(table("upload_files", *FILES))
     for _ in range(2):
-        outcome = upload_queue.register_uploads(store, list_bodies(table("upload_files", *FILES)), NOW)
+        outcome = upload_queue.register_uploads(store, listing, NOW)
         assert values(outcome, "file_id", "status", "queue_position", "failure") == [
             (1, "queued", 3, None),
             (2, "queued", 2, None),
@@ -202,7 +222,8 @@ def test_a_retry_enriches_only_the_reviews_that_are_missing(store, table, dictio
     rows = [review(1, "u", "b"), review(2, "u", "b"), review(3, "u", "b", content=None)]
     first = ingest.enrich_reviews(store, from_scanned(table("review_rows", *rows)), dictionary, NOW)
     more = from_scanned(table("review_rows", *rows, review(4, "u", "b", content="")))
-    assert (first, ingest.enrich_reviews(store, more, dictionary, NOW)) == ((2, 2), (3, 1))
+    second = ingest.enrich_reviews(store, more, dictionary, NOW)
+    assert [(run.valid_count, run.processed_count) for run in (first, second)] == [(2, 2), (3, 1)]
     stored = values(store.read("book_comments"), "row_id", "seq", "sentiment")
     assert stored == [(1, 1, "正面"), (2, 2, "正面"), (3, 4, "")]
 

@@ -10,7 +10,7 @@ from reviewloom.jobs import ingest, training
 from reviewloom.operators import decision_lists, keyword_graph, sketches
 from reviewloom.operators.reviews import from_scanned
 from reviewloom.plans import models
-from reviewloom.plans.text import summarize_reviews
+from reviewloom.plans.text import enrich_reviews, enrich_reviews_with_arcs, summarize_reviews
 from tests.builders import NOW, comment, dicts, load, review, values
 
 CLASSES = ("正面", "负面")
@@ -58,10 +58,12 @@ def test_a_fold_is_judged_by_the_other_folds_alone(store, table, dictionary):
 
 
 def test_text_without_known_words_gets_the_commoner_class(store, table, dictionary):
-    texts = table("review_rows", *(review(n, "u", "b", content=c) for n, c in enumerate(["!", "慢", ""])))
+    contents = enumerate(["!", "慢", ""])
+    texts = table("review_rows", *(review(n, "u", "b", content=text) for n, text in contents))
     with pytest.raises(LookupError):
         training.predict_sentiment(store, texts, "review_id", dictionary)
-    rows = [comment(n, "b", content="好 好") for n in (1, 2)] + [comment(3, "b", [], "负面", content="慢")]
+    rows = [comment(n, "b", content="好 好") for n in (1, 2)]
+    rows.append(comment(3, "b", [], "负面", content="慢"))
     store.append("book_comments", table("book_comments", *rows))
     training.train_sentiment(store, dictionary)
     found = training.predict_sentiment(store, texts, "review_id", dictionary)
@@ -72,7 +74,7 @@ def test_each_folds_rules_equal_those_fitted_without_it(spark):
     examples = spark.range(300).select(
         (F.col("id") % 5).alias("fold"),
         F.pmod(F.hash("id"), 3).cast("string").alias("label"),
-        F.array(F.col("id") % 7, 100 + F.col("id") % 10).alias("features"),
+        decision_lists.features([F.col("id") % 7], [F.col("id") % 10]),
     )
     rules, columns = decision_lists.fit_folds(examples), ("feature", "label", "confidence")
     for fold in (decision_lists.NO_FOLD, 0, 4):
@@ -109,14 +111,15 @@ def test_the_tagger_classes_most_words_of_unseen_text(spark, data_dir):
 
 
 def test_most_arcs_of_unseen_text_are_found(spark, data_dir):
-    scores = dicts(models.learn_arc_parser(spark, data_dir))
-    parsed, predicted, correct = (sum(s[n] for s in scores) for n in ("parsed", "predicted", "correct"))
+    scores = models.learn_arc_parser(spark, data_dir)
+    parsed, predicted, correct = scores.groupBy().sum("parsed", "predicted", "correct").first()
     assert 2 * correct / (parsed + predicted) >= 0.85
 
 
 def test_a_lone_odd_parse_is_still_segmented_and_tagged(store, table):
     words = ["a b", "\n", "𠮷庐"]
-    parses = table("comment_parses", {"row_id": 1, "words": words, "pos": ["NN"] * 3}, {"row_id": 2})
+    parse = {"row_id": 1, "words": words, "pos": ["NN"] * 3}
+    parses = table("comment_parses", parse, {"row_id": 2})
     assert values(training.learn_segmenter(store, parses), "words") == [list("".join(words))]
     assert values(training.learn_tagger(store, parses), "predicted") == ["X"] * 3
 
@@ -148,6 +151,20 @@ def test_enrichment_adds_arc_labels_once_the_store_has_a_parser(store, table, di
     assert values(stored, "seq", "labels") == [(1, ["故事", "好故事", "很好"]), (2, [])]
 
 
+def test_arc_labels_extend_the_plain_enrichment_of_the_same_reviews(spark, data_dir):
+    plain = {row["review_id"]: row for row in dicts(enrich_reviews(spark, data_dir))}
+    parsed, with_more = dicts(enrich_reviews_with_arcs(spark, data_dir)), 0
+    assert len(parsed) == len(plain)
+    for row in parsed:
+        labels, before = row.pop("labels"), plain[row["review_id"]].pop("labels")
+        assert row == plain[row["review_id"]]
+        keywords = [word for word in row["keywords"] if 2 <= len(word) <= 8]
+        assert labels[: len(keywords)] == keywords and len(set(labels)) == len(labels) <= 10
+        assert set("".join(labels[len(keywords) :])) <= set(row["summary"].lower())
+        with_more += len(labels) > len(before)
+    assert with_more >= 0.1 * len(parsed)
+
+
 def test_keyword_scores_average_one_and_a_loner_keeps_the_base_score(table):
     lists = [["a", "b", "b", None], ["a", "c"], ["a", ""], ["alone", "alone"], None]
     rows = table("book_comments", *(comment(n, "b", found) for n, found in enumerate(lists)))
@@ -190,6 +207,7 @@ def test_estimated_top_keywords_are_within_their_error(spark, data_dir):
 
 
 def test_top_keywords_are_filled_up_when_nearly_all_are_rare(spark):
-    rows = spark.range(300_000).selectExpr("array(string(id), if(id % 3 = 0, 'hot', NULL)) keywords")
+    keywords = "array(string(id), if(id % 3 = 0, 'hot', NULL)) AS keywords"
+    rows = spark.range(300_000).selectExpr(keywords)
     counts = Counter(map(str, range(300_000))) + Counter(hot=100_000)
     _assert_top_keywords(values(sketches.approx_top_keywords(rows), "name", "approx_count"), counts)

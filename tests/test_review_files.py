@@ -55,10 +55,10 @@ ODD_FILES = [
 
 
 def _records(files: list[dict]) -> list[tuple]:
-    readable = [f for f in map(brute_force.read_file, files) if {*REQUIRED_FIELDS} <= {*f["header"]}]
     return sorted(
         (file["file_id"], seq, *record.values())
-        for file in readable
+        for file in map(brute_force.read_file, files)
+        if set(REQUIRED_FIELDS) <= set(file["header"])
         for seq, record in enumerate(file["records"], 1)
     )
 
@@ -119,7 +119,7 @@ def test_read_review_files_matches_a_plain_parser(spark, data_dir):
 
 
 def test_record_counts_and_header_checks_match_a_plain_parser(spark, data_dir):
-    files = {file["file_id"]: brute_force.read_file(file) for file in load(data_dir, "upload_files")}
+    files = {f["file_id"]: brute_force.read_file(f) for f in load(data_dir, "upload_files")}
     counts = ingest.count_file_records(spark, data_dir)
     assert values(counts, *counts.columns) == sorted(
         (key, f["encoding"], len(f["records"]), len(f["body"])) for key, f in files.items()

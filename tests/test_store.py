@@ -64,8 +64,8 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_json_keeps_every_value_in_exports_and_in_a_store(spark, table, tmp_path):
     rows = table(
         "book_comments",
-        comment(1, "007", ["a", None, "a", ""], content=' "q"\\\r\n\x00𠮷 ', ingested_at=hours(1e-9)),
-        comment(2, "", [], "", content=""),
+        comment(1, "007", ["a", None, "a", ""], content=' "q"\\\r\n\x00𠮷 '),
+        comment(2, "", [], "", content="", ingested_at=hours(1e-9)),
         comment(3, "1e3", None, content="null"),
     )
     documents.write_documents(rows, str(tmp_path / "export"))
@@ -95,7 +95,8 @@ def test_a_stopped_delete_reaches_the_same_end_when_repeated(store, table, stop_
         maintenance.delete_uploads(store, ids)
     report = maintenance.delete_uploads(store, ids)
 
-    assert values(report, "upload_id", "found", "deleted_books") == [("u1", True, 4), ("unknown", False, 0)]
+    outcomes = values(report, "upload_id", "found", "deleted_books")
+    assert outcomes == [("u1", True, 4), ("unknown", False, 0)]
     assert values(store.read("uploads"), "upload_id") == ["u2"]
     assert values(store.read("books"), "entry_id") == [3, 4]
     assert values(store.read("book_comments"), "row_id") == [3]

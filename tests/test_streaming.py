@@ -106,7 +106,8 @@ def test_book_sentiment(run, store, table):
     store.append("books", table("books", book(1, "a"), book(2, "a"), book(3, "quiet")))
     batches = [
         [comment(1, "a"), comment(2, "uncatalogued")],
-        [comment(3, "a", [], "负面", ingested_at=hours(-9)), comment(4, "a", [], "", ingested_at=hours(-1))],
+        [comment(3, "a", [], "负面", ingested_at=hours(-9))],
+        [comment(4, "a", [], "", ingested_at=hours(-1))],
     ]
     run("book_comments", batches, lambda s: clouds.book_sentiment_job(store, s), "book_sentiment")
     counts = clouds.read_book_sentiment(store)
@@ -136,7 +137,8 @@ def test_an_earlier_review_that_comes_late_corrects_its_book(run, store, table):
         [review(2, "u", "a", None), review(7, "u", "b", "七"), review(3, "u", None)],
     ]
     run("review_rows", batches, lambda stream: reviews.catalogue_job(store, stream), "books")
-    assert values(current_books(store.read("books")), "book_id", "book_title", "first_review_id") == [
+    catalogue = current_books(store.read("books"))
+    assert values(catalogue, "book_id", "book_title", "first_review_id") == [
         ("a", None, 2),
         ("b", "六", 6),
         ("stored", "原有", None),
@@ -176,7 +178,7 @@ def test_the_inbox_passes_over_bad_files_and_resumes_after_a_stop(
     job = reviews.inbox_job(store, str(inbox), dictionary, lambda: NOW, archive=str(archive))
     job.drain()
 
-    later = [upload_file(3, HEADER + "1,乙,b,好\n"), upload_file(4, b"")]
+    later = [upload_file(3, HEADER + "1,乙,b,好\n", "_书 评*" * 30 + ".csv"), upload_file(4, b"")]
     spool(table("upload_files", *later), str(inbox))
     stop_before("uploads")
     with pytest.raises(StreamingQueryException, match="Stopped"):

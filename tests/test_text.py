@@ -139,7 +139,8 @@ PRAISE = (
 )
 def test_labels_are_keywords_then_arcs_then_noun_pairs(table, keywords, rules, expected):
     parses = table("comment_parses", _parse(1, *PRAISE))
-    merged = labelling.merge_labels(parses, table("book_comments", comment(1, "b", keywords)), rules)
+    comments = table("book_comments", comment(1, "b", keywords))
+    merged = labelling.merge_labels(parses, comments, rules)
     assert values(merged, "labels") == [expected]
 
 

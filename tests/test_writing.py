@@ -10,6 +10,8 @@ from reviewloom.jobs import writing
 from reviewloom.operators import tasks
 from reviewloom.sources import model_clients
 from reviewloom.sources.model_clients import ChatClient
+from reviewloom.sources.tables import read_tables
+from reviewloom.sources.templates import default_templates
 from tests.builders import NOW, Stopped, hours, log_entry, request, values
 
 
@@ -66,6 +68,14 @@ def test_inserted_text_is_never_substituted_again(table, templates):
     assert tasks.render_prompts(log, templates, any_variant=True).where("prompt IS NULL").isEmpty()
 
 
+def test_the_built_in_templates_serve_the_same_tasks_as_a_sites_own(spark, data_dir):
+    log, own = read_tables(spark, data_dir, "generation_log", "prompt_templates")
+    built_in, expected = (tasks.render_prompts(log, t) for t in (default_templates(spark), own))
+    assert values(built_in.where("contains(prompt, subject)"), "log_id") == values(
+        expected.where("prompt IS NOT NULL"), "log_id"
+    )
+
+
 def test_a_finished_row_wins_a_tie_but_not_against_a_later_retry(table):
     log = table(
         "generation_log",
@@ -86,7 +96,10 @@ def test_tasks_are_logged_before_the_model_is_called_and_answered_once(
 ):
     make_client, calls = model
     asked = [("narrative", "雨"), ("narrative", "坏"), ("haiku", "雨"), ("", " "), ("narrative", " ")]
-    rows = [request(n, "generate", writing_type=kind, entries=[tag]) for n, (kind, tag) in enumerate(asked)]
+    rows = [
+        request(n, "generate", writing_type=kind, entries=[tag])
+        for n, (kind, tag) in enumerate(asked)
+    ]
     selections = tasks.selections(table("site_requests", *rows, rows[0]))
 
     stop_before(writing.DECISIONS)
@@ -107,7 +120,7 @@ def test_tasks_are_logged_before_the_model_is_called_and_answered_once(
         assert (store.read(writing.LOG).count(), calls.value) == (6, 2)
 
 
-def test_open_tasks_are_answered_in_waves_and_a_bad_answer_fails_alone(store, table, templates, model):
+def test_tasks_are_answered_in_waves_and_a_bad_answer_fails_alone(store, table, templates, model):
     make_client, calls = model
     rows = [log_entry(n, f"t{n}", "processing", tags=["雨" if n else "空"]) for n in range(7)]
     store.append(writing.LOG, table(writing.LOG, *rows, rows[1], log_entry(9, "done", "completed")))
@@ -124,7 +137,8 @@ def test_regenerating_and_deleting_can_be_repeated(store, table):
     store.append(writing.LOG, table(writing.LOG, source, source, tagless))
     rows = [request(n, "regenerate", target=task) for n, task in enumerate(["t", "t", "bare", "x"])]
     for _ in range(2):
-        assert values(writing.regenerate(store, table("site_requests", *rows)), "request_id") == [0, 1]
+        opened = writing.regenerate(store, table("site_requests", *rows))
+        assert values(opened, "request_id") == [0, 1]
         assert store.read(writing.LOG).count() == 5
 
     doomed = table(writing.LOG, source).select("task_id")
