@@ -134,7 +134,7 @@ def append_books(store: Store, books: DataFrame) -> DataFrame:
 
 def stage_reviews(store: Store, reviews: DataFrame) -> DataFrame:
     """Append the reviews to `staged_reviews`, less those already there; return those added."""
-    return store.append("staged_reviews", _not_stored(store, "staged_reviews", reviews))
+    return store.append("staged_reviews", store.not_stored("staged_reviews", reviews, REVIEW_KEY))
 
 
 def append_comments(
@@ -150,7 +150,7 @@ def append_comments(
     Numbering them also deals them out evenly, so a large book or upload delays no task.
     """
     texts = valid_reviews(reviews).select(*REVIEW_KEY, "book_id", "comment_id", "content")
-    numbered = number_rows(_not_stored(store, "book_comments", texts), REVIEW_KEY)
+    numbered = number_rows(store.not_stored("book_comments", texts, REVIEW_KEY), REVIEW_KEY)
     row_id = store.last_id("book_comments", "row_id") + F.col("position")
     # Files sorted by book let a lookup of one book skip most of their pages.
     comments = enrich(numbered.sortWithinPartitions("book_id"), dictionary).withColumns(
@@ -203,16 +203,3 @@ def merge_upload_records(store: Store, reviews: DataFrame, now: datetime) -> Dat
     merged["last_updated"] = F.when(changed, instant(now)).otherwise(F.col("last_updated"))
     records = store.read("uploads").join(outcomes, "upload_id", "full").withColumns(merged)
     return store.replace("uploads", records)
-
-
-def _not_stored(store: Store, table: str, reviews: DataFrame) -> DataFrame:
-    """Leave out the reviews that the table has, without reading more of it than could match.
-
-    Upload ids rise with time, so file statistics rule out nearly all of the table, and unless this
-    is a retry nothing is left to join with.
-    """
-    if not store.has(table):
-        return reviews
-    first, last = reviews.agg(F.min("upload_id"), F.max("upload_id")).first()
-    stored = store.read(table).where(F.col("upload_id").between(first, last)).select(*REVIEW_KEY)
-    return reviews if stored.isEmpty() else reviews.join(stored, REVIEW_KEY, "left_anti")

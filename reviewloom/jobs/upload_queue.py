@@ -10,6 +10,7 @@ from reviewloom.functions.formatting import instant
 from reviewloom.jobs import ingest
 from reviewloom.operators import book_ids
 from reviewloom.operators.dictionary import Dictionary
+from reviewloom.operators.joins import broadcast_if_small
 from reviewloom.operators.ranking import first_per_key, number_rows
 from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.reviews import is_valid
@@ -67,7 +68,8 @@ def load_queue(store: Store, dictionary: Dictionary, now: datetime) -> DataFrame
     failure = F.when(F.size("missing_columns") > 0, review_files.MISSING_COLUMNS)
     queue = store.read("uploads").where(is_staged).withColumn("failure", failure)
     loadable = queue.where(F.col("failure").isNull())
-    reviews = lookup(store.read("staged_reviews"), "upload_id", loadable)
+    staged = store.read("staged_reviews")
+    reviews = lookup(staged, "upload_id", broadcast_if_small(loadable.select("upload_id")))
 
     named = reviews.where(F.col("book_id").isNotNull())
     ingest.append_books(store, first_per_key(named, ["book_id"], ingest.REVIEW_KEY))
@@ -82,4 +84,7 @@ def load_queue(store: Store, dictionary: Dictionary, now: datetime) -> DataFrame
     )
     files = queue.drop(*ingest.UPLOAD_COUNTS, "book_ids", "queue_position")
     ingest.record_outcomes(store, files, totals, now)
-    return lookup(store.read("uploads"), "upload_id", queue)
+
+    finished = broadcast_if_small(queue.select("upload_id"))
+    store.replace("staged_reviews", without(staged, "upload_id", finished))
+    return lookup(store.read("uploads"), "upload_id", finished)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.formatting import instant
 from reviewloom.operators import tasks
-from reviewloom.operators.joins import with_presence
+from reviewloom.operators.joins import broadcast_if_small, with_presence
 from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.tasks import ClientFactory
 from reviewloom.schemas import PROCESSING
@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 def open_tasks(store: Store, decided: DataFrame) -> None:
     """Log the admitted requests as `processing`, except those whose task the log already has."""
     admitted = decided.where(F.col("status") == PROCESSING)
-    _append_to_log(store, without(admitted, "task_id", store.read(LOG)))
+    _append_to_log(store, store.not_stored(LOG, admitted, ["created_at", "task_id"]))
 
 
 def admit_selections(store: Store, selections: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def admit_selections(store: Store, selections: DataFrame) -> DataFrame:
     task has since been deleted.
     """
     decided = materialize(tasks.admit(tasks.with_tag_lists(selections)))
-    unseen = without(decided, "request_id", store.read(DECISIONS))
+    unseen = store.not_stored(DECISIONS, decided, ["request_id"])
     open_tasks(store, unseen)
     store.append(DECISIONS, unseen)
     return decided
@@ -107,9 +107,9 @@ def regenerate(store: Store, requests: DataFrame) -> DataFrame:
 
 def delete_tasks(store: Store, task_ids: DataFrame) -> DataFrame:
     """Remove tasks from the log; return what was found for each of the distinct ids."""
-    log = store.read(LOG)
-    store.replace(LOG, without(log, "task_id", task_ids))
-    return tasks.deletion_report(log, task_ids)
+    log, doomed = store.read(LOG), broadcast_if_small(task_ids)
+    store.replace(LOG, without(log, "task_id", doomed))
+    return tasks.deletion_report(lookup(log, "task_id", doomed), task_ids)
 
 
 def _append_to_log(store: Store, entries: DataFrame) -> None:

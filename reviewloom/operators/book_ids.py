@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import bind, or_empty
 from reviewloom.operators.catalogue import current_books
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import broadcast_if_small, skew_join
 from reviewloom.operators.ranking import first_per_key, top_k
 from reviewloom.operators.requests import lookup
 from reviewloom.operators.reviews import is_valid
@@ -104,7 +104,7 @@ def resolve_chains(claims: DataFrame, books: DataFrame) -> DataFrame:
 def with_final_ids(reviews: DataFrame, settled: DataFrame, *flags: str) -> DataFrame:
     """Give reviews their settled `book_id`, and the named flags of the claims that moved."""
     moves = settled.where("remapped").select("upload_id", "book_id", "final_id", *flags)
-    moved = skew_join(reviews, moves, ["upload_id", "book_id"], "left")
+    moved = skew_join(reviews, broadcast_if_small(moves), ["upload_id", "book_id"], "left")
     columns = {"book_id": F.coalesce("final_id", "book_id")}
     columns |= {flag: F.coalesce(flag, F.lit(False)) for flag in flags}
     return moved.withColumns(columns).drop("final_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.text import fold_case, substrings
 from reviewloom.operators.catalogue import current_books
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import broadcast_if_small, skew_join
 
 GRAM_LENGTH = 3
 BOOKS_PER_BLOCK = 2000
@@ -68,7 +68,7 @@ def _find_texts(books: DataFrame, keywords: DataFrame) -> DataFrame:
     # Folding equates slightly more than matching does (ß and ss), so candidates are confirmed.
     escaped = F.regexp_replace("keyword", _SPECIAL, r"\\$0")
     return (
-        skew_join(index, probes, "gram")
+        skew_join(index, broadcast_if_small(probes), "gram")
         .where(F.contains("haystack", "needle") & _matches(F.struct(*_FIELDS), escaped))
         .select("keyword", *books.columns)
     )

@@ -9,6 +9,8 @@ from reviewloom.operators.clouds import mentions
 from reviewloom.operators.ranking import top_k
 from reviewloom.session import materialize
 
+MERGERS = 256
+
 # A frequent-items sketch fills 3/4 of its `m` slots and errs by at most 3.5 / m of all items.
 _ERROR_PER_SLOT, _LOAD_FACTOR = 3.5, 0.75
 
@@ -30,15 +32,24 @@ def approx_tag_reach(comments: DataFrame, log_registers: int = 13) -> DataFrame:
 def approx_top_keywords(comments: DataFrame, k: int = 100, error: float = 1 / 5000) -> DataFrame:
     """The `k` most frequent keywords, each `approx_count` within `error` of all occurrences.
 
-    Every task keeps one sketch of a fixed size, however many distinct keywords it sees.
+    Every task keeps one sketch of a fixed size, however many distinct keywords it sees. The
+    sketches are merged in two steps, so that no task has to take in all of them.
     """
     keywords = mentions(comments, "keywords").select("name")
     # The sketch withholds items below twice its own error, so it is sized for half of `error`.
     slots = 2 ** math.ceil(math.log2(2 * _ERROR_PER_SLOT / error))
     tracked = max(int(slots * _LOAD_FACTOR), k)
-    sketch = F.call_function("approx_top_k", F.col("name"), F.lit(k), F.lit(tracked))
-    top = keywords.agg(sketch.alias("top")).select(F.inline("top")).toDF("name", "approx_count")
-    found = materialize(top)
+    sketch = F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})")
+    found = materialize(
+        keywords.withColumn("merger", F.spark_partition_id() % MERGERS)
+        .groupBy("merger")
+        .agg(sketch)
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"))
+        .select(F.inline("top"))
+        .toDF("name", "approx_count")
+    )
     if found.count() < k:
         # Whatever was withheld is so rare that a count of 1 is within the error.
         others = keywords.distinct().orderBy("name").limit(k).join(found, "name", "left_anti")

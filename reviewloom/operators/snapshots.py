@@ -9,7 +9,7 @@ from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.functions.formatting import instant
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import book_tag_clouds
-from reviewloom.operators.joins import with_presence
+from reviewloom.operators.joins import broadcast_if_small, with_presence
 from reviewloom.operators.ranking import first_per_key
 from reviewloom.operators.requests import lookup
 from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, UPLOAD_CLOUD
@@ -123,7 +123,7 @@ def book_cloud_drift(snapshots: DataFrame, comments: DataFrame, now: datetime) -
         F.array_distinct(F.filter("tags", _is_drawable)["name"]).alias("cached"),
     )
     current = (
-        book_tag_clouds(lookup(comments, "book_id", cached))
+        book_tag_clouds(lookup(comments, "book_id", broadcast_if_small(cached.select("book_id"))))
         .groupBy("book_id")
         .agg(F.collect_list("name").alias("current"))
     )

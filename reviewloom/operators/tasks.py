@@ -68,8 +68,8 @@ def recent_tasks(log: DataFrame, k: int = RECENT_TASKS) -> DataFrame:
 
 def deletion_report(log: DataFrame, task_ids: DataFrame) -> DataFrame:
     """Whether each task is in the log, and how many distinct entries deleting it removes."""
-    entries = lookup(log, "task_id", task_ids).groupBy("task_id").agg(F.count_distinct("log_id"))
-    return task_ids.join(entries.toDF("task_id", "entries"), "task_id", "left").select(
+    entries = log.groupBy("task_id").agg(F.count_distinct("log_id").alias("entries"))
+    return task_ids.join(entries, "task_id", "left").select(
         "task_id",
         F.col("entries").isNotNull().alias("found"),
         F.coalesce("entries", F.lit(0)).alias("deleted_entries"),

@@ -88,6 +88,20 @@ class Store:
                 return self._scan(table, [write.path])
         return None
 
+    def not_stored(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Those of `rows` whose key the table lacks.
+
+        The key's first column should rise with time. File statistics then rule out nearly all of
+        the table, and unless this is a retry there is nothing left to join with.
+        """
+        if not self.has(table):
+            return rows
+        # Through Arrow, timestamps keep their zone; `first()` would give ambiguous local times.
+        bounds = rows.agg(F.min(key[0]), F.max(key[0])).toArrow()
+        first, last = (column[0].as_py() for column in bounds.columns)
+        stored = self.read(table).where(F.col(key[0]).between(first, last)).select(*key)
+        return rows if stored.isEmpty() else rows.join(stored, key, "left_anti")
+
     def last_id(self, table: str, column: str) -> Column:
         """The highest stored value of an id column, or 0, as a scalar subquery."""
         return self.read(table).agg(F.coalesce(F.max(column), F.lit(0))).scalar()
