@@ -32,6 +32,21 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def first_by(items: Column, field: str) -> Column:
+    """The first struct for each non-null value of a field, in order. Sorting keeps this fast."""
+    keyed = F.transform(
+        items,
+        lambda item, index: F.struct(
+            item[field].alias("key"), F.struct(index, item.alias("item")).alias("placed")
+        ),
+    )
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda row, index: ~row.key.eqNullSafe(at(ordered, index).key))
+
+    return F.sort_array(bind(F.sort_array(keyed), without_repeats)["placed"])["item"]
+
+
 def collect_in_order(value: Column, order: str) -> Column:
     """Aggregate a group's values to an array sorted by `order`. The group must be bounded."""
     return F.sort_array(F.collect_list(F.struct(order, value.alias("item"))))["item"]

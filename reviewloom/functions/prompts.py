@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewloom.functions.arrays import bind, or_empty
+from reviewloom.functions.arrays import first_by, or_empty
 from reviewloom.functions.text import strip
 
 # A note follows its tag in full-width brackets.
@@ -36,17 +36,9 @@ def parse_entries(entries: Column) -> Column:
             F.when(has_note & (note != ""), note).alias("info"),
         )
 
-    def first_of_each_tag(parsed: Column) -> Column:
-        return bind(
-            parsed["tag"],
-            lambda tags: F.filter(
-                parsed, lambda entry, index: F.array_position(tags, entry["tag"]) == index + 1
-            ),
-        )
-
     stripped = F.transform(or_empty(entries), strip)
     parsed = F.transform(F.filter(stripped, lambda entry: entry != ""), parse)
-    return bind(parsed, first_of_each_tag)
+    return first_by(parsed, "tag")
 
 
 def plain_tags(parsed: Column) -> Column:

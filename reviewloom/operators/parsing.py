@@ -164,19 +164,15 @@ def link(parses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def score_arcs(parses: DataFrame, predicted: DataFrame) -> DataFrame:
     """Per relation: the parsed arcs, the predicted ones, and how many of those are right."""
-    truth = parses.select("row_id", F.array_distinct(F.filter("arcs", is_sound)).alias("truth"))
-    kinds = {
-        "parsed": F.col("truth"),
-        "predicted": F.col("arcs"),
-        "correct": F.array_intersect("truth", "arcs"),
-    }
+    truth = parses.select("row_id", F.inline(F.filter("arcs", is_sound)), F.lit(True).alias("real"))
+    guesses = predicted.select("row_id", F.inline("arcs"), F.lit(False).alias("real"))
     return (
-        truth.join(predicted, "row_id", "left")
-        .withColumns(kinds)
-        .unpivot("row_id", list(kinds), "kind", "list")
-        .select("kind", F.inline("list"))
+        truth.union(guesses)
+        .groupBy("row_id", "idx", "head", "rel")
+        .agg(F.bool_or("real").alias("parsed"), F.bool_or(~F.col("real")).alias("predicted"))
+        .withColumn("correct", F.col("parsed") & F.col("predicted"))
         .groupBy("rel")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .agg(*(F.count_if(kind).alias(kind) for kind in ("parsed", "predicted", "correct")))
         .withColumn("f1", 2 * F.col("correct") / (F.col("parsed") + F.col("predicted")))
     )
 

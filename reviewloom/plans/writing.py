@@ -11,7 +11,7 @@ from reviewloom.operators import tasks
 from reviewloom.operators.requests import on_route, targets
 from reviewloom.operators.tasks import ClientFactory
 from reviewloom.plans.settings import AS_OF
-from reviewloom.sources.model_clients import EchoClient
+from reviewloom.sources.model_clients import DrillClient, EchoClient
 from reviewloom.sources.store import Store
 from reviewloom.sources.tables import read_table, read_tables
 
@@ -39,6 +39,18 @@ def generate_writing_guides(
     )
 
 
+def resume_open_tasks(
+    spark: SparkSession,
+    data_dir: str,
+    make_client: ClientFactory = DrillClient,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Every task's state once the unfinished ones were sent again. Without a client, a drill."""
+    store = Store.scratch(spark, data_dir)
+    states = writing.resume(store, store.read("prompt_templates"), make_client, now)
+    return states.select("task_id", "resumed", "status", "content", "error")
+
+
 def regenerate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a fresh task for every request to try an earlier one again."""
     store = Store.scratch(spark, data_dir)

@@ -16,6 +16,15 @@ class EchoClient:
         return prompt
 
 
+class DrillClient:
+    """Rehearses recovery without a model: answers with a placeholder, but fails ids ending in 0."""
+
+    def __call__(self, task_id: str, system_message: str, prompt: str) -> str:
+        if task_id.endswith("0"):
+            raise RuntimeError("client_error")
+        return f"guide:{task_id}"
+
+
 @dataclass(frozen=True)
 class ChatClient:
     """Calls an HTTP endpoint that speaks the common chat-completions JSON format.
