@@ -16,7 +16,7 @@ from reviewloom.functions.arrays import at, bind, collect_in_order, or_empty, sh
 from reviewloom.functions.segmentation import PUNCTUATION_POS, UNKNOWN_POS
 from reviewloom.functions.text import is_filled, ngrams
 from reviewloom.operators.decision_lists import features, fold_of, predict
-from reviewloom.session import materialize
+from reviewloom.session import materialize, task_count
 
 _STARTS, _CONTINUES = "B", "I"
 _RELATIVE_ARCS = "array<struct<rel:string, family:string, steps:int>>"
@@ -39,7 +39,7 @@ class Parser(NamedTuple):
             .select("row_id", "items.word", "items.predicted")
             .toDF("row_id", "words", "pos")
         )
-        linked = tagged.join(link(tagged, self.arc_rules), "row_id", "left")
+        linked = tagged.join(link(tagged, self.arc_rules).hint("merge"), "row_id", "left")
         return linked.withColumn("arcs", or_empty("arcs"))
 
 
@@ -77,7 +77,7 @@ def segmenter_examples(parses: DataFrame) -> DataFrame:
 def segment(texts: DataFrame, rules: DataFrame, keep_spaces: bool = False) -> DataFrame:
     """Cut each `text` into `words`. White space only separates, unless it is to be kept."""
     visible = F.regexp_extract_all("text", F.lit(r"\P{IsWhite_Space}+"), 0)
-    runs = texts.withColumn("words", F.array("text") if keep_spaces else visible)
+    runs = _by_text(texts).withColumn("words", F.array("text") if keep_spaces else visible)
     starts = (
         predict(segmenter_examples(runs), rules)
         .where((F.col("label") == _STARTS) | ~F.col("predicted").eqNullSafe(_CONTINUES))
@@ -93,7 +93,7 @@ def segment(texts: DataFrame, rules: DataFrame, keep_spaces: bool = False) -> Da
         return F.transform("starts", word_at)
 
     words = bind(ngrams(F.array_join("words", ""), 1), cut)
-    return runs.join(starts, "row_id").select(*_keys(texts), words.alias("words"))
+    return runs.join(starts.hint("merge"), "row_id").select(*_keys(texts), words.alias("words"))
 
 
 def tagger_examples(parses: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def arc_examples(parses: DataFrame) -> DataFrame:
 
     An arc is told by its head's class family, and by how many words of that family on it lies.
     """
-    families = F.col("families")
+    parses, families = _by_text(parses), F.col("families")
 
     def relative(arc: Column) -> Column:
         idx, head, family = arc["idx"], arc["head"], at(families, arc["head"])
@@ -139,22 +139,23 @@ def arc_examples(parses: DataFrame) -> DataFrame:
         .groupBy("row_id", "idx")
         .agg(F.to_json(F.sort_array(F.collect_set("target"))).alias("label"))
     )
-    return _arc_features(parses).join(labels, ["row_id", "idx"])
+    return _arc_features(parses).join(labels.hint("merge"), ["row_id", "idx"])
 
 
 def link(parses: DataFrame, rules: DataFrame) -> DataFrame:
     """`(row_id, arcs)` predicted from `words` and `pos`. A text that gets no arc has no row."""
-    words = _items(parses, family=F.transform("pos", _family)).select("row_id", "idx", "family")
-    wanted = predict(_arc_features(parses), rules).select(
-        "row_id", "idx", F.inline(F.from_json("predicted", _RELATIVE_ARCS))
-    )
+    # Each word gives a row for itself, without a relation, and one per arc. Numbering the words of
+    # each family gives an arc and its head the same ordinal.
+    itself = F.array(F.struct(F.lit(None), _family(F.col("pos")), F.lit(0))).cast(_RELATIVE_ARCS)
+    rows = F.inline(F.concat(itself, or_empty(F.from_json("predicted", _RELATIVE_ARCS))))
     is_word = F.col("rel").isNull()
     family_so_far = F.count_if(is_word).over(Window.partitionBy("row_id", "family").orderBy("idx"))
     same_target = Window.partitionBy("row_id", "family", "ordinal")
     head = F.max(F.when(is_word, F.col("idx"))).over(same_target)
     return (
-        words.unionByName(wanted, allowMissingColumns=True)
-        .withColumn("ordinal", family_so_far + F.coalesce("steps", F.lit(0)))
+        predict(_arc_features(_by_text(parses)), rules)
+        .select("row_id", "idx", rows)
+        .withColumn("ordinal", family_so_far + F.col("steps"))
         .withColumn("head", F.when(F.col("family").isNull(), 0).otherwise(head))
         .where(~is_word & (F.col("head") != F.col("idx")))
         .groupBy("row_id")
@@ -186,6 +187,7 @@ def _arc_features(parses: DataFrame) -> DataFrame:
     items = _items(
         parses.withColumn("marks", F.zip_with("words", "pos", mark)),
         word=words,
+        pos=F.col("pos"),
         last=shifted(words, -1),
         following=shifted(words, 1),
         **{name: shifted(marks, offset) for name, offset in window.items()},
@@ -199,7 +201,12 @@ def _arc_features(parses: DataFrame) -> DataFrame:
         ["own", "following"],
         ["last", "own", "right1"],
     )
-    return items.select(*_keys(parses), "idx", clues)
+    return items.select(*_keys(parses), "idx", "pos", clues)
+
+
+def _by_text(rows: DataFrame) -> DataFrame:
+    """Shuffle whole texts once, so that regrouping their characters or words needs no shuffle."""
+    return rows.repartition(task_count(rows.sparkSession), "row_id")
 
 
 def _keys(rows: DataFrame) -> list[str]:
