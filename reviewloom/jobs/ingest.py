@@ -22,7 +22,7 @@ from reviewloom.operators.ranking import number_rows
 from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.reviews import distinct_books, valid_reviews, with_validity
 from reviewloom.schemas import COMPLETED, FAILED, FINISHED, REQUIRED_FIELDS
-from reviewloom.session import materialize, write_scratch_table
+from reviewloom.session import materialize, scratch_table
 from reviewloom.sources import review_files
 from reviewloom.sources.review_files import ReviewFiles
 from reviewloom.sources.store import Store
@@ -64,9 +64,11 @@ def ingest_listing(store: Store, listing: DataFrame, dictionary: Dictionary, now
     """
     finished = store.read("uploads").where(F.col("status").isin(*FINISHED))
     files = ReviewFiles(without(listing, "upload_id", finished))
-    reviews = write_scratch_table(files.records(review_files.failure().isNull()))
-    settled = catalogue_in_order(store, reviews)
-    append_comments(store, book_ids.with_final_ids(reviews, settled), dictionary, now)
+    if files.manifest().isEmpty():
+        return
+    with scratch_table(files.records(review_files.failure().isNull())) as reviews:
+        settled = catalogue_in_order(store, reviews)
+        append_comments(store, book_ids.with_final_ids(reviews, settled), dictionary, now)
     judged = files.manifest().withColumns(
         {
             "failure": review_files.failure(),

@@ -15,7 +15,7 @@ from reviewloom.operators.ranking import first_per_key, number_rows
 from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.reviews import is_valid
 from reviewloom.schemas import QUEUED, REJECTED, REQUIRED_FIELDS
-from reviewloom.session import materialize, write_scratch_table
+from reviewloom.session import materialize, scratch_table
 from reviewloom.sources import review_files
 from reviewloom.sources.review_files import ReviewFiles
 from reviewloom.sources.store import Store
@@ -34,9 +34,10 @@ def register_uploads(store: Store, listing: DataFrame, now: datetime) -> DataFra
     failure = review_files.failure(COLUMNS_TO_QUEUE)
     recorded = store.read("uploads")
 
-    reviews = write_scratch_table(without(files.records(failure.isNull()), "upload_id", recorded))
-    settled = materialize(book_ids.remap_claims(book_ids.book_claims(reviews), store.read("books")))
-    ingest.stage_reviews(store, book_ids.with_final_ids(reviews, settled))
+    with scratch_table(without(files.records(failure.isNull()), "upload_id", recorded)) as reviews:
+        claims = book_ids.book_claims(reviews)
+        settled = materialize(book_ids.remap_claims(claims, store.read("books")))
+        ingest.stage_reviews(store, book_ids.with_final_ids(reviews, settled))
 
     accepted = files.manifest().where(failure.isNull())
     waiting = recorded.agg(F.count_if(F.col("status") == QUEUED)).scalar()

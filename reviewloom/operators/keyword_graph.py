@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import size_hint, skew_join
-from reviewloom.session import materialize, task_count, write_scratch_table
+from reviewloom.session import materialize, scratch_table, task_count
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
@@ -42,7 +42,7 @@ def rank_corpus_keywords(comments: DataFrame, iterations: int = ITERATIONS) -> D
     hint = size_hint(nodes)
     sources = nodes.select("keyword", "node", "total").toDF("neighbour", "source", "total")
     sourced = skew_join(links.where(F.col("weight") > 0), hint(sources), "neighbour")
-    edges = write_scratch_table(
+    by_node = (
         skew_join(sourced, hint(nodes.select("keyword", "node")), "keyword")
         .select("source", "node", (F.col("weight") / F.col("total")).alias("share"))
         .repartitionByRange(task_count(comments.sparkSession), "node", "source")
@@ -51,8 +51,9 @@ def rank_corpus_keywords(comments: DataFrame, iterations: int = ITERATIONS) -> D
 
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     score = (BASE_SCORE + DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score")
-    for _ in range(iterations):
-        votes = edges.join(hint(scores.toDF("source", "score")), "source")
-        scores = materialize(votes.groupBy("node").agg(score))
+    with scratch_table(by_node) as edges:
+        for _ in range(iterations):
+            votes = edges.join(hint(scores.toDF("source", "score")), "source")
+            scores = materialize(votes.groupBy("node").agg(score))
     ranked = nodes.join(scores, "node", "left").fillna({"score": BASE_SCORE})
     return ranked.select("keyword", "score", "neighbours")

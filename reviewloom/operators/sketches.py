@@ -45,7 +45,7 @@ def approx_top_keywords(comments: DataFrame, k: int = 100, error: float = 1 / 50
         keywords.withColumn("merger", F.spark_partition_id() % MERGERS)
         .groupBy("merger")
         .agg(sketch)
-        .groupBy(F.lit("all"))
+        .groupBy(F.lit("all"))  # unlike a plain `agg`, this does not run on no sketches at all
         .agg(top.alias("top"))
         .select(F.inline("top"))
         .toDF("name", "approx_count")

@@ -10,6 +10,9 @@ that give the same clouds, after the threshold algorithm of Cao and Wang (2004):
    `(cutoff - 1) / w` times in one of them. Those labels, and all labels of the other books, are
    the candidates.
 2. The candidates' remaining, rare occurrences in wide books are looked up by book and name.
+
+Only an upload's few widest books count as wide, and the rest are joined in full. That bounds the
+lookups per candidate, even for an upload that lists much of the catalogue.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +28,7 @@ from reviewloom.session import materialize
 
 CLOUD_SIZE = 100
 WIDE_BOOK_LABELS = 500
+WIDE_BOOKS_PER_UPLOAD = 8
 
 # Weights, in tenths, of a label's occurrences, its positive share and its share of the books.
 COUNT_WEIGHT, POSITIVE_WEIGHT, BOOK_WEIGHT = 4, 3, 3
@@ -68,20 +72,22 @@ def _candidate_tiers(uploads: DataFrame, counts: DataFrame, size: int, wide: int
         histogram.withColumn("as_frequent", as_frequent)
         .groupBy("book_id")
         .agg(
-            (F.sum("count") > wide).alias("wide"),
+            F.sum("count").alias("labels"),
             F.max(F.when(F.col("as_frequent") >= size, F.col("total_count"))).alias("cutoff"),
             F.max("tier").alias("last_tier"),
         )
     )
     upload = Window.partitionBy("upload_id")
+    place = F.row_number().over(upload.orderBy(F.desc("labels"), "book_id"))
     floor = F.ceil(F.try_divide(F.max("cutoff").over(upload) - 1, F.count_if("wide").over(upload)))
     lowest_tier = F.least(_tier(floor), "last_tier")
     return (
         skew_join(listed_books(uploads), books, "book_id")
+        .withColumn("wide", (F.col("labels") > wide) & (place <= WIDE_BOOKS_PER_UPLOAD))
         .withColumn("first_tier", F.when(F.col("wide"), lowest_tier).otherwise(0))
         .withColumn("skips_labels", F.max("first_tier").over(upload) > 0)
         .withColumn("tier", F.explode(F.sequence("first_tier", "last_tier")))
-        .drop("wide", "cutoff", "last_tier")
+        .drop("labels", "wide", "cutoff", "last_tier")
     )
 
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewloom.sources.folders import hadoop_path
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -67,12 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for bulky rows that are read a few columns at a time."""
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Pin bulky rows as Parquet in a new folder, which is removed when the block ends."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        system, path = hadoop_path(spark, folder)
+        system.delete(path, True)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,31 +9,38 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _hadoop(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system for a location, and the path on it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualify(spark: SparkSession, location: str) -> str:
     """The location with its scheme and host, resolved the way Spark's readers resolve it."""
-    system, path = _hadoop(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder lies at the location."""
-    system, path = _hadoop(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.exists(path)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    system, path = _hadoop(spark, folder)
+    system, path = hadoop_path(spark, folder)
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def sees_all_names(spark: SparkSession, folder: str) -> bool:
+    """False for a local folder if Java runs without a UTF-8 locale: it hides non-ASCII names."""
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return encoding == "UTF-8" or not qualify(spark, folder).startswith("file:")
+
+
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a qualified location, and the path on it. Usable inside tasks."""
     scheme, host, *_ = urlsplit(location)

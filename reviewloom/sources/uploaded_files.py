@@ -6,6 +6,7 @@ original name in its own name. Any other file is known by its path, size and mod
 listing it again gives it the same ids.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.session import task_count
-from reviewloom.sources.folders import open_location, qualify
+from reviewloom.sources.folders import open_location, qualify, sees_all_names
 
 _SPOOLED_NAME = r"/upload_(-?\d{1,18})_(-?\d{1,19})_((?:[A-Za-z0-9.+-]|%[0-9A-F]{2}|/=)*+)\z"
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -25,6 +26,8 @@ _FILE_SCHEMA = pa.schema(
     {"path": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("ms", "UTC")}
 )
 
+logger = logging.getLogger(__name__)
+
 
 def list_bodies(upload_files: DataFrame) -> DataFrame:
     """The listing of a table that holds each file's bytes."""
@@ -54,6 +57,8 @@ def watch_files(
     spark: SparkSession, folder: str, files_per_batch: int | None, archive: str | None
 ) -> DataFrame:
     """The listing of a folder tree as a stream. Empty files start a batch but have no row in it."""
+    if not sees_all_names(spark, folder):
+        logger.warning("Files with non-ASCII names in %s need a locale such as C.UTF-8", folder)
     if spark.conf.get(_LOOKUP_TASKS, None) is None:
         # By default, Spark spends a whole task on looking up each file of a batch.
         spark.conf.set(_LOOKUP_TASKS, task_count(spark))

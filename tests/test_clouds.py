@@ -75,7 +75,8 @@ def test_upload_clouds_are_exact_however_much_of_the_wide_books_is_skipped(table
         for row_id, book_id in enumerate(draw.choices(books, popularity, k=2500))
     ]
     lists = [draw.choices([*books, None, "x"], [*popularity, 0.1, 0.1], k=n % 9) for n in range(80)]
-    uploads = [{"upload_id": f"u{n}", "book_ids": ids} for n, ids in enumerate([*lists, None])]
+    lists += [None, books]
+    uploads = [{"upload_id": f"u{n}", "book_ids": ids} for n, ids in enumerate(lists)]
 
     expected = []
     for upload in uploads:

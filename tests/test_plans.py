@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reviewloom.operators import joins
 from reviewloom.operators.enrichment import enrich
 from reviewloom.operators.joins import skew_join
 from reviewloom.operators.ranking import number_rows
@@ -81,6 +82,18 @@ def test_a_hot_join_key_is_split_even_between_aggregations(spark, settings, plan
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(200_000, True), (100_000, False)])
+def test_a_side_is_broadcast_only_if_its_measured_size_fits(
+    spark, settings, plan_of, monkeypatch, limit, broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    side = joins.broadcast_if_small(spark.range(100).withColumn("text", F.lit("x" * 1000)))
+    joined = skew_join(spark.range(1000), side, "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    assert joined.count() == 100
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(30_000).selectExpr("if(id < 29000, 'hot', string(id % 7)) AS key", "id")
     numbered = number_rows(rows, [F.desc("id")], ["key"], size_into="size")
