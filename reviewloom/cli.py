@@ -23,10 +23,24 @@ from reviewloom.sources.model_clients import ChatClient
 from reviewloom.sources.store import Store
 from reviewloom.sources.templates import default_templates
 from reviewloom.sources.uploaded_files import list_files
-from reviewloom.streaming.reviews import inbox_job
+from reviewloom.streaming import clouds, reviews
+from reviewloom.streaming.runner import StreamJob
+from reviewloom.streaming.tasks import admission_job, task_states_job
 
 Arguments = argparse.Namespace
 
+# What `follow` can keep current: the table that each job reads, and the job.
+STREAM_JOBS = {
+    "enrichment": ("review_rows", reviews.enrichment_job),
+    "catalogue": ("review_rows", reviews.catalogue_job),
+    "global-cloud": ("book_comments", clouds.global_cloud_job),
+    "book-clouds": ("book_comments", clouds.book_clouds_job),
+    "daily-clouds": ("book_comments", clouds.daily_clouds_job),
+    "book-sentiment": ("book_comments", clouds.book_sentiment_job),
+    "admission": ("site_requests", admission_job),
+    "task-states": ("generation_log", task_states_job),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command, then show the start of its result or write all of it to `--output`."""
@@ -61,12 +75,18 @@ def _ingest(arguments: Arguments) -> DataFrame:
 
 def _watch(arguments: Arguments) -> None:
     """Load review CSV files as they arrive in a folder."""
-    store, clock = _store(arguments), partial(_now, arguments)
-    job = inbox_job(store, arguments.path, _dictionary(arguments), clock, archive=arguments.archive)
-    if arguments.every:
-        job.start(processingTime=arguments.every).awaitTermination()
-    else:
-        job.drain()
+    inputs = arguments.path, _dictionary(arguments), partial(_now, arguments)
+    _run_stream(reviews.inbox_job(_store(arguments), *inputs, archive=arguments.archive), arguments)
+
+
+def _follow(arguments: Arguments) -> None:
+    """Keep a result current from the rows that arrive in one of the tables."""
+    store, (table, make_job) = _store(arguments), STREAM_JOBS[arguments.job]
+    needs = inspect.signature(make_job).parameters
+    extras = {"clock": partial(_now, arguments)} if "clock" in needs else {}
+    if "dictionary" in needs:
+        extras["dictionary"] = _dictionary(arguments)
+    _run_stream(make_job(store, store.stream(table), **extras), arguments)
 
 
 def _register(arguments: Arguments) -> DataFrame:
@@ -131,6 +151,13 @@ def _write_guides(arguments: Arguments) -> DataFrame:
     return writing.resume(store, templates, _client(arguments), _now(arguments)).where("resumed")
 
 
+def _run_stream(job: StreamJob, arguments: Arguments) -> None:
+    if arguments.every:
+        job.start(processingTime=arguments.every).awaitTermination()
+    else:
+        job.drain()
+
+
 def _store(arguments: Arguments) -> Store:
     return Store(build_session(), arguments.store, arguments.tables)
 
@@ -188,8 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     job(_ingest, reads_text=True).add_argument("path")
     watch = job(_watch, reads_text=True)
     watch.add_argument("path")
-    watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     watch.add_argument("--archive", help="a folder to move handled files to")
+    follow = job(_follow, reads_text=True)
+    follow.add_argument("job", choices=STREAM_JOBS)
+    for stream in (watch, follow):
+        stream.add_argument("--every", help="keep going at this interval, such as '1 minute'")
     job(_register).add_argument("path")
     job(_load_queue, reads_text=True)
     job(_global_cloud).add_argument("--by-sentiment", action="store_true")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import or_empty
 from reviewloom.functions.formatting import instant
-from reviewloom.jobs.training import with_arc_labels
+from reviewloom.jobs.training import apply_models
 from reviewloom.operators import book_ids
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
@@ -158,7 +158,7 @@ def append_comments(
     comments = enrich(numbered.sortWithinPartitions("book_id"), dictionary).withColumns(
         {"row_id": row_id, "ingested_at": instant(now)}
     )
-    return store.append("book_comments", with_arc_labels(store, comments), batch)
+    return store.append("book_comments", apply_models(store, comments, dictionary), batch)
 
 
 def enrich_reviews(

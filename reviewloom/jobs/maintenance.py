@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.text import is_readable
-from reviewloom.jobs.training import with_arc_labels
+from reviewloom.jobs.training import apply_models
 from reviewloom.operators import catalogue, labelling, snapshots, uploads
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
@@ -54,7 +54,7 @@ def repair_failed_comments(store: Store, dictionary: Dictionary) -> DataFrame:
     comments = store.read("book_comments")
     failed = comments.where(_needs_repair())
     if not failed.isEmpty():
-        repaired = with_arc_labels(store, enrich(spread(failed), dictionary))
+        repaired = apply_models(store, enrich(spread(failed), dictionary), dictionary)
         store.replace("book_comments", comments.where(~_needs_repair()).unionByName(repaired))
     return with_presence(store.read("book_comments"), failed.select("row_id"), "repaired")
 

@@ -12,7 +12,7 @@ from reviewloom.sources.store import Store
 
 
 def train_sentiment(store: Store, dictionary: Dictionary) -> DataFrame:
-    """Fit word weights and the class bias on the stored comments; return the saved table."""
+    """Fit and save word weights and the class bias. Enrichment into this store then uses them."""
     weights = sentiment_model.fit_weights(spread(store.read("book_comments")), dictionary)
     return store.replace("sentiment_weights", weights)
 
@@ -75,13 +75,21 @@ def load_parser(store: Store) -> Parser | None:
     return Parser(*map(store.read, Parser._fields))
 
 
-def with_arc_labels(store: Store, comments: DataFrame) -> DataFrame:
-    """Enriched comments relabelled from a parse of their summary, if the store has a parser."""
-    parser = load_parser(store)
-    if parser is None:
+def apply_models(store: Store, comments: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Improve freshly enriched comments with whichever models the store has learned.
+
+    A parser adds the labels from the summary's arcs, and word weights replace the lexicon's.
+    """
+    parser, has_weights = load_parser(store), store.has("sentiment_weights")
+    if parser is None and not has_weights:
         return comments
-    comments = materialize(comments)
-    return relabel(comments, parser.parse(comments.withColumn("text", F.col("summary"))))
+    improved = comments = materialize(comments)
+    if parser is not None:
+        improved = relabel(comments, parser.parse(comments.withColumn("text", F.col("summary"))))
+    if has_weights:
+        classes = predict_sentiment(store, comments, "row_id", dictionary)
+        improved = improved.drop("sentiment").join(classes, "row_id")
+    return improved
 
 
 def _learn_folds(store: Store, table: str, examples: DataFrame) -> DataFrame:

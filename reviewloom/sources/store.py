@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewloom.schemas import schema_of
 from reviewloom.session import new_work_folder
 from reviewloom.sources import folders
-from reviewloom.sources.tables import read_table, table_path
+from reviewloom.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 
 _WHOLE, _ADDED = "whole", "added"
 _PARTITION_BITS = 20
@@ -57,6 +57,19 @@ class Store:
         rows = read_table(self.spark, self.seed, table)
         return rows.union(self._scan(table, [write.path for write in live])) if live else rows
 
+    def stream(self, table: str) -> DataFrame:
+        """The table's starting rows and all that are ever appended to it, as a stream.
+
+        Rewrites are not in the stream, so a job that follows it does not learn of deletes. It sees
+        files as Spark commits them, and so may see part of a write that dies while committing.
+        """
+        reader = self.spark.readStream.format(self.file_format).schema(schema_of(table))
+        options = {"maxFilesPerTrigger": FILES_PER_BATCH} | self.options
+        appended = reader.options(**options).load(f"{self.root}/{table}/*-{_ADDED}-*")
+        if not self._is_seeded(table):
+            return appended
+        return stream_table(self.spark, self.seed, table).union(appended)
+
     def has(self, table: str) -> bool:
         """Whether the table was ever written or seeded."""
         return bool(self._live_writes(table)) or self._is_seeded(table)

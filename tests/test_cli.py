@@ -4,7 +4,8 @@ import pytest
 
 from reviewloom import cli
 from reviewloom.sources.store import Store
-from tests.builders import HEADER, LEXICON, hours, values
+from reviewloom.streaming.clouds import BOOK_SENTIMENT
+from tests.builders import HEADER, LEXICON, comment, hours, values
 
 
 @pytest.fixture(autouse=True)
@@ -28,6 +29,18 @@ def test_a_file_goes_to_a_cached_cloud_and_can_be_deleted_again(spark, table, tm
     assert all(store.read(name).isEmpty() for name in ("uploads", "books", "book_comments"))
 
 
+def test_a_followed_result_counts_starting_rows_and_later_appends(spark, table, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), str(tmp_path))
+    table("book_comments", comment(1, "b")).write.parquet(str(tmp_path / "book_comments.parquet"))
+    follow = ["follow", "book-sentiment", "--store", store.root, "--tables", store.seed]
+
+    cli.main(follow)
+    store.replace("book_comments", store.read("book_comments"))
+    store.append("book_comments", table("book_comments", comment(2, "b", [], "负面")))
+    cli.main(follow)
+    assert values(BOOK_SENTIMENT.read(store), "total", "positive", "negative") == [(2, 1, 1)]
+
+
 def test_a_named_query_writes_its_result(spark, data_dir, tmp_path):
     cli.main(["query", "keyword_cloud", "--tables", data_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100

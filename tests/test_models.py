@@ -151,6 +151,16 @@ def test_enrichment_adds_arc_labels_once_the_store_has_a_parser(store, table, di
     assert values(stored, "seq", "labels") == [(1, ["故事", "好故事", "很好"]), (2, [])]
 
 
+def test_enrichment_prefers_learned_weights_to_those_of_the_lexicon(store, table, dictionary):
+    ironic = [comment(1, "b", content="慢"), comment(2, "b", [], "负面", content="好")]
+    store.append("book_comments", table("book_comments", *ironic))
+    training.train_sentiment(store, dictionary)
+    rows = [review(n, "u", "b", content=text) for n, text in enumerate(["很慢", "很好", ""])]
+    reviews = from_scanned(table("review_rows", *rows))
+    stored = ingest.append_comments(store, reviews, dictionary, NOW)
+    assert values(stored, "seq", "sentiment") == [(0, "正面"), (1, "负面"), (2, "")]
+
+
 def test_arc_labels_extend_the_plain_enrichment_of_the_same_reviews(spark, data_dir):
     plain = {row["review_id"]: row for row in dicts(enrich_reviews(spark, data_dir))}
     parsed, with_more = dicts(enrich_reviews_with_arcs(spark, data_dir)), 0

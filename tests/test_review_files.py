@@ -85,6 +85,27 @@ def test_files_read_the_same_however_they_are_cut(spark, table, folder, piece_by
     assert values(records, "file_id", "seq", *REVIEW_FIELDS) == _records(ODD_FILES)
 
 
+def test_randomly_written_files_come_back_exactly(spark, table, tmp_path):
+    draw, files, expected = random.Random(4), [], []
+    alphabet = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\0", "\x85", "故", "𠮷", "乗"]
+    for file_id in range(60):
+        names = draw.sample(HEADER_NAMES, len(HEADER_NAMES))
+        names = [name for name in names if name in REQUIRED_FIELDS or draw.random() < 0.5]
+        text, quoting = io.StringIO(), draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.DictWriter(text, names, quoting=quoting)
+        writer.writeheader()
+        for seq in range(1, draw.randrange(12)):
+            record = {name: "".join(draw.choices(alphabet, k=draw.randrange(6))) for name in names}
+            writer.writerow(record)
+            expected.append((file_id, seq, *(record.get(name) or None for name in HEADER_NAMES)))
+        encoding = draw.choice(["utf-8", "utf-8-sig", "gb18030"])
+        files.append(upload_file(file_id, text.getvalue().encode(encoding)))
+
+    spool(table("upload_files", *files), str(tmp_path))
+    records = ReviewFiles(list_files(spark, str(tmp_path)), 37).records(failure().isNull())
+    assert values(records, "file_id", "seq", *REVIEW_FIELDS) == expected
+
+
 def test_values_survive_as_written(store, tmp_path):
     (tmp_path / "one.csv").write_bytes(AWKWARD.encode())
     assert values(read_files(store, str(tmp_path / "one.csv")), "seq", "book_id", "content") == [
