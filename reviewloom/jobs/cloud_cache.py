@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators import clouds, snapshots
 from reviewloom.operators.catalogue import book_ids
-from reviewloom.operators.joins import broadcast_if_small
-from reviewloom.operators.requests import lookup, without
+from reviewloom.operators.joins import broadcast_if_small, lookup, without
 from reviewloom.operators.upload_clouds import upload_tag_clouds
 from reviewloom.operators.uploads import completed, listed_books
 from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, UPLOAD_CLOUD

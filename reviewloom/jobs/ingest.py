@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import or_empty
 from reviewloom.functions.formatting import instant
 from reviewloom.jobs.training import apply_models
-from reviewloom.operators import book_ids
+from reviewloom.operators import id_clashes
+from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
+from reviewloom.operators.joins import lookup, without
 from reviewloom.operators.ranking import number_rows
-from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.reviews import distinct_books, valid_reviews, with_validity
 from reviewloom.schemas import COMPLETED, FAILED, FINISHED, REQUIRED_FIELDS
 from reviewloom.session import materialize, scratch_table
@@ -68,14 +69,14 @@ def ingest_listing(store: Store, listing: DataFrame, dictionary: Dictionary, now
         return
     with scratch_table(files.records(review_files.failure().isNull())) as reviews:
         settled = catalogue_in_order(store, reviews)
-        append_comments(store, book_ids.with_final_ids(reviews, settled), dictionary, now)
+        append_comments(store, id_clashes.with_final_ids(reviews, settled), dictionary, now)
     judged = files.manifest().withColumns(
         {
             "failure": review_files.failure(),
             "missing_columns": review_files.missing_names(REQUIRED_FIELDS),
         }
     )
-    record_outcomes(store, judged, book_ids.upload_totals(settled), now)
+    record_outcomes(store, judged, id_clashes.upload_totals(settled), now)
 
 
 def read_files(store: Store, location: str) -> DataFrame:
@@ -111,15 +112,15 @@ def validate(reviews: DataFrame) -> Validation:
 def ingest_backlog(store: Store, reviews: DataFrame) -> DataFrame:
     """Catalogue parsed uploads in order and stage their valid reviews; return settled claims."""
     settled = catalogue_in_order(store, reviews)
-    stage_reviews(store, valid_reviews(book_ids.with_final_ids(reviews, settled)))
+    stage_reviews(store, valid_reviews(id_clashes.with_final_ids(reviews, settled)))
     return settled
 
 
 def catalogue_in_order(store: Store, reviews: DataFrame) -> DataFrame:
     """Settle the uploads' book ids in order and append the new books; return settled claims."""
-    claims = materialize(book_ids.book_claims(reviews))
-    settled = materialize(book_ids.settle_in_order(claims, store.read("books")))
-    append_books(store, book_ids.new_books(settled))
+    claims = materialize(id_clashes.book_claims(reviews))
+    settled = materialize(id_clashes.settle_in_order(claims, store.read("books")))
+    append_books(store, id_clashes.new_books(settled))
     return settled
 
 
@@ -130,7 +131,7 @@ def load_catalogue(store: Store, reviews: DataFrame) -> DataFrame:
 
 def append_books(store: Store, books: DataFrame) -> DataFrame:
     """Append those of the books, one row each, whose id is not catalogued; return them."""
-    lacking = without(books, "book_id", store.read("books"))
+    lacking = without(books, "book_id", book_ids(store.read("books")))
     return store.append("books", lacking.withColumn("entry_id", store.new_id("books", "entry_id")))
 
 
@@ -190,10 +191,10 @@ def merge_upload_records(store: Store, reviews: DataFrame, now: datetime) -> Dat
 
     A record that already says so is left alone, including its time.
     """
-    settled = book_ids.remap_claims(book_ids.book_claims(reviews), store.read("books"))
+    settled = id_clashes.remap_claims(id_clashes.book_claims(reviews), store.read("books"))
     fields = ("status", "total_records", "processed_records", "book_ids")
     outcomes = (
-        book_ids.upload_totals(settled)
+        id_clashes.upload_totals(settled)
         .withColumn("status", F.lit(COMPLETED))
         .select("upload_id", F.struct(*fields).alias("outcome"))
         .join(reviews.groupBy("upload_id").agg(F.min("upload_time").alias("arrived")), "upload_id")

@@ -8,8 +8,7 @@ from reviewloom.jobs.training import apply_models
 from reviewloom.operators import catalogue, labelling, snapshots, uploads
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
-from reviewloom.operators.joins import broadcast_if_small, skew_join, with_presence
-from reviewloom.operators.requests import without
+from reviewloom.operators.joins import broadcast_if_small, skew_join, with_presence, without
 from reviewloom.schemas import BOOK_CLOUD, UNCLASSED, UPLOAD_CLOUD
 from reviewloom.session import spread
 from reviewloom.sources.store import Store

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import or_empty
 from reviewloom.functions.formatting import instant
 from reviewloom.jobs import ingest
-from reviewloom.operators import book_ids
+from reviewloom.operators import id_clashes
 from reviewloom.operators.dictionary import Dictionary
-from reviewloom.operators.joins import broadcast_if_small
+from reviewloom.operators.joins import broadcast_if_small, lookup, without
 from reviewloom.operators.ranking import first_per_key, number_rows
-from reviewloom.operators.requests import lookup, without
 from reviewloom.operators.reviews import is_valid
 from reviewloom.schemas import QUEUED, REJECTED, REQUIRED_FIELDS
 from reviewloom.session import materialize, scratch_table
@@ -35,9 +34,9 @@ def register_uploads(store: Store, listing: DataFrame, now: datetime) -> DataFra
     recorded = store.read("uploads")
 
     with scratch_table(without(files.records(failure.isNull()), "upload_id", recorded)) as reviews:
-        claims = book_ids.book_claims(reviews)
-        settled = materialize(book_ids.remap_claims(claims, store.read("books")))
-        ingest.stage_reviews(store, book_ids.with_final_ids(reviews, settled))
+        claims = id_clashes.book_claims(reviews)
+        settled = materialize(id_clashes.remap_claims(claims, store.read("books")))
+        ingest.stage_reviews(store, id_clashes.with_final_ids(reviews, settled))
 
     accepted = files.manifest().where(failure.isNull())
     waiting = recorded.agg(F.count_if(F.col("status") == QUEUED)).scalar()
@@ -51,7 +50,7 @@ def register_uploads(store: Store, listing: DataFrame, now: datetime) -> DataFra
         "last_updated": instant(now),
     }
     in_line = number_rows(without(accepted, "upload_id", recorded), ["upload_id"])
-    counted = in_line.join(book_ids.upload_totals(settled), "upload_id", "left")
+    counted = in_line.join(id_clashes.upload_totals(settled), "upload_id", "left")
     store.append("uploads", counted.withColumns(record))
 
     refused = ingest.report_refusals(store, files, COLUMNS_TO_QUEUE)

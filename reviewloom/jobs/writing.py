@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.formatting import instant
 from reviewloom.operators import tasks
-from reviewloom.operators.joins import broadcast_if_small, with_presence
-from reviewloom.operators.requests import lookup, without
+from reviewloom.operators.joins import broadcast_if_small, lookup, with_presence, without
 from reviewloom.operators.tasks import ClientFactory
 from reviewloom.schemas import PROCESSING
 from reviewloom.session import materialize

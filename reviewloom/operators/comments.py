@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.operators.catalogue import book_ids, current_books
 from reviewloom.operators.clouds import BOOK_STYLE, CloudStyle, book_tag_clouds
-from reviewloom.operators.joins import broadcast_if_small, skew_join
+from reviewloom.operators.joins import broadcast_if_small, lookup, skew_join
 from reviewloom.operators.ranking import number_rows, top_k
-from reviewloom.operators.requests import lookup
 from reviewloom.schemas import BOOK_FIELDS, NEGATIVE, POSITIVE
 
 # The sentiment that each list filter keeps, and the names of the chart's two slices.

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import bind, or_empty
 from reviewloom.operators.catalogue import current_books
-from reviewloom.operators.joins import broadcast_if_small, skew_join
+from reviewloom.operators.joins import broadcast_if_small, lookup, skew_join
 from reviewloom.operators.ranking import first_per_key, top_k
-from reviewloom.operators.requests import lookup
 from reviewloom.operators.reviews import is_valid
 from reviewloom.schemas import BOOK_FIELDS
 

@@ -1,6 +1,6 @@
 """Joins on keys that may be hot, and broadcasts behind a check of their size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,18 @@ def skew_join(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def lookup(rows: DataFrame, key: str, ids: DataFrame | Collection[str]) -> DataFrame:
+    """The rows with one of the ids. A list of ids is pushed down to the scan."""
+    if isinstance(ids, DataFrame):
+        return skew_join(rows, ids.select(key), key, "left_semi")
+    return rows.where(F.col(key).isin(list(ids)))
+
+
+def without(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows with none of the ids, rows with a null key included."""
+    return skew_join(rows, ids.select(key), key, "left_anti")
+
+
 def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that tells whether a row's key is among `keys`, which must be distinct."""
     marked = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

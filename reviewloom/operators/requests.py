@@ -1,12 +1,8 @@
 """Site requests. They may be delivered more than once, and are answered in bulk."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import skew_join
-
 
 def on_route(requests: DataFrame, route: str, *fields: str) -> DataFrame:
     """Each request to a route once, with its `request_id` and the given fields."""
@@ -17,15 +13,3 @@ def targets(requests: DataFrame, route: str, key: str) -> DataFrame:
     """The distinct ids that requests to a route name, in a column called `key`."""
     named = requests.where((F.col("route") == route) & F.col("target").isNotNull())
     return named.select(F.col("target").alias(key)).distinct()
-
-
-def lookup(rows: DataFrame, key: str, ids: DataFrame | Collection[str]) -> DataFrame:
-    """The rows with one of the ids. A list of ids is pushed down to the scan."""
-    if isinstance(ids, DataFrame):
-        return skew_join(rows, ids.select(key), key, "left_semi")
-    return rows.where(F.col(key).isin(list(ids)))
-
-
-def without(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows with none of the ids, rows with a null key included."""
-    return skew_join(rows, ids.select(key), key, "left_anti")

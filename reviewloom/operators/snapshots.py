@@ -9,9 +9,8 @@ from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.functions.formatting import instant
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import book_tag_clouds
-from reviewloom.operators.joins import broadcast_if_small, with_presence
+from reviewloom.operators.joins import broadcast_if_small, lookup, with_presence
 from reviewloom.operators.ranking import first_per_key
-from reviewloom.operators.requests import lookup
 from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, UPLOAD_CLOUD
 
 SCOPE = ["kind", "scope_id"]

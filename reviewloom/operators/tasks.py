@@ -12,9 +12,9 @@ from reviewloom.functions.text import is_filled
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import SHORTLIST_STYLE
 from reviewloom.operators.comments import top_tags
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import lookup, skew_join
 from reviewloom.operators.ranking import first_per_key, top_k
-from reviewloom.operators.requests import lookup, on_route
+from reviewloom.operators.requests import on_route
 from reviewloom.schemas import COMPLETED, FAILED, FINISHED, PROCESSING, REJECTED
 from reviewloom.session import task_count
 

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import pool_books
-from reviewloom.operators.joins import size_hint, skew_join
+from reviewloom.operators.joins import lookup, size_hint, skew_join
 from reviewloom.operators.ranking import top_k
-from reviewloom.operators.requests import lookup
 from reviewloom.operators.uploads import listed_books
 from reviewloom.session import materialize
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import length_of
 from reviewloom.functions.formatting import or_dash, size_text, utc_text
-from reviewloom.operators.joins import skew_join, with_presence
+from reviewloom.operators.joins import lookup, skew_join, with_presence, without
 from reviewloom.operators.ranking import number_rows
-from reviewloom.operators.requests import lookup, without
 from reviewloom.schemas import COMPLETED, QUEUED
 
 

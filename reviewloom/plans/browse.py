@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import or_empty
 from reviewloom.operators import catalogue, comments, search, tasks, uploads
-from reviewloom.operators.joins import skew_join
-from reviewloom.operators.requests import lookup, on_route
+from reviewloom.operators.joins import lookup, skew_join
+from reviewloom.operators.requests import on_route
 from reviewloom.plans.settings import SHOWCASE_SEED
 from reviewloom.sources.store import Store
 from reviewloom.sources.tables import read_table, read_tables

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import length_of
 from reviewloom.jobs import cloud_cache
 from reviewloom.operators import catalogue, clouds, snapshots
-from reviewloom.operators.joins import broadcast_if_small
-from reviewloom.operators.requests import targets, without
+from reviewloom.operators.joins import broadcast_if_small, without
+from reviewloom.operators.requests import targets
 from reviewloom.operators.uploads import doomed_books
 from reviewloom.plans.settings import AS_OF, RECOMMENDATION_SEED, SHOWCASE_SEED
 from reviewloom.sources.store import Store

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.jobs import ingest, upload_queue
-from reviewloom.operators import book_ids, reviews
+from reviewloom.operators import id_clashes, reviews
 from reviewloom.plans.inputs import load_dictionary, scanned_reviews, spooled_uploads
 from reviewloom.plans.settings import AS_OF
 from reviewloom.schemas import BOOK_FIELDS, REVIEW_FIELDS
@@ -89,15 +89,15 @@ def load_book_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def remap_book_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's book id after moving it off an id that another title holds."""
     rows, books = scanned_reviews(spark, data_dir), read_table(spark, data_dir, "books")
-    remapped = book_ids.remap_claims(reviews.distinct_books(rows), books)
-    settled, flags = book_ids.with_conflicts(remapped, books), ("remapped", "still_conflicts")
-    return book_ids.with_final_ids(rows, settled, *flags).select("review_id", "book_id", *flags)
+    remapped = id_clashes.remap_claims(reviews.distinct_books(rows), books)
+    settled, flags = id_clashes.with_conflicts(remapped, books), ("remapped", "still_conflicts")
+    return id_clashes.with_final_ids(rows, settled, *flags).select("review_id", "book_id", *flags)
 
 
 def resolve_book_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incoming book, the nearest id that no other title holds."""
     claims = reviews.distinct_books(scanned_reviews(spark, data_dir))
-    resolved = book_ids.resolve_chains(claims, read_table(spark, data_dir, "books"))
+    resolved = id_clashes.resolve_chains(claims, read_table(spark, data_dir, "books"))
     return resolved.select("upload_id", "book_id", "final_id", "suffixes", "catalogued")
 
 

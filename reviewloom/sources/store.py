@@ -1,5 +1,6 @@
 """Stored tables that jobs can change safely without a transactional table format."""
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -14,7 +15,9 @@ from reviewloom.sources.tables import FILES_PER_BATCH, read_table, stream_table,
 
 _WHOLE, _ADDED = "whole", "added"
 _PARTITION_BITS = 20
-_ROW_BITS = 33
+_ROW_BITS = 33  # the part of `monotonically_increasing_id` that counts a task's rows
+
+logger = logging.getLogger(__name__)
 
 
 class _Write(NamedTuple):
@@ -46,7 +49,9 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession, seed: str | None = None) -> "Store":
         """A new store in the cluster's shared folder."""
-        return cls(spark, new_work_folder(spark, "store"), seed)
+        root = new_work_folder(spark, "store")
+        logger.info("Writing to the scratch store %s", root)
+        return cls(spark, root, seed)
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. A table that was never written is empty."""

@@ -16,9 +16,8 @@ from reviewloom.operators import clouds, snapshots
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import BOOK_STYLE, GLOBAL_STYLE, SENTIMENT_STYLE, CloudStyle
 from reviewloom.operators.comments import SENTIMENT_COUNTS, sentiment_counts
-from reviewloom.operators.joins import broadcast_if_small
+from reviewloom.operators.joins import broadcast_if_small, lookup
 from reviewloom.operators.ranking import top_k
-from reviewloom.operators.requests import lookup
 from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, POSITIVE
 from reviewloom.sources.store import Store
 from reviewloom.streaming.runner import Batch, Clock, LiveTable, StreamJob

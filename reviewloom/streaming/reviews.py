@@ -7,7 +7,7 @@ from reviewloom.jobs import ingest
 from reviewloom.operators.catalogue import current_books
 from reviewloom.operators.comments import sentiment_counts
 from reviewloom.operators.dictionary import Dictionary
-from reviewloom.operators.requests import lookup
+from reviewloom.operators.joins import lookup
 from reviewloom.operators.reviews import distinct_books, from_scanned
 from reviewloom.schemas import BOOK_FIELDS, REQUIRED_FIELDS
 from reviewloom.sources.store import Store

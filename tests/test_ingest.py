@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 
 from reviewloom.jobs import ingest, upload_queue
-from reviewloom.operators import book_ids
+from reviewloom.operators import id_clashes
 from reviewloom.operators.reviews import distinct_books, from_scanned
 from reviewloom.plans import ingest as queries
 from reviewloom.plans.streams import ingest_inbox_stream
@@ -141,7 +141,7 @@ def test_an_id_is_extended_past_any_number_of_other_titles(table):
     books = [book(n, "7" + "9" * n, "别的书") for n in range(40)] + [book(99, "8", None)]
     rows = [review(1, "u", "7"), review(2, "u", "799", "别的书"), review(3, "u", "8", None)]
     claims = distinct_books(from_scanned(table("review_rows", *rows)))
-    resolved = book_ids.resolve_chains(claims, table("books", *books))
+    resolved = id_clashes.resolve_chains(claims, table("books", *books))
     assert values(resolved, "book_id", "final_id", "suffixes", "catalogued") == [
         ("7", "7" + "9" * 40, 40, False),
         ("799", "799", 0, True),

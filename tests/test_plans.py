@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators import joins
 from reviewloom.operators.enrichment import enrich
-from reviewloom.operators.joins import skew_join
+from reviewloom.operators.joins import lookup, skew_join
 from reviewloom.operators.ranking import number_rows
-from reviewloom.operators.requests import lookup
 from reviewloom.plans import browse, clouds, ingest, maintenance, text, writing
 from reviewloom.sources.tables import read_table
 from tests.builders import values
