@@ -51,16 +51,21 @@ def noted_tags(parsed: Column) -> Column:
     return F.filter(parsed, lambda entry: entry["info"].isNotNull())
 
 
+def tag_subject(writing_type: Column, tags: Column) -> Column:
+    """The subject that a writing type makes of the first tag."""
+    forms = F.create_map(*(F.lit(text) for entry in SUBJECT_FORMS.items() for text in entry))
+    first_tag = F.coalesce(F.get(F.array_compact(tags), 0), F.lit(""))
+    return F.replace(F.coalesce(forms[writing_type], F.lit(STORY_FORM)), F.lit("%s"), first_tag)
+
+
 def subject(writing_type: Column, tags: Column, tag_infos: Column) -> Column:
     """What to write about: the tags with their notes if there are any, else the first tag."""
     notes = F.transform(
         F.array_compact(tag_infos),
         lambda note: F.array_join(F.array(note["tag"], note["info"]), "：", ""),
     )
-    forms = F.create_map(*(F.lit(text) for entry in SUBJECT_FORMS.items() for text in entry))
-    first_tag = F.coalesce(F.get(F.array_compact(tags), 0), F.lit(""))
-    from_tag = F.replace(F.coalesce(forms[writing_type], F.lit(STORY_FORM)), F.lit("%s"), first_tag)
-    return F.when(F.size(notes) > 0, F.array_join(notes, "、")).otherwise(from_tag)
+    from_notes = F.when(F.size(notes) > 0, F.array_join(notes, "、"))
+    return F.coalesce(from_notes, tag_subject(writing_type, tags))
 
 
 def variant(writing_type: Column, tag_infos: Column) -> Column:

@@ -52,7 +52,8 @@ SHORTLIST_STYLE = CloudStyle(BY_COUNT, 10)
 
 def mentions(comments: DataFrame, source: str = "labels") -> DataFrame:
     """One row per non-null element of a list column, which becomes `name`."""
-    return comments.withColumn("name", F.explode(source)).where(F.col("name").isNotNull())
+    # With a plain `explode`, Spark would compute a derived list twice more, to test for emptiness.
+    return comments.withColumn("name", F.explode_outer(source)).where(F.col("name").isNotNull())
 
 
 def tag_counts(comments: DataFrame, by: Sequence[str] = (), source: str = "labels") -> DataFrame:

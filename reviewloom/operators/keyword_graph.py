@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.operators.clouds import mentions
 from reviewloom.operators.joins import size_hint, skew_join
 from reviewloom.session import materialize, scratch_table, task_count
 
@@ -19,8 +20,8 @@ def keyword_links(comments: DataFrame) -> DataFrame:
     """
     lists = comments.select(F.array_distinct(F.array_compact("keywords")).alias("keywords"))
     return (
-        lists.select("keywords", F.explode("keywords").alias("keyword"))
-        .select("keyword", F.explode("keywords").alias("neighbour"))
+        mentions(lists, "keywords")
+        .select(F.col("name").alias("keyword"), F.explode_outer("keywords").alias("neighbour"))
         .groupBy("keyword", "neighbour")
         .agg(F.count_if(F.col("keyword") != F.col("neighbour")).alias("weight"))
     )

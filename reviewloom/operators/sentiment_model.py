@@ -87,15 +87,15 @@ def _count_words(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _with_weights(counts: DataFrame) -> DataFrame:
     """Add each word's `weight` within its `fold`, with add-one smoothing."""
     is_word = F.col("word") != _BIAS
-    totals = counts.groupBy("fold").agg(
-        *(F.sum(F.when(is_word, F.col(count) + 1)).alias(f"all_{count}") for count in _COUNTS)
-    )
+    sums = F.struct(*(F.sum(F.col(count) + 1).alias(count) for count in _COUNTS))
+    per_fold = counts.where(is_word).groupBy("fold").agg(sums.alias("sums"))
+    totals = per_fold.agg(F.map_from_entries(F.collect_list(F.struct("fold", "sums")))).scalar()
 
     def log_share(count: str) -> Column:
-        return F.ln((F.col(count) + 1) / F.when(is_word, F.col(f"all_{count}")).otherwise(1))
+        total = F.when(is_word, totals[F.col("fold")][count]).otherwise(1)
+        return F.ln((F.col(count) + 1) / total)
 
-    weight = log_share("positive_count") - log_share("negative_count")
-    return counts.join(F.broadcast(totals), "fold").withColumn("weight", weight)  # a row per fold
+    return counts.withColumn("weight", log_share("positive_count") - log_share("negative_count"))
 
 
 def _scores(words: DataFrame, weights: DataFrame, match: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions import prompts
 from reviewloom.functions.arrays import length_of, or_empty
+from reviewloom.functions.prompts import PLAIN
 from reviewloom.functions.text import is_filled
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.clouds import SHORTLIST_STYLE
@@ -162,13 +163,16 @@ def book_prompts(
     books: DataFrame, comments: DataFrame, templates: DataFrame, writing_type: str = "commentary"
 ) -> DataFrame:
     """A `prompt` for each catalogued book with labels, from the ten most frequent of them."""
-    tasks = lookup(top_tags(comments, SHORTLIST_STYLE), "book_id", book_ids(books)).select(
+    fitting = templates.where((F.col("writing_type") == writing_type) & (F.col("variant") == PLAIN))
+    template, tags = fitting.agg(F.max("template")).scalar(), F.col("top_tags")
+    worded = lookup(top_tags(comments, SHORTLIST_STYLE), "book_id", book_ids(books)).select(
         "book_id",
-        F.lit(writing_type).alias("writing_type"),
-        F.col("top_tags").alias("tags"),
-        F.lit(None).cast("array<struct<tag:string, info:string>>").alias("tag_infos"),
+        prompts.tag_subject(F.lit(writing_type), tags).alias("subject"),
+        prompts.tag_list(tags).alias("tag_list"),
+        template.alias("template"),
     )
-    return render_prompts(tasks, templates).withColumn("tag_list", prompts.tag_list(F.col("tags")))
+    prompt = prompts.fill(F.col("template"), F.col("subject"), F.col("tag_list"))
+    return worded.withColumn("prompt", prompt).drop("template")
 
 
 def complete_prompts(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewloom.schemas import schema_of
 from reviewloom.session import new_work_folder
 from reviewloom.sources import folders
-from reviewloom.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
+from reviewloom.sources.tables import STREAM_OPTIONS, read_table, stream_table, table_path
 
 _WHOLE, _ADDED = "whole", "added"
 _PARTITION_BITS = 20
@@ -69,7 +69,7 @@ class Store:
         files as Spark commits them, and so may see part of a write that dies while committing.
         """
         reader = self.spark.readStream.format(self.file_format).schema(schema_of(table))
-        options = {"maxFilesPerTrigger": FILES_PER_BATCH} | self.options
+        options = STREAM_OPTIONS | self.options
         appended = reader.options(**options).load(f"{self.root}/{table}/*-{_ADDED}-*")
         if not self._is_seeded(table):
             return appended

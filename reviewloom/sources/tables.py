@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.schemas import schema_of
 
-FILES_PER_BATCH = 1000
+# By default, a file stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+STREAM_OPTIONS = ANY_FILE_AGE | {"maxBytesPerTrigger": str(1 << 40)}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -22,11 +24,9 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """Read a table's present and future files as a stream with its declared schema."""
     # The stream source accepts a single file only if a glob pattern names it.
     pattern = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_of(table)).options(**STREAM_OPTIONS | options)
     return reader.parquet(pattern)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.session import task_count
 from reviewloom.sources.folders import open_location, qualify, sees_all_names
+from reviewloom.sources.tables import ANY_FILE_AGE
 
 _SPOOLED_NAME = r"/upload_(-?\d{1,18})_(-?\d{1,19})_((?:[A-Za-z0-9.+-]|%[0-9A-F]{2}|/=)*+)\z"
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -62,7 +63,7 @@ def watch_files(
     if spark.conf.get(_LOOKUP_TASKS, None) is None:
         # By default, Spark spends a whole task on looking up each file of a batch.
         spark.conf.set(_LOOKUP_TASKS, task_count(spark))
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    options = ANY_FILE_AGE | {"recursiveFileLookup": True}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     if archive:

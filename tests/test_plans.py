@@ -36,6 +36,7 @@ def plan_of(capsys):
         ingest.resolve_book_id_chains,
         maintenance.delete_side_effects,
         text.merge_labels,
+        writing.book_tag_prompts,
         writing.build_writing_requests,
         writing.render_prompts,
     ],

@@ -1,5 +1,6 @@
 """Streams end where the batch operators do, whatever the batches, their order and the restarts."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -102,6 +103,25 @@ def test_a_late_comment_revises_the_cloud_of_its_day(run, store):
     ]
 
 
+def test_a_backlog_is_taken_in_batches_and_an_old_file_still_counts(spark, store, tmp_path):
+    folder = tmp_path / "book_comments.parquet"
+    folder.mkdir()
+
+    def deliver(number: int, modified: float) -> None:
+        path = folder / f"{number}.parquet"
+        pq.write_table(arrow_table("book_comments", [comment(number, "b")]), path)
+        os.utime(path, (modified, modified))
+
+    stream = stream_table(spark, str(tmp_path), "book_comments", maxBytesPerTrigger="1")
+    job = clouds.book_sentiment_job(store, stream)
+    deliver(1, NOW.timestamp())
+    deliver(2, NOW.timestamp())
+    job.drain()
+    deliver(3, hours(-24 * 365).timestamp())
+    job.drain()
+    assert values(store.read("book_sentiment"), "revision", "total") == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_book_sentiment(run, store, table):
     store.append("books", table("books", book(1, "a"), book(2, "a"), book(3, "quiet")))
     batches = [
