@@ -37,6 +37,7 @@ NOT_CSV, UNDECODABLE, MISSING_COLUMNS = "not_csv", "undecodable", "missing_colum
 _FILE = ("file_id", "filename", "upload_time", "upload_id", "size_bytes")
 _RECORD_KEY = {"file_id": "bigint", "upload_id": "string", "seq": "bigint"}
 _RECORDS_PER_BATCH = 5000
+_EXTRA_LINE = "end"
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _RETURN_STAND_IN = chr(0xD800)  # a surrogate, which decoded text cannot contain
@@ -48,14 +49,16 @@ class ReviewFiles:
     def __init__(self, listing: DataFrame, piece_bytes: int = PIECE_BYTES):
         self._listing = listing
         self._tasks = task_count(listing.sparkSession)
-        pieces = listing.withColumns({"start": F.lit(0).cast("long"), "end": F.col("size_bytes")})
-        if "path" in listing.columns:
-            total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
-            self._tasks = max(self._tasks, (total or 0) // TASK_BYTES)
-            if (largest or 0) > piece_bytes:
-                pieces = _cut_large_files(pieces, piece_bytes, self._tasks)
-            pieces = pieces.repartition(self._tasks, "upload_id", "start")
-        self._pieces = materialize(_inspect(pieces))
+        whole = listing.withColumns({"start": F.lit(0).cast("long"), "end": F.col("size_bytes")})
+        if "body" in listing.columns:
+            self._pieces = materialize(_inspect(whole))
+            return
+        total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+        self._tasks = max(self._tasks, (total or 0) // TASK_BYTES)
+        if (largest or 0) > piece_bytes:
+            self._pieces = _inspect_in_pieces(whole, piece_bytes, self._tasks)
+        else:
+            self._pieces = materialize(_inspect(_deal(whole, self._tasks)))
 
     def manifest(self) -> DataFrame:
         """One row per file with its `encoding` (null if none fits), `header` and `record_count`."""
@@ -69,7 +72,7 @@ class ReviewFiles:
         """
         pieces = self._pieces.where(accepted & (F.col("record_count") > 0))
         if "path" in pieces.columns:
-            pieces = pieces.repartition(self._tasks, "upload_id", "start")
+            pieces = _deal(pieces, self._tasks)
         else:
             pieces = self._listing.select("file_id", "body").join(pieces, "file_id")
         types = _RECORD_KEY | dict.fromkeys(REVIEW_FIELDS, "string")
@@ -114,6 +117,20 @@ def check_headers(manifest: DataFrame) -> DataFrame:
     )
 
 
+def _deal(pieces: DataFrame, tasks: int) -> DataFrame:
+    return pieces.repartition(tasks, "upload_id", "start")
+
+
+def _inspect_in_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """Cut and inspect files. One in which a stray quote led to a cut inside a field stays whole."""
+    pieces = materialize(_inspect(_deal(_cut_large_files(files, piece_bytes, tasks), tasks)))
+    miscut = pieces.where("ends_in_field").select("upload_id")
+    if miscut.isEmpty():
+        return pieces
+    redone = _inspect(_deal(files.join(miscut, "upload_id", "left_semi"), tasks))
+    return materialize(pieces.join(miscut, "upload_id", "left_anti").unionByName(redone))
+
+
 def _cut_large_files(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     """Cut files into even blocks, then move each cut on to the next end of a record.
 
@@ -125,9 +142,7 @@ def _cut_large_files(files: DataFrame, piece_bytes: int, tasks: int) -> DataFram
     blocks = files.where(is_large).withColumn("start", F.explode(starts))
     blocks = blocks.withColumn("end", F.least("end", F.col("start") + piece_bytes))
     probed = _add_columns(
-        blocks.repartition(tasks, "upload_id", "start"),
-        _probe_block,
-        "quotes long, cut_if_even long, cut_if_odd long",
+        _deal(blocks, tasks), _probe_block, "quotes long, cut_if_even long, cut_if_odd long"
     )
     in_file = Window.partitionBy("upload_id").orderBy("start")
     quotes_before = F.sum("quotes").over(in_file) - F.col("quotes")
@@ -142,9 +157,8 @@ def _cut_large_files(files: DataFrame, piece_bytes: int, tasks: int) -> DataFram
 
 def _inspect(pieces: DataFrame) -> DataFrame:
     """Give every piece its file's encoding, header and record count, and its own `rows_before`."""
-    seen = _add_columns(
-        pieces, _inspect_piece, "rows long, as_utf8 array<string>, as_gb18030 array<string>"
-    )
+    findings = "rows long, ends_in_field boolean, as_utf8 array<string>, as_gb18030 array<string>"
+    seen = _add_columns(pieces, _inspect_piece, findings)
     file = Window.partitionBy("upload_id")
     encoding = F.when(F.every(F.isnotnull("as_utf8")).over(file), UTF8).when(
         F.every(F.isnotnull("as_gb18030")).over(file), GB18030
@@ -198,15 +212,22 @@ def _probe_block(piece: dict, data: bytes) -> dict:
 
 
 def _inspect_piece(piece: dict, data: bytes) -> dict:
-    """The piece's number of rows, and its first row in each encoding that fits it."""
+    """The piece's first row in each encoding that fits it, its number of rows and how it ends."""
+    # A line added after a cut comes back as a row of its own unless a quoted field is still open.
+    is_cut = piece["end"] < piece["size_bytes"]
+    probed = data + _EXTRA_LINE.encode() if is_cut else data
     found = {"rows": 0}
     for column, encoding in (("as_utf8", UTF8), ("as_gb18030", GB18030)):
         try:
-            rows = _rows(piece, data, encoding)
+            rows = _rows(piece, probed, encoding)
         except UnicodeDecodeError:
             continue
-        found[column] = next(rows, [])
-        found["rows"] = found["rows"] or bool(found[column]) + sum(1 for _ in rows)
+        first = last = next(rows, [])
+        count = int(bool(first))
+        for row in rows:
+            count, last = count + 1, row
+        found |= {column: first, "rows": count - is_cut}
+        found["ends_in_field"] = is_cut and last != [_EXTRA_LINE]
         if len(data) == piece["size_bytes"]:
             break
     return found

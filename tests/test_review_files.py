@@ -39,7 +39,7 @@ def _large_body(encoding: str) -> bytes:
     return ("\n" * 700 + text.getvalue()).encode(encoding)
 
 
-# The bodies that do not decode are deliberately corrupted for the test.
+# The undecodable bodies and the stray quote are deliberate corruptions, made up for the test.
 ODD_FILES = [
     upload_file(1, AWKWARD),
     upload_file(2, AWKWARD.encode("utf-8-sig"), "_hidden *?[x]{y}%41+:/.csv"),
@@ -51,6 +51,7 @@ ODD_FILES = [
     upload_file(8, _large_body("utf-8")),
     upload_file(9, _large_body("gb18030")),
     upload_file(10, _large_body("utf-8") + b"\xff"),
+    upload_file(11, _large_body("utf-8").replace(b",t,b\r\n", b',5" disk,b\r\n', 1)),
 ]
 
 
