@@ -61,21 +61,27 @@ def arc_labels(
     """`(label, by_char, by_word)` for every arc that gives a label, in the order of the arcs."""
 
     def is_open_class(position: Column) -> Column:
-        return at(pos, position).rlike(f"^({NOUN}|{VERB}|{ADJECTIVE})")
+        word_class = at(pos, position)
+        return F.left(word_class, F.lit(1)).isin(NOUN, VERB) | word_class.startswith(ADJECTIVE)
 
-    def any_keyword(candidates: Column) -> Column:
-        return F.coalesce(F.arrays_overlap(candidates, keywords), F.lit(False))
-
-    def describe(arc: Column) -> Column:
+    def spell(arc: Column) -> Column:
+        """The label, followed by its two words."""
         dependent, head = at(words, arc["idx"]), at(words, arc["head"])
-        head_first = arc["rel"].isin(*HEAD_FIRST)
-        label = F.when(head_first, rules.join(head, dependent)).otherwise(
+        label = F.when(arc["rel"].isin(*HEAD_FIRST), rules.join(head, dependent)).otherwise(
             rules.join(dependent, head)
         )
+        return F.array(label, dependent, head)
+
+    def describe(texts: Column) -> Column:
+        label = texts[0]
+        by_char = F.exists(
+            keywords, lambda word: label.contains(word) & ((F.length(word) == 1) | (word == label))
+        )
+        by_word = F.arrays_overlap(texts, keywords)
         return F.struct(
             label.alias("label"),
-            any_keyword(F.array_append(ngrams(label, 1), label)).alias("by_char"),
-            any_keyword(F.array(dependent, head, label)).alias("by_word"),
+            by_char.eqNullSafe(True).alias("by_char"),
+            by_word.eqNullSafe(True).alias("by_word"),
         )
 
     usable = F.filter(
@@ -83,7 +89,8 @@ def arc_labels(
         lambda arc: arc["rel"].isin(*HEAD_FIRST, *DEPENDENT_FIRST)
         & (is_open_class(arc["idx"]) | is_open_class(arc["head"])),
     )
-    return F.filter(F.transform(usable, describe), lambda found: rules.fits(found["label"]))
+    fitting = F.filter(F.transform(usable, spell), lambda texts: rules.fits(texts[0]))
+    return F.transform(fitting, describe)
 
 
 def tied_arc_labels(
