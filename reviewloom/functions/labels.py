@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import at, length_of, or_empty
-from reviewloom.functions.text import ngrams
 
 # Semantic relations whose label reads head first, and those whose label reads dependent first.
 HEAD_FIRST = ("Exp", "Cont", "Datv", "eResu", "ePurp", "eCau")

@@ -9,6 +9,11 @@ from reviewloom.sources.tables import read_table, read_tables
 from reviewloom.sources.uploaded_files import spool
 
 
+def load_lexicon(spark: SparkSession, data_dir: str) -> Dictionary:
+    """The lexicon alone, for queries to which stop words are words like any other."""
+    return Dictionary(read_table(spark, data_dir, "lexicon"))
+
+
 def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     """The lexicon with the stop list."""
     return Dictionary(*read_tables(spark, data_dir, "lexicon", "stop_lines"))

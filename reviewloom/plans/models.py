@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import or_empty
 from reviewloom.jobs import training
 from reviewloom.operators import enrichment, keyword_graph, sketches
-from reviewloom.plans.inputs import load_dictionary, review_texts
+from reviewloom.plans.inputs import load_dictionary, load_lexicon, review_texts
 from reviewloom.sources.store import Store
 from reviewloom.sources.tables import read_table
 
@@ -14,13 +14,13 @@ from reviewloom.sources.tables import read_table
 def train_sentiment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a naive Bayes model of the stored sentiments, and list the weight of every word."""
     store = Store.scratch(spark, data_dir)
-    weights = training.train_sentiment(store, load_dictionary(spark, data_dir))
+    weights = training.train_sentiment(store, load_lexicon(spark, data_dir))
     return weights.where(F.col("word").isNotNull())
 
 
 def predict_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of each incoming review, by a model of the stored comments."""
-    store, dictionary = Store.scratch(spark, data_dir), load_dictionary(spark, data_dir)
+    store, dictionary = Store.scratch(spark, data_dir), load_lexicon(spark, data_dir)
     training.train_sentiment(store, dictionary)
     return training.predict_sentiment(store, review_texts(spark, data_dir), "review_id", dictionary)
 
@@ -28,7 +28,7 @@ def predict_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's stored sentiment beside that from a model that has not seen its text."""
     store = Store.scratch(spark, data_dir)
-    return training.cross_validate_sentiment(store, load_dictionary(spark, data_dir))
+    return training.cross_validate_sentiment(store, load_lexicon(spark, data_dir))
 
 
 def learn_word_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.jobs import ingest, maintenance, training
 from reviewloom.operators import clouds, enrichment, labelling, reviews
 from reviewloom.operators.dictionary import stop_words
-from reviewloom.plans.inputs import load_dictionary, review_texts, scanned_reviews
+from reviewloom.plans.inputs import load_dictionary, load_lexicon, review_texts, scanned_reviews
 from reviewloom.plans.settings import AS_OF
 from reviewloom.session import new_work_folder, spread
 from reviewloom.sources import documents
@@ -24,7 +24,7 @@ def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every review, with its place, its sentence and its word class."""
-    return enrichment.tokenize(review_texts(spark, data_dir), load_dictionary(spark, data_dir))
+    return enrichment.tokenize(review_texts(spark, data_dir), load_lexicon(spark, data_dir))
 
 
 def rank_review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +40,20 @@ def summarize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sum of word weights, and the class that follows from it."""
-    texts, dictionary = review_texts(spark, data_dir), load_dictionary(spark, data_dir)
+    texts, dictionary = review_texts(spark, data_dir), load_lexicon(spark, data_dir)
     return enrichment.lexicon_sentiment(texts, dictionary).select("review_id", "score", "sentiment")
 
 
 def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the word weights agree with the stars given."""
     rows = spread(scanned_reviews(spark, data_dir))
-    return reviews.sentiment_by_rating(rows, load_dictionary(spark, data_dir))
+    return reviews.sentiment_by_rating(rows, load_lexicon(spark, data_dir))
 
 
 def reviews_to_tag_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud of noun phrases straight from raw reviews, with nothing stored in between."""
     valid = reviews.valid_reviews(scanned_reviews(spark, data_dir)).select("book_id", "content")
-    labelled = enrichment.noun_phrases(spread(valid), load_dictionary(spark, data_dir))
+    labelled = enrichment.noun_phrases(spread(valid), load_lexicon(spark, data_dir))
     return clouds.global_tag_cloud(labelled).select("name", "value", "total_count", "book_count")
 
 

@@ -11,6 +11,8 @@ from reviewloom.sources.folders import hadoop_path
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Filters on Spark's default Parquet timestamps cannot use file statistics.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -11,7 +11,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system for a location, and the path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -46,6 +46,10 @@ class Store:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.seed is not None and not folders.exists(self.spark, self.seed):
+            raise FileNotFoundError(f"There is no folder of tables at {self.seed}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, seed: str | None = None) -> "Store":
         """A new store in the cluster's shared folder."""
@@ -92,7 +96,7 @@ class Store:
         return self._write(table, rows, _WHOLE, None)
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
-        """Store rows in place of those with the same key. Rewrites the table only if it has any."""
+        """Store rows in place of those with the same key; if there are none, just append."""
         stored, keys = self.read(table), rows.select(key)
         if stored.join(keys, key, "left_semi").isEmpty():
             self.append(table, rows)

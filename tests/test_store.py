@@ -31,6 +31,11 @@ def test_a_seeded_store_changes_its_own_copy_only(spark, table, tmp_path):
     assert set(seed.rglob("*")) == files
 
 
+def test_a_mistyped_seed_is_an_error_not_an_empty_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store.scratch(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, store, table):
     store.append("books", table("books", book(1, "a")))
     entry_id = F.when(F.col("id") == 99, F.raise_error("made-up failure")).otherwise(F.col("id"))
