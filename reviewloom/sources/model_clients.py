@@ -39,6 +39,13 @@ class ChatClient:
     timeout_seconds: float = 300
     retries: int = 3
 
+    def __post_init__(self) -> None:
+        # Failing here stops the job and leaves the tasks open; failing in a call would end them.
+        if not self.url.startswith(("http://", "https://")):
+            raise ValueError(f"Not an HTTP address: {self.url}")
+        if self.key_variable and self.key_variable not in os.environ:
+            raise ValueError(f"{self.key_variable} is not set on the executor")
+
     def __call__(self, task_id: str, system_message: str, prompt: str) -> str:
         messages = [
             {"role": "system", "content": system_message},

@@ -2,9 +2,11 @@
 
 import io
 import json
+from functools import partial
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PythonException
 
 from reviewloom.jobs import writing
 from reviewloom.operators import tasks
@@ -132,6 +134,13 @@ def test_tasks_are_answered_in_waves_and_a_bad_answer_fails_alone(store, table,
     assert calls.value == 7
 
 
+def test_a_misconfigured_client_stops_the_job_and_leaves_the_tasks_open(store, table, templates):
+    store.append(writing.LOG, table(writing.LOG, log_entry(1, "t", "processing")))
+    with pytest.raises(PythonException, match="Not an HTTP address"):
+        writing.resume(store, templates, partial(ChatClient, "mistyped", "some-model"), NOW)
+    assert values(store.read(writing.LOG), "status") == ["processing"]
+
+
 def test_regenerating_and_deleting_can_be_repeated(store, table):
     source, tagless = log_entry(1, "t", "completed"), log_entry(2, "bare", "failed", tags=None)
     store.append(writing.LOG, table(writing.LOG, source, source, tagless))
