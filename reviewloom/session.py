@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_RUN_FOLDER = f"reviewloom-{uuid.uuid4().hex}"
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings; the master defaults to what was submitted."""
@@ -61,8 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the shared folder, which goes when the run ends."""
+    run_folder = f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    system, path = hadoop_path(spark, run_folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,14 +77,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write bulky rows as Parquet to a new folder, by default a work folder, and read them back."""
+    spark = rows.sparkSession
+    folder = folder or new_work_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Pin bulky rows as Parquet in a new folder, which is removed when the block ends."""
+    """A `pinned_table` that is removed as soon as the block ends."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "table")
-    rows.write.parquet(folder)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield pinned_table(rows, folder)
     finally:
         system, path = hadoop_path(spark, folder)
         system.delete(path, True)
