@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewloom.llm.corpus import carry, restore, uniform
 from reviewloom.session import scratch_table, task_count
 
-# A range is what one task sorts. Past the limit, ranges grow instead of the list of splitters.
+# What one task sorts. Past the limit, ranges grow instead of the list of splitters.
 RANGE_BYTES = 512 << 20
 MAX_RANGES = 50_000
 
@@ -66,15 +66,17 @@ def shard_documents(
     position = F.struct(key.alias("key"), F.shiftright(F.xxhash64("doc_id"), 1).alias("tie"))
     rows = carry(documents, position=position, size=record_size())
     with scratch_table(rows.drop("row")) as keys:
-        splitters, ranges = _plan_ranges(keys, shards, seed)
-    places, filled = [None] * (len(splitters) + 1), [0] * shards
-    for part in ranges:
-        places[part.number] = {"shard": part.shard, "first_slot": filled[part.shard]}
-        filled[part.shard] += part.rows
-    place = _constant(places, "struct<shard:int, first_slot:bigint>")[F.col("range")]
-    rank = F.row_number().over(Window.partitionBy("range").orderBy("position"))
+        splitters, ranges, fair_size = _plan_ranges(keys, shards, seed)
+    tasks = dict(_deal_to_tasks(ranges, fair_size))
+    homes = [tasks.get(number) for number in range(len(splitters) + 1)]
+    home = _constant(homes, "struct<task:int, shard:int, first_slot:bigint>")[F.col("range")]
+    dealt = _with_range(rows, splitters).withColumn("task", home["task"])
+    last_task = max((task["task"] for task in tasks.values()), default=0)
+    rank = F.row_number().over(Window.partitionBy("task").orderBy("position"))
     return restore(
-        _with_range(rows, splitters), shard=place["shard"], slot=place["first_slot"] + rank - 1
+        dealt.repartitionById(last_task + 1, "task"),
+        shard=home["shard"],
+        slot=home["first_slot"] + rank - 1,
     )
 
 
@@ -105,7 +107,22 @@ def _with_range(rows: DataFrame, splitters: Sequence[Position]) -> DataFrame:
     return rows.withColumn("range", range_number(F.col("position"), bounds, _POSITION))
 
 
-def _plan_ranges(keys: DataFrame, shards: int, seed: int) -> tuple[list[Position], list[_Range]]:
+def _deal_to_tasks(ranges: list[_Range], fair_size: float) -> Iterator[tuple[int, dict]]:
+    """Give neighbouring ranges of a shard to one task, until that has a fair share of the bytes."""
+    task, load, next_slot = {"task": -1, "shard": None}, 0, defaultdict(int)
+    for part in ranges:
+        if part.shard != task["shard"] or load + part.size / 2 > fair_size:
+            first_slot, load = next_slot[part.shard], 0
+            task = {"task": task["task"] + 1, "shard": part.shard, "first_slot": first_slot}
+        load += part.size
+        next_slot[part.shard] += part.rows
+        yield part.number, task
+
+
+def _plan_ranges(
+    keys: DataFrame, shards: int, seed: int
+) -> tuple[list[Position], list[_Range], float]:
+    """The splitters, the ranges between them, and the size that a range should have."""
     splitters: list[Position] = []
     for attempt in count():
         located = _with_range(keys, splitters)
@@ -118,7 +135,7 @@ def _plan_ranges(keys: DataFrame, shards: int, seed: int) -> tuple[list[Position
             if (pieces := _pieces(part, fair_size)) > 1:
                 steps[part.number] = part.size / pieces / _SAMPLES_PER_RANGE
         if not any(steps):
-            return splitters, ranges
+            return splitters, ranges, fair_size
         samples = _sample(located, steps, seed + attempt)
         for part in ranges:
             for key, tie in _quantiles(samples[part.number], steps[part.number]):
