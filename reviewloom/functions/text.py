@@ -12,9 +12,6 @@ _WHITE_SPACE_POINTS = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
-# A run of letters and digits of any script but Han, as a Java pattern.
-LETTER_RUN = r"[\p{L}\p{N}&&\P{IsHan}]+"
-
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; `trim` alone only removes U+0020."""

@@ -1,22 +1,25 @@
 """The lexicon and stop list, applied to a text column."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.measures import Measure
 from reviewloom.functions.segmentation import UNKNOWN_POS, build_index, segment
-from reviewloom.functions.text import LETTER_RUN, strip, substrings
-from reviewloom.operators.joins import skew_join
+from reviewloom.functions.text import strip
 
-BROADCAST_ENTRIES = 2_000_000
+MAX_BYTES = 256 << 20
 SLICE_BYTES = 1 << 20
 
 _ENTRY_FIELDS = ("word", "pos", "weight", "in_lexicon", "is_stop")
+_ENTRY_BYTES = 24
+
+logger = logging.getLogger(__name__)
 
 
 def stop_words(lines: DataFrame) -> DataFrame:
@@ -28,63 +31,37 @@ def stop_words(lines: DataFrame) -> DataFrame:
 class Dictionary:
     """Segments texts by a lexicon of `(word, pos, weight)` and the lines of a stop list.
 
-    A dictionary of up to `broadcast_entries` words is sent to every executor once, and scanning
-    is then a plain map that also works on streams. A larger one stays distributed: each text is
-    joined to just the entries that occur in it.
+    A dictionary does not grow with the reviews, so it is sent to every executor once, and scanning
+    is a plain map that also works on streams. One of over `max_bytes` is refused.
     """
 
     def __init__(
-        self,
-        lexicon: DataFrame,
-        stop_lines: DataFrame | None = None,
-        broadcast_entries: int = BROADCAST_ENTRIES,
+        self, lexicon: DataFrame, stop_lines: DataFrame | None = None, max_bytes: int = MAX_BYTES
     ):
-        self._entries = _entries(lexicon, stop_lines)
-        head = self._entries.limit(broadcast_entries + 1).toArrow()
-        self._shared = None
-        if head.num_rows <= broadcast_entries:
-            self._shared = lexicon.sparkSession.sparkContext.broadcast(_index(head))
+        entries = _entries(lexicon, stop_lines)
+        entry_bytes = _ENTRY_BYTES + F.octet_length("word") + F.octet_length("pos")
+        size = entries.agg(F.sum(entry_bytes)).first()[0] or 0
+        if size > max_bytes:
+            raise ValueError(f"The dictionary takes {size} bytes, but max_bytes is {max_bytes}")
+        self._shared = lexicon.sparkSession.sparkContext.broadcast(_index(entries.toArrow()))
 
     def scan(self, rows: DataFrame, text: str, **measures: Measure) -> DataFrame:
         """Add one column per measure, all from a single pass over the text.
 
-        A text that is null or not well-formed Unicode has no tokens.
+        A text that is null or not well-formed Unicode has no tokens. If measuring a text fails,
+        all its measures are null, and the other texts are not affected.
         """
         fields = ",".join(f"{name}:{measure.data_type}" for name, measure in measures.items())
         shared, readable = self._shared, F.coalesce(F.try_validate_utf8(text), F.lit(""))
 
-        def with_shared(texts: pa.Array) -> pa.Array:
-            return _measure(texts, shared.value, measures)
-
-        def with_own(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            return _measure(texts, _index(pa.Table.from_struct_array(entries.flatten())), measures)
+        def measure_all(texts: pa.Array) -> pa.Array:
+            parts = [_measure_safely(part, shared.value, measures) for part in _slices(texts)]
+            return pa.concat_arrays(parts)
 
-        if shared is not None:
-            source, function, inputs = rows, with_shared, [readable]
-        else:
-            source, function, inputs = self._joined(rows, readable), with_own, ["_text", "_entries"]
         # The mark stops the optimizer from copying the call into filters on its result.
-        udf = F.arrow_udf(function, f"struct<{fields}>").asNondeterministic()
+        udf = F.arrow_udf(measure_all, f"struct<{fields}>").asNondeterministic()
         kept = [column for column in rows.columns if column not in measures]
-        return source.withColumn("_scan", udf(*inputs)).select(*kept, "_scan.*")
-
-    def _joined(self, rows: DataFrame, text: Column) -> DataFrame:
-        rows = rows.withColumn("_text", text)
-        longest = self._entries.agg(F.max(F.length("word"))).first()[0]
-        runs = F.regexp_extract_all("_text", F.lit(LETTER_RUN), 0)
-        words = F.array_union(substrings(F.col("_text"), longest), F.transform(runs, F.lower))
-        candidates = (
-            rows.select("_text")
-            .distinct()
-            .select(F.sha2("_text", 256).alias("_digest"), words.alias("words"))
-            .select("_digest", F.explode_outer("words").alias("word"))
-        )
-        found = (
-            skew_join(candidates, self._entries, "word")
-            .groupBy("_digest")
-            .agg(F.collect_list(F.struct(*_ENTRY_FIELDS)).alias("_entries"))
-        )
-        return skew_join(rows.withColumn("_digest", F.sha2("_text", 256)), found, "_digest", "left")
+        return rows.withColumn("_scan", udf(readable)).select(*kept, "_scan.*")
 
 
 def _entries(lexicon: DataFrame, stop_lines: DataFrame | None) -> DataFrame:
@@ -110,13 +87,21 @@ def _index(rows: pa.Table) -> dict:
     return build_index(entries.sort_values("in_lexicon").drop_duplicates("word", keep="last"))
 
 
-def _measure(texts: pa.Array, index: dict, measures: dict[str, Measure]) -> pa.Array:
-    results = []
-    for part in _slices(texts):
-        tokens = segment(part, index)
-        columns = [measure.compute(tokens) for measure in measures.values()]
-        results.append(pa.StructArray.from_arrays(columns, list(measures)))
-    return pa.concat_arrays(results)
+def _measure(texts: list[str], index: dict, measures: dict[str, Measure]) -> pa.Array:
+    tokens = segment(texts, index)
+    columns = [measure.compute(tokens) for measure in measures.values()]
+    return pa.StructArray.from_arrays(columns, list(measures))
+
+
+def _measure_safely(texts: list[str], index: dict, measures: dict[str, Measure]) -> pa.Array:
+    try:
+        return _measure(texts, index, measures)
+    except Exception:
+        if len(texts) > 1:
+            return pa.concat_arrays([_measure_safely([text], index, measures) for text in texts])
+        logger.exception("A text of %d characters could not be analysed", len(texts[0]))
+        # A fault that lies not in the text is raised again here.
+        return pa.nulls(1, _measure([""], index, measures).type)
 
 
 def _slices(texts: pa.Array) -> Iterator[list[str]]:

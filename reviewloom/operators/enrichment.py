@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions import labels, measures, summaries
-from reviewloom.functions.arrays import bind
+from reviewloom.functions.arrays import bind, or_empty
 from reviewloom.functions.labels import DEFAULT_RULES, LabelRules
 from reviewloom.functions.text import is_readable
 from reviewloom.operators.dictionary import Dictionary
@@ -87,7 +87,7 @@ def enrich(
 
     Labels are the keywords followed by the summary's noun pairs; `relabel` adds those from
     semantic arcs once the summaries are parsed. A text that is null, empty or not well-formed
-    Unicode keeps its row and gets empty values.
+    Unicode, or whose analysis fails, keeps its row and gets empty values.
     """
     found = {
         "_words": measures.TOKENS,
@@ -98,7 +98,8 @@ def enrich(
         "_score": measures.POLARITY,
     }
     words, pos, sentences, ranked, chosen, score = map(F.col, found)
-    content = F.try_validate_utf8(text)
+    content = F.when(score.isNotNull(), F.try_validate_utf8(text))
+    keywords = or_empty(ranked["keyword"])
     summary_pairs = bind(
         summaries.is_abridged(content, chosen),
         lambda abridged: F.filter(
@@ -108,8 +109,8 @@ def enrich(
     )
     added = {
         "summary": summaries.summary(content, chosen),
-        "keywords": ranked["keyword"],
-        "labels": labels.final_labels(ranked["keyword"], summary_pairs["label"], rules=rules),
-        "sentiment": sentiment_of(score, is_readable(text)),
+        "keywords": keywords,
+        "labels": labels.final_labels(keywords, summary_pairs["label"], rules=rules),
+        "sentiment": sentiment_of(score, is_readable(content)),
     }
     return dictionary.scan(rows, text, **found).withColumns(added).drop(*found)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions import measures
 from reviewloom.functions.labels import LabelRules
 from reviewloom.functions.segmentation import build_index, segment
+from reviewloom.functions.segmentation import segment
 from reviewloom.operators import enrichment, labelling
 from reviewloom.operators.dictionary import Dictionary, stop_words
 from reviewloom.plans.text import lexicon_sentiment
@@ -78,11 +79,30 @@ def test_enrichment_matches_the_plain_rules(rows, texts, dictionary):
         assert (row["labels"], row["sentiment"]) == (labels[:10], sentiment)
 
 
-def test_a_dictionary_too_large_to_broadcast_gives_the_same_results(spark, rows, dictionary):
-    joined = small_dictionary(spark, broadcast_entries=3)
-    columns = ("id", "summary", "keywords", "labels", "sentiment")
-    expected = values(enrichment.enrich(rows, dictionary), *columns)
-    assert values(enrichment.enrich(rows, joined), *columns) == expected
+def test_a_dictionary_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="max_bytes"):
+        small_dictionary(spark, max_bytes=100)
+
+
+def test_a_text_is_scored_alike_whatever_shares_its_batch(spark, dictionary):
+    for others in ([], [("café",)]):
+        rows = spark.createDataFrame([("卡拉OKCafé",), *others], "content string").coalesce(1)
+        assert set(values(enrichment.enrich(rows, dictionary), "sentiment")) == {"正面"}
+
+
+def test_a_text_whose_analysis_fails_gets_empty_values_alone(spark, dictionary, monkeypatch):
+    def fragile(texts, index):
+        if "坏故事" in texts:
+            raise RuntimeError("made up for the test")
+        return segment(texts, index)
+
+    monkeypatch.setattr("reviewloom.operators.dictionary.segment", fragile)
+    rows = spark.createDataFrame([("坏故事",), ("好故事",)], "content string").coalesce(1)
+    enriched = enrichment.enrich(rows, dictionary)
+    assert values(enriched, "summary", "labels", "sentiment") == [
+        ("", [], ""),
+        ("好故事", ["故事"], "正面"),
+    ]
 
 
 def test_without_a_lexicon_han_characters_stand_alone(spark, table):
