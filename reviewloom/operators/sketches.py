@@ -1,18 +1,15 @@
 """Estimates from mergeable sketches, for corpora on which the exact counts cost too much."""
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.clouds import mentions
 from reviewloom.operators.ranking import top_k
-from reviewloom.session import materialize
-
-MERGERS = 256
-
-# A frequent-items sketch fills 3/4 of its `m` slots and errs by at most 3.5 / m of all items.
-_ERROR_PER_SLOT, _LOAD_FACTOR = 3.5, 0.75
 
 
 def approx_tag_reach(comments: DataFrame, log_registers: int = 13) -> DataFrame:
@@ -29,29 +26,31 @@ def approx_tag_reach(comments: DataFrame, log_registers: int = 13) -> DataFrame:
     )
 
 
-def approx_top_keywords(comments: DataFrame, k: int = 100, error: float = 1 / 5000) -> DataFrame:
-    """The `k` most frequent keywords, each `approx_count` within `error` of all occurrences.
+def approx_top_keywords(comments: DataFrame, k: int = 100, slots: int = 1 << 16) -> DataFrame:
+    """The `k` most frequent keywords, up to a difference of one `slots`-th of all occurrences.
 
-    Every task keeps one sketch of a fixed size, however many distinct keywords it sees. The
-    sketches are merged in two steps, so that no task has to take in all of them.
+    Every task keeps a summary of `slots` keywords, however many distinct ones it sees. The keywords
+    that lead the merged summaries are then counted in a second pass, so each `approx_count` is
+    exact, and only the choice among nearly equal keywords is approximate.
     """
-    keywords = mentions(comments, "keywords").select("name")
-    # The sketch withholds items below twice its own error, so it is sized for half of `error`.
-    slots = 2 ** math.ceil(math.log2(2 * _ERROR_PER_SLOT / error))
-    tracked = max(int(slots * _LOAD_FACTOR), k)
-    sketch = F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})")
-    found = materialize(
-        keywords.withColumn("merger", F.spark_partition_id() % MERGERS)
-        .groupBy("merger")
-        .agg(sketch)
-        .groupBy(F.lit("all"))  # unlike a plain `agg`, this does not run on no sketches at all
-        .agg(top.alias("top"))
-        .select(F.inline("top"))
-        .toDF("name", "approx_count")
-    )
-    if found.count() < k:
-        # Whatever was withheld is so rare that a count of 1 is within the error.
-        others = keywords.distinct().orderBy("name").limit(k).join(found, "name", "left_anti")
-        found = found.union(others.withColumn("approx_count", F.lit(1)))
-    return top_k(found, [F.desc("approx_count"), "name"], k, rank="tag_rank")
+    keywords, slots = mentions(comments, "keywords").select("name"), max(slots, k)
+    summaries = keywords.mapInArrow(partial(_summarize, slots), "name string, count long")
+    merged = summaries.groupBy("name").agg(F.sum("count").alias("count"))
+    candidates = merged.orderBy(F.desc("count"), F.xxhash64("name")).limit(slots).select("name")
+    counts = keywords.join(F.broadcast(candidates), "name").groupBy("name").count()
+    counted = counts.withColumnRenamed("count", "approx_count")
+    return top_k(counted, [F.desc("approx_count"), "name"], k, rank="tag_rank")
+
+
+def _summarize(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A Misra-Gries summary, whose counts fall short by at most one `slots`-th of all rows."""
+    kept = pa.schema({"name": pa.string(), "count": pa.int64()}).empty_table()
+    for batch in batches:
+        seen = pa.table([batch["name"], pa.repeat(1, len(batch))], kept.schema.names)
+        sums = pa.concat_tables([kept, seen]).group_by("name", use_threads=False)
+        kept = sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        if len(kept) > slots:
+            names, counts = kept.sort_by([("count", "descending")]).columns
+            lowered = pc.subtract(counts[:slots], counts[slots])
+            kept = pa.table([names[:slots], lowered], kept.schema.names)
+    yield from kept.to_batches()

@@ -216,8 +216,14 @@ def test_estimated_top_keywords_are_within_their_error(spark, data_dir):
     _assert_top_keywords(values(found, "name", "approx_count"), counts)
 
 
-def test_top_keywords_are_filled_up_when_nearly_all_are_rare(spark):
+def test_top_keywords_are_found_when_nearly_all_are_rare(spark):
     keywords = "array(string(id), if(id % 3 = 0, 'hot', NULL)) AS keywords"
     rows = spark.range(300_000).selectExpr(keywords)
     counts = Counter(map(str, range(300_000))) + Counter(hot=100_000)
     _assert_top_keywords(values(sketches.approx_top_keywords(rows), "name", "approx_count"), counts)
+
+
+def test_top_keywords_come_from_counting_even_far_below_the_error(spark):
+    keywords = "array(if(id % 100 = 0, 'word' || id div 100 % 200, string(id))) AS keywords"
+    found = sketches.approx_top_keywords(spark.range(300_000).selectExpr(keywords))
+    assert values(found, "approx_count") == [15] * 100
