@@ -16,6 +16,8 @@ from reviewloom.functions.arrays import at, bind, collect_in_order, or_empty, sh
 from reviewloom.functions.segmentation import PUNCTUATION_POS, UNKNOWN_POS
 from reviewloom.functions.text import is_filled, ngrams
 from reviewloom.operators.decision_lists import features, fold_of, predict
+from reviewloom.operators.joins import skew_join
+from reviewloom.operators.ranking import first_per_key
 from reviewloom.session import materialize, task_count
 
 _STARTS, _CONTINUES = "B", "I"
@@ -30,8 +32,17 @@ class Parser(NamedTuple):
     arc_rules: DataFrame
 
     def parse(self, texts: DataFrame) -> DataFrame:
-        """Turn `(row_id, text)` into `(row_id, words, pos, arcs)`. A blank text gives no row."""
-        lowered = materialize(texts.select("row_id", F.lower("text").alias("text")))
+        """Turn `(row_id, text)` into `(row_id, words, pos, arcs)`. A blank text gives no row.
+
+        Equal texts are parsed once.
+        """
+        keyed = texts.select("row_id", F.lower("text").alias("text"))
+        keyed = keyed.withColumn("digest", F.unhex(F.md5("text")))
+        distinct = materialize(first_per_key(keyed, ["digest"], ["row_id"]))
+        parses = self._parse_distinct(distinct.drop("digest")).join(distinct.drop("text"), "row_id")
+        return skew_join(keyed.drop("text"), parses.drop("row_id"), "digest").drop("digest")
+
+    def _parse_distinct(self, lowered: DataFrame) -> DataFrame:
         tagged = materialize(
             tag(segment(lowered, self.segmenter_rules), self.tagger_rules)
             .groupBy("row_id")
