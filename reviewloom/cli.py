@@ -12,9 +12,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reviewloom.jobs import cloud_cache, ingest, maintenance, training, upload_queue, writing
+from reviewloom.jobs import cloud_cache, ingest, maintenance, pages, training, upload_queue, writing
 from reviewloom.operators import tasks
 from reviewloom.operators.dictionary import Dictionary
+from reviewloom.operators.reviews import from_scanned
 from reviewloom.operators.tasks import ClientFactory
 from reviewloom.plans.registry import GROUPS, queries_of
 from reviewloom.session import build_session
@@ -23,8 +24,7 @@ from reviewloom.sources.model_clients import ChatClient
 from reviewloom.sources.store import Store
 from reviewloom.sources.templates import default_templates
 from reviewloom.sources.uploaded_files import list_files
-from reviewloom.streaming import clouds, reviews
-from reviewloom.streaming.runner import StreamJob
+from reviewloom.streaming import clouds, reviews, runner
 from reviewloom.streaming.tasks import admission_job, task_states_job
 
 Arguments = argparse.Namespace
@@ -76,7 +76,11 @@ def _ingest(arguments: Arguments) -> DataFrame:
 def _watch(arguments: Arguments) -> None:
     """Load review CSV files as they arrive in a folder."""
     inputs = arguments.path, _dictionary(arguments), partial(_now, arguments)
-    _run_stream(reviews.inbox_job(_store(arguments), *inputs, archive=arguments.archive), arguments)
+    job = reviews.inbox_job(_store(arguments), *inputs, archive=arguments.archive)
+    if arguments.every:
+        job.start(processingTime=arguments.every).awaitTermination()
+    else:
+        job.drain()
 
 
 def _follow(arguments: Arguments) -> None:
@@ -86,7 +90,7 @@ def _follow(arguments: Arguments) -> None:
     extras = {"clock": partial(_now, arguments)} if "clock" in needs else {}
     if "dictionary" in needs:
         extras["dictionary"] = _dictionary(arguments)
-    _run_stream(make_job(store, store.stream(table), **extras), arguments)
+    runner.follow(store, table, partial(make_job, store, **extras), arguments.every)
 
 
 def _register(arguments: Arguments) -> DataFrame:
@@ -101,6 +105,29 @@ def _load_queue(arguments: Arguments) -> DataFrame:
     return upload_queue.load_queue(_store(arguments), _dictionary(arguments), _now(arguments))
 
 
+def _resume_uploads(arguments: Arguments) -> DataFrame:
+    """Finish every upload that a stop left open; those without input fail."""
+    store, dictionary = _store(arguments), _dictionary(arguments)
+    inputs = from_scanned(store.read("review_rows"))
+    return upload_queue.resume_open_uploads(store, inputs, dictionary, _now(arguments))
+
+
+def _book(arguments: Arguments) -> DataFrame:
+    """Show the pages of books."""
+    return pages.book_pages(_store(arguments), arguments.ids, _now(arguments))
+
+
+def _upload(arguments: Arguments) -> DataFrame:
+    """Show the pages of uploads."""
+    return pages.upload_pages(_store(arguments), arguments.ids, _now(arguments))
+
+
+def _superseded(arguments: Arguments) -> None:
+    """List the store's files that no table uses any more, for a retention policy to clear."""
+    for file in maintenance.purge(_store(arguments)):
+        print(file)
+
+
 def _global_cloud(arguments: Arguments) -> DataFrame:
     """Cache a new corpus-wide tag cloud; meant to be run daily."""
     if arguments.by_sentiment:
@@ -148,14 +175,8 @@ def _write_guides(arguments: Arguments) -> DataFrame:
     own = store.has("prompt_templates")
     templates = store.read("prompt_templates") if own else default_templates(store.spark)
     writing.admit_selections(store, tasks.selections(store.read("site_requests")))
-    return writing.resume(store, templates, _client(arguments), _now(arguments)).where("resumed")
-
-
-def _run_stream(job: StreamJob, arguments: Arguments) -> None:
-    if arguments.every:
-        job.start(processingTime=arguments.every).awaitTermination()
-    else:
-        job.drain()
+    inputs = store, templates, _client(arguments), _now(arguments)
+    return writing.resume(*inputs, calls_each=arguments.calls).where("resumed")
 
 
 def _store(arguments: Arguments) -> Store:
@@ -222,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", help="keep going at this interval, such as '1 minute'")
     job(_register).add_argument("path")
     job(_load_queue, reads_text=True)
+    job(_resume_uploads, reads_text=True)
+    job(_book).add_argument("ids", nargs="+")
+    job(_upload).add_argument("ids", nargs="+")
+    job(_superseded)
     job(_global_cloud).add_argument("--by-sentiment", action="store_true")
     job(_refresh_clouds)
     job(_compact)
@@ -232,5 +257,6 @@ def _parser() -> argparse.ArgumentParser:
     guides = job(_write_guides)
     guides.add_argument("--model-url", required=True, help="a chat-completions endpoint")
     guides.add_argument("--model", required=True)
+    guides.add_argument("--calls", type=int, default=4, help="calls at once from each Spark task")
     guides.add_argument("--key-variable", help="the executors' environment variable with the key")
     return parser

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators import clouds, snapshots
 from reviewloom.operators.catalogue import book_ids
-from reviewloom.operators.joins import broadcast_if_small, lookup, without
+from reviewloom.operators.joins import id_filter, lookup, without
 from reviewloom.operators.upload_clouds import upload_tag_clouds
 from reviewloom.operators.uploads import completed, listed_books
 from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, UPLOAD_CLOUD
@@ -59,8 +59,8 @@ def serve_book_clouds(store: Store, wanted: DataFrame, now: datetime) -> DataFra
     """A snapshot for each catalogued `book_id` in `wanted`; `cached` is false if it is new."""
     books = book_ids(lookup(store.read("books"), "book_id", wanted))
     valid = snapshots.recent(store.read(CACHE), BOOK_CLOUD, now)
-    misses = broadcast_if_small(_lacking(books, valid, BOOK_CLOUD))
-    cloud = clouds.book_tag_clouds(lookup(store.read("book_comments"), "book_id", misses))
+    misses = materialize(_lacking(books, valid, BOOK_CLOUD))
+    cloud = clouds.book_tag_clouds(id_filter(misses, "book_id")(store.read("book_comments")))
     added = write_snapshots(store, snapshots.pack(cloud, BOOK_CLOUD, now, misses))
     return _hits_and_misses(valid, snapshots.scopes_of(books, BOOK_CLOUD), added)
 
@@ -118,7 +118,7 @@ def compact_cloud_cache(store: Store, now: datetime) -> DataFrame:
 def _count_tags(store: Store, books: DataFrame | None) -> DataFrame:
     comments = store.read("book_comments")
     if books is not None:
-        comments = lookup(comments, "book_id", broadcast_if_small(books))
+        comments = id_filter(books, "book_id")(comments)
     return materialize(clouds.book_tag_counts(comments))
 
 

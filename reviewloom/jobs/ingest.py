@@ -19,11 +19,11 @@ from reviewloom.operators import id_clashes
 from reviewloom.operators.catalogue import book_ids
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
-from reviewloom.operators.joins import lookup, without
-from reviewloom.operators.ranking import number_rows
+from reviewloom.operators.joins import broadcast_if_small, lookup, skew_join, without
+from reviewloom.operators.ranking import running_sum
 from reviewloom.operators.reviews import distinct_books, valid_reviews, with_validity
-from reviewloom.schemas import COMPLETED, FAILED, FINISHED, REQUIRED_FIELDS
-from reviewloom.session import materialize, scratch_table
+from reviewloom.schemas import COMPLETED, FAILED, FINISHED, QUEUED, REQUIRED_FIELDS
+from reviewloom.session import materialize, scratch_table, task_count
 from reviewloom.sources import review_files
 from reviewloom.sources.review_files import ReviewFiles
 from reviewloom.sources.store import Store
@@ -31,6 +31,10 @@ from reviewloom.sources.uploaded_files import list_files
 
 REVIEW_KEY = ["upload_id", "seq"]
 UPLOAD_COUNTS = ["total_records", "processed_records", "remapped_ids", "new_books"]
+TASK_BYTES = 128 << 20
+
+_STRETCH = ["upload_id", "stretch"]
+_STRETCH_BITS = 16
 
 logger = logging.getLogger(__name__)
 
@@ -110,9 +114,12 @@ def validate(reviews: DataFrame) -> Validation:
 
 
 def ingest_backlog(store: Store, reviews: DataFrame) -> DataFrame:
-    """Catalogue parsed uploads in order and stage their valid reviews; return settled claims."""
+    """Catalogue parsed uploads in order and queue their valid reviews; return settled claims."""
     settled = catalogue_in_order(store, reviews)
     stage_reviews(store, valid_reviews(id_clashes.with_final_ids(reviews, settled)))
+    unrecorded = without(id_clashes.upload_totals(settled), "upload_id", store.read("uploads"))
+    waiting = {"status": F.lit(QUEUED), "processed_records": F.lit(0), "missing_columns": F.array()}
+    store.append("uploads", unrecorded.withColumns(waiting))
     return settled
 
 
@@ -149,16 +156,31 @@ def append_comments(
 ) -> DataFrame:
     """Enrich and store the valid reviews that are not stored yet; return the new comments.
 
-    Their `row_id`s follow the stored ones, in the order of the uploads and of their rows.
-    Numbering them also deals them out evenly, so a large book or upload delays no task.
+    Their `row_id`s follow the stored ones, in the order of the uploads and of their rows, perhaps
+    with gaps. They come from one offset per stretch of an upload, so no text is sorted for them.
+    The text is shuffled once, into ranges of books: a large book is spread over several tasks, and
+    reading or deleting a book later touches few files.
     """
     texts = valid_reviews(reviews).select(*REVIEW_KEY, "book_id", "comment_id", "content")
-    numbered = number_rows(store.not_stored("book_comments", texts, REVIEW_KEY), REVIEW_KEY)
-    row_id = store.last_id("book_comments", "row_id") + F.col("position")
-    # Files sorted by book let a lookup of one book skip most of their pages.
-    comments = enrich(numbered.sortWithinPartitions("book_id"), dictionary).withColumns(
-        {"row_id": row_id, "ingested_at": instant(now)}
+    texts = store.not_stored("book_comments", texts, REVIEW_KEY)
+    texts = texts.withColumn("stretch", F.shiftright("seq", _STRETCH_BITS))
+    stretches = texts.groupBy(*_STRETCH).agg(
+        F.max("seq").alias("last_seq"),
+        (F.max("seq") - F.min("seq") + 1).alias("ids"),
+        F.sum(F.octet_length("content")).alias("bytes"),
+    )
+    offsets = broadcast_if_small(running_sum(stretches, _STRETCH, "ids", "last_place"))
+    text_bytes = offsets.agg(F.sum("bytes")).first()[0] or 0
+    width = max(task_count(store.spark), text_bytes // TASK_BYTES)
+    placed = (
+        skew_join(texts, offsets, _STRETCH)
+        .withColumn("place", F.expr("last_place - (last_seq - seq)"))
+        .repartitionByRange(width, "book_id", "place")
+        .sortWithinPartitions("book_id")
     )
+    row_id = store.last_id("book_comments", "row_id") + F.col("place")
+    stamps = {"row_id": row_id, "ingested_at": instant(now)}
+    comments = enrich(placed, dictionary).withColumns(stamps)
     return store.append("book_comments", apply_models(store, comments, dictionary), batch)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored tables. Until a rewrite is complete, readers see the old table."""
+"""Jobs that change stored rows. They rewrite only the files that hold such rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,15 @@ from reviewloom.jobs.training import apply_models
 from reviewloom.operators import catalogue, labelling, snapshots, uploads
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
-from reviewloom.operators.joins import broadcast_if_small, skew_join, with_presence, without
-from reviewloom.schemas import BOOK_CLOUD, UNCLASSED, UPLOAD_CLOUD
+from reviewloom.operators.joins import broadcast_if_small, lookup, with_presence
+from reviewloom.schemas import BOOK_CLOUD, TABLES, UNCLASSED, UPLOAD_CLOUD
 from reviewloom.session import spread
+from reviewloom.sources.folders import child_names
 from reviewloom.sources.store import Store
 
 
 def delete_uploads(store: Store, upload_ids: DataFrame) -> DataFrame:
-    """Delete uploads, the books they list, all comments on those books, and their cached clouds.
+    """Delete uploads with their staged input, their books, all comments on those, and clouds.
 
     Books that other uploads list go too; `delete_side_effects` shows that beforehand. The upload
     records go last, so a stopped run still finds the books to delete. Returns what each of the
@@ -26,15 +27,24 @@ def delete_uploads(store: Store, upload_ids: DataFrame) -> DataFrame:
     found = records.join(upload_ids, "upload_id", "left_semi")
     scopes = snapshots.scopes_of(doomed, BOOK_CLOUD).union(snapshots.scopes_of(found, UPLOAD_CLOUD))
 
-    if not doomed.isEmpty():
-        store.replace("book_comments", without(comments, "book_id", doomed))
-        store.replace("books", without(books, "book_id", doomed))
-    cache = store.read("cloud_snapshots")
-    store.replace("cloud_snapshots", skew_join(cache, scopes, snapshots.SCOPE, "left_anti"))
-    store.replace("uploads", without(records, "upload_id", upload_ids))
+    store.delete("book_comments", doomed)
+    store.delete("books", doomed)
+    store.delete("cloud_snapshots", scopes)
+    store.delete("staged_reviews", upload_ids)
+    store.delete("uploads", upload_ids)
     return uploads.deletion_report(records, books, comments, upload_ids)
 
 
+def purge(store: Store) -> list[str]:
+    """Erase the files that deletes and rewrites have left behind, so that deleted rows are gone.
+
+    Only files that this run wrote are removed; those of other runs are returned, for a retention
+    policy to clear. DataFrames that were read from the store before may no longer be valid.
+    """
+    written = set(TABLES).intersection(child_names(store.spark, store.root))
+    return [file for table in sorted(written) for file in store.erase_superseded(table)]
+
+
 def compact_catalogue(store: Store) -> DataFrame:
     """Keep one catalogue row per book; return those rows with counts of what was dropped."""
     books = store.read("books")
@@ -44,17 +54,27 @@ def compact_catalogue(store: Store) -> DataFrame:
 
 def relabel_comments(store: Store, parses: DataFrame) -> DataFrame:
     """Rebuild the labels of the parsed comments; return all comments, flagged if `relabelled`."""
-    stored = store.replace("book_comments", labelling.relabel(store.read("book_comments"), parses))
-    return with_presence(stored, parses.select("row_id"), "relabelled")
+    store.rewrite(
+        "book_comments",
+        lambda comments: lookup(comments, "row_id", parses),
+        lambda comments: labelling.relabel(comments, parses),
+    )
+    return with_presence(store.read("book_comments"), parses.select("row_id"), "relabelled")
 
 
 def repair_failed_comments(store: Store, dictionary: Dictionary) -> DataFrame:
     """Enrich the comments whose enrichment failed; return all comments, flagged if `repaired`."""
-    comments = store.read("book_comments")
-    failed = comments.where(_needs_repair())
-    if not failed.isEmpty():
-        repaired = apply_models(store, enrich(spread(failed), dictionary), dictionary)
-        store.replace("book_comments", comments.where(~_needs_repair()).unionByName(repaired))
+
+    def failed_among(comments: DataFrame) -> DataFrame:
+        return comments.where(_needs_repair())
+
+    def repair(comments: DataFrame) -> DataFrame:
+        enriched = enrich(spread(failed_among(comments)), dictionary)
+        repaired = apply_models(store, enriched, dictionary)
+        return comments.where(~_needs_repair()).unionByName(repaired)
+
+    failed = failed_among(store.read("book_comments"))
+    store.rewrite("book_comments", failed_among, repair)
     return with_presence(store.read("book_comments"), failed.select("row_id"), "repaired")
 
 

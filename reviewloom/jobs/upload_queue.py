@@ -1,7 +1,10 @@
 """Two-step ingestion: accept files into a queue at once, and load the queue later."""
 
+import logging
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from reviewloom.functions.formatting import instant
 from reviewloom.jobs import ingest
 from reviewloom.operators import id_clashes
 from reviewloom.operators.dictionary import Dictionary
-from reviewloom.operators.joins import broadcast_if_small, lookup, without
+from reviewloom.operators.joins import broadcast_if_small, lookup, skew_join, with_presence, without
 from reviewloom.operators.ranking import first_per_key, number_rows
 from reviewloom.operators.reviews import is_valid
-from reviewloom.schemas import QUEUED, REJECTED, REQUIRED_FIELDS
+from reviewloom.schemas import COMPLETED, FAILED, PROCESSING, QUEUED, REJECTED, REQUIRED_FIELDS
 from reviewloom.session import materialize, scratch_table
 from reviewloom.sources import review_files
 from reviewloom.sources.review_files import ReviewFiles
@@ -21,6 +24,14 @@ from reviewloom.sources.store import Store
 
 # The columns without which book ids cannot be checked. The rest are only needed for loading.
 COLUMNS_TO_QUEUE = ("book_id", "book_title")
+STAGED = "staged_reviews"
+
+# Why an upload fails after its file was accepted.
+NO_INPUT, ERROR = "no_input", "error"
+
+_MESSAGE_CHARS = 500
+
+logger = logging.getLogger(__name__)
 
 
 def register_uploads(store: Store, listing: DataFrame, now: datetime) -> DataFrame:
@@ -60,31 +71,99 @@ def register_uploads(store: Store, listing: DataFrame, now: datetime) -> DataFra
 
 
 def load_queue(store: Store, dictionary: Dictionary, now: datetime) -> DataFrame:
-    """Load all uploads that `register_uploads` queued; return their finished records.
+    """Load the open uploads whose input is staged; return their finished records.
+
+    Their ids were settled when they were staged. An upload that lacks a required column fails.
+    """
+    return _load(store, _open_uploads(store).where("has_input"), dictionary, now)
+
+
+def resume_open_uploads(
+    store: Store, reviews: DataFrame, dictionary: Dictionary, now: datetime
+) -> DataFrame:
+    """After a stop, finish every queued or processing upload; return the records with their `turn`.
+
+    An upload is loaded from its staged input or else from its rows in `reviews`, and fails if it
+    has neither. Rows are staged under their final ids first, so a restart cannot change those.
+    """
+    inputs = lookup(reviews, "upload_id", _open_uploads(store).where("NOT has_input"))
+    settled = id_clashes.remap_claims(id_clashes.book_claims(inputs), store.read("books"))
+    ingest.stage_reviews(store, id_clashes.with_final_ids(inputs, settled))
+    return _load(store, _open_uploads(store), dictionary, now)
+
+
+def _open_uploads(store: Store) -> DataFrame:
+    """The unfinished records. A file that was checked has its input even if it has no rows."""
+    records = store.read("uploads").where(F.col("status").isin(QUEUED, PROCESSING))
+    marked = with_presence(records, store.read(STAGED).select("upload_id").distinct(), "has_input")
+    return marked.withColumn("has_input", F.col("has_input") | F.isnotnull("missing_columns"))
+
 
-    Their ids were settled when they were queued. An upload that lacks a required column fails.
+def _load(store: Store, uploads: DataFrame, dictionary: Dictionary, now: datetime) -> DataFrame:
+    """Load uploads in turn: those that were under way first, then the oldest.
+
+    All are tried in one plan. If that fails, each half is tried, until the uploads at fault stand
+    alone and are recorded as failed.
     """
-    is_staged = (F.col("status") == QUEUED) & F.col("missing_columns").isNotNull()
-    failure = F.when(F.size("missing_columns") > 0, review_files.MISSING_COLUMNS)
-    queue = store.read("uploads").where(is_staged).withColumn("failure", failure)
-    loadable = queue.where(F.col("failure").isNull())
-    staged = store.read("staged_reviews")
-    reviews = lookup(staged, "upload_id", broadcast_if_small(loadable.select("upload_id")))
-
-    named = reviews.where(F.col("book_id").isNotNull())
-    ingest.append_books(store, first_per_key(named, ["book_id"], ingest.REVIEW_KEY))
+    order = [F.col("status") != PROCESSING, "upload_time", "upload_id"]
+    queue = materialize(number_rows(uploads, order, into="turn"))
+    started = {"status": F.lit(PROCESSING), "last_updated": instant(now)}
+    store.upsert("uploads", queue.withColumns(started), "upload_id")
+
+    def load_turns(first: int, last: int) -> None:
+        share = queue.where(F.col("turn").between(first, last)).drop("queue_position")
+        try:
+            records = _append(store, share, dictionary, now)
+        except (PySparkException, Py4JJavaError) as error:
+            if first < last:
+                load_turns(first, (first + last) // 2)
+                load_turns((first + last) // 2 + 1, last)
+                return
+            logger.exception("The upload of turn %d could not be loaded", first)
+            message = f"{type(error).__name__}: {str(error).strip()}"[:_MESSAGE_CHARS]
+            records = share.withColumns({"failure": F.lit(ERROR), "error_message": F.lit(message)})
+        _finish(store, records, now)
+
+    load_turns(1, queue.count())
+    finished = broadcast_if_small(queue.select("upload_id", "turn"))
+    store.delete(STAGED, finished.select("upload_id"))
+    return store.read("uploads").join(finished, "upload_id")
+
+
+def _append(store: Store, queue: DataFrame, dictionary: Dictionary, now: datetime) -> DataFrame:
+    """Append the uploads' books and comments; return their records with counts or a `failure`."""
+    lacks_columns = F.when(F.size("missing_columns") > 0, review_files.MISSING_COLUMNS)
+    failure = F.when(~F.col("has_input"), NO_INPUT).otherwise(lacks_columns)
+    loadable = broadcast_if_small(queue.where(failure.isNull()).select("upload_id", "turn"))
+    reviews = skew_join(store.read(STAGED), loadable, "upload_id")
+
+    named = reviews.where(F.col("book_id").isNotNull()).drop("content")
+    ingest.append_books(store, first_per_key(named, ["book_id"], ["turn", "seq"]))
     ingest.append_comments(store, reviews, dictionary, now)
 
-    stored = reviews.groupBy("upload_id").agg(F.count_if(is_valid()).alias("processed_records"))
+    counts = reviews.groupBy("upload_id").agg(
+        F.count("*").alias("staged_rows"),
+        F.count_if(is_valid()).alias("processed_records"),
+        F.sort_array(F.collect_set("book_id")).alias("staged_ids"),
+    )
     added = store.read("books").groupBy("upload_id").agg(F.count("*").alias("new_books"))
-    totals = (
-        loadable.select("upload_id", "total_records", "remapped_ids", "book_ids")
-        .join(stored, "upload_id", "left")
+    refusal = review_files.error_message(failure, F.col("missing_columns"))
+    outcome = {
+        "failure": failure,
+        "error_message": F.when(failure == NO_INPUT, "the input is gone").otherwise(refusal),
+        "total_records": F.greatest("total_records", "staged_rows"),
+        "book_ids": F.array_union(or_empty("book_ids"), or_empty("staged_ids")),
+    }
+    return (
+        queue.drop("processed_records", "new_books")
+        .join(counts, "upload_id", "left")
         .join(added, "upload_id", "left")
+        .withColumns(outcome)
     )
-    files = queue.drop(*ingest.UPLOAD_COUNTS, "book_ids", "queue_position")
-    ingest.record_outcomes(store, files, totals, now)
 
-    finished = broadcast_if_small(queue.select("upload_id"))
-    store.replace("staged_reviews", without(staged, "upload_id", finished))
-    return lookup(store.read("uploads"), "upload_id", finished)
+
+def _finish(store: Store, records: DataFrame, now: datetime) -> None:
+    loaded = F.col("failure").isNull()
+    counts = {count: F.when(loaded, F.col(count)) for count in ingest.UPLOAD_COUNTS}
+    ending = {"status": F.when(loaded, COMPLETED).otherwise(FAILED), "last_updated": instant(now)}
+    store.upsert("uploads", records.withColumns(counts | ending).fillna(0, [*counts]), "upload_id")

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.formatting import instant
 from reviewloom.operators import tasks
-from reviewloom.operators.joins import broadcast_if_small, lookup, with_presence, without
+from reviewloom.operators.joins import broadcast_if_small, lookup, with_presence
 from reviewloom.operators.tasks import ClientFactory
 from reviewloom.schemas import PROCESSING
-from reviewloom.session import materialize
+from reviewloom.session import materialize, new_work_folder
+from reviewloom.sources.folders import child_names
 from reviewloom.sources.store import Store
 
 LOG = "generation_log"
 DECISIONS = "request_decisions"
-TASKS_PER_WRITE = 100_000
+TASKS_PER_WRITE = 5_000
 
 logger = logging.getLogger(__name__)
 
@@ -47,34 +48,42 @@ def answer_open_tasks(
     make_client: ClientFactory,
     now: datetime,
     only: DataFrame | None = None,
-    any_variant: bool = True,
     tasks_per_write: int = TASKS_PER_WRITE,
-    parallel_calls: int | None = None,
+    clients: int | None = None,
+    calls_each: int = 1,
 ) -> DataFrame:
     """Send the unfinished tasks, or those of them in `only`, to a model and log the outcomes.
 
     Outcomes are written in waves of about `tasks_per_write`, so a stop forfeits one wave of model
-    calls at most. Returns the ids of the tasks that were open.
+    calls at most. The log is read once, and each wave reads only its own prompts. Returns the ids
+    of the tasks that were open.
     """
     log = store.read(LOG) if only is None else lookup(store.read(LOG), "task_id", only)
     unfinished = tasks.current_tasks(log.drop("content")).where(F.col("status") == PROCESSING)
-    pending = materialize(tasks.render_prompts(unfinished, templates, any_variant))
-    waves = math.ceil(pending.count() / tasks_per_write)
-    for wave in range(waves):
-        share = pending.where(F.pmod(F.xxhash64("task_id"), waves) == wave)
-        outcomes = tasks.complete_prompts(share, make_client, parallel_calls)
-        # An outcome must not be older than the row that it settles.
-        settled_at = F.greatest("updated_at", instant(now))
-        _append_to_log(store, outcomes.withColumn("updated_at", settled_at))
-        logger.info("Logged the outcomes of wave %d of %d", wave + 1, waves)
+    # An outcome must not be older than the row that it settles.
+    settled_at = F.greatest("updated_at", instant(now))
+    entry = {"log_id": store.new_id(LOG, "log_id"), "updated_at": settled_at}
+    pending = materialize(tasks.render_prompts(unfinished, templates).withColumns(entry))
+    waves = max(math.ceil(pending.count() / tasks_per_write), 1)
+    folder = new_work_folder(store.spark, "prompts")
+    in_waves = pending.withColumn("wave", F.pmod(F.xxhash64("task_id"), waves)).repartition("wave")
+    in_waves.write.partitionBy("wave").parquet(folder)
+    for name in child_names(store.spark, folder):
+        if name.startswith("wave="):
+            share = store.spark.read.schema(pending.schema).parquet(f"{folder}/{name}")
+            store.append(LOG, tasks.complete_prompts(share, make_client, clients, calls_each))
+            logger.info("Logged the outcomes of %s, one of %d", name, waves)
     return pending.select("task_id")
 
 
 def resume(
-    store: Store, templates: DataFrame, make_client: ClientFactory, now: datetime
+    store: Store, templates: DataFrame, make_client: ClientFactory, now: datetime, **limits: int
 ) -> DataFrame:
-    """Finish what a stop left open; return every task's present state, flagged if `resumed`."""
-    were_open = answer_open_tasks(store, templates, make_client, now)
+    """Finish what a stop left open; return every task's present state, flagged if `resumed`.
+
+    `limits` are those of `answer_open_tasks`.
+    """
+    were_open = answer_open_tasks(store, templates, make_client, now, **limits)
     return with_presence(tasks.current_tasks(store.read(LOG)), were_open, "resumed")
 
 
@@ -88,7 +97,7 @@ def generate_guides(
     """Take tag selections all the way to stored guides; return where each request ended."""
     decided = admit_selections(store, selections)
     admitted = decided.where(F.col("status") == PROCESSING)
-    answer_open_tasks(store, templates, make_client, now, only=admitted, any_variant=False)
+    answer_open_tasks(store, templates, make_client, now, only=admitted)
     outcomes = tasks.visible_outcome(tasks.current_tasks(store.read(LOG)))
     answered = admitted.drop("status").join(
         outcomes.select("task_id", "status", "content", "error"), "task_id", "left"
@@ -107,7 +116,7 @@ def regenerate(store: Store, requests: DataFrame) -> DataFrame:
 def delete_tasks(store: Store, task_ids: DataFrame) -> DataFrame:
     """Remove tasks from the log; return what was found for each of the distinct ids."""
     log, doomed = store.read(LOG), broadcast_if_small(task_ids)
-    store.replace(LOG, without(log, "task_id", doomed))
+    store.delete(LOG, doomed)
     return tasks.deletion_report(lookup(log, "task_id", doomed), task_ids)
 
 

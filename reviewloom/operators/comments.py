@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.operators.catalogue import book_ids, current_books
 from reviewloom.operators.clouds import BOOK_STYLE, CloudStyle, book_tag_clouds
-from reviewloom.operators.joins import broadcast_if_small, lookup, skew_join
+from reviewloom.operators.joins import broadcast_if_small, id_filter, lookup, size_hint, skew_join
 from reviewloom.operators.ranking import number_rows, top_k
 from reviewloom.schemas import BOOK_FIELDS, NEGATIVE, POSITIVE
+from reviewloom.session import materialize
 
 # The sentiment that each list filter keeps, and the names of the chart's two slices.
 FILTERS = {"positive": POSITIVE, "negative": NEGATIVE}
@@ -96,9 +97,10 @@ def page_comments(requests: DataFrame, books: DataFrame, comments: DataFrame) ->
 
     A request has `request_id`, `book_id`, `sentiment_filter`, and `page` and `per_page` as typed.
     Each list is numbered once however many requests it has, on ids alone and across tasks. Pages
-    meet it in blocks of positions, and the text is joined on last.
+    meet it in blocks of positions. Text is joined on last, and only that of the requested books.
     """
     pages = _with_page_range(lookup(requests, "book_id", book_ids(books)))
+    comments = id_filter(requests, "book_id")(comments)
     entries = filter_comments(comments.select("row_id", "book_id", "sentiment"), pages)
     numbered = number_rows(
         entries.select(*_LIST, "row_id"), [F.desc("row_id")], _LIST, size_into="total"
@@ -114,12 +116,23 @@ def page_comments(requests: DataFrame, books: DataFrame, comments: DataFrame) ->
         .where(F.col("first") <= F.col("total"))
         .select("request_id", *_LIST, "first", "last", F.explode(blocks).alias("block"))
     )
-    shown = (
+    shown = materialize(
         skew_join(wanted, numbered.withColumn("block", block(F.col("position"))), [*_LIST, "block"])
         .where(F.col("position").between(F.col("first"), F.col("last")))
-        .select("request_id", "position", "row_id", "total")
+        .select("request_id", "position", "book_id", "row_id", "total")
     )
-    return skew_join(comments, broadcast_if_small(shown), "row_id")
+    if_small = size_hint(shown)
+    if if_small is not F.broadcast:
+        comments = _within_spans(comments, shown)
+    return skew_join(comments, if_small(shown.drop("book_id")), "row_id")
+
+
+def _within_spans(comments: DataFrame, shown: DataFrame) -> DataFrame:
+    """Only the comments between each book's oldest and newest shown, so less text is shuffled."""
+    ends = F.min("row_id").alias("oldest"), F.max("row_id").alias("newest")
+    spans = broadcast_if_small(shown.groupBy("book_id").agg(*ends))
+    spanned = skew_join(comments, spans, "book_id")
+    return spanned.where("row_id BETWEEN oldest AND newest").drop("oldest", "newest")
 
 
 def _with_page_range(requests: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def upload_totals(settled: DataFrame) -> DataFrame:
         F.sum("valid_rows").alias("processed_records"),
         F.sort_array(F.collect_set("final_id")).alias("book_ids"),
         F.count_if("remapped").alias("remapped_ids"),
-        F.size(F.collect_set(F.when(is_new, F.col("final_id")))).cast("long").alias("new_books"),
+        F.count_distinct(F.when(is_new, F.col("final_id"))).alias("new_books"),
     )
 
 

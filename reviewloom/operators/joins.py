@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewloom.session import materialize
 
 BROADCAST_BYTES = 64 << 20
+LISTED_IDS = 500
 
 _FIELD_BYTES = 16
 _KEY_HASH = "_key_hash"
@@ -58,6 +59,14 @@ def lookup(rows: DataFrame, key: str, ids: DataFrame | Collection[str]) -> DataF
     return rows.where(F.col(key).isin(list(ids)))
 
 
+def id_filter(ids: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A `lookup` that reaches the scan if the ids are few, and else is a join of measured size."""
+    distinct = materialize(ids.select(key).dropna().distinct())
+    first = distinct.limit(LISTED_IDS + 1).toArrow()[key].to_pylist()
+    wanted = first if len(first) <= LISTED_IDS else size_hint(distinct)(distinct)
+    return lambda rows: lookup(rows, key, wanted)
+
+
 def without(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows with none of the ids, rows with a null key included."""
     return skew_join(rows, ids.select(key), key, "left_anti")

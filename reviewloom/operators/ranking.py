@@ -85,3 +85,13 @@ def number_rows(
         shifts = F.broadcast(shifts)  # one row per task
     numbered = sliced.join(shifts, [*by, "_slice"]).withColumn(into, F.expr("_row + _shift"))
     return numbered.drop("_slice", "_row", "_shift")
+
+
+def running_sum(rows: DataFrame, order: Order, amount: str, into: str) -> DataFrame:
+    """Add the sum of `amount` up to and including each row, in slices as `number_rows` does."""
+    dealt = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    sliced = materialize(dealt.withColumn("_slice", F.spark_partition_id()))
+    earlier = F.sum(F.sum(amount)).over(Window.orderBy("_slice")) - F.sum(amount)
+    shifts = F.broadcast(sliced.groupBy("_slice").agg(earlier.alias(into)))  # one row per task
+    within = F.sum(amount).over(Window.partitionBy("_slice").orderBy(*order))
+    return sliced.join(shifts, "_slice").withColumn(into, F.col(into) + within).drop("_slice")

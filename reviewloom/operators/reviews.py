@@ -9,28 +9,11 @@ from reviewloom.functions.text import is_filled
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import lexicon_sentiment
 from reviewloom.operators.ranking import first_per_key
-from reviewloom.schemas import BOOK_FIELDS, HEADER_NAMES, POSITIVE, REQUIRED_FIELDS, REVIEW_FIELDS
+from reviewloom.schemas import BOOK_FIELDS, POSITIVE, REQUIRED_FIELDS
 
 STARS = ("1", "2", "3", "4", "5")
 
 
-def conform_reviews(rows: DataFrame) -> DataFrame:
-    """Shape rows that carry a file's header names into the 11 review columns, all text.
-
-    Absent columns become null and unknown ones are dropped. A missing required one is an error.
-    """
-    missing = [name for name in REQUIRED_FIELDS if name not in rows.columns]
-    if missing:
-        raise ValueError(f"missing required columns: {', '.join(missing)}")
-    # Columns are picked by position, because Spark resolves names without regard to case.
-    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
-    sources = [
-        F.col(f"c{rows.columns.index(name)}") if name in rows.columns else F.lit(None)
-        for name in HEADER_NAMES
-    ]
-    return numbered.select(*(source.cast("string") for source in sources)).toDF(*REVIEW_FIELDS)
-
-
 def from_scanned(review_rows: DataFrame) -> DataFrame:
     """Key the rows of the `review_rows` table, whose `review_id` gives their order."""
     return review_rows.withColumn("seq", F.col("review_id"))

@@ -1,83 +1,84 @@
 """Search the catalogue for many patterns at once.
 
 A keyword is a Java regular expression that may match anywhere in a title or an author, in any
-case. Most keywords are plain text, and those are looked up in an index of the books' short
-substrings. A true pattern can match anything, so it has to see every book; that work is cut into
-even pieces of one pattern and one block of books, and only matches leave a task.
+case. Most keywords cannot match without some plain text, and that text is looked up in an index of
+the books' short substrings. The rest can match anything, so they are sent to a scan of the books.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.text import fold_case, substrings
 from reviewloom.operators.catalogue import current_books
-from reviewloom.operators.joins import broadcast_if_small, skew_join
+from reviewloom.operators.joins import size_hint, skew_join, without
+from reviewloom.session import materialize, task_count
 
 GRAM_LENGTH = 3
-BOOKS_PER_BLOCK = 2000
 
 _SPECIAL = r"[\\.\[\]{}()*+?^$|]"
 _FIELDS = ("book_title", "author")
 
 
-def invalid_patterns(keywords: DataFrame) -> DataFrame:
-    """The keywords that are no regular expression. They match nothing."""
-    return _distinct(keywords).where(~_compiles())
+class Answers(NamedTuple):
+    """The matches, and the keywords that have none because they could not be searched for."""
+
+    found: DataFrame
+    invalid: DataFrame
 
 
-def search_books(books: DataFrame, keywords: DataFrame, literal: bool = False) -> DataFrame:
+def search_books(books: DataFrame, keywords: DataFrame, literal: bool = False) -> Answers:
     """One row per distinct, non-empty `keyword` and matching book, with its title and author.
 
-    With `literal`, no character of a keyword is special.
+    A keyword is invalid if it is no regular expression, or if matching it overflows the stack on
+    some book. With `literal`, no character of a keyword is special.
     """
-    catalogue = current_books(books).select("book_id", *_FIELDS)
-    keywords = _distinct(keywords)
-    if literal:
-        return _find_texts(catalogue, keywords)
-    is_pattern = F.col("keyword").rlike(_SPECIAL)
-    block_count = books.count() // BOOKS_PER_BLOCK + 1
-    return _find_texts(catalogue, keywords.where(~is_pattern)).unionByName(
-        _find_patterns(catalogue, keywords.where(is_pattern & _compiles()), block_count)
+    keyword = F.col("keyword")
+    expression = F.regexp_replace(keyword, _SPECIAL, r"\\$0") if literal else keyword
+    pattern = F.concat(F.lit("(?iu)"), expression)
+    needle = fold_case(keyword if literal else _required_text(keyword))
+    compiles = _matches(F.lit(""), pattern).isNotNull()
+    searches = materialize(
+        keywords.where(keyword != "")
+        .select(keyword)
+        .distinct()
+        .withColumns({"pattern": pattern, "needle": F.when(compiles, needle)})
     )
+    if_small = size_hint(searches)
+    dealt = books.repartition(task_count(books.sparkSession), "book_id")
+    catalogue = current_books(dealt).select("book_id", *_FIELDS)
 
-
-def _distinct(keywords: DataFrame) -> DataFrame:
-    return keywords.select("keyword").where(F.col("keyword") != "").distinct()
-
-
-def _compiles() -> Column:
-    pattern = _ignoring_case(F.col("keyword"))
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
-
-
-def _ignoring_case(pattern: Column) -> Column:
-    return F.concat(F.lit("(?iu)"), pattern)
+    folded = catalogue.withColumn("haystack", fold_case(F.concat_ws("\n", *_FIELDS)))
+    index = folded.withColumn("gram", F.explode(substrings(F.col("haystack"), GRAM_LENGTH)))
+    probes = searches.withColumn("gram", F.substring("needle", 1, GRAM_LENGTH))
+    indexed = skew_join(index, if_small(probes), "gram").where(F.contains("haystack", "needle"))
+    scanned = catalogue.crossJoin(if_small(searches.where("needle = ''")))
+
+    title, author = (F.isnotnull(f) & _matches(F.col(f), F.col("pattern")) for f in _FIELDS)
+    tried = materialize(
+        scanned.union(indexed.select(*scanned.columns))
+        .select("keyword", *catalogue.columns, (title | author).alias("matches"))
+        .where(~F.col("matches").eqNullSafe(False))
+    )
+    overflowed = tried.where("matches IS NULL").select("keyword").distinct()
+    malformed = searches.where("needle IS NULL").select("keyword")
+    found = without(tried, "keyword", overflowed).drop("matches")
+    return Answers(found, malformed.union(overflowed))
 
 
-def _matches(book: Column, pattern: Column) -> Column:
-    # Unlike `rlike`, `regexp_instr` keeps the compiled pattern while the pattern stays the same.
-    title, author = (F.regexp_instr(book[field], _ignoring_case(pattern)) for field in _FIELDS)
-    return (title > 0) | (author > 0)
+def _required_text(pattern: Column) -> Column:
+    """The longest plain text, before any group, class or escape, that every match must hold."""
+    simple = F.regexp_replace(pattern, r"(?s)(?:.?[{\\]|[(\[]).*", "")
+    runs = F.split(simple, r"(?s).[*?]+|[.*+?^$]")
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run"))))
+    return F.when(pattern.contains("|"), "").otherwise(longest["run"])
 
 
-def _find_texts(books: DataFrame, keywords: DataFrame) -> DataFrame:
-    folded = books.withColumn("haystack", fold_case(F.concat_ws("\n", *_FIELDS)))
-    index = folded.withColumn("gram", F.explode(substrings(F.col("haystack"), GRAM_LENGTH)))
-    needles = keywords.withColumn("needle", fold_case("keyword"))
-    probes = needles.withColumn("gram", F.substring("needle", 1, GRAM_LENGTH))
-    # Folding equates slightly more than matching does (ß and ss), so candidates are confirmed.
-    escaped = F.regexp_replace("keyword", _SPECIAL, r"\\$0")
-    return (
-        skew_join(index, broadcast_if_small(probes), "gram")
-        .where(F.contains("haystack", "needle") & _matches(F.struct(*_FIELDS), escaped))
-        .select("keyword", *books.columns)
-    )
+def _matches(text: Column, pattern: Column) -> Column:
+    """Whether the text holds a match, or null if the attempt fails.
 
-
-def _find_patterns(books: DataFrame, keywords: DataFrame, block_count: int) -> DataFrame:
-    blocks = books.groupBy(F.pmod(F.hash("book_id"), block_count).alias("block")).agg(
-        F.collect_list(F.struct(*books.columns)).alias("books")
-    )
-    visits = keywords.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    found = F.filter("books", lambda book: _matches(book, F.col("keyword")))
-    return visits.join(blocks.hint("merge"), "block").select("keyword", F.inline(found))
+    In Spark's own regular expression functions, a stack overflow would end the executor.
+    """
+    method = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
+    return F.try_reflect(*method, text, pattern, F.lit("$0.")) != text

@@ -98,6 +98,13 @@ def served_entries(snapshots: DataFrame, *fields: Column | str) -> DataFrame:
     return _unpack(snapshots, F.filter("tags", _is_drawable), fields)
 
 
+def served_lists(snapshots: DataFrame, key: str) -> DataFrame:
+    """Per scope, named `key`: the `tags` that have a name and a value, and their `tag_values`."""
+    drawable = F.filter(or_empty("tags"), _is_drawable)
+    lists = snapshots.select("scope_id", drawable["name"], drawable["value"])
+    return lists.toDF(key, "tags", "tag_values")
+
+
 def classify(
     snapshots: DataFrame, books: DataFrame, uploads: DataFrame, now: datetime
 ) -> DataFrame:

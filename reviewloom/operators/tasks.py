@@ -1,6 +1,8 @@
 """Writing tasks: from a user's tag selection to a prompt, and the log of what became of them."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from reviewloom.operators.ranking import first_per_key, top_k
 from reviewloom.operators.requests import on_route
 from reviewloom.schemas import COMPLETED, FAILED, FINISHED, PROCESSING, REJECTED
 from reviewloom.session import task_count
+from reviewloom.sources.model_clients import is_outage
 
 # A client takes a task id, the system message and a prompt, and returns the model's text.
 Client = Callable[[str, str, str], str]
@@ -135,17 +138,12 @@ def resubmit(requests: DataFrame, log: DataFrame) -> DataFrame:
     return admit(skew_join(asked, sources, "target")).where(F.col("reject_reason").isNull())
 
 
-def render_prompts(tasks: DataFrame, templates: DataFrame, any_variant: bool = False) -> DataFrame:
-    """Add each task's `variant`, `subject` and `prompt`; the prompt is null without a template.
-
-    With `any_variant`, another template of the task's type stands in for a missing variant.
-    """
+def render_prompts(tasks: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add each task's `variant`, `subject` and `prompt`; the prompt is null without a template."""
     writing_type, tags, tag_infos = map(F.col, ("writing_type", "tags", "tag_infos"))
     by_variant = F.map_from_entries(F.sort_array(F.collect_set(F.struct("variant", "template"))))
     choices = templates.groupBy("writing_type").agg(by_variant.alias("templates"))
     template = F.col("templates")[F.col("variant")]
-    if any_variant:
-        template = F.coalesce(template, F.get(F.map_values("templates"), 0))
     return (
         skew_join(tasks, choices, "writing_type", "left")
         .withColumns(
@@ -176,13 +174,14 @@ def book_prompts(
 
 
 def complete_prompts(
-    tasks: DataFrame, make_client: ClientFactory, parallel_calls: int | None = None
+    tasks: DataFrame, make_client: ClientFactory, clients: int | None = None, calls_each: int = 1
 ) -> DataFrame:
     """Ask a model for each task's `prompt`, and set `status`, `content` and `error` from it.
 
-    Each Spark task makes one client and calls it row by row, so `parallel_calls` bounds the load
-    on the model. An error fails its own task only. Write the result once: every action on it calls
-    the model again. A retried Spark task does too, which a client can tell by the task id.
+    Each of `clients` Spark tasks makes one client and calls it from `calls_each` threads, which
+    bounds the load on the model. An error fails its own writing task only, unless it shows that
+    the model cannot be reached or used at all; that stops the job. Write the result once: every
+    action calls the model again. A retried Spark task does too, which the task id gives away.
     """
     pending = tasks.drop("status", "content", "error")
     unknown = F.lit(None).cast("string")
@@ -192,12 +191,13 @@ def complete_prompts(
         client = None
         for batch in filter(len, batches):
             client = client or make_client()
-            calls = zip(batch["task_id"].to_pylist(), batch["prompt"].to_pylist())
-            contents, errors = zip(*(_ask(client, *call) for call in calls))
+            calls = batch["task_id"].to_pylist(), batch["prompt"].to_pylist()
+            with ThreadPoolExecutor(calls_each) as threads:
+                contents, errors = zip(*threads.map(partial(_ask, client), *calls))
             batch = batch.append_column("content", pa.array(contents, pa.string()))
             yield batch.append_column("error", pa.array(errors, pa.string()))
 
-    spread_out = pending.repartition(parallel_calls or task_count(tasks.sparkSession), "task_id")
+    spread_out = pending.repartition(clients or task_count(tasks.sparkSession), "task_id")
     status = F.when(F.col("error").isNull(), COMPLETED).otherwise(FAILED)
     return spread_out.mapInArrow(ask_all, answered.schema).withColumn("status", status)
 
@@ -209,4 +209,6 @@ def _ask(client: Client, task_id: str, prompt: str | None) -> tuple[bytes | None
     try:
         return client(task_id, SYSTEM_MESSAGE, prompt).encode(), None
     except Exception as error:
+        if is_outage(error):
+            raise
         return None, (str(error) or type(error).__name__).encode(errors="replace")

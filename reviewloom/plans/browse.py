@@ -1,15 +1,18 @@
 """Queries that answer what the site's pages ask for, for all books or requests at once."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import or_empty
+from reviewloom.functions.text import is_filled
+from reviewloom.jobs import pages
 from reviewloom.operators import catalogue, comments, search, tasks, uploads
 from reviewloom.operators.joins import lookup, skew_join
-from reviewloom.operators.requests import on_route
-from reviewloom.plans.settings import SHOWCASE_SEED
+from reviewloom.operators.requests import on_route, targets
+from reviewloom.plans.settings import AS_OF, SHOWCASE_SEED
 from reviewloom.sources.store import Store
 from reviewloom.sources.tables import read_table, read_tables
 
@@ -27,12 +30,12 @@ def _comment_lists(requests: DataFrame, *fields: str) -> DataFrame:
 def search_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that each searched pattern finds, with their comment counts.
 
-    Patterns that do not compile find nothing, and are listed in the table `invalid_searches`.
+    Patterns that cannot be used find nothing, and are listed in the table `invalid_searches`.
     """
     store = Store.scratch(spark, data_dir)
     searches = store.read("site_requests").where(F.col("route") == "search")
-    store.replace("invalid_searches", search.invalid_patterns(searches))
-    found = search.search_books(store.read("books"), searches)
+    found, invalid = search.search_books(store.read("books"), searches)
+    store.replace("invalid_searches", invalid)
     return catalogue.with_comment_counts(found, store.read("book_comments")).select(
         "keyword", "book_id", "book_title", "author", "comment_count"
     )
@@ -58,6 +61,29 @@ def book_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.book_profiles(*read_tables(spark, data_dir, "books", "book_comments"))
 
 
+def serve_book_pages(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The whole page for each request for a book, or why there is none."""
+    store = Store.scratch(spark, data_dir)
+    requests = store.read("site_requests")
+    found = pages.book_pages(store, targets(requests, "book_detail", "book_id"), now)
+    asked = on_route(requests, "book_detail", "target")
+    answered = skew_join(asked, found.withColumn("target", F.col("book_id")), "target", "left")
+    outcome = F.when(~is_filled("target"), "no_id").when(F.isnull("book_id"), "not_found")
+    page = [F.when(outcome.isNull(), F.col(name)).alias(name) for name in found.columns]
+    return answered.select("request_id", outcome.otherwise("ok").alias("outcome"), *page)
+
+
+def serve_upload_pages(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The record, books and cloud for each request for an upload."""
+    store = Store.scratch(spark, data_dir)
+    requests = store.read("site_requests")
+    found = pages.upload_pages(store, targets(requests, "upload_details", "upload_id"), now)
+    asked = on_route(requests, "upload_details", "target")
+    answered = skew_join(asked, found.withColumn("target", F.col("upload_id")), "target", "left")
+    is_found = F.isnotnull("upload_id").alias("found")
+    return answered.select("request_id", is_found, *found.drop("upload_id").columns)
+
+
 def book_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two slices of every book's sentiment chart."""
     return comments.sentiment_shares(*read_tables(spark, data_dir, "books", "book_comments"))

@@ -1,5 +1,6 @@
 """The results of the browsing queries, stated in DuckDB SQL."""
 
+from reviewloom.plans.clouds_sql import SERVE_BOOK_CLOUDS, SERVE_UPLOAD_CLOUDS
 from reviewloom.plans.shared_sql import BOOK_TAGS, CATALOGUE, CURRENT_TASKS, utc_text
 
 _COUNTS = """counts AS (
@@ -132,3 +133,41 @@ WITH {CATALOGUE}, {CURRENT_TASKS}, subjects (route, target, title, detail) AS (
 SELECT DISTINCT request_id, route, target, title, detail
 FROM site_requests JOIN subjects USING (route, target)
 """
+
+_CLOUD_LISTS = "list(name ORDER BY position) AS names, list(value ORDER BY position) AS sizes"
+
+SERVE_BOOK_PAGES = f"""
+WITH {CATALOGUE}, {_COUNTS},
+clouds AS (SELECT book_id, {_CLOUD_LISTS} FROM ({SERVE_BOOK_CLOUDS}) GROUP BY book_id),
+texts AS (SELECT book_id, list(content ORDER BY row_id) AS texts FROM book_comments GROUP BY 1),
+pages AS (
+    SELECT book_id, book_title, author, cover_url, publisher, pub_year, book_url, total, positive,
+        negative, coalesce(texts[:5], []) AS preview, coalesce(names, []) AS tags,
+        coalesce(sizes, []) AS tag_values
+    FROM catalogue JOIN counts USING (book_id) LEFT JOIN texts USING (book_id)
+    LEFT JOIN clouds USING (book_id) WHERE book_id <> '')
+SELECT request_id, CASE WHEN coalesce(target, '') = '' THEN 'no_id'
+    WHEN book_id IS NULL THEN 'not_found' ELSE 'ok' END AS outcome, pages.*
+FROM (SELECT DISTINCT request_id, target FROM site_requests WHERE route = 'book_detail')
+LEFT JOIN pages ON book_id = target
+"""
+
+SERVE_UPLOAD_PAGES = f"""
+WITH {CATALOGUE},
+clouds AS (SELECT upload_id, {_CLOUD_LISTS} FROM ({SERVE_UPLOAD_CLOUDS}) GROUP BY upload_id),
+shelves AS (
+    SELECT upload_id, list(book_id ORDER BY book_id) AS ids,
+        list(book_title ORDER BY book_id) AS book_titles
+    FROM (SELECT upload_id, unnest(list_distinct(book_ids)) AS book_id FROM uploads
+        WHERE status = 'completed')
+    JOIN catalogue USING (book_id) GROUP BY upload_id),
+pages AS (
+    SELECT upload_id, filename, status, total_records, error_message,
+        coalesce(len(book_ids), 0)::INTEGER AS listed_ids, coalesce(ids, []) AS catalogued_ids,
+        coalesce(book_titles, []) AS titles, coalesce(names, []) AS tags,
+        coalesce(sizes, []) AS tag_values
+    FROM uploads LEFT JOIN shelves USING (upload_id) LEFT JOIN clouds USING (upload_id))
+SELECT request_id, upload_id IS NOT NULL AS found, pages.* EXCLUDE (upload_id)
+FROM (SELECT DISTINCT request_id, target FROM site_requests WHERE route = 'upload_details')
+LEFT JOIN pages ON upload_id = target
+"""

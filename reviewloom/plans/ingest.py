@@ -49,6 +49,15 @@ def load_upload_queue(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return upload_queue.load_queue(store, load_dictionary(spark, data_dir), now).select(*_OUTCOME)
 
 
+def resume_open_uploads(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Finish every upload that a stop left queued or processing, and tell how each one went."""
+    store, dictionary = Store.scratch(spark, data_dir), load_dictionary(spark, data_dir)
+    inputs = scanned_reviews(spark, data_dir)
+    return upload_queue.resume_open_uploads(store, inputs, dictionary, now).select(
+        "upload_id", "turn", "status", "error_message", "processed_records", "new_books"
+    )
+
+
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploaded files as one table, whatever their encodings and layouts."""
     records = ingest.read_files(Store.scratch(spark), spooled_uploads(spark, data_dir))

@@ -58,3 +58,25 @@ SELECT upload_id, book_id, reached AS final_id, step AS suffixes,
     reached IN (SELECT book_id FROM catalogue) AS catalogued
 FROM chain QUALIFY step = max(step) OVER (PARTITION BY upload_id, book_id)
 """
+
+RESUME_OPEN_UPLOADS = f"""
+WITH {CATALOGUE}, turns AS (
+    SELECT upload_id,
+        row_number() OVER (ORDER BY status = 'queued', upload_time NULLS FIRST, upload_id) AS turn
+    FROM uploads WHERE status IN ('queued', 'processing')),
+inputs AS (SELECT upload_id, count(*) FILTER ({VALID}) AS valid
+    FROM review_rows GROUP BY upload_id),
+claims AS (
+    SELECT * FROM review_rows JOIN turns USING (upload_id) WHERE book_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY upload_id, book_id ORDER BY review_id) = 1),
+founded AS (
+    SELECT claims.book_id || if(held.book_id IS NOT NULL
+        AND held.book_title IS DISTINCT FROM claims.book_title, '9', '') AS book_id,
+        min(turn) AS turn
+    FROM claims LEFT JOIN catalogue AS held ON held.book_id = claims.book_id GROUP BY 1),
+added AS (SELECT turn, count(*) AS n FROM founded ANTI JOIN books USING (book_id) GROUP BY turn)
+SELECT upload_id, turn, if(valid IS NULL, 'failed', 'completed') AS status,
+    if(valid IS NULL, 'the input is gone', NULL) AS error_message,
+    coalesce(valid, 0) AS processed_records, coalesce(n, 0) AS new_books
+FROM turns LEFT JOIN inputs USING (upload_id) LEFT JOIN added USING (turn)
+"""

@@ -1,8 +1,11 @@
 """Queries that delete from, tidy, check and export the store."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewloom.jobs import maintenance
+from reviewloom.jobs import maintenance, writing
 from reviewloom.operators import catalogue, uploads
 from reviewloom.operators.requests import targets
 from reviewloom.schemas import BOOK_FIELDS
@@ -11,6 +14,8 @@ from reviewloom.sources import documents
 from reviewloom.sources.store import Store
 from reviewloom.sources.tables import read_table, read_tables
 
+_STORED_TABLES = ("uploads", "books", "book_comments", "cloud_snapshots", "generation_log")
+
 
 def _uploads_to_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets(read_table(spark, data_dir, "site_requests"), "delete_upload", "upload_id")
@@ -22,6 +27,23 @@ def delete_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.delete_uploads(store, _uploads_to_delete(spark, data_dir))
 
 
+def purge_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the requested deletions for good, and count the rows that any file still holds."""
+    store, requests = Store.scratch(spark), read_table(spark, data_dir, "site_requests")
+    for table in _STORED_TABLES:
+        store.append(table, read_table(spark, data_dir, table))
+    maintenance.delete_uploads(store, _uploads_to_delete(spark, data_dir))
+    writing.delete_tasks(store, targets(requests, "delete_generation", "task_id"))
+    maintenance.purge(store)
+
+    def keys_on_disk(table: str) -> DataFrame:
+        rows = store.read_all_files(table)
+        return rows.select(F.lit(table), rows[0].cast("string")).toDF("table_name", "row_key")
+
+    keys = reduce(DataFrame.union, map(keys_on_disk, _STORED_TABLES))
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("copies"))
+
+
 def delete_side_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the requested deletions would take from uploads that are meant to stay."""
     tables = read_tables(spark, data_dir, "uploads", "book_comments")

@@ -53,3 +53,22 @@ FROM facts WHERE book_id IS NOT NULL GROUP BY book_id
 """
 
 COMMENTS_JSON_ROUND_TRIP = "SELECT * FROM book_comments"
+
+PURGE_DELETED_ROWS = f"""
+WITH gone AS (SELECT * FROM uploads WHERE upload_id IN {targets("delete_upload")}),
+gone_books AS (SELECT unnest(book_ids) AS book_id FROM gone),
+gone_scopes AS (
+    SELECT 'upload_word_cloud' AS kind, upload_id AS scope_id FROM gone
+    UNION ALL SELECT 'book_word_cloud', book_id FROM gone_books)
+SELECT table_name, row_key, count(*) AS copies FROM (
+    SELECT 'uploads' AS table_name, upload_id AS row_key
+    FROM uploads ANTI JOIN gone USING (upload_id)
+    UNION ALL SELECT 'books', entry_id::VARCHAR FROM books ANTI JOIN gone_books USING (book_id)
+    UNION ALL SELECT 'book_comments', row_id::VARCHAR
+    FROM book_comments ANTI JOIN gone_books USING (book_id)
+    UNION ALL SELECT 'cloud_snapshots', snapshot_id::VARCHAR
+    FROM cloud_snapshots ANTI JOIN gone_scopes USING (kind, scope_id)
+    UNION ALL SELECT 'generation_log', log_id::VARCHAR FROM generation_log
+    WHERE (task_id IN {targets("delete_generation")}) IS NOT TRUE)
+GROUP BY ALL
+"""

@@ -80,4 +80,4 @@ def stream_generation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's state, kept up to date from the stream of its changes."""
     store = Store.scratch(spark, data_dir)
     tasks.task_states_job(store, stream_table(spark, data_dir, "generation_log")).drain()
-    return tasks.TASK_STATES.read(store)
+    return tasks.TASK_STATES.read(store).drop("log_id")

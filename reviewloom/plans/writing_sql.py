@@ -58,9 +58,16 @@ FROM prompts
 RESUME_OPEN_TASKS = f"""
 WITH {CURRENT_TASKS}, judged AS (
     SELECT *, status = 'processing' AS resumed, CASE
-        WHEN writing_type NOT IN (SELECT writing_type FROM prompt_templates) THEN 'unsupported_type'
+        WHEN NOT EXISTS (
+            FROM prompt_templates AS offered
+            WHERE offered.writing_type = task.writing_type AND offered.variant = task.variant)
+        THEN 'unsupported_type'
         WHEN task_id LIKE '%0' THEN 'client_error' END AS failure
-    FROM current_tasks)
+    FROM (
+        SELECT *, if(writing_type = 'argumentative'
+            AND len(list_filter(tag_infos, lambda noted: noted.info <> '')) > 0,
+            'topic', 'plain') AS variant
+        FROM current_tasks) AS task)
 SELECT task_id, resumed, status, content, error FROM judged WHERE NOT resumed
 UNION ALL
 SELECT task_id, resumed, if(failure IS NULL, 'completed', 'failed'),

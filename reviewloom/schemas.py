@@ -95,7 +95,7 @@ TABLES = {
         revision bigint""",
     "task_states": """
         task_id string, user_id string, status string, updated_at timestamp, content string,
-        error string, revision bigint""",
+        error string, log_id bigint, revision bigint""",
     "leading_tags": "name string, total_count bigint, positive_count bigint, book_count bigint",
     "leading_book_tags": "book_id string, name string, total_count bigint",
     "leading_daily_tags": "cloud_date date, name string, total_count bigint, positive_count bigint",

@@ -1,9 +1,14 @@
 """Paths on whatever file system the cluster uses."""
 
-from urllib.parse import urlsplit
+from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# By default, Spark spends a whole task on looking up each of the paths that it is given.
+LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -11,7 +16,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system for a location, and the path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -32,7 +37,50 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = hadoop_path(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joined in Java, because every call from Python is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n\n")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\n\n") if child)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or a folder tree."""
+    system, path = hadoop_path(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, path = hadoop_path(spark, target)
+    if system.exists(path) or not system.rename(hadoop_path(spark, location)[1], path):
+        raise OSError(f"Could not rename {location} to {target}")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    system, path = hadoop_path(spark, location)
+    with closing(system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or None if it is absent."""
+    system, path = hadoop_path(spark, location)
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def scanned_file() -> Column:
+    """The file that a scanned row lies in, spelled as `qualify` spells it."""
+    uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def scanned_files(rows: DataFrame) -> list[str]:
+    """The files that a DataFrame scans, spelled as `qualify` spells them."""
+    return [unquote(uri.replace(":///", ":/")) for uri in rows.inputFiles()]
 
 
 def sees_all_names(spark: SparkSession, folder: str) -> bool:

@@ -5,9 +5,20 @@ import os
 import time
 from dataclasses import dataclass
 from http import HTTPStatus
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 from urllib.request import Request, urlopen
 
+# HTTP statuses that are about the key, the address or the service, and not about one prompt.
+_OUTAGES = (401, 402, 403, 404, 407, 429, 502, 503, 504)
+
+
+def is_outage(error: Exception) -> bool:
+    """Whether a client's error would strike any other task just the same."""
+    if isinstance(error, HTTPError):
+        return error.code in _OUTAGES
+    status = getattr(error, "status_code", None)
+    return isinstance(error, URLError | ConnectionError) or status in _OUTAGES
+
 
 class EchoClient:
     """Answers with the prompt itself: a dry run that shows what a model would be asked."""

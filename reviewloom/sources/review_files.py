@@ -1,83 +1,83 @@
 """Read review CSV files that differ in encoding and in the order of their columns.
 
-Spark's CSV source takes one encoding and one header layout per read, and cannot split a file with
-multi-line fields. Here every file is cut into *pieces* that end at record boundaries, and tasks
-decode and parse pieces, so neither many small files nor one huge file is a bottleneck.
+Spark's text source reads the files, in as many splits as their size calls for, and SQL expressions
+join the lines into records and pick out the fields. Its CSV source would take one encoding and one
+layout per read, leave a file with multi-line fields to one task, and change some values.
 """
 
-import csv
-import io
 import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice
-from operator import itemgetter
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from reviewloom.functions.arrays import or_empty
+from reviewloom.functions.arrays import at, or_empty
 from reviewloom.schemas import HEADER_NAMES, REQUIRED_FIELDS, REVIEW_FIELDS
-from reviewloom.session import materialize, task_count
-from reviewloom.sources.folders import open_location
-
-PIECE_BYTES = 16 << 20
-TASK_BYTES = 128 << 20
+from reviewloom.session import materialize, task_count, temporary_settings
+from reviewloom.sources import folders
 
 # The encodings to try, in order. GB18030 covers GBK and GB2312. In both, the bytes of a quote, a
 # comma and a line feed never occur inside another character.
 UTF8, GB18030 = "UTF-8", "GB18030"
 
 # Why a file is refused.
-NOT_CSV, UNDECODABLE, MISSING_COLUMNS = "not_csv", "undecodable", "missing_columns"
+NOT_CSV, UNREADABLE = "not_csv", "unreadable"
+UNDECODABLE, MISSING_COLUMNS = "undecodable", "missing_columns"
 
 _FILE = ("file_id", "filename", "upload_time", "upload_id", "size_bytes")
-_RECORD_KEY = {"file_id": "bigint", "upload_id": "string", "seq": "bigint"}
-_RECORDS_PER_BATCH = 5000
-_EXTRA_LINE = "end"
-_BYTE_ORDER_MARK = chr(0xFEFF)
-_LONE_RETURN = re.compile(r"\r(?!\n)")
-_RETURN_STAND_IN = chr(0xD800)  # a surrogate, which decoded text cannot contain
+_SPLIT = ["path", "split"]
+_BYTE_ORDER_MARK_BYTES = 3
+
+# A quote opens a field only at the field's start, so a stray one elsewhere is plain text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# While these hold, `decode` knows GB18030 and replaces bad bytes instead of failing.
+_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": True, "spark.sql.legacy.codingErrorAction": True}
 
 
 class ReviewFiles:
-    """The files of a listing (see `uploaded_files`), inspected once and read on demand."""
-
-    def __init__(self, listing: DataFrame, piece_bytes: int = PIECE_BYTES):
-        self._listing = listing
-        self._tasks = task_count(listing.sparkSession)
-        whole = listing.withColumns({"start": F.lit(0).cast("long"), "end": F.col("size_bytes")})
-        if "body" in listing.columns:
-            self._pieces = materialize(_inspect(whole))
-            return
-        total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
-        self._tasks = max(self._tasks, (total or 0) // TASK_BYTES)
-        if (largest or 0) > piece_bytes:
-            self._pieces = _inspect_in_pieces(whole, piece_bytes, self._tasks)
-        else:
-            self._pieces = materialize(_inspect(_deal(whole, self._tasks)))
+    """The files of a listing (see `uploaded_files`). They are read once, when this is made."""
+
+    def __init__(self, listing: DataFrame):
+        spark = listing.sparkSession
+        paths = listing.select("path").toArrow()["path"].to_pylist()
+        # Pinned, because Spark may split the files differently each time that it scans them.
+        self._lines = materialize(_read_lines(spark, paths))
+        with temporary_settings(spark, _ANY_CHARSET):
+            self._splits = materialize(_describe_splits(listing, self._lines))
 
     def manifest(self) -> DataFrame:
-        """One row per file with its `encoding` (null if none fits), `header` and `record_count`."""
-        files = self._pieces.where(F.col("start") == 0)
-        return files.select(*_FILE, "encoding", "header", "record_count")
+        """A row per file with `was_read`, its `encoding` (or null), `header` and `record_count`."""
+        files = self._splits.where("is_first")
+        return files.select(*_FILE, "was_read", "encoding", "header", "record_count")
 
     def records(self, accepted: Column) -> DataFrame:
         """The records of the files whose manifest row is `accepted`, as the 11 review columns.
 
         `seq` numbers a file's records from 1. Empty and absent fields are null.
         """
-        pieces = self._pieces.where(accepted & (F.col("record_count") > 0))
-        if "path" in pieces.columns:
-            pieces = _deal(pieces, self._tasks)
-        else:
-            pieces = self._listing.select("file_id", "body").join(pieces, "file_id")
-        types = _RECORD_KEY | dict.fromkeys(REVIEW_FIELDS, "string")
-        records = pieces.mapInArrow(_parse, ", ".join(map(" ".join, types.items())))
-        return records.replace("", None, list(REVIEW_FIELDS))
+        layout = ["file_id", "upload_id", "encoding", "places"]
+        places = F.transform(F.lit([*HEADER_NAMES]), lambda name: F.array_position("header", name))
+        splits = self._splits.where(accepted).withColumn("places", places.cast("array<int>"))
+        start = F.col("starts_open")
+        part = F.struct("split", "number", F.col("line").cast("string").alias("line"))
+        records = (
+            _with_record_ends(self._lines)
+            .join(splits.select(*_SPLIT, *layout, "starts_open", "rows_before"), _SPLIT)
+            .withColumn("seq", F.col("rows_before") + F.col("ends_before")[start])
+            .where((F.col("seq") > 0) & (~_is_blank() | (F.col("open")[start] == 1)))
+            .groupBy(*layout, "seq")
+            .agg(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("record"))
+        )
+        with temporary_settings(records.sparkSession, _ANY_CHARSET):
+            parsed = records.withColumn("fields", _fields(F.col("record").cast("binary")))
+        columns = [
+            F.nullif(at(F.col("fields"), F.col("places")[n]), F.lit("")).alias(name)
+            for n, name in enumerate(REVIEW_FIELDS)
+        ]
+        return parsed.select("file_id", "upload_id", "seq", *columns)
 
 
 def missing_names(expected: Sequence[str]) -> Column:
@@ -89,6 +89,7 @@ def failure(required: Sequence[str] = REQUIRED_FIELDS, any_name: bool = False) -
     """The first reason to refuse a manifest row's file, or null."""
     return (
         F.when(~F.lit(any_name) & ~F.col("filename").endswith(".csv"), NOT_CSV)
+        .when(~F.col("was_read"), UNREADABLE)
         .when(F.col("encoding").isNull(), UNDECODABLE)
         .when(F.size(missing_names(required)) > 0, MISSING_COLUMNS)
     )
@@ -99,6 +100,7 @@ def error_message(reason: Column, missing: Column) -> Column:
     lacks = F.concat(F.lit("missing required columns: "), F.array_join(missing, ", "))
     return (
         F.when(reason == NOT_CSV, "the file name does not end in .csv")
+        .when(reason == UNREADABLE, "the file is gone or damaged, or its name starts with _")
         .when(reason == UNDECODABLE, f"the file is neither {UTF8} nor {GB18030}")
         .when(reason == MISSING_COLUMNS, lacks)
     )
@@ -117,148 +119,112 @@ def check_headers(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _deal(pieces: DataFrame, tasks: int) -> DataFrame:
-    return pieces.repartition(tasks, "upload_id", "start")
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line's bytes, `path`, `split` and a `number` that rises within the split.
+
+    A file that cannot be read stops no other. It is recognised later, by its missing bytes.
+    """
+    reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True)
+
+    def scan(files: list[str]) -> DataFrame:
+        return reader.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files])
+
+    with temporary_settings(spark, {folders.LOOKUP_TASKS: task_count(spark)}):
+        try:
+            lines = scan(paths)
+        except AnalysisException:
+            lines = scan([path for path in paths if folders.exists(spark, path)])
+    return lines.select(
+        folders.scanned_file().alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").cast("binary").alias("line"),
+    )
 
 
-def _inspect_in_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Cut and inspect files. One in which a stray quote led to a cut inside a field stays whole."""
-    pieces = materialize(_inspect(_deal(_cut_large_files(files, piece_bytes, tasks), tasks)))
-    miscut = pieces.where("ends_in_field").select("upload_id")
-    if miscut.isEmpty():
-        return pieces
-    redone = _inspect(_deal(files.join(miscut, "upload_id", "left_semi"), tasks))
-    return materialize(pieces.join(miscut, "upload_id", "left_anti").unionByName(redone))
+def _is_blank() -> Column:
+    return F.col("line").isin(b"", b"\r")
 
 
-def _cut_large_files(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Cut files into even blocks, then move each cut on to the next end of a record.
+def _open_after(effect: Column, steps: WindowSpec, start: int) -> Column:
+    """1 if a quoted field is open after a step (a line or a split), given the state at the start.
 
-    A line feed ends a record if an even number of quotes precedes it in the file. Each block finds
-    its first line feed for either case, and the quote counts of the blocks before it decide.
+    `effect` holds the state after the step for either state before it. A step keeps the state,
+    flips it or forces it, so the state is the last forced one plus the flips since.
     """
-    is_large = F.col("size_bytes") > piece_bytes
-    starts = F.sequence("start", F.col("end") - 1, F.lit(piece_bytes).cast("long"))
-    blocks = files.where(is_large).withColumn("start", F.explode(starts))
-    blocks = blocks.withColumn("end", F.least("end", F.col("start") + piece_bytes))
-    probed = _add_columns(
-        _deal(blocks, tasks), _probe_block, "quotes long, cut_if_even long, cut_if_odd long"
-    )
-    in_file = Window.partitionBy("upload_id").orderBy("start")
-    quotes_before = F.sum("quotes").over(in_file) - F.col("quotes")
-    cut = F.when(quotes_before % 2 == 0, F.col("cut_if_even")).otherwise(F.col("cut_if_odd"))
-    pieces = (
-        probed.withColumn("start", F.when(F.col("start") == 0, 0).otherwise(F.col("start") + cut))
-        .where(F.col("start").isNotNull())
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file), "size_bytes"))
+    flips = F.sum((effect[0] > effect[1]).cast("int")).over(steps)
+    forced = F.last(F.when(effect[0] == effect[1], effect[0] - flips), True).over(steps)
+    return F.pmod(F.coalesce(forced, F.lit(start)) + flips, 2).cast("int")
+
+
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """Add, for either state at the split's start: `open`, `ends` (a record) and `ends_before`."""
+    text = F.col("line").cast("string")
+    effect = [~start.rlike(_WHOLE_FIELDS) for start in (text, F.concat(F.lit('"'), text))]
+    in_split = Window.partitionBy(*_SPLIT).orderBy("number")
+    opens = [_open_after(F.col("effect"), in_split, start) for start in (0, 1)]
+    ends = [((F.col("open")[start] == 0) & ~F.col("blank")).cast("int") for start in (0, 1)]
+    return (
+        lines.withColumns({"effect": F.array(*effect).cast("array<int>"), "blank": _is_blank()})
+        .withColumn("open", F.array(*opens))
+        .withColumn("ends", F.array(*ends))
+        .withColumn("ends_before", F.array(*(F.sum(end).over(in_split) - end for end in ends)))
     )
-    return files.where(~is_large).union(pieces.select(*files.columns))
 
 
-def _inspect(pieces: DataFrame) -> DataFrame:
-    """Give every piece its file's encoding, header and record count, and its own `rows_before`."""
-    findings = "rows long, ends_in_field boolean, as_utf8 array<string>, as_gb18030 array<string>"
-    seen = _add_columns(pieces, _inspect_piece, findings)
-    file = Window.partitionBy("upload_id")
-    encoding = F.when(F.every(F.isnotnull("as_utf8")).over(file), UTF8).when(
-        F.every(F.isnotnull("as_gb18030")).over(file), GB18030
+def _describe_splits(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per split: what is known of its file, whether it `starts_open`, and the `rows_before` it."""
+    contents = lines.groupBy(*_SPLIT).agg(
+        F.sum(F.length("line") + 1).alias("bytes"),
+        F.every(F.is_valid_utf8(F.col("line").cast("string"))).alias("fits_utf8"),
+        F.every(F.encode(F.decode("line", GB18030), GB18030) == F.col("line")).alias("fits_gb"),
+        F.min_by("line", F.when(~_is_blank(), F.col("number"))).alias("first_line"),
     )
-    first_row = F.when(F.col("encoding") == UTF8, F.col("as_utf8")).when(
-        F.col("encoding") == GB18030, F.col("as_gb18030")
+    ends = F.array(*(F.sum(F.col("ends")[start]) for start in (0, 1))).alias("ends")
+    effect = F.max_by("open", "number").alias("effect")
+    quoting = _with_record_ends(lines).groupBy(*_SPLIT).agg(ends, effect)
+
+    file = Window.partitionBy("path")
+    in_file = file.orderBy("split")
+    was_open = F.lag(_open_after(F.col("effect"), in_file, 0), 1, 0).over(in_file)
+    unseen_bytes = F.col("size_bytes") - F.coalesce(F.sum("bytes").over(file), F.lit(0))
+    encoding = F.when(F.coalesce(F.every("fits_utf8").over(file), F.lit(True)), UTF8).when(
+        F.every("fits_gb").over(file), GB18030
     )
-    header = F.min_by(first_row, F.when(F.col("rows") > 0, F.col("start"))).over(file)
-    data_rows = F.when(F.isnotnull("encoding"), F.sum("rows").over(file) - 1)
-    columns = {
-        "header": or_empty(header),
-        "record_count": F.greatest(data_rows, F.lit(0)),
-        "rows_before": F.sum("rows").over(file.orderBy("start")) - F.col("rows"),
-    }
-    return seen.withColumn("encoding", encoding).withColumns(columns).drop("as_utf8", "as_gb18030")
-
-
-def _add_columns(
-    pieces: DataFrame, examine: Callable[[dict, bytes], dict], added: str
-) -> DataFrame:
-    """Add the columns that `examine` derives from each piece's bytes, and drop any `body`."""
-    schema = StructType(pieces.drop("body").schema.fields + StructType.fromDDL(added).fields)
-    arrow_schema = to_arrow_schema(schema)
-
-    def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [piece | examine(piece, _bytes_of(piece)) for piece in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return pieces.mapInArrow(examine_all, schema)
-
-
-def _bytes_of(piece: dict) -> bytes:
-    if "body" in piece:
-        return piece["body"]
-    system, path = open_location(piece["path"])
-    with system.open_input_file(path) as file:
-        return file.read_at(piece["end"] - piece["start"], piece["start"])
-
-
-def _probe_block(piece: dict, data: bytes) -> dict:
-    values = np.frombuffer(data, np.uint8)
-    quotes = np.flatnonzero(values == ord('"'))
-    line_ends = np.flatnonzero(values == ord("\n")) + 1
-    odd = np.searchsorted(quotes, line_ends) % 2 == 1
-    return {
-        "quotes": len(quotes),
-        "cut_if_even": next(iter(line_ends[~odd]), None),
-        "cut_if_odd": next(iter(line_ends[odd]), None),
-    }
-
-
-def _inspect_piece(piece: dict, data: bytes) -> dict:
-    """The piece's first row in each encoding that fits it, its number of rows and how it ends."""
-    # A line added after a cut comes back as a row of its own unless a quoted field is still open.
-    is_cut = piece["end"] < piece["size_bytes"]
-    probed = data + _EXTRA_LINE.encode() if is_cut else data
-    found = {"rows": 0}
-    for column, encoding in (("as_utf8", UTF8), ("as_gb18030", GB18030)):
-        try:
-            rows = _rows(piece, probed, encoding)
-        except UnicodeDecodeError:
-            continue
-        first = last = next(rows, [])
-        count = int(bool(first))
-        for row in rows:
-            count, last = count + 1, row
-        found |= {column: first, "rows": count - is_cut}
-        found["ends_in_field"] = is_cut and last != [_EXTRA_LINE]
-        if len(data) == piece["size_bytes"]:
-            break
-    return found
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    records = chain.from_iterable(map(_records, pieces))
-    while some := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*some))), [*_RECORD_KEY, *REVIEW_FIELDS])
-
-
-def _records(piece: dict) -> Iterator[tuple]:
-    """A piece's data rows as the key and the review fields; a field that is absent is empty."""
-    header = piece["header"]
-    fields = itemgetter(*(header.index(name) if name in header else -1 for name in HEADER_NAMES))
-    padding = [""] * len(header)
-    rows = _rows(piece, _bytes_of(piece), piece["encoding"])
-    for seq, row in enumerate(rows, piece["rows_before"]):
-        if seq > 0:
-            yield piece["file_id"], piece["upload_id"], seq, *fields(row + padding)
-
-
-def _rows(piece: dict, data: bytes, encoding: str) -> Iterator[list[str]]:
-    """A piece's rows without the empty lines. Only LF and CRLF end a row; a lone CR is text."""
-    text = data.decode(encoding)
-    if encoding == UTF8 and piece["start"] == 0:
-        text = text.removeprefix(_BYTE_ORDER_MARK)
-    text, lone_returns = _LONE_RETURN.subn(_RETURN_STAND_IN, text)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    rows = filter(None, csv.reader(io.StringIO(text, newline="\n")))
-    if lone_returns:
-        return ([value.replace(_RETURN_STAND_IN, "\r") for value in row] for row in rows)
-    return rows
+    first_line = F.min_by("first_line", F.when(F.isnotnull("first_line"), F.col("split")))
+    rows = F.col("ends")[F.coalesce("starts_open", F.lit(0))]
+    data_rows = F.when(F.isnotnull("encoding"), F.sum(rows).over(file) - 1)
+    was_read = unseen_bytes.between(-1, _BYTE_ORDER_MARK_BYTES)
+    return (
+        listing.join(contents.join(quoting, _SPLIT), "path", "left")
+        .withColumns(
+            {
+                "is_first": F.row_number().over(in_file) == 1,
+                "starts_open": was_open,
+                "was_read": was_read,
+                "encoding": F.when(was_read, encoding),
+                "first_line": first_line.over(file),
+            }
+        )
+        .withColumns(
+            {
+                "header": or_empty(_fields(F.col("first_line"))),
+                "record_count": F.greatest(data_rows, F.lit(0)),
+                "rows_before": F.sum(rows).over(in_file) - rows,
+            }
+        )
+    )
+
+
+def _fields(record: Column) -> Column:
+    """The values in a record's bytes, read in its file's `encoding`."""
+    text = F.when(F.col("encoding") == UTF8, record.cast("string")).when(
+        F.col("encoding") == GB18030, F.decode(record, GB18030)
+    )
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    separated = F.concat(F.lit(","), F.regexp_replace(text, r"\r\z", ""))
+    return F.transform(F.regexp_extract_all(separated, F.lit(f",({_FIELD})")), unquoted)

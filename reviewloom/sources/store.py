@@ -1,23 +1,36 @@
 """Stored tables that jobs can change safely without a transactional table format."""
 
+import json
 import logging
+import posixpath
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from reviewloom.operators.joins import skew_join
 from reviewloom.schemas import schema_of
-from reviewloom.session import new_work_folder
+from reviewloom.session import new_work_folder, task_count, temporary_settings
 from reviewloom.sources import folders
-from reviewloom.sources.tables import STREAM_OPTIONS, read_table, stream_table, table_path
+from reviewloom.sources.tables import STREAM_OPTIONS, stream_table, table_path
 
-_WHOLE, _ADDED = "whole", "added"
+# After so many appends, the small ones among them are merged into one folder.
+APPENDS_BEFORE_MERGE = 64
+SMALL_APPEND_BYTES = 128 << 20
+
+_ADDED, _CHANGED, _MERGED = "added", "whole", "merged"
+_KEPT_LIST, _SEED_MARK = "_KEPT", "<seed>"
 _PARTITION_BITS = 20
 _ROW_BITS = 33  # the part of `monotonically_increasing_id` that counts a task's rows
 
+Step = Callable[[DataFrame], DataFrame]
+
 logger = logging.getLogger(__name__)
+_written_in_this_run: set[str] = set()
 
 
 class _Write(NamedTuple):
@@ -29,12 +42,12 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of tables, in which every write goes to a new numbered sub-folder.
+    """A folder of tables, in which every write makes a new numbered sub-folder.
 
-    A write counts once Spark has put `_SUCCESS` in its folder. A table is its last complete
-    rewrite plus the complete appends after it. Nothing is overwritten or removed, so a job that
-    stops midway leaves the table as it was, and a DataFrame read earlier stays valid. One job at
-    a time may write to a table.
+    A folder gets its number by a rename once it is complete, so a job that stops midway leaves the
+    table as it was. A rewrite also lists the earlier files that it left alone. A table is its last
+    rewrite, those files and the appends since. Nothing is overwritten, so a DataFrame read earlier
+    stays valid until `erase_superseded`. One job at a time may write to a table.
 
     `seed` names a folder of `<table>.parquet` tables that supply the starting rows. It is only
     read, so the store is a private copy of those tables that costs nothing to make.
@@ -52,63 +65,80 @@ class Store:
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed: str | None = None) -> "Store":
-        """A new store in the cluster's shared folder."""
+        """A new store in the cluster's shared folder, which lasts until the run ends."""
         root = new_work_folder(spark, "store")
         logger.info("Writing to the scratch store %s", root)
         return cls(spark, root, seed)
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. A table that was never written is empty."""
-        live = self._live_writes(table)
-        rewritten = bool(live) and live[0].mode == _WHOLE
-        if rewritten or not self._is_seeded(table):
-            return self._scan(table, [write.path for write in live])
-        rows = read_table(self.spark, self.seed, table)
-        return rows.union(self._scan(table, [write.path for write in live])) if live else rows
+        return self._scan(table, self.live_paths(table))
 
     def stream(self, table: str) -> DataFrame:
-        """The table's starting rows and all that are ever appended to it, as a stream.
-
-        Rewrites are not in the stream, so a job that follows it does not learn of deletes. It sees
-        files as Spark commits them, and so may see part of a write that dies while committing.
-        """
+        """The rows of the table's present `edition` and all appended to it, as a stream."""
+        edition = self.edition(table)
+        start = self._sources(table, [w for w in self._writes(table) if w.serial <= edition])
+        file = folders.scanned_file()
+        is_first = file.isin(start) | F.regexp_replace(file, "/[^/]*$", "").isin(start)
+        serial = F.regexp_extract(file, rf"/(\d+)-{_ADDED}-[^/]*/[^/]*$", 1).try_cast("long")
         reader = self.spark.readStream.format(self.file_format).schema(schema_of(table))
-        options = STREAM_OPTIONS | self.options
-        appended = reader.options(**options).load(f"{self.root}/{table}/*-{_ADDED}-*")
+        own = reader.options(**STREAM_OPTIONS | self.options).load(f"{self._folder(table)}/[0-9]*")
+        rows = own.where(is_first | (serial > edition))
         if not self._is_seeded(table):
-            return appended
-        return stream_table(self.spark, self.seed, table).union(appended)
+            return rows
+        return stream_table(self.spark, self.seed, table).where(is_first).union(rows)
+
+    def edition(self, table: str) -> int:
+        """A number that rises whenever stored rows are changed or deleted, but not on appends."""
+        return max((w.serial for w in self._writes(table) if w.mode == _CHANGED), default=0)
 
     def has(self, table: str) -> bool:
         """Whether the table was ever written or seeded."""
-        return bool(self._live_writes(table)) or self._is_seeded(table)
+        return bool(self._writes(table)) or self._is_seeded(table)
 
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add all the rows or none, and return them as read back.
 
         A named batch is stored once: appending it again only returns what it stored before.
         """
-        stored = self.read_batch(table, batch) if batch else None
-        return self._write(table, rows, _ADDED, batch) if stored is None else stored
+        writes = self._writes(table)
+        if stored := [write.path for write in writes if write.batch == batch]:
+            return self._scan(table, stored)
+        recent = [write.path for write in writes[-APPENDS_BEFORE_MERGE:] if write.mode == _ADDED]
+        if len(recent) == APPENDS_BEFORE_MERGE:
+            self._merge(table, recent)
+        return self._write(table, rows, _ADDED, batch)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its whole content; return it."""
-        return self._write(table, rows, _WHOLE, None)
+        return self._write(table, rows, _CHANGED)
+
+    def rewrite(self, table: str, find: Step, change: Step) -> bool:
+        """Apply `change` to just the files in which `find` keeps a row; False if there are none."""
+        sources = self.live_paths(table)
+        located = self._scan(table, sources, folders.scanned_file().alias("_file"))
+        touched = {row[0] for row in find(located).select("_file").distinct().collect()}
+        if touched:
+            opened = touched | set(map(posixpath.dirname, touched))
+            spared = set(folders.scanned_files(located)) - touched
+            kept = {*sources, *(file for file in spared if posixpath.dirname(file) in opened)}
+            changed = change(self._scan(table, sorted(touched)))
+            self._write(table, changed, _CHANGED, None, sorted(kept - opened))
+        return bool(touched)
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Delete the rows that agree with a row of `keys` in all its columns."""
+        self.rewrite(table, _matching(keys, "left_semi"), _matching(keys, "left_anti"))
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> None:
         """Store rows in place of those with the same key; if there are none, just append."""
-        stored, keys = self.read(table), rows.select(key)
-        if stored.join(keys, key, "left_semi").isEmpty():
-            self.append(table, rows)
-        else:
-            self.replace(table, stored.join(keys, key, "left_anti").unionByName(_fit(rows, table)))
+        keys = rows.select(key)
 
-    def read_batch(self, table: str, batch: str) -> DataFrame | None:
-        """The rows that a named batch appended, or None if it has not been stored."""
-        for write in self._writes(table):
-            if write.batch == batch and self._is_complete(write):
-                return self._scan(table, [write.path])
-        return None
+        def exchange(stored: DataFrame) -> DataFrame:
+            return _matching(keys, "left_anti")(stored).unionByName(_fit(rows, table))
+
+        if not self.rewrite(table, _matching(keys, "left_semi"), exchange):
+            self.append(table, rows)
 
     def not_stored(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Those of `rows` whose key the table lacks.
@@ -138,45 +168,108 @@ class Store:
         offset = F.shiftleft(place, _PARTITION_BITS) + F.spark_partition_id() + 1
         return self.last_id(table, column) + offset
 
-    def live_folders(self, table: str) -> list[str]:
-        """The folders that make up the table. A retention policy may clear its other folders."""
-        return [write.path for write in self._live_writes(table)]
+    def live_paths(self, table: str) -> list[str]:
+        """The folders and files that make up the table."""
+        return self._sources(table, self._writes(table))
+
+    def read_all_files(self, table: str) -> DataFrame:
+        """The rows of every file in the table's own folder, whether in use or not."""
+        paths = [self._folder(table)] if folders.exists(self.spark, self._folder(table)) else []
+        return self._reader(table).option("recursiveFileLookup", True).load(paths)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, batch: str | None) -> DataFrame:
+    def erase_superseded(self, table: str) -> list[str]:
+        """Remove the files that the table no longer uses, as far as this run wrote them.
+
+        The library never removes what another run made. Those files are returned instead.
+        """
+        writes = self._writes(table)
+        if [write.mode for write in writes if write.mode != _ADDED][-1:] == [_MERGED]:
+            # A stream of this edition may not have read all the merged appends yet.
+            self._write(table, self._scan(table, []), _CHANGED, None, self.live_paths(table))
+        in_use, left = set(folders.scanned_files(self.read(table))), []
+        for file in sorted(set(folders.scanned_files(self.read_all_files(table))) - in_use):
+            if posixpath.dirname(file) in _written_in_this_run:
+                system, path = folders.hadoop_path(self.spark, file)
+                system.delete(path, False)
+            else:
+                left.append(file)
+        return left
+
+    @cached_property
+    def _places(self) -> tuple[str, str | None]:
+        """The root and the seed, spelled as Spark spells the paths of their files."""
+        seed = self.seed and folders.qualify(self.spark, self.seed)
+        return folders.qualify(self.spark, self.root), seed
+
+    def _folder(self, table: str) -> str:
+        return f"{self._places[0]}/{table}"
+
+    def _seed_path(self, table: str) -> str:
+        return table_path(self._places[1], table)
+
+    def _is_seeded(self, table: str) -> bool:
+        return self.seed is not None and folders.exists(self.spark, self._seed_path(table))
+
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, batch: str | None = None, kept: Sequence = ()
+    ) -> DataFrame:
+        folder, name = self._folder(table), uuid.uuid4().hex
+        pending = f"{folder}/pending-{name}"
+        _written_in_this_run.add(pending)
+        _fit(rows, table).write.format(self.file_format).options(**self.options).save(pending)
+        if kept:
+            names = [path.replace(self._seed_path(table), _SEED_MARK) for path in kept]
+            listed = json.dumps([path.removeprefix(folder) for path in names])
+            folders.write_text(self.spark, f"{pending}/{_KEPT_LIST}", listed)
         serial = max((write.serial for write in self._writes(table)), default=0) + 1
-        path = f"{self.root}/{table}/{serial:010d}-{mode}-{batch or uuid.uuid4().hex}"
-        writer = _fit(rows, table).write.format(self.file_format).options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        path = f"{folder}/{serial:010d}-{mode}-{batch or name}"
+        folders.rename(self.spark, pending, path)
+        _written_in_this_run.symmetric_difference_update({pending, path})
         return self._scan(table, [path])
 
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
-        if not paths:
-            return _fit(self.spark.range(0).limit(0).select(), table)
+    def _merge(self, table: str, appends: list[str]) -> None:
+        small = [path for path in appends if folders.size(self.spark, path) < SMALL_APPEND_BYTES]
+        kept = [path for path in self.live_paths(table) if path not in small]
+        self._write(table, self._scan(table, small).hint("rebalance"), _MERGED, None, kept)
+
+    def _reader(self, table: str) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format).options(**self.options)
-        return reader.schema(schema_of(table)).load(paths)
+        return reader.schema(schema_of(table))
+
+    def _scan(self, table: str, paths: list[str], *extras: Column) -> DataFrame:
+        own = [path for path in paths if path.startswith(f"{self._folder(table)}/")]
+        seeded = sorted(set(paths).difference(own))
+        with temporary_settings(self.spark, {folders.LOOKUP_TASKS: task_count(self.spark)}):
+            scans = [self.spark.read.schema(schema_of(table)).parquet(*seeded)] if seeded else []
+            scans += [self._reader(table).load(own)] if own or not seeded else []
+        return reduce(DataFrame.union, (scan.select("*", *extras) for scan in scans))
 
     def _writes(self, table: str) -> list[_Write]:
-        folder = f"{self.root}/{table}"
         writes = []
-        for name in folders.child_names(self.spark, folder):
+        for name in folders.child_names(self.spark, self._folder(table)):
             serial, *rest = name.split("-", 2)
             if serial.isdigit() and len(rest) == 2:
-                writes.append(_Write(int(serial), *rest, f"{folder}/{name}"))
+                writes.append(_Write(int(serial), *rest, f"{self._folder(table)}/{name}"))
         return writes
 
-    def _live_writes(self, table: str) -> list[_Write]:
-        live = []
-        for write in filter(self._is_complete, reversed(self._writes(table))):
-            live.insert(0, write)
-            if write.mode == _WHOLE:
-                break
-        return live
-
-    def _is_complete(self, write: _Write) -> bool:
-        return folders.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _is_seeded(self, table: str) -> bool:
-        return self.seed is not None and folders.exists(self.spark, table_path(self.seed, table))
+    def _sources(self, table: str, writes: list[_Write]) -> list[str]:
+        """The paths that make up the table after the given writes."""
+        last = max((n for n, write in enumerate(writes) if write.mode != _ADDED), default=None)
+        if last is None:
+            kept = [self._seed_path(table)] if self._is_seeded(table) else []
+        else:
+            names = folders.read_text(self.spark, f"{writes[last].path}/{_KEPT_LIST}") or "[]"
+            kept = [
+                self._folder(table) + name
+                if name.startswith("/")
+                else name.replace(_SEED_MARK, self._seed_path(table))
+                for name in json.loads(names)
+            ]
+        return kept + [write.path for write in writes[last:]]
+
+
+def _matching(keys: DataFrame, how: str) -> Step:
+    return lambda rows: skew_join(rows, keys, keys.columns, how)
 
 
 def _fit(rows: DataFrame, table: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Folders of uploaded files.
 
 A *listing* has one row per file: `file_id`, `filename`, `upload_time`, `upload_id`, `size_bytes`,
-and the file's `path` or else its `body`. A file that `spool` wrote carries its id, time and
-original name in its own name. Any other file is known by its path, size and modification time, so
-listing it again gives it the same ids.
+and `path`. A file that `spool` wrote carries its id, time and original name in its own name. Any
+other is known by its path, size and modification time, so listing it again gives it the same ids.
 """
 
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -16,12 +16,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.session import task_count
-from reviewloom.sources.folders import open_location, qualify, sees_all_names
+from reviewloom.session import new_work_folder, task_count
+from reviewloom.sources.folders import LOOKUP_TASKS, open_location, qualify, sees_all_names
 from reviewloom.sources.tables import ANY_FILE_AGE
 
 _SPOOLED_NAME = r"/upload_(-?\d{1,18})_(-?\d{1,19})_((?:[A-Za-z0-9.+-]|%[0-9A-F]{2}|/=)*+)\z"
-_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_SCHEMA = pa.schema(
     {"path": pa.string(), "length": pa.int64(), "modificationTime": pa.timestamp("ms", "UTC")}
@@ -31,15 +30,17 @@ logger = logging.getLogger(__name__)
 
 
 def list_bodies(upload_files: DataFrame) -> DataFrame:
-    """The listing of a table that holds each file's bytes."""
-    size = F.octet_length("body").cast("long")
-    return upload_files.withColumns({"upload_id": _upload_id(), "size_bytes": size})
+    """The listing of a table that holds each file's bytes, once those are in a work folder."""
+    folder = new_work_folder(upload_files.sparkSession, "uploads")
+    spool(upload_files, folder)
+    return list_files(upload_files.sparkSession, folder)
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The listing of one file or a folder tree, less hidden files.
 
-    Spark's own file sources pass over empty files, and those must be reported too.
+    Spark's own listing passes over empty files and names that start with `_`, and those must be
+    reported too.
     """
     location = qualify(spark, location)
     system, root = open_location(location)
@@ -54,18 +55,13 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return _describe(spark.createDataFrame(pa.Table.from_pylist(rows, _FILE_SCHEMA)))
 
 
-def watch_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None, archive: str | None
-) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, archive: str | None) -> DataFrame:
     """The listing of a folder tree as a stream. Empty files start a batch but have no row in it."""
     if not sees_all_names(spark, folder):
         logger.warning("Files with non-ASCII names in %s need a locale such as C.UTF-8", folder)
-    if spark.conf.get(_LOOKUP_TASKS, None) is None:
-        # By default, Spark spends a whole task on looking up each file of a batch.
-        spark.conf.set(_LOOKUP_TASKS, task_count(spark))
+    if spark.conf.get(LOOKUP_TASKS, None) is None:
+        spark.conf.set(LOOKUP_TASKS, task_count(spark))
     options = ANY_FILE_AGE | {"recursiveFileLookup": True}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
     if archive:
         options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -110,9 +106,9 @@ def _describe(files: DataFrame) -> DataFrame:
 
 
 def _spooled_name() -> Column:
-    """An ASCII name that no file system or glob misreads. A long one continues in sub-folders."""
+    """An ASCII name that no file system, glob or codec misreads. A long one takes sub-folders."""
     name = F.url_encode("filename")
-    for character in "*_":
+    for character in "*_.":
         name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):X}"))
     name = F.regexp_replace(name, r"\G(?:%..|[^%]){64}", "$0/=")
     return F.format_string("upload_%d_%d_%s", F.unix_micros("upload_time"), "file_id", name)
@@ -125,4 +121,4 @@ def _upload_id() -> Column:
 
 
 def _is_hidden(relative_path: str) -> bool:
-    return "/." in relative_path or "/_" in relative_path or relative_path.endswith("._COPYING_")
+    return re.search(r"/\.|/_(?![^/]*\.csv$)|\._COPYING_$", relative_path) is not None

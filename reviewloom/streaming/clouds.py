@@ -22,8 +22,6 @@ from reviewloom.schemas import BOOK_CLOUD, GLOBAL_CLOUD, POSITIVE
 from reviewloom.sources.store import Store
 from reviewloom.streaming.runner import Batch, Clock, LiveTable, StreamJob
 
-SALTS = 32
-
 
 class LiveCloud:
     """The stored leaders of one kind of cloud."""
@@ -106,13 +104,8 @@ def read_book_sentiment(store: Store) -> DataFrame:
 def _running_tag_stats(comments: DataFrame) -> DataFrame:
     """`tag_stats` for a stream, which has no distinct count: a book counts when first seen."""
     mentions = clouds.mentions(comments)
-    # Dropping duplicates has no map-side step, so a hot book and tag is first thinned out by salt.
-    first_sightings = (
-        mentions.select("name", "book_id", F.pmod(F.hash("row_id"), SALTS).alias("salt"))
-        .dropDuplicates()
-        .dropDuplicates(["name", "book_id"])
-        .select("name", F.lit(True).alias("new_book"))
-    )
+    pairs = mentions.select("name", "book_id").dropDuplicates()
+    first_sightings = pairs.select("name", F.lit(True).alias("new_book"))
     events = mentions.select("name", "sentiment").unionByName(
         first_sightings, allowMissingColumns=True
     )

@@ -26,26 +26,20 @@ UPLOAD_PROGRESS = LiveTable("upload_progress", _sum_progress)
 
 
 def inbox_job(
-    store: Store,
-    inbox: str,
-    dictionary: Dictionary,
-    clock: Clock,
-    files_per_batch: int | None = None,
-    archive: str | None = None,
+    store: Store, inbox: str, dictionary: Dictionary, clock: Clock, archive: str | None = None
 ) -> StreamJob:
     """Load the files that arrive in a folder, recording each as completed or failed.
 
-    A batch takes all waiting files, or the `files_per_batch` that arrived first, and loads them as
-    if one by one, oldest first. Files must appear whole, by a move. With `archive`, Spark clears
-    handled files from the inbox by moving them to that folder.
+    A batch takes all waiting files and loads them as if one by one, oldest first. Files must appear
+    whole, by a move. With `archive`, Spark clears handled files by moving them to that folder.
     """
-    arrivals = watch_files(store.spark, inbox, files_per_batch, archive)
+    arrivals = watch_files(store.spark, inbox, archive)
 
     def load(batch: Batch) -> None:
-        # An empty file starts a batch but yields no row in it.
-        empty = list_files(store.spark, inbox).where(F.col("size_bytes") == 0)
-        filled = batch.rows.where(F.col("size_bytes") > 0)
-        ingest.ingest_listing(store, empty.union(filled), dictionary, clock())
+        # The stream yields no row for these files, yet each must get its record.
+        unseen = (F.col("size_bytes") == 0) | F.col("path").rlike("/_[^/]*$")
+        listing = list_files(store.spark, inbox).where(unseen).union(batch.rows.where(~unseen))
+        ingest.ingest_listing(store, listing, dictionary, clock())
 
     return StreamJob(store, "inbox", arrivals, load)
 

@@ -5,7 +5,7 @@ it already has. No job here sets a watermark, so no row is ever dropped for bein
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -21,13 +21,26 @@ Clock = Callable[[], datetime]
 
 FOLDERS_BEFORE_COMPACTION = 32
 
+# State grows with the number of keys, so unless the session says otherwise it stays off the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SECONDS_BETWEEN_LOOKS = 5
+
 
 class Batch(NamedTuple):
-    """A micro-batch: its pinned rows, its number, and a name for the appends that it makes."""
+    """A micro-batch: its pinned rows, its number, and a name for the appends that it makes.
+
+    `starts_over` marks the first batch after the source was rewritten: earlier results are void.
+    """
 
     rows: DataFrame
     number: int
     name: str
+    starts_over: bool
 
 
 @dataclass(frozen=True)
@@ -35,32 +48,59 @@ class StreamJob:
     """A stream and what to do with each batch. Its checkpoint lies in the store, under its name.
 
     A stream that aggregates delivers the new totals of just the keys that the batch changed.
+    Each `edition` of the source (see `follow`) has a checkpoint of its own.
     """
 
     store: Store
     name: str
     stream: DataFrame
     handle: Callable[[Batch], None]
+    edition: int = 0
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume where the job stopped, with any of Spark's trigger settings."""
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
+            .option("checkpointLocation", f"{self.store.root}/_streams/{self._label}")
             .foreachBatch(self._on_batch)
         )
-        # State partitions are fixed at the first start, so fit their number to the cluster.
         spark = self.stream.sparkSession
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": task_count(spark)}):
+        settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_STORE.items()}
+        # State partitions are fixed at the first start, so fit their number to the cluster.
+        settings["spark.sql.shuffle.partitions"] = task_count(spark)
+        with temporary_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
         """Handle all that has arrived so far, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    @property
+    def _label(self) -> str:
+        return f"{self.name}.{self.edition}" if self.edition else self.name
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
+        starts_over = self.edition > 0 and number == 0
         # Pinning runs the stateful operators exactly once, however the handler reads the rows.
-        self.handle(Batch(materialize(rows), number, f"{self.name}-{number}"))
+        self.handle(Batch(materialize(rows), number, f"{self._label}-{number}", starts_over))
+
+
+def follow(
+    store: Store, table: str, make_job: Callable[[DataFrame], StreamJob], every: str | None = None
+) -> None:
+    """Run a job on a stored table until it has caught up, or for good at the interval `every`.
+
+    Running totals cannot forget rows. So whenever rows of the table are deleted or changed, the job
+    starts over on the new edition, and its first batch replaces the earlier results.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    edition = None
+    while edition != store.edition(table):
+        edition = store.edition(table)
+        query = replace(make_job(store.stream(table)), edition=edition).start(**trigger)
+        while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+            if edition != store.edition(table):
+                query.stop()
 
 
 class LiveTable(NamedTuple):
@@ -83,6 +123,10 @@ class LiveTable(NamedTuple):
 
     def merge(self, store: Store, changes: DataFrame, batch: Batch) -> None:
         """Apply a batch's changes, unless they have been applied before."""
-        if len(store.live_folders(self.name)) >= FOLDERS_BEFORE_COMPACTION:
+        revised = changes.withColumn("revision", F.lit(batch.number))
+        if batch.starts_over:
+            store.replace(self.name, revised)
+            return
+        if len(store.live_paths(self.name)) >= FOLDERS_BEFORE_COMPACTION:
             store.replace(self.name, self.fold(store.read(self.name)))
-        store.append(self.name, changes.withColumn("revision", F.lit(batch.number)), batch.name)
+        store.append(self.name, revised, batch.name)

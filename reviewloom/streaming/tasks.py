@@ -8,7 +8,7 @@ from reviewloom.operators import tasks
 from reviewloom.sources.store import Store
 from reviewloom.streaming.runner import Batch, LiveTable, StreamJob
 
-TASK_STATES = LiveTable.keyed("task_states", "task_id")
+TASK_STATES = LiveTable("task_states", tasks.current_tasks)
 
 
 def admission_job(store: Store, requests: DataFrame) -> StreamJob:
@@ -24,12 +24,12 @@ def admission_job(store: Store, requests: DataFrame) -> StreamJob:
 
 
 def task_states_job(store: Store, log: DataFrame) -> StreamJob:
-    """Keep each task's present state in `TASK_STATES`. A late, older change does not undo it."""
-    state = F.struct("user_id", "status", "updated_at", "content", "error")
-    current = log.groupBy("task_id").agg(F.max_by(state, tasks.precedence()).alias("state"))
-    visible = tasks.visible_outcome(current.select("task_id", "state.*"))
+    """Keep each task's present state in `TASK_STATES`. A late, older change does not undo it.
+
+    The stored rows decide among themselves which is current, so the stream needs no state.
+    """
 
     def merge(batch: Batch) -> None:
-        TASK_STATES.merge(store, batch.rows, batch)
+        TASK_STATES.merge(store, tasks.visible_outcome(tasks.current_tasks(batch.rows)), batch)
 
-    return StreamJob(store, "task_states", visible, merge)
+    return StreamJob(store, "task_states", log, merge)

@@ -30,6 +30,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(left, list) and isinstance(right, list):
+        return len(left) == len(right) and all(map(_same_value, left, right))
     return left == right
 
 

@@ -1,5 +1,7 @@
 """Search, paging and the display forms."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,8 +26,7 @@ def _hits(found) -> dict:
     return hits
 
 
-def test_search_ignores_case_and_reads_keywords_as_patterns(spark, books, monkeypatch):
-    monkeypatch.setattr(search, "BOOKS_PER_BLOCK", 3)
+def test_search_ignores_case_and_reads_keywords_as_patterns(spark, books):
     expected = {
         "café": ["b0", "b1"],
         "É N": ["b0"],
@@ -40,13 +41,14 @@ def test_search_ignores_case_and_reads_keywords_as_patterns(spark, books, monkey
     }
     fruitless = ["strasse", "later", "noir\n", "[上", "*书", "", None]
     keywords = spark.createDataFrame([(k,) for k in [*expected, *fruitless] * 2], "keyword string")
-    assert _hits(search.search_books(books, keywords)) == expected
-    assert values(search.invalid_patterns(keywords), "keyword") == ["*书", "[上"]
+    found, invalid = search.search_books(books, keywords)
+    assert _hits(found) == expected
+    assert values(invalid, "keyword") == ["*书", "[上"]
 
 
 def test_literal_search_gives_no_character_a_meaning(spark, books):
     keywords = spark.createDataFrame([("VOL.3",), ("(上",), ("\\",)], "keyword string")
-    found = search.search_books(books, keywords, literal=True)
+    found = search.search_books(books, keywords, literal=True).found
     assert _hits(found) == {"VOL.3": ["b2"], "(上": ["b7"]}
 
 
@@ -132,3 +134,15 @@ def test_history_is_newest_first_and_the_queue_oldest_first(table):
         (3, "a", "queued", 3),
         (4, "c", "queued", 2),
     ]
+
+
+def test_a_pattern_that_overflows_the_stack_is_reported_and_the_others_answered(spark, table):
+    titles = ["ab" * 10_000, "color", "colour", "a.b", "xxy", "山路（新版）"]
+    shelf = table("books", *(book(n, str(n), title) for n, title in enumerate(titles)))
+    patterns = ["colou?r", "^co.*ur$", r"a\.b", "qx{0}|y$", "xz{0,2}y", "x+?y", "山(路)?", "[a]b$"]
+    keywords = spark.createDataFrame([(p,) for p in [*patterns, "(a|b)*c"]], "keyword string")
+    found, invalid = search.search_books(shelf, keywords)
+    assert values(invalid, "keyword") == ["(a|b)*c"]
+    assert values(found, "keyword", "book_title") == sorted(
+        (pattern, title) for pattern in patterns for title in titles if re.search(pattern, title)
+    )

@@ -4,6 +4,7 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewloom.jobs import ingest, upload_queue
 from reviewloom.operators import id_clashes
@@ -248,3 +249,45 @@ def test_merging_upload_records_again_changes_nothing(store, table):
             ("v", None, "completed", 0, [], NOW),
             ("w", None, None, None, ["2", None], None),
         ]
+
+
+def test_open_uploads_are_resumed_in_turn_and_a_fault_fails_one_alone(
+    store, table, dictionary, stop_before, monkeypatch
+):
+    states = {"a": "queued", "bad": "queued", "done": "failed", "lost": "queued", "z": "processing"}
+    records = [{"upload_id": key, "status": s, "queue_position": 7} for key, s in states.items()]
+    store.append("uploads", table("uploads", *records))
+    store.append("books", table("books", book(1, "1", "旧书")))
+    rows = [review(1, "a", "2", "后"), review(2, "a", "1"), review(3, "z", "2", "先")]
+    rows += [review(4, "bad", "1", "旧书", content="fault"), review(5, "done", "3")]
+    inputs = store, from_scanned(table("review_rows", *rows)), dictionary, NOW
+    is_sound = F.assert_true(F.col("content") != "fault", "made up for the test").isNull()
+    monkeypatch.setattr(ingest, "apply_models", lambda store, comments, _: comments.where(is_sound))
+
+    stop_before("book_comments")
+    with pytest.raises(Stopped):
+        upload_queue.resume_open_uploads(*inputs)
+    assert values(store.read("uploads"), "status") == ["failed"] + ["processing"] * 4
+
+    outcomes = upload_queue.resume_open_uploads(*inputs)
+    assert values(outcomes, "upload_id", "status", "failure", "processed_records") == [
+        ("a", "completed", None, 2),
+        ("bad", "failed", "error", 0),
+        ("lost", "failed", "no_input", 0),
+        ("z", "completed", None, 1),
+    ]
+    assert values(store.read("books"), "book_id", "book_title") == [
+        ("1", "旧书"),
+        ("19", "书"),
+        ("2", "先"),
+    ]
+    assert values(store.read("book_comments"), "book_id") == ["19", "2", "2"]
+    assert values(store.read("uploads").where("queue_position = 7"), "upload_id") == ["done"]
+    assert store.read("staged_reviews").isEmpty()
+
+
+def test_a_backlog_is_queued_for_loading(store, table, dictionary):
+    ingest.ingest_backlog(store, from_scanned(table("review_rows", review(1, "u", "b"))))
+    loaded = upload_queue.load_queue(store, dictionary, NOW)
+    assert values(loaded, "status", *ingest.UPLOAD_COUNTS) == [("completed", 1, 1, 0, 1)]
+    assert store.read("book_comments").count() == 1 and store.read("staged_reviews").isEmpty()

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reviewloom.jobs import pages
 from reviewloom.operators import joins
+from reviewloom.operators.comments import page_comments
 from reviewloom.operators.enrichment import enrich
 from reviewloom.operators.joins import lookup, skew_join
 from reviewloom.operators.ranking import number_rows
 from reviewloom.plans import browse, clouds, ingest, maintenance, text, writing
 from reviewloom.sources.tables import read_table
-from tests.builders import values
+from tests.builders import NOW, book, comment, values
 
 
 @pytest.fixture
@@ -64,6 +66,20 @@ def test_a_lookup_by_ids_reaches_the_scan(spark, data_dir, plan_of):
     assert "PushedFilters: [In(book_id, [a,b])]" in plan_of(found)
 
 
+def test_pages_read_only_the_comments_of_their_books(store, table, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    store.append("books", table("books", book(1, "a"), book(2, "b"), book(3, "c")))
+    store.append("book_comments", table("book_comments", comment(1, "a", ["x"]), comment(2, "c")))
+    asked = "SELECT *, 'all' AS sentiment_filter, '1' AS page, '9' AS per_page FROM VALUES {}"
+    requests = store.spark.sql(asked.format("(1, 'a'), (2, 'b') AS asked(request_id, book_id)"))
+    paged = page_comments(requests, store.read("books"), store.read("book_comments"))
+    shown = pages.book_pages(store, ["a", "b"], NOW)
+    assert values(shown, "book_id", "preview", "tags") == [("a", ["text 1"], ["x"]), ("b", [], [])]
+    for result in (paged, shown):
+        scans = [line for line in plan_of(result).splitlines() if "content:string" in line]
+        assert scans and all("In(book_id, [a,b])" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_join_key_is_split_even_between_aggregations(spark, settings, plan_of, how):
     settings(

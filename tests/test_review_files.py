@@ -7,7 +7,6 @@ import random
 import pytest
 
 from reviewloom.jobs.ingest import read_files
-from reviewloom.operators.reviews import conform_reviews
 from reviewloom.plans import ingest
 from reviewloom.schemas import HEADER_NAMES, REQUIRED_FIELDS, REVIEW_FIELDS
 from reviewloom.sources.review_files import ReviewFiles, failure
@@ -15,6 +14,7 @@ from reviewloom.sources.uploaded_files import list_bodies, list_files, spool
 from tests import brute_force
 from tests.builders import HEADER, dicts, hours, load, upload_file, values
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 AWKWARD = (
     "book_id,book_title,comment_id,content,extra\r\n"
     '007,山路,c1,"他说""很好"", 真的。\r\n\r\n第二行。",x\r\n'
@@ -72,11 +72,12 @@ def folder(table, tmp_path_factory):
 
 
 @pytest.mark.parametrize("piece_bytes", [None, 1 << 20, 257, 64])
-def test_files_read_the_same_however_they_are_cut(spark, table, folder, piece_bytes):
+def test_files_read_the_same_however_they_are_cut(spark, table, folder, settings, piece_bytes):
     if piece_bytes is None:
         files = ReviewFiles(list_bodies(table("upload_files", *ODD_FILES)))
     else:
-        files = ReviewFiles(list_files(spark, folder), piece_bytes)
+        settings({SPLIT_BYTES: piece_bytes})
+        files = ReviewFiles(list_files(spark, folder))
     described = ("file_id", "filename", "upload_time", "encoding", "header")
     assert values(files.manifest(), *described, "record_count", "size_bytes") == sorted(
         (*(file[name] for name in described), len(file["records"]), len(file["body"]))
@@ -86,7 +87,8 @@ def test_files_read_the_same_however_they_are_cut(spark, table, folder, piece_by
     assert values(records, "file_id", "seq", *REVIEW_FIELDS) == _records(ODD_FILES)
 
 
-def test_randomly_written_files_come_back_exactly(spark, table, tmp_path):
+def test_randomly_written_files_come_back_exactly(spark, table, settings, tmp_path):
+    settings({SPLIT_BYTES: 37})
     draw, files, expected = random.Random(4), [], []
     alphabet = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\0", "\x85", "故", "𠮷", "乗"]
     for file_id in range(60):
@@ -103,7 +105,7 @@ def test_randomly_written_files_come_back_exactly(spark, table, tmp_path):
         files.append(upload_file(file_id, text.getvalue().encode(encoding)))
 
     spool(table("upload_files", *files), str(tmp_path))
-    records = ReviewFiles(list_files(spark, str(tmp_path)), 37).records(failure().isNull())
+    records = ReviewFiles(list_files(spark, str(tmp_path))).records(failure().isNull())
     assert values(records, "file_id", "seq", *REVIEW_FIELDS) == expected
 
 
@@ -157,11 +159,23 @@ def test_record_counts_and_header_checks_match_a_plain_parser(spark, data_dir):
         assert check["conforms"] == (not check["missing_required"])
 
 
-def test_rows_from_other_sources_are_conformed_by_exact_name(spark):
-    columns = ["content", "user", "comment_id", "book_title", "book_id", "AUTHOR", "a.b"]
-    rows = spark.createDataFrame([("text", "reader", "c", "title", 7, "x", "y")], columns)
-    [conformed] = dicts(conform_reviews(rows))
-    assert list(conformed) == list(REVIEW_FIELDS)
-    assert [conformed[name] for name in ("book_id", "user_name", "author")] == ["7", "reader", None]
-    with pytest.raises(ValueError, match="book_title, content"):
-        conform_reviews(rows.drop("content", "book_title"))
+def test_a_stray_quote_does_not_stop_a_file_from_being_split(spark, settings, tmp_path):
+    settings({SPLIT_BYTES: 257})
+    (tmp_path / "stray [1].csv").write_bytes(ODD_FILES[-1]["body"])
+    files = ReviewFiles(list_files(spark, str(tmp_path)))
+    assert files._splits.count() > 40 and values(files.manifest(), "record_count") == [300]
+
+
+def test_a_file_that_cannot_be_read_is_reported_and_stops_no_other(spark, tmp_path):
+    # The .gz file is deliberately not compressed, which is made up for the test.
+    for name in ("good.csv", "gone.csv", "_skipped.csv", "corrupt.gz", "_SUCCESS"):
+        (tmp_path / name).write_text(HEADER + "1,2,3,4")
+    listing = list_files(spark, str(tmp_path))
+    (tmp_path / "gone.csv").unlink()
+    judged = ReviewFiles(listing).manifest().withColumn("failure", failure(any_name=True))
+    assert values(judged, "filename", "failure", "record_count") == [
+        ("_skipped.csv", "unreadable", 0),
+        ("corrupt.gz", "unreadable", 0),
+        ("gone.csv", "unreadable", 0),
+        ("good.csv", None, 1),
+    ]

@@ -1,5 +1,6 @@
 """The store, and the jobs that rewrite its tables."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -142,3 +143,43 @@ def test_relabelling_changes_only_the_labels_of_parsed_comments(store, table):
     for _ in range(2):
         maintenance.relabel_comments(store, parses)
         assert dicts(store.read("book_comments").orderBy("row_id")) == dicts(expected)
+
+
+@pytest.fixture
+def filled(store, table):
+    """A store with the comments of books a and b in two files, and a staged upload of book a."""
+    comments = table("book_comments", comment(1, "a"), comment(2, "b"))
+    store.append("book_comments", comments.repartitionByRange(2, "book_id"))
+    store.append("uploads", table("uploads", {"upload_id": "u", "book_ids": ["a"]}))
+    store.append("staged_reviews", table("staged_reviews", {"upload_id": "u"}, {"upload_id": "v"}))
+    return store
+
+
+def test_a_delete_rewrites_only_the_files_it_touches_and_a_purge_erases_those(filled, tmp_path):
+    before = dict(values(filled.read("book_comments"), "book_id", F.input_file_name()))
+    maintenance.delete_uploads(filled, filled.read("uploads").select("upload_id"))
+    in_use = filled.read("book_comments").inputFiles()
+    assert before["b"] in in_use and before["a"] not in in_use
+    assert values(filled.read_all_files("book_comments"), "book_id") == ["a", "b"]
+
+    assert maintenance.purge(filled) == maintenance.purge(filled) == []
+    copy = Store(filled.spark, str(shutil.copytree(filled.root, tmp_path / "a copy+")))
+    for read in (copy.read, copy.read_all_files):
+        assert values(read("book_comments"), "book_id") == ["b"]
+        assert values(read("staged_reviews"), "upload_id") == ["v"] and read("uploads").isEmpty()
+
+
+def test_a_purge_only_reports_the_files_of_other_runs(filled, tmp_path):
+    other = Store(filled.spark, str(shutil.copytree(filled.root, tmp_path / "other run+")))
+    maintenance.delete_uploads(other, other.read("uploads").select("upload_id"))
+    left = maintenance.purge(other)
+    assert left and all(Path(file.removeprefix("file:")).exists() for file in left)
+    assert values(other.read("book_comments"), "book_id") == ["b"]
+
+
+def test_many_appends_are_merged_without_a_new_edition(store, table, monkeypatch):
+    monkeypatch.setattr("reviewloom.sources.store.APPENDS_BEFORE_MERGE", 4)
+    for number in [*range(10), 1]:
+        store.append("books", table("books", book(number, "a")), batch=f"load-{number}")
+    assert values(store.read("books"), "entry_id") == [*range(10)]
+    assert (len(store.live_paths("books")), store.edition("books")) == (2 + 2, 0)

@@ -2,6 +2,8 @@
 
 import os
 import random
+from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from reviewloom.streaming import clouds, reviews, runner, tasks
 from tests.builders import (
     HEADER,
     NOW,
+    Stopped,
     arrow_table,
     book,
     comment,
@@ -210,3 +213,46 @@ def test_the_inbox_passes_over_bad_files_and_resumes_after_a_stop(
     assert values(store.read("book_comments"), "comment_id", "book_id") == [("a", "1"), ("b", "19")]
     archived = {path.name.split("_")[2] for path in archive.rglob("upload_*")}
     assert archived >= {"1", "2"} and not any(inbox.glob("upload_*_[12]_*"))
+
+
+def test_waiting_files_take_ids_by_upload_time_not_by_arrival(store, table, dictionary, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    spool(table("upload_files", upload_file(1, HEADER + "1,乙,new,好\n")), inbox)
+    spool(table("upload_files", upload_file(2, HEADER + "1,甲,old,好\n", at=hours(-1))), inbox)
+    reviews.inbox_job(store, inbox, dictionary, lambda: NOW).drain()
+    stored = values(store.read("book_comments"), "comment_id", "book_id")
+    assert stored == [("new", "19"), ("old", "1")]
+
+
+def test_a_followed_cloud_is_exact_after_torn_writes_merges_and_deletes(store, table, monkeypatch):
+    def append(*rows: dict) -> None:
+        store.append("book_comments", table("book_comments", *rows))
+
+    def followed() -> list[tuple]:
+        job = partial(clouds.global_cloud_job, store, clock=lambda: NOW)
+        runner.follow(store, "book_comments", job)
+        published = snapshots.fresh(store.read("cloud_snapshots"), NOW)
+        return values(snapshots.stored_entries(published), "name", "total_count", "book_count")
+
+    monkeypatch.setattr("reviewloom.sources.store.APPENDS_BEFORE_MERGE", 2)
+    append(comment(1, "a", ["x", "only a"]), comment(2, "b", ["x"]))
+    with patch("reviewloom.sources.folders.rename", side_effect=Stopped), pytest.raises(Stopped):
+        append(comment(3, "b", ["y"]))
+    append(comment(3, "b", ["y"]))
+    append(comment(4, "c", ["y"]))
+    assert followed() == [("only a", 1, 1), ("x", 2, 2), ("y", 2, 2)]
+
+    store.delete("book_comments", table("books", book(1, "a")).select("book_id"))
+    append(comment(5, "c", ["y"]))
+    assert followed() == [("x", 1, 1), ("y", 3, 2)]
+
+
+def test_the_global_cloud_keeps_a_row_per_book_and_label_in_rocksdb(store, table):
+    rows = [comment(n, "b", ["x"]) for n in range(99)]
+    store.append("book_comments", table("book_comments", *rows))
+    job = clouds.global_cloud_job(store, store.stream("book_comments"), lambda: NOW)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert [state.numRowsTotal for state in states] == [1, 1]
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)

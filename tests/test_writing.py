@@ -67,7 +67,6 @@ def test_inserted_text_is_never_substituted_again(table, templates):
         ("c", "||"),
         ("d", None),
     ]
-    assert tasks.render_prompts(log, templates, any_variant=True).where("prompt IS NULL").isEmpty()
 
 
 def test_the_built_in_templates_serve_the_same_tasks_as_a_sites_own(spark, data_dir):
@@ -127,7 +126,7 @@ def test_tasks_are_answered_in_waves_and_a_bad_answer_fails_alone(store, table,
     rows = [log_entry(n, f"t{n}", "processing", tags=["雨" if n else "空"]) for n in range(7)]
     store.append(writing.LOG, table(writing.LOG, *rows, rows[1], log_entry(9, "done", "completed")))
     writing.answer_open_tasks(store, templates, make_client, NOW, tasks_per_write=3)
-    assert len(store.live_folders(writing.LOG)) == 1 + 3
+    assert len(store.live_paths(writing.LOG)) == 1 + 3
 
     states = writing.resume(store, templates, make_client, NOW)
     assert values(states, "status", "resumed") == [("completed", False)] * 7 + [("failed", False)]
@@ -141,6 +140,18 @@ def test_a_misconfigured_client_stops_the_job_and_leaves_the_tasks_open(store, t
     assert values(store.read(writing.LOG), "status") == ["processing"]
 
 
+def test_a_refused_key_stops_the_job_and_the_tasks_are_answered_later(store, table, templates):
+    def refuse(task_id, system_message, prompt):
+        raise HTTPError("https://model.example", 401, "made up for the test", {}, None)
+
+    rows = [log_entry(n, f"t{n}", "processing") for n in range(9)]
+    store.append(writing.LOG, table(writing.LOG, *rows))
+    with pytest.raises(PythonException, match="401"):
+        writing.resume(store, templates, lambda: refuse, NOW)
+    states = writing.resume(store, templates, model_clients.EchoClient, NOW, calls_each=3)
+    assert values(states, "status", "resumed") == [("completed", True)] * 9
+
+
 def test_regenerating_and_deleting_can_be_repeated(store, table):
     source, tagless = log_entry(1, "t", "completed"), log_entry(2, "bare", "failed", tags=None)
     store.append(writing.LOG, table(writing.LOG, source, source, tagless))
