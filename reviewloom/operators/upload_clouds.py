@@ -11,8 +11,8 @@ that give the same clouds, after the threshold algorithm of Cao and Wang (2004):
    the candidates.
 2. The candidates' remaining, rare occurrences in wide books are looked up by book and name.
 
-Only an upload's few widest books count as wide, and the rest are joined in full. That bounds the
-lookups per candidate, even for an upload that lists much of the catalogue.
+Every further wide book saves joining its labels but costs a lookup per candidate. Each upload
+treats as many of its widest books that way as makes the sum least; any number gives the same cloud.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +27,6 @@ from reviewloom.session import materialize
 
 CLOUD_SIZE = 100
 WIDE_BOOK_LABELS = 500
-WIDE_BOOKS_PER_UPLOAD = 8
 
 # Weights, in tenths, of a label's occurrences, its positive share and its share of the books.
 COUNT_WEIGHT, POSITIVE_WEIGHT, BOOK_WEIGHT = 4, 3, 3
@@ -77,16 +76,21 @@ def _candidate_tiers(uploads: DataFrame, counts: DataFrame, size: int, wide: int
         )
     )
     upload = Window.partitionBy("upload_id")
-    place = F.row_number().over(upload.orderBy(F.desc("labels"), "book_id"))
+    widest_first = upload.orderBy(F.desc("labels"), "book_id")
+    place, is_wide = F.row_number().over(widest_first), F.col("labels") > wide
+    narrower_labels = F.sum("labels").over(upload) - F.sum("labels").over(widest_first)
+    cost = F.when(is_wide, (place + 1.0) * (narrower_labels + place * float(size)))
+    best_place = F.min_by("place", "cost").over(upload)
     floor = F.ceil(F.try_divide(F.max("cutoff").over(upload) - 1, F.count_if("wide").over(upload)))
     lowest_tier = F.least(_tier(floor), "last_tier")
     return (
         skew_join(listed_books(uploads), books, "book_id")
-        .withColumn("wide", (F.col("labels") > wide) & (place <= WIDE_BOOKS_PER_UPLOAD))
+        .withColumns({"place": place, "cost": cost})
+        .withColumn("wide", is_wide & (F.col("place") <= best_place))
         .withColumn("first_tier", F.when(F.col("wide"), lowest_tier).otherwise(0))
         .withColumn("skips_labels", F.max("first_tier").over(upload) > 0)
         .withColumn("tier", F.explode(F.sequence("first_tier", "last_tier")))
-        .drop("labels", "wide", "cutoff", "last_tier")
+        .drop("labels", "place", "cost", "wide", "cutoff", "last_tier")
     )
 
 
