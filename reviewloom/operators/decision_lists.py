@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import broadcast_if_small
+from reviewloom.operators.joins import size_hint
+from reviewloom.session import materialize
 
 FOLDS = 5
 NO_FOLD = -1
 SMOOTHING = 0.1
 
+_TEMPLATE_BITS = 4  # the low bits of a feature, which hold the number of its template
+
 
 def fold_of(text: Column | str) -> Column:
     """The cross-validation fold of a text. Copies share a fold, so none is tested on itself."""
@@ -24,8 +27,8 @@ def fold_of(text: Column | str) -> Column:
 
 def features(*templates: Sequence[Column | str]) -> Column:
     """A struct of one hashed feature per template, each a combination of columns."""
-    hashes = (F.xxhash64(F.lit(n), *columns).alias(f"f{n}") for n, columns in enumerate(templates))
-    return F.struct(*hashes).alias("features")
+    hashes = (F.shiftleft(F.xxhash64(*columns), _TEMPLATE_BITS) for columns in templates)
+    return F.struct(*((bits + n).alias(f"f{n}") for n, bits in enumerate(hashes))).alias("features")
 
 
 def fit(examples: DataFrame) -> DataFrame:
@@ -54,15 +57,19 @@ def predict(examples: DataFrame, rules: DataFrame) -> DataFrame:
 
     Rules with a `fold` apply to that fold only. Each template is looked up by a join of its own,
     so the examples are neither multiplied nor grouped, and stay in place if the rules are small.
+    If they are not, each template is measured apart: one with few, hot values is still broadcast.
     """
 
     def key(feature: Column) -> Column:
         return F.xxhash64(feature, "fold") if "fold" in rules.columns else feature
 
-    keyed = rules.select(key(F.col("feature")).alias("key"), "confidence", "label")
-    votes = broadcast_if_small(keyed).select("key", F.struct("confidence", "label"))
+    keyed = materialize(rules.withColumn("key", key(F.col("feature"))))
+    all_fit = size_hint(keyed) is F.broadcast
     voted, templates = examples, examples.schema["features"].dataType.names
-    for template in templates:
+    for number, template in enumerate(templates):
+        own = keyed.where(F.pmod("feature", 1 << _TEMPLATE_BITS) == number)
+        side = F.broadcast(keyed) if all_fit else size_hint(own)(own)
+        votes = side.select("key", F.struct("confidence", "label"))
         asking = voted.withColumn("key", key(F.col("features")[template]))
         voted = asking.join(votes.toDF("key", template), "key", "left")
     predicted = F.greatest(*templates)["label"].alias("predicted")
