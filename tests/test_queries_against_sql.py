@@ -1,6 +1,7 @@
 """Every query that has an SQL statement beside it returns what that statement returns."""
 
 import importlib
+import os
 
 import pytest
 
@@ -16,8 +17,10 @@ def _cases():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", pytest.param("odd", marks=pytest.mark.odd)])
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
+def test_query_matches_its_sql(spark, folder, query, sql):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     expected = open_tables(data_dir).sql(sql).to_arrow_table()
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0 or folder == "odd"
     assert_same_table(query(spark, data_dir).toArrow(), expected)
