@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SPLIT_BYTES = 128 << 20
 _RUN_FOLDER = f"reviewloom-{uuid.uuid4().hex}"
 
 
@@ -104,9 +105,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores, unless they already come from enough files to occupy them."""
+    """Deal rows out to all cores, unless they come from enough files or bytes to occupy them."""
     spark = rows.sparkSession
     file_count = len(rows._jdf.inputFiles())  # the public method would fetch every name
-    if file_count >= spark.sparkContext.defaultParallelism:
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if max(file_count, estimated_bytes // _SPLIT_BYTES) >= spark.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(task_count(spark))
