@@ -34,7 +34,7 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 class PermutationIndex:
     """Two vectors are candidates if they share `min_shared` of their `nearest` pivots.
 
-    The pivots are a sample of at most `max_pivots` vectors, the only rows that reach the driver.
+    The pivots are a sample of at most `max_pivots` vectors, the only rows that are collected.
     Every vector is indexed. `block_size` bounds a task's work and does not change the candidates.
     """
 

@@ -35,7 +35,7 @@ _ROWS_AT_ONCE = 256
 class Training(NamedTuple):
     """At most `max_rows` labelled documents are sampled, and `max_terms` kept for each model.
 
-    These two bound what reaches the driver. Terms are counted and chosen by Spark.
+    These two bound what is collected for fitting. Terms are counted and chosen by Spark.
     """
 
     max_rows: int = 20_000
