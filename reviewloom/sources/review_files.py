@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import at, or_empty
+from reviewloom.operators.joins import size_hint
 from reviewloom.schemas import HEADER_NAMES, REQUIRED_FIELDS, REVIEW_FIELDS
 from reviewloom.session import materialize, task_count, temporary_settings
 from reviewloom.sources import folders
@@ -44,7 +45,7 @@ class ReviewFiles:
         spark = listing.sparkSession
         paths = listing.select("path").toArrow()["path"].to_pylist()
         # Pinned, because Spark may split the files differently each time that it scans them.
-        self._lines = materialize(_read_lines(spark, paths))
+        self._lines = materialize(_with_record_ends(_read_lines(spark, paths)))
         with temporary_settings(spark, _ANY_CHARSET):
             self._splits = materialize(_describe_splits(listing, self._lines))
 
@@ -56,21 +57,24 @@ class ReviewFiles:
     def records(self, accepted: Column) -> DataFrame:
         """The records of the files whose manifest row is `accepted`, as the 11 review columns.
 
-        `seq` numbers a file's records from 1. Empty and absent fields are null.
+        `seq` numbers a file's records from 1. Empty and absent fields are null. Only the records
+        that span several lines are shuffled to be put together.
         """
         layout = ["file_id", "upload_id", "encoding", "places"]
         places = F.transform(F.lit([*HEADER_NAMES]), lambda name: F.array_position("header", name))
         splits = self._splits.where(accepted).withColumn("places", places.cast("array<int>"))
-        start = F.col("starts_open")
-        part = F.struct("split", "number", F.col("line").cast("string").alias("line"))
-        records = (
-            _with_record_ends(self._lines)
-            .join(splits.select(*_SPLIT, *layout, "starts_open", "rows_before"), _SPLIT)
+        splits = splits.select(*_SPLIT, *layout, "starts_open", "rows_before")
+        start, line = F.col("starts_open"), F.col("line").cast("string")
+        lines = (
+            self._lines.join(size_hint(splits)(splits), _SPLIT)
             .withColumn("seq", F.col("rows_before") + F.col("ends_before")[start])
-            .where((F.col("seq") > 0) & (~_is_blank() | (F.col("open")[start] == 1)))
-            .groupBy(*layout, "seq")
-            .agg(F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("record"))
+            .where(F.col("seq") > 0)
         )
+        is_part = F.col("was_open")[start] + F.col("open")[start] > 0
+        parts = F.sort_array(F.collect_list(F.struct("split", "number", line.alias("line"))))
+        joined = lines.where(is_part).groupBy(*layout, "seq").agg(F.array_join(parts["line"], "\n"))
+        whole = lines.where(~is_part & ~_is_blank()).select(*layout, "seq", line.alias("record"))
+        records = whole.union(joined)
         with temporary_settings(records.sparkSession, _ANY_CHARSET):
             parsed = records.withColumn("fields", _fields(F.col("record").cast("binary")))
         columns = [
@@ -158,17 +162,28 @@ def _open_after(effect: Column, steps: WindowSpec, start: int) -> Column:
 
 
 def _with_record_ends(lines: DataFrame) -> DataFrame:
-    """Add, for either state at the split's start: `open`, `ends` (a record) and `ends_before`."""
+    """Add `was_open`, `open`, `ends` (a record) and `ends_before`.
+
+    Each is a pair: the value if the split starts outside a quoted field, and if it starts inside.
+    """
     text = F.col("line").cast("string")
     effect = [~start.rlike(_WHOLE_FIELDS) for start in (text, F.concat(F.lit('"'), text))]
+    unchanged = F.lit([0, 1])
+    effect = F.when(text.contains('"'), F.array(*effect).cast("array<int>")).otherwise(unchanged)
     in_split = Window.partitionBy(*_SPLIT).orderBy("number")
-    opens = [_open_after(F.col("effect"), in_split, start) for start in (0, 1)]
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = [_open_after(F.col("effect"), so_far, start) for start in (0, 1)]
     ends = [((F.col("open")[start] == 0) & ~F.col("blank")).cast("int") for start in (0, 1)]
     return (
-        lines.withColumns({"effect": F.array(*effect).cast("array<int>"), "blank": _is_blank()})
+        lines.withColumns({"effect": effect, "blank": _is_blank()})
         .withColumn("open", F.array(*opens))
-        .withColumn("ends", F.array(*ends))
-        .withColumn("ends_before", F.array(*(F.sum(end).over(in_split) - end for end in ends)))
+        .select(
+            *lines.columns,
+            F.coalesce(F.lag("open").over(in_split), unchanged).alias("was_open"),
+            "open",
+            F.array(*ends).alias("ends"),
+            F.array(*(F.sum(end).over(so_far) - end for end in ends)).alias("ends_before"),
+        )
     )
 
 
@@ -179,10 +194,9 @@ def _describe_splits(listing: DataFrame, lines: DataFrame) -> DataFrame:
         F.every(F.is_valid_utf8(F.col("line").cast("string"))).alias("fits_utf8"),
         F.every(F.encode(F.decode("line", GB18030), GB18030) == F.col("line")).alias("fits_gb"),
         F.min_by("line", F.when(~_is_blank(), F.col("number"))).alias("first_line"),
+        F.array(*(F.sum(F.col("ends")[start]) for start in (0, 1))).alias("ends"),
+        F.max_by("open", "number").alias("effect"),
     )
-    ends = F.array(*(F.sum(F.col("ends")[start]) for start in (0, 1))).alias("ends")
-    effect = F.max_by("open", "number").alias("effect")
-    quoting = _with_record_ends(lines).groupBy(*_SPLIT).agg(ends, effect)
 
     file = Window.partitionBy("path")
     in_file = file.orderBy("split")
@@ -196,7 +210,7 @@ def _describe_splits(listing: DataFrame, lines: DataFrame) -> DataFrame:
     data_rows = F.when(F.isnotnull("encoding"), F.sum(rows).over(file) - 1)
     was_read = unseen_bytes.between(-1, _BYTE_ORDER_MARK_BYTES)
     return (
-        listing.join(contents.join(quoting, _SPLIT), "path", "left")
+        listing.join(contents, "path", "left")
         .withColumns(
             {
                 "is_first": F.row_number().over(in_file) == 1,
