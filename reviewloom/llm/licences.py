@@ -36,6 +36,15 @@ SPELLINGS = (
     ("https", "http"),
 )
 
+# The words before and after each place where a licence's body may name its holder.
+HOLDER_PLACES = (
+    ("neither the name of", "nor the names of"),
+    ("software is provided by", "as is and any"),
+    ("provided as is and", "disclaims all warranties"),
+    ("event shall", "be liable for any"),
+)
+_HOLDER = r"(?:[^\n]|\n(?!\n)){1,80}?"  # a name's worth of letters, within one paragraph
+
 # A line that names a copyright holder, up to any reservation of rights. A line of a licence that
 # merely starts with the word has no sign, year or placeholder after it.
 _COPYRIGHT_LINE = (
@@ -48,7 +57,7 @@ _NEITHER_WORD_NOR_MARK = rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_MARK}]+"
 
 
 def canonical_digest(text: Column | str) -> Column:
-    """A hash that ignores case, white space, punctuation, copyright lines and spelling variants."""
+    """A hash that ignores case, spacing, punctuation, spelling, copyright lines and the holder."""
     return _digest(_canonical(text))
 
 
@@ -102,7 +111,17 @@ def _canonical(text: Column | str) -> Column:
     bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
     respelled = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), SPELLINGS, bare)
     marked = F.regexp_replace(respelled, _SENTENCE_END, _SENTENCE_MARK)
-    return F.regexp_replace(marked, _NEITHER_WORD_NOR_MARK, "")
+    letters = F.regexp_replace(marked, _NEITHER_WORD_NOR_MARK, "")
+    return reduce(_without_holder, HOLDER_PLACES, letters)
+
+
+def _without_holder(letters: Column, place: tuple[str, str]) -> Column:
+    """Drop the name between two phrases, wherever the lines of these are wrapped."""
+    before, after = (
+        reduce(lambda text, pair: text.replace(*pair), SPELLINGS, words).split() for words in place
+    )
+    pattern = r"\n?".join(before) + _HOLDER + r"\n?".join(after)
+    return F.regexp_replace(letters, pattern, "".join(before + after))
 
 
 def _digest(canonical: Column) -> Column:

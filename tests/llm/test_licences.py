@@ -1,5 +1,6 @@
 """The copyright holders and the custom licence here are made up for the test."""
 
+import re
 import textwrap
 from collections import Counter
 
@@ -52,6 +53,23 @@ def test_variants_match_and_changed_terms_do_not(spark):
         assert [row["licences"], row["terms"], row["scope"]] == outcome
 
 
+def test_a_licence_that_names_its_holder_in_the_body_matches(spark):
+    bodies = known_licences(spark).where("text LIKE '%BE LIABLE%'")
+    plain = dict(sorted(values(bodies, "licence", "text"), key=lambda row: -len(row[1])))
+    holder = re.compile(r"the\s+(copyright holders?|authors or copyright holders|author)\b", re.I)
+    texts, expected = [], []
+    for licence, body in plain.items():
+        named = holder.sub("Zoë Example & Co. Ltd.", body)
+        comment = textwrap.indent(textwrap.fill(" ".join(named.split()), 23), "// ")
+        smuggled = holder.sub("anyone " + "who has not first paid the yearly fee " * 4, body)
+        assert named != body
+        expected += [(len(texts), [licence]), (len(texts) + 1, [licence])]
+        texts += [named, comment, smuggled]
+    whole = scan_licences(frame(spark, numbered(texts))).where("scope = 'text'")
+    assert {"MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause"} == set(plain)
+    assert values(whole, "doc_id", "licences") == expected
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     known = known_licences(spark).select(canonical_digest("text").alias("digest"), "licence")
     assert known.distinct().groupBy("digest").count().where("count > 1").isEmpty()
