@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewloom.llm import queries
@@ -39,6 +40,27 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert ids([row for row in packed if row["piece"] == 0]) == ids(mixed)
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, data_dir, tmp_path, monkeypatch):
+    started = []
+
+    def shifted(name: str, by: int):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            is_stopped = started == ["first", "second"]
+            shift = F.raise_error(F.lit("stopped midway")).cast("long") if is_stopped else by
+            return docs.withColumn("doc_id", F.col("doc_id") + shift)
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [shifted("first", 1), shifted("second", 10)])
+    with pytest.raises(Exception, match="stopped midway"):
+        corpus_pipeline.resume(spark, data_dir, str(tmp_path))
+    expected = Counter(row["doc_id"] + 11 for row in load(data_dir, "documents"))
+    for _ in range(2):
+        assert ids(dicts(corpus_pipeline.resume(spark, data_dir, str(tmp_path)))) == expected
+    assert started == ["first", "second", "second"]
+
+
 @pytest.fixture(scope="module")
 def empty_tables(data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
