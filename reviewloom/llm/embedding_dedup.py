@@ -1,12 +1,14 @@
 """Near-duplicate embeddings: retrieved through a pivot-permutation index, verified by cosine."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.llm import sign_sketch
 from reviewloom.llm.components import with_component_minimum
 from reviewloom.llm.permutation_index import PermutationIndex, unit_rows
 from reviewloom.operators.joins import skew_join
@@ -18,6 +20,18 @@ THRESHOLD = 0.93
 _TALLY = "node binary, links long, other binary"
 
 
+class _Tile(NamedTuple):
+    """The members of two blocks of an inverted list, and which pairs the index retrieves there.
+
+    `is_candidate` has a row for each place in `left` and a column for each place in `right`.
+    """
+
+    members: pa.StructArray
+    left: np.ndarray
+    right: np.ndarray
+    is_candidate: np.ndarray
+
+
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
@@ -35,6 +49,8 @@ def embedding_groups(
     that has an id.
 
     Pairs are counted where they are compared and never listed, and equal vectors are compared once.
+    The inverted lists hold short sketches, and a vector is sent only to those lists in which a
+    candidate's sketch is near its own. That loses at most one link in a million.
     """
     rows = embeddings.select(
         "vec_id",
@@ -88,38 +104,65 @@ def _within_cores(described: DataFrame) -> DataFrame:
     return joined.select("node", F.expr("vectors - copies").alias("links"), "other")
 
 
+def promising_seats(described: DataFrame, index: PermutationIndex, threshold: float) -> DataFrame:
+    """The seats `(tile, node, block)` at which a node has a candidate with a near sketch."""
+    most_bits = sign_sketch.most_differing_bits(threshold)
+
+    @F.arrow_udf("array<int>")
+    def promising(keys: pa.Array, members: pa.Array) -> pa.Array:
+        tiles = _open_tiles(keys, members, index.min_shared)
+        return pa.array([_screen_tile(tile, most_bits) for tile in tiles], pa.list_(pa.int32()))
+
+    tiles = _gather_tiles(index.seats(described), "sketch")
+    screened = tiles.withColumn("places", promising("tile", "members"))
+    kept = F.transform("places", lambda place: F.col("members")[place])
+    return screened.select("tile", F.inline(kept)).select("tile", "node", "block")
+
+
 def _compare_tiles(described: DataFrame, index: PermutationIndex, threshold: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tiles = zip(*(batch[name].to_pylist() for name in ("path", "low", "high")))
-            found = (
-                _compare_tile(members.values, *tile, index.min_shared, threshold)
-                for members, tile in zip(batch["members"], tiles)
-            )
+            tiles = _open_tiles(batch["tile"], batch["members"], index.min_shared)
+            found = (_compare_tile(tile, threshold) for tile in tiles)
             if tallies := [tally for tally in found if tally is not None]:
                 yield pa.concat_batches(tallies)
 
-    member = F.struct(
-        "node", "block", "copies", "pivots", "vector", F.coalesce("core", F.lit(-1)).alias("core")
-    )
-    seated = skew_join(index.seats(described), described, "node")
-    tiles = seated.groupBy("tile").agg(F.collect_list(member).alias("members"))
-    return tiles.select("tile.path", "tile.low", "tile.high", "members").mapInArrow(compare, _TALLY)
-
-
-def _compare_tile(
-    members: pa.StructArray, path: list[int], low: int, high: int, min_shared: int, threshold: float
-) -> pa.RecordBatch | None:
-    """The tallies of the links between two blocks of an inverted list, if there are any."""
-    blocks, copies, cores = (members.field(name).to_numpy() for name in ("block", "copies", "core"))
-    pivots = members.field("pivots").flatten().to_numpy().reshape(len(members), -1)
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    is_candidate = _share_pivots(pivots, left, right, path, min_shared)
-    is_candidate &= (cores[left, None] != cores[right]) | (cores[right] < 0)
-    if low == high:
-        is_candidate &= left[:, None] < right
-    if not is_candidate.any():
-        return None
+    seated = skew_join(promising_seats(described, index, threshold), described, "node")
+    return _gather_tiles(seated, "copies", "vector").mapInArrow(compare, _TALLY)
+
+
+def _gather_tiles(seats: DataFrame, *carried: str) -> DataFrame:
+    """A row per `tile` with its `members`, of which there are two blocks at most."""
+    core = F.coalesce("core", F.lit(-1)).alias("core")
+    member = F.struct("node", "block", "pivots", core, *carried)
+    return seats.groupBy("tile").agg(F.collect_list(member).alias("members"))
+
+
+def _open_tiles(keys: pa.StructArray, gathered: pa.ListArray, min_shared: int) -> Iterator[_Tile]:
+    for key, listed in zip(keys.to_pylist(), gathered):
+        members = listed.values
+        blocks, cores = (members.field(name).to_numpy() for name in ("block", "core"))
+        pivots = members.field("pivots").flatten().to_numpy().reshape(len(members), -1)
+        left, right = np.flatnonzero(blocks == key["low"]), np.flatnonzero(blocks == key["high"])
+        is_candidate = _share_pivots(pivots, left, right, key["path"], min_shared)
+        is_candidate &= (cores[left, None] != cores[right]) | (cores[right] < 0)
+        if key["low"] == key["high"]:
+            is_candidate &= left[:, None] < right
+        yield _Tile(members, left, right, is_candidate)
+
+
+def _screen_tile(tile: _Tile, most_bits: int) -> np.ndarray:
+    """The places of the members whose sketch is near that of one of their candidates."""
+    rows, columns = np.nonzero(tile.is_candidate)
+    ends, others = tile.left[rows], tile.right[columns]
+    is_near = sign_sketch.differing_bits(tile.members.field("sketch"), ends, others) <= most_bits
+    return np.union1d(ends[is_near], others[is_near]).astype(np.int32)
+
+
+def _compare_tile(tile: _Tile, threshold: float) -> pa.RecordBatch | None:
+    """The tallies of the candidates that reach the threshold, if there are any."""
+    members, left, right, is_candidate = tile
+    copies = members.field("copies").to_numpy()
     units = unit_rows(members.field("vector"))
     rows, columns = np.nonzero(is_candidate & (units[left] @ units[right].T >= threshold))
     if len(rows) == 0:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.llm import sign_sketch
 from reviewloom.llm.corpus import uniform
 from reviewloom.operators.joins import skew_join
 from reviewloom.session import materialize
@@ -21,6 +22,7 @@ _PIVOTS_PER_ROOT_OF_ROWS = 4
 _MIN_PIVOTS = 64
 _ROWS_AT_ONCE = 256
 _ROUNDING = 1e-9
+_POSTED = ("node", "core", "pivots", "sketch")
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -49,31 +51,29 @@ class PermutationIndex:
             raise ValueError("It must hold that 0 < min_shared <= nearest <= max_pivots")
 
     def describe(self, vectors: DataFrame, threshold: float) -> DataFrame:
-        """Add to each `(node, vector)` its `pivots`, nearest first, and its `core` if it has one.
+        """Add to each `(node, vector)` its `pivots`, nearest first, its `sketch` and any `core`.
 
         A pivot's core is the vectors within half the threshold's angle of it. They all reach the
         threshold with each other, so a crowd of near copies needs no comparing within itself.
         """
         shared = vectors.sparkSession.sparkContext.broadcast(self._fit(vectors, threshold))
-        core_cosine, nearest = math.sqrt((1 + threshold) / 2) + _ROUNDING, self.nearest
+        core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
 
-        @F.arrow_udf("struct<pivots:array<int>, core:int>")
+        @F.arrow_udf("struct<pivots:array<int>, core:int, sketch:binary>")
         def description(batch: pa.Array) -> pa.Array:
-            return _describe(batch, shared.value, nearest, core_cosine)
+            return _describe(batch, shared.value, self.nearest, core_cosine, self.seed)
 
         return vectors.withColumn("near", description("vector")).select(*vectors.columns, "near.*")
 
     def seats(self, described: DataFrame) -> DataFrame:
-        """`(node, block, tile)`: where each node meets all the candidates of its `space`.
+        """Each description, less its vector, in every `tile` and `block` where it meets candidates.
 
         A node is posted to the inverted lists of its pivots. A long list is divided by a further
         pivot, up to `min_shared` of them, which parts no candidates. What is still long is cut into
         blocks. A tile is a pair of blocks of one list, `(space, path, low, high)`, where `path` is
         the list's pivots in ascending order.
         """
-        postings = described.select(
-            "node", "space", "core", "pivots", F.array().cast("array<int>").alias("path")
-        )
+        postings = described.select(*_POSTED, "space", F.array().cast("array<int>").alias("path"))
         settled = []
         for depth in range(1, self.min_shared + 1):
             sized = materialize(self._with_list_sizes(self._post(postings, depth)))
@@ -111,7 +111,7 @@ class PermutationIndex:
         last = F.coalesce(F.array_max("path"), F.lit(-1))
         steps = postings.withColumn("step", F.explode(F.filter(usable, lambda pivot: pivot > last)))
         path = F.array_append("path", F.col("step")).alias("path")
-        return steps.select("node", "space", "core", "pivots", path)
+        return steps.select(*_POSTED, "space", path)
 
     def _with_list_sizes(self, postings: DataFrame) -> DataFrame:
         """Add a list's `crowd` (its largest core, if over a block) and the number of `others`."""
@@ -138,24 +138,29 @@ class PermutationIndex:
         met = F.sequence(F.lit(0), F.when(in_crowd, plain).otherwise(plain + crowded) - 1)
         ends = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
         seated = postings.withColumn("block", block).withColumn("met", F.explode(met))
-        return seated.select("node", "block", F.struct("space", "path", *ends).alias("tile"))
+        return seated.select(*_POSTED, "block", F.struct("space", "path", *ends).alias("tile"))
 
 
-def _describe(vectors: pa.Array, pivots: np.ndarray, nearest: int, core_cosine: float) -> pa.Array:
+def _describe(
+    vectors: pa.Array, pivots: np.ndarray, nearest: int, core_cosine: float, seed: int
+) -> pa.Array:
     order = np.empty((len(vectors), nearest), np.int32)
     in_core = np.empty(len(vectors), bool)
+    signs = np.empty((len(vectors), sign_sketch.BYTES), np.uint8)
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         # Vectors of an unusual length get the same pivots, cut short or repeated to fit.
         fitted = pivots[:, np.arange(length) % pivots.shape[1]].astype(np.float64)
         fitted /= np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), _ROUNDING)
-        alike = np.flatnonzero(lengths == length)
+        alike, planes = np.flatnonzero(lengths == length), sign_sketch.random_planes(length, seed)
         for rows in np.array_split(alike, math.ceil(len(alike) / _ROWS_AT_ONCE)):
-            cosines = unit_rows(vectors.take(rows)) @ fitted.T
+            units = unit_rows(vectors.take(rows))
+            cosines, signs[rows] = units @ fitted.T, sign_sketch.sketch_rows(units, planes)
             best = np.argpartition(cosines, -nearest, axis=1)[:, -nearest:]
             ranks = np.argsort(-np.take_along_axis(cosines, best, axis=1), axis=1)
             order[rows] = np.take_along_axis(best, ranks, axis=1)
             in_core[rows] = cosines.max(axis=1) >= core_cosine
     lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * nearest, order.ravel())
     cores = pa.array(order[:, 0].copy(), mask=~in_core)
-    return pa.StructArray.from_arrays([lists, cores], ["pivots", "core"])
+    sketches = pa.array([row.tobytes() for row in signs], pa.binary())
+    return pa.StructArray.from_arrays([lists, cores, sketches], ["pivots", "core", "sketch"])

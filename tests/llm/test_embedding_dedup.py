@@ -5,8 +5,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from reviewloom.llm.embedding_dedup import embedding_groups
+from reviewloom.llm import sign_sketch
+from reviewloom.llm.embedding_dedup import THRESHOLD, embedding_groups, promising_seats
 from reviewloom.llm.permutation_index import PermutationIndex
+from reviewloom.session import materialize
 from tests.builders import values
 from tests.llm.samples import least_reachable
 
@@ -64,6 +66,29 @@ def test_crowds_copies_and_chains_are_counted_exactly_in_small_blocks(spark):
     assert values(result, *RESULT) == brute_force(vectors, labels)
 
 
+def test_a_vector_is_sent_only_to_where_its_near_copy_is(spark):
+    draw = np.random.default_rng(3)
+    loners = units(draw.standard_normal((1000, 64)))
+    vectors = np.vstack([loners, turned(draw, loners[:100], 0.95)]).astype(np.float32)
+    rows = table(spark, vectors, [0] * 1100).toDF("node", "vector", "space")
+    index = PermutationIndex()
+    described = materialize(index.describe(rows, THRESHOLD))
+    sent = values(promising_seats(described, index, THRESHOLD), "node")
+    assert sent == [*range(100), *range(1000, 1100)]
+
+
+def test_sketches_keep_pairs_at_the_threshold_and_part_unrelated_ones():
+    draw, pairs = np.random.default_rng(4), np.arange(20_000)
+    originals = units(draw.standard_normal((len(pairs), 48)))
+    vectors = np.vstack([originals, *(turned(draw, originals, at) for at in (THRESHOLD, 0.4))])
+    signs = sign_sketch.sketch_rows(vectors, sign_sketch.random_planes(48, seed=0))
+    sketches = pa.array([row.tobytes() for row in signs])
+    near = sign_sketch.differing_bits(sketches, pairs, pairs + len(pairs))
+    far = sign_sketch.differing_bits(sketches, pairs, pairs + 2 * len(pairs))
+    assert near.max() <= sign_sketch.most_differing_bits(THRESHOLD) < np.quantile(far, 0.001)
+    assert [*map(sign_sketch.most_differing_bits, (1, -1))] == [0, sign_sketch.BITS]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
