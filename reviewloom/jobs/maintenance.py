@@ -10,7 +10,7 @@ from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.enrichment import enrich
 from reviewloom.operators.joins import broadcast_if_small, lookup, with_presence
 from reviewloom.schemas import BOOK_CLOUD, TABLES, UNCLASSED, UPLOAD_CLOUD
-from reviewloom.session import spread
+from reviewloom.session import side_by_side, spread
 from reviewloom.sources.folders import child_names
 from reviewloom.sources.store import Store
 
@@ -27,10 +27,13 @@ def delete_uploads(store: Store, upload_ids: DataFrame) -> DataFrame:
     found = records.join(upload_ids, "upload_id", "left_semi")
     scopes = snapshots.scopes_of(doomed, BOOK_CLOUD).union(snapshots.scopes_of(found, UPLOAD_CLOUD))
 
-    store.delete("book_comments", doomed)
-    store.delete("books", doomed)
-    store.delete("cloud_snapshots", scopes)
-    store.delete("staged_reviews", upload_ids)
+    dependents = {
+        "book_comments": doomed,
+        "books": doomed,
+        "cloud_snapshots": scopes,
+        "staged_reviews": upload_ids,
+    }
+    side_by_side(store.spark, store.delete, dependents)
     store.delete("uploads", upload_ids)
     return uploads.deletion_report(records, books, comments, upload_ids)
 

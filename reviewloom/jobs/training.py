@@ -7,7 +7,7 @@ from reviewloom.operators import decision_lists, parsing, sentiment_model
 from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.labelling import relabel
 from reviewloom.operators.parsing import Parser
-from reviewloom.session import materialize, spread
+from reviewloom.session import materialize, side_by_side, spread
 from reviewloom.sources.store import Store
 
 
@@ -63,8 +63,8 @@ def train_parser(store: Store, parses: DataFrame) -> Parser:
         parsing.tagger_examples(classed),
         parsing.arc_examples(classed),
     )
-    for table, rows in examples._asdict().items():
-        store.replace(table, decision_lists.fit(rows))
+    rules = Parser(*map(decision_lists.fit, examples))
+    side_by_side(store.spark, store.replace, rules._asdict())
     return load_parser(store)
 
 

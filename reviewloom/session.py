@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.sources.folders import hadoop_path
@@ -98,6 +100,17 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(path, True)
 
 
+def side_by_side(spark: SparkSession, job: Callable, inputs: dict[str, DataFrame]) -> None:
+    """Run `job(name, rows)` for all inputs at once, so that cores one leaves idle serve the others.
+
+    The jobs must not depend on each other. All have ended by the time that an error is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(job), *it) for it in inputs.items()]
+    for run in runs:
+        run.result()
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a CPU-bound stage: one per core, or the shuffle width if that was set higher."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)

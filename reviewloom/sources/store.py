@@ -3,6 +3,7 @@
 import json
 import logging
 import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -31,6 +32,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 logger = logging.getLogger(__name__)
 _written_in_this_run: set[str] = set()
+_changing_settings = threading.Lock()
 
 
 class _Write(NamedTuple):
@@ -239,7 +241,8 @@ class Store:
     def _scan(self, table: str, paths: list[str], *extras: Column) -> DataFrame:
         own = [path for path in paths if path.startswith(f"{self._folder(table)}/")]
         seeded = sorted(set(paths).difference(own))
-        with temporary_settings(self.spark, {folders.LOOKUP_TASKS: task_count(self.spark)}):
+        few_lookups = {folders.LOOKUP_TASKS: task_count(self.spark)}
+        with _changing_settings, temporary_settings(self.spark, few_lookups):
             scans = [self.spark.read.schema(schema_of(table)).parquet(*seeded)] if seeded else []
             scans += [self._reader(table).load(own)] if own or not seeded else []
         return reduce(DataFrame.union, (scan.select("*", *extras) for scan in scans))
