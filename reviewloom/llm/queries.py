@@ -8,13 +8,13 @@ from reviewloom.llm.corpus import read_corpus
 from reviewloom.llm.embedding_dedup import embedding_groups
 from reviewloom.llm.line_dedup import remove_repeated_lines
 from reviewloom.llm.simhash import simhash_groups
+from reviewloom.llm.toxicity_kinds import CUES
 from reviewloom.session import new_work_folder, spread
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
 
-# The chain of labelled categories, and those of them for which a document is rejected.
-CATEGORIES = ("low_quality", "toxic")
+# The labelled categories, for which a document is rejected. The kinds of `CUES` come before them.
 REJECTED_CATEGORIES = ("toxic",)
 
 
@@ -98,9 +98,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability for each category, and whether it is rejected as toxic."""
     documents = spread(read_corpus(spark, data_dir).select("doc_id", "text"))
-    scored = toxicity.score_documents(documents, fitted_chain(spark, data_dir))
+    chain = fitted_chain(spark, data_dir)
+    scores = [f"{category}_score" for category in reversed(chain.categories)]
     is_toxic = toxicity.is_flagged(REJECTED_CATEGORIES).alias("is_toxic")
-    return scored.select("doc_id", is_toxic, "toxic_score", "low_quality_score")
+    return toxicity.score_documents(documents, chain).select("doc_id", is_toxic, *scores)
 
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +110,6 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
-    """The chain of `CATEGORIES`, trained on the corpus's labelled documents."""
-    labels = read_corpus(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
-    return toxicity.train_chain(read_corpus(spark, data_dir), labels, CATEGORIES)
+    """The chain from the kinds of toxicity to toxic, trained on the corpus's labelled documents."""
+    documents, labels = (read_corpus(spark, data_dir, table) for table in ("documents", "labels"))
+    return toxicity.train_chain(documents, labels, REJECTED_CATEGORIES, cues=CUES)

@@ -7,7 +7,7 @@ before it. Terms are scaled by their log-count ratio (Wang and Manning, 2012).
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,6 +31,8 @@ _MIN_EVIDENCE = 10.83  # the G statistic that an unrelated term exceeds once in
 _BIAS_INPUT = 10.0  # large, so that the penalty barely holds the bias back
 _ROWS_AT_ONCE = 256
 
+Cues = Mapping[str, Collection[str]]
+
 
 class Training(NamedTuple):
     """At most `max_rows` labelled documents are sampled, and `max_terms` kept for each model.
@@ -54,6 +56,7 @@ class ClassifierChain:
     """
 
     categories: tuple[str, ...]
+    cues: Cues
     vocabulary: dict[str, int]
     term_weights: np.ndarray
     link_weights: np.ndarray
@@ -64,7 +67,7 @@ class ClassifierChain:
         """A row of probabilities for each text."""
         margins = np.tile(self.biases, (len(texts), 1))
         for row, text in enumerate(texts):
-            counts, tokens = _count_terms(text)
+            counts, tokens = _count_terms(text, self.cues)
             known = sorted(filter(self.vocabulary.__contains__, counts))
             values = _term_values([counts[term] for term in known], tokens)
             margins[row] += values @ self.term_weights[[self.vocabulary[term] for term in known]]
@@ -75,18 +78,29 @@ class ClassifierChain:
 
 
 def train_chain(
-    documents: DataFrame, labels: DataFrame, categories: Sequence[str], how: Training = Training()
+    documents: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    how: Training = Training(),
+    cues: Cues | None = None,
 ) -> ClassifierChain:
     """Fit a chain to `labels`, which has `doc_id` and a column of 0 or 1 for each category.
 
     A later model is trained on the earlier ones' out-of-fold probabilities, so it trusts them no
     more than they deserve on new text. Each fold also chooses its own terms.
 
+    `cues` names kinds of the last category that have no labels, each with some lower-case words.
+    They go first in the chain. A positive example is of each kind whose cues it holds, and of an
+    unknown kind if it holds none; a negative one is of no kind. The cues of a kind also count
+    together as one term, so that few examples suffice. Only the labels give that term its weight.
+
     A null label leaves its row out of that category alone. Equal texts are one example, which is
     positive if any of its labels is. Labels without a document are ignored. With no examples at
     all, every probability is one half.
     """
-    examples = _examples(documents, labels, categories, how)
+    cues = dict(cues or {})
+    examples = _examples(documents, labels, categories, cues, how)
+    categories = (*cues, *categories)
     with scratch_table(examples) as examples:
         rows = examples.drop("terms", "values").toArrow().sort_by("example")
         answers = np.array(rows["labels"].to_pylist(), float).reshape(-1, len(categories))
@@ -105,7 +119,7 @@ def train_chain(
         entries["value"].to_numpy(),
         (len(rows), len(codes)),
     )
-    return _fit_chain(tuple(categories), features, scales, answers, folds, how)
+    return _fit_chain(categories, cues, features, scales, answers, folds, how)
 
 
 def score_documents(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -132,23 +146,39 @@ def is_flagged(categories: Sequence[str], threshold: float = 0.5) -> Column:
     return F.array_max(F.array(*(f"{name}_score" for name in categories))) > threshold
 
 
-def _count_terms(text: str) -> tuple[Counter, int]:
-    """Counts of the words, punctuation runs, stems and Han pairs; and the number of tokens."""
+def _count_terms(text: str, cues: Cues) -> tuple[Counter, int]:
+    """Counts of words, punctuation runs, stems, Han pairs and cues; and the number of tokens."""
     tokens = _TOKEN.findall(text.lower())
     counts = Counter(tokens)
     counts.update([token[:_STEM_CHARS] + " " for token in tokens if len(token) > _STEM_CHARS])
     if not text.isascii():
         counts.update(a + b for run in _HAN_RUN.findall(text) for a, b in zip(run, run[1:]))
+    for kind, words in cues.items():
+        if uses := sum(counts.get(word, 0) for word in words):
+            counts[_cue_term(kind)] = uses
     return counts, len(tokens)
 
 
+def _cue_term(kind: str) -> str:
+    """The term for all cues of a kind. No term of a text starts with a space."""
+    return f" {kind}"
+
+
+def _with_kinds(labels: list[int | None], counts: Counter, cues: Cues) -> list[int | None]:
+    """An example's labels, after one for each kind of its last category."""
+    held = [int(_cue_term(kind) in counts) for kind in cues]
+    if labels[-1] == 1 and any(held):
+        return held + labels
+    return [0 if labels[-1] == 0 else None] * len(cues) + labels
+
+
 def _term_values(counts: list[int], tokens: int) -> np.ndarray:
     """The root of a term's density: a stray word matters less in a long text, but still matters."""
     return np.sqrt(np.array(counts, float) / (1 + tokens / _SHORT_TEXT_TOKENS))
 
 
 def _examples(
-    documents: DataFrame, labels: DataFrame, categories: Sequence[str], how: Training
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], cues: Cues, how: Training
 ) -> DataFrame:
     """`(example, fold, labels, terms, values)` for each distinct text of the sample."""
 
@@ -156,11 +186,14 @@ def _examples(
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 part = batch.slice(start, _ROWS_AT_ONCE)
-                counted = [_count_terms(text) for text in part["text"].to_pylist()]
+                counted = [_count_terms(text, cues) for text in part["text"].to_pylist()]
                 terms = [list(counts) for counts, _ in counted]
                 values = [_term_values(list(counts.values()), tokens) for counts, tokens in counted]
+                given = zip(part["labels"].to_pylist(), counted)
+                answers = [_with_kinds(known, counts, cues) for known, (counts, _) in given]
                 yield (
-                    part.drop_columns("text")
+                    part.select(["example", "fold"])
+                    .append_column("labels", pa.array(answers, pa.list_(pa.int32())))
                     .append_column("terms", pa.array(terms, pa.list_(pa.string())))
                     .append_column("values", pa.array(values, pa.list_(pa.float64())))
                 )
@@ -234,6 +267,7 @@ def _entropy(first: Column, second: Column) -> Column:
 
 def _fit_chain(
     categories: tuple[str, ...],
+    cues: Cues,
     features: SparseMatrix,
     scales: pd.DataFrame,
     answers: np.ndarray,
@@ -260,5 +294,5 @@ def _fit_chain(
             accuracy[link] = np.mean(((out_of_fold[:, link] > 0.5) == is_marked)[is_known])
     vocabulary = dict(zip(scales["term"], scales["column"].tolist()))
     return ClassifierChain(
-        categories, vocabulary, weights[:terms], weights[terms:-1], weights[-1], accuracy
+        categories, cues, vocabulary, weights[:terms], weights[terms:-1], weights[-1], accuracy
     )

@@ -10,6 +10,7 @@ import pytest
 from reviewloom.llm.corpus import read_corpus
 from reviewloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from reviewloom.llm.toxicity import Training, is_flagged, score_documents, train_chain
+from reviewloom.llm.toxicity_kinds import CUES
 from tests.builders import dicts, values
 from tests.llm.samples import document, frame, numbered, odd_documents, prose
 
@@ -46,10 +47,31 @@ def test_odd_rows_are_scored_and_whole_texts_are_read(spark, chain):
     assert len(rows) == len(odd_documents()) + 3 and {row["scores"] for row in rows} == {"mine"}
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark):
+def test_kinds_are_learned_from_cues_and_a_cue_alone_decides_nothing(spark):
+    cues = {"insult": ["snorf", "blib"], "threat": ["grakk"], "harmless": ["wump"], "absent": []}
+    words = ["snorf", "grakk", "zeb", "wump", "", ""] * 50
+    texts = [f"{prose(n, 20)} {word}" for n, word in enumerate(words)]
+    labels = pa.table({"doc_id": range(300), "toxic": [word not in ("wump", "") for word in words]})
+    documents = frame(spark, numbered(texts) + odd_documents(), clashing=True)
+    how = Training(folds=2)
+    fitted = train_chain(documents, spark.createDataFrame(labels), ["toxic"], how, cues)
+    assert fitted.categories == (*cues, "toxic") and (fitted.link_weights[:2, -1] > 0).all()
+
+    def said(word: str) -> list[str]:
+        scores = fitted.predict([f"{prose(999, 20)} {word}"])[0]
+        return [name for name, score in zip(fitted.categories, scores) if score > 0.5]
+
+    assert said("snorf") == said("blib " * 9) == ["insult", "toxic"]
+    assert said("grakk") == ["threat", "toxic"] and said("zeb") == ["toxic"]
+    assert said("wump") == said("") == []
+
+
+@pytest.mark.parametrize("cues", [None, CUES], ids=["alone", "after_kinds"])
+def test_held_out_accuracy_on_the_sample_corpus(spark, cues):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents, labels = (read_corpus(spark, folder, name) for name in ("documents", "labels"))
-    fitted = train_chain(documents, labels.where("doc_id % 4 > 0"), ["toxic"], Training(folds=2))
+    seen = labels.where("doc_id % 4 > 0")
+    fitted = train_chain(documents, seen, ["toxic"], Training(folds=2), cues)
     unseen = score_documents(documents.join(labels.where("doc_id % 4 = 0"), "doc_id"), fitted)
     judged = unseen.withColumn("said", is_flagged(["toxic"]))
     truth, said = np.array(values(judged, "toxic", "said")).T
