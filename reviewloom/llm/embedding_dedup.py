@@ -56,7 +56,7 @@ def embedding_groups(
         "vec_id",
         F.struct("label", F.size("embedding").alias("length")).alias("space"),
         F.col("embedding").alias("vector"),
-        F.when(_is_comparable(), _digest("label", "embedding")).alias("node"),
+        F.when(is_comparable(), _digest("label", "embedding")).alias("node"),
     )
     distinct = rows.where("node IS NOT NULL").groupBy("node", "space", "vector")
     counted = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
@@ -83,7 +83,8 @@ def embedding_groups(
     )
 
 
-def _is_comparable() -> Column:
+def is_comparable() -> Column:
+    """Whether a row has a label, and a vector of finite numbers that are not all zero."""
     finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda number: number != 0)
 

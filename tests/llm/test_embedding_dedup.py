@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.llm import sign_sketch
 from reviewloom.llm.embedding_dedup import THRESHOLD, embedding_groups, promising_seats
+from reviewloom.llm.embedding_recall import measure_recall
 from reviewloom.llm.permutation_index import PermutationIndex
 from reviewloom.session import materialize
 from tests.builders import values
@@ -98,5 +99,22 @@ def test_odd_rows(spark):
     linked = [(30, 3, 30, True), (30, 3, 30, True), (None, 3, 30, False), (31, 3, 30, False)]
     ids, vectors, labels = zip(*rows)
     clashing = dict.fromkeys(("node", "vector", "space", "n_links", "kept"), F.lit("mine"))
-    result = embedding_groups(table(spark, vectors, labels, ids).withColumns(clashing))
+    embeddings = table(spark, vectors, labels, ids).withColumns(clashing)
+    result = embedding_groups(embeddings)
     assert Counter(values(result, *RESULT)) == Counter(alone + linked)
+    assert measure_recall(embeddings, result) == (3, 3, 3)
+    assert measure_recall(embeddings.limit(0), result.limit(0)).share == 1
+
+
+def test_the_measured_recall_shows_what_a_poor_index_misses(spark):
+    draw = np.random.default_rng(5)
+    originals = units(draw.standard_normal((300, 64)))
+    vectors = np.vstack([originals, turned(draw, originals, 0.94)]).astype(np.float32)
+    labels = np.arange(600) % 3
+    embeddings = table(spark, vectors, labels)
+    groups = embedding_groups(embeddings, index=PermutationIndex(nearest=1, min_shared=1))
+    true_links = sum(row[1] for row in brute_force(vectors, labels))
+    recall = measure_recall(embeddings, groups)
+    assert recall == (600, true_links, sum(values(groups, "n_links"))) and recall.share < 0.9
+    sampled = measure_recall(embeddings, groups, max_probes=200)
+    assert sampled.probes == 200 and abs(sampled.share - recall.share) < 0.1
