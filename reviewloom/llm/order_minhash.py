@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.llm.corpus import readable
+from reviewloom.llm.corpus import carry, readable, restore
+from reviewloom.operators.joins import skew_join
+from reviewloom.session import materialize, spread
 
 _ENTRY_TYPE = np.dtype("<u4")
 _BEYOND_TEXT = 0x110000  # pads a text at both ends, and is no code point
@@ -37,6 +39,25 @@ class OrderMinHash:
         if not 0 < self.picks < self.k or self.entries < 1:
             raise ValueError("A signature needs an entry, and from 1 to k - 1 picks for each")
 
+    def fingerprints(self, documents: DataFrame) -> DataFrame:
+        """Per row, repeated ones included: `doc_id` and its text's signature, as `fingerprint`."""
+        texts = spread(documents.select("doc_id", "text"))
+        return texts.select("doc_id", self.signature("text").alias("fingerprint"))
+
+    def compare(self, pairs: DataFrame, fingerprints: DataFrame) -> DataFrame:
+        """Add the `likeness` of each row's `doc_id` and `other_id`, without reading their texts.
+
+        It is null if either id is null or has no fingerprint. An id that has several is represented
+        by the least of them. One document may be in any share of the pairs.
+        """
+        known = materialize(fingerprints.groupBy("doc_id").agg(F.min("fingerprint")))
+        rows = carry(pairs, one=F.col("doc_id"), other=F.col("other_id"))
+        for end in ("one", "other"):
+            rows = skew_join(rows, known.toDF(end, f"{end}_signature"), end, "left")
+        left, right = F.col("one_signature"), F.col("other_signature")
+        both_known = left.isNotNull() & right.isNotNull()
+        return restore(rows, likeness=F.when(both_known, self.likeness(left, right)))
+
     def signature(self, text: Column | str) -> Column:
         """The signature of a whole text, as binary. Null counts as empty.
 

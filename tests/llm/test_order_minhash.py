@@ -4,6 +4,7 @@ from math import comb
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reviewloom.llm.order_minhash import OrderMinHash
 from tests.builders import values
@@ -54,3 +55,17 @@ def test_odd_texts_have_full_signatures_that_depend_on_the_text_alone(spark):
     assert len(signed) == len(rows) and {len(signature) for _, signature in signed} == {256}
     texts, signatures = zip(*{(text or "", signature) for text, signature in signed})
     assert len(texts) == len(set(texts)) == len(set(signatures))
+
+
+def test_listed_pairs_are_compared_by_their_fingerprints(spark):
+    sketch = OrderMinHash()
+    fingerprints = sketch.fingerprints(frame(spark, odd_documents(), clashing=True))
+    assert fingerprints.count() == len(odd_documents())
+    expected = [(9001, 9002, 1), (9001, 9002, 1), (9004, 9004, 1), (9004, 9003, 0)]
+    expected += [(9001, 5, None), (None, 9001, None)]
+    ids, others, _ = zip(*expected)
+    pairs = spark.createDataFrame(pa.table({"doc_id": ids, "other_id": others}))
+    compared = sketch.compare(pairs.withColumn("other", F.lit("mine")), fingerprints)
+    found = values(compared, "doc_id", "other_id", "likeness", "other")
+    assert Counter(found) == Counter((*row, "mine") for row in expected)
+    assert values(sketch.compare(pairs, fingerprints.limit(0)), "likeness") == [None] * len(ids)
