@@ -49,20 +49,28 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: SparseMatrix, labels: np.ndarray, is_used: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """The weights of least log loss on the used rows, with a ridge penalty, by L-BFGS."""
+    """The weights of least log loss on the used rows, with a ridge penalty, by L-BFGS.
 
-    def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+    Each step starts from every weight's own curvature, because rare and common features differ in
+    it by orders of magnitude.
+    """
+    columns = features.transposed()
+    squares = columns._replace(values=columns.values**2)
+
+    def loss_and_derivatives(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         margins = features.times(weights)
-        loss = is_used @ (np.logaddexp(0, margins) - labels * margins)
-        slope = features.transposed().times(is_used * (sigmoid(margins) - labels))
-        return loss + penalty * weights @ weights / 2, slope + penalty * weights
+        chances = sigmoid(margins)
+        loss = np.sum(np.logaddexp(0, margins) - labels * margins, where=is_used)
+        slope = columns.times(is_used * (chances - labels)) + penalty * weights
+        curvature = squares.times(is_used * chances * (1 - chances)) + penalty
+        return loss + penalty * weights @ weights / 2, slope, curvature
 
     weights, history = np.zeros(features.shape[1]), deque(maxlen=_REMEMBERED_STEPS)
-    loss, slope = loss_and_slope(weights)
+    loss, slope, curvature = loss_and_derivatives(weights)
     for _ in range(_MAX_STEPS):
-        step = -_newton_direction(slope, history)
+        step = -_newton_direction(slope, curvature, history)
         while (promised := -step @ slope) > _LEAST_GAIN * max(loss, 1):
-            new_loss, new_slope = loss_and_slope(weights + step)
+            new_loss, new_slope, curvature = loss_and_derivatives(weights + step)
             if new_loss <= loss - _SUFFICIENT_DECREASE * promised:
                 break
             step /= 2
@@ -73,16 +81,16 @@ def fit_logistic(
     return weights
 
 
-def _newton_direction(slope: np.ndarray, history: deque) -> np.ndarray:
-    """The slope divided by the curvature that the recent steps and their changes in slope show."""
+def _newton_direction(slope: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    """The slope divided by the curvature, corrected by recent steps and their changes in slope."""
     if not history:
-        return slope / max(np.linalg.norm(slope), 1)
+        return slope / curvature
     shares = []
     for step, change in reversed(history):
         shares.append(step @ slope / (step @ change))
         slope = slope - shares[-1] * change
     step, change = history[-1]
-    slope = slope * (step @ change) / (change @ change)
+    slope = slope / curvature * (step @ change) / (change / curvature @ change)
     for step, change in history:
         slope = slope + (shares.pop() - change @ slope / (step @ change)) * step
     return slope

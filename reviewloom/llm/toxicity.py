@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.llm.corpus import carry, readable, restore, uniform
@@ -28,6 +28,8 @@ _HAN_RUN = re.compile(f"[{_HAN}]{{2,}}")
 _STEM_CHARS = 5
 _SHORT_TEXT_TOKENS = 100
 _MIN_EVIDENCE = 10.83  # the G statistic that an unrelated term exceeds once in 1,000 times
+_MIN_MARKED_TEXTS = 3  # in a rare category, fewer would reach that evidence by chance
+_MIN_RATIO = 3  # a large sample gives that evidence even to common words that barely differ
 _BIAS_INPUT = 10.0  # large, so that the penalty barely holds the bias back
 _ROWS_AT_ONCE = 256
 
@@ -107,7 +109,7 @@ def train_chain(
         folds = rows["fold"].to_numpy()
         use = F.inline(F.arrays_zip("terms", "values")).alias("term", "value")
         uses = examples.select("example", "fold", "labels", use)
-        chosen = materialize(_choose_terms(uses, answers, folds, how))
+        chosen = materialize(_choose_terms(uses, answers, folds, len(cues), how))
         entries = uses.join(F.broadcast(chosen), "term", "left_semi")
         entries = entries.select("example", F.xxhash64("term").alias("code"), "value").toArrow()
     scales = chosen.withColumn("code", F.xxhash64("term")).toArrow().to_pandas()
@@ -154,7 +156,7 @@ def _count_terms(text: str, cues: Cues) -> tuple[Counter, int]:
     if not text.isascii():
         counts.update(a + b for run in _HAN_RUN.findall(text) for a, b in zip(run, run[1:]))
     for kind, words in cues.items():
-        if uses := sum(counts.get(word, 0) for word in words):
+        if uses := sum(counts[word] for word in counts.keys() & words):
             counts[_cue_term(kind)] = uses
     return counts, len(tokens)
 
@@ -219,12 +221,15 @@ def _examples(
 
 
 def _choose_terms(
-    uses: DataFrame, answers: np.ndarray, folds: np.ndarray, how: Training
+    uses: DataFrame, answers: np.ndarray, folds: np.ndarray, kinds: int, how: Training
 ) -> DataFrame:
     """`(link, held_out, term, scale)`: the terms that most surely speak for each model's category.
 
     A model is that of one link of the chain without the fold `held_out`. The final model has
     `held_out = how.folds`, which is no fold.
+
+    The first `kinds` links get only terms that also speak for the last. Otherwise they would learn
+    the language of their cues, with all its common words.
     """
     links, tallies, models = range(answers.shape[1]), [], []
     for link in links:
@@ -241,8 +246,10 @@ def _choose_terms(
                 f"struct({link} AS link, {held_out} AS held_out, {marked} AS marked, "
                 f"{clean} AS clean, {all_marked}D AS all_marked, {all_clean}D AS all_clean)"
             )
-    counts = uses.groupBy("term").agg(F.count("*").alias("texts"), *map(F.expr, tallies))
-    tables = counts.where("texts > 1").selectExpr("term", f"inline(array({', '.join(models)}))")
+    marked_texts = F.count_if(F.array_contains("labels", 1)).alias("marked_texts")
+    counts = uses.groupBy("term").agg(marked_texts, *map(F.expr, tallies))
+    counts = counts.where(F.col("marked_texts") >= _MIN_MARKED_TEXTS)
+    tables = counts.selectExpr("term", f"inline(array({', '.join(models)}))")
 
     marked, clean = F.col("marked"), F.col("clean")
     all_marked, all_clean = F.col("all_marked"), F.col("all_clean")
@@ -251,8 +258,11 @@ def _choose_terms(
         - _entropy(marked, clean)
         - _entropy(all_marked - marked, all_clean - clean)
     )
-    telling = tables.where(marked * all_clean > clean * all_marked).withColumn("evidence", evidence)
-    telling = telling.where(F.col("evidence") > _MIN_EVIDENCE)
+    telling = tables.where(marked * all_clean > _MIN_RATIO * clean * all_marked)
+    telling = telling.withColumn("evidence", evidence)
+    telling = telling.where((marked >= _MIN_MARKED_TEXTS) & (F.col("evidence") > _MIN_EVIDENCE))
+    speaks_for_last = F.max("link").over(Window.partitionBy("term", "held_out")) == links[-1]
+    telling = telling.withColumn("fits", speaks_for_last | (F.col("link") >= kinds)).where("fits")
     best = top_k(telling, [F.desc("evidence"), "term"], how.max_terms, ["link", "held_out"])
     prior = 1 / (all_marked + all_clean)
     scale = F.log((marked / all_marked + prior) / (clean / all_clean + prior))

@@ -66,6 +66,14 @@ def test_kinds_are_learned_from_cues_and_a_cue_alone_decides_nothing(spark):
     assert said("wump") == said("") == []
 
 
+def test_a_kind_does_not_learn_the_language_of_its_cues(spark):
+    endings = ["the snorf", "the", *["der grakk", "der"] * 4] * 16
+    documents = frame(spark, numbered(f"{prose(n, 5)} {end}" for n, end in enumerate(endings)))
+    labels = spark.range(len(endings)).selectExpr("id AS doc_id", "id % 2 = 0 AS toxic")
+    fitted = train_chain(documents, labels, ["toxic"], Training(folds=2), {"insult": ["snorf"]})
+    assert "snorf" in fitted.vocabulary and "the" not in fitted.vocabulary
+
+
 @pytest.mark.parametrize("cues", [None, CUES], ids=["alone", "after_kinds"])
 def test_held_out_accuracy_on_the_sample_corpus(spark, cues):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
