@@ -16,7 +16,15 @@ from reviewloom.operators.dictionary import Dictionary
 from reviewloom.operators.joins import broadcast_if_small, lookup, skew_join, with_presence, without
 from reviewloom.operators.ranking import first_per_key, number_rows
 from reviewloom.operators.reviews import is_valid
-from reviewloom.schemas import COMPLETED, FAILED, PROCESSING, QUEUED, REJECTED, REQUIRED_FIELDS
+from reviewloom.schemas import (
+    COMPLETED,
+    FAILED,
+    FINISHED,
+    PROCESSING,
+    QUEUED,
+    REJECTED,
+    REQUIRED_FIELDS,
+)
 from reviewloom.session import materialize, scratch_table
 from reviewloom.sources import review_files
 from reviewloom.sources.review_files import ReviewFiles
@@ -29,6 +37,9 @@ STAGED = "staged_reviews"
 # Why an upload fails after its file was accepted.
 NO_INPUT, ERROR = "no_input", "error"
 
+# If more uploads than this raise an error in one run, the cause is taken to lie outside them.
+MAX_FAULTS = 3
+
 _MESSAGE_CHARS = 500
 
 logger = logging.getLogger(__name__)
@@ -70,26 +81,35 @@ def register_uploads(store: Store, listing: DataFrame, now: datetime) -> DataFra
     )
 
 
-def load_queue(store: Store, dictionary: Dictionary, now: datetime) -> DataFrame:
+def load_queue(
+    store: Store, dictionary: Dictionary, now: datetime, max_faults: int = MAX_FAULTS
+) -> DataFrame:
     """Load the open uploads whose input is staged; return their finished records.
 
     Their ids were settled when they were staged. An upload that lacks a required column fails.
+    So does one that raises an error, unless more than `max_faults` do. That looks like an outage:
+    the job stops, and those uploads stay open with their input.
     """
-    return _load(store, _open_uploads(store).where("has_input"), dictionary, now)
+    return _load(store, _open_uploads(store).where("has_input"), dictionary, now, max_faults)
 
 
 def resume_open_uploads(
-    store: Store, reviews: DataFrame, dictionary: Dictionary, now: datetime
+    store: Store,
+    reviews: DataFrame,
+    dictionary: Dictionary,
+    now: datetime,
+    max_faults: int = MAX_FAULTS,
 ) -> DataFrame:
     """After a stop, finish every queued or processing upload; return the records with their `turn`.
 
     An upload is loaded from its staged input or else from its rows in `reviews`, and fails if it
     has neither. Rows are staged under their final ids first, so a restart cannot change those.
+    Errors are treated as in `load_queue`.
     """
     inputs = lookup(reviews, "upload_id", _open_uploads(store).where("NOT has_input"))
     settled = id_clashes.remap_claims(id_clashes.book_claims(inputs), store.read("books"))
     ingest.stage_reviews(store, id_clashes.with_final_ids(inputs, settled))
-    return _load(store, _open_uploads(store), dictionary, now)
+    return _load(store, _open_uploads(store), dictionary, now, max_faults)
 
 
 def _open_uploads(store: Store) -> DataFrame:
@@ -99,16 +119,19 @@ def _open_uploads(store: Store) -> DataFrame:
     return marked.withColumn("has_input", F.col("has_input") | F.isnotnull("missing_columns"))
 
 
-def _load(store: Store, uploads: DataFrame, dictionary: Dictionary, now: datetime) -> DataFrame:
+def _load(
+    store: Store, uploads: DataFrame, dictionary: Dictionary, now: datetime, max_faults: int
+) -> DataFrame:
     """Load uploads in turn: those that were under way first, then the oldest.
 
     All are tried in one plan. If that fails, each half is tried, until the uploads at fault stand
-    alone and are recorded as failed.
+    alone. They are recorded as failed last, once it is clear that they are few.
     """
     order = [F.col("status") != PROCESSING, "upload_time", "upload_id"]
     queue = materialize(number_rows(uploads, order, into="turn"))
     started = {"status": F.lit(PROCESSING), "last_updated": instant(now)}
     store.upsert("uploads", queue.withColumns(started), "upload_id")
+    faults: list[DataFrame] = []
 
     def load_turns(first: int, last: int) -> None:
         share = queue.where(F.col("turn").between(first, last)).drop("queue_position")
@@ -119,15 +142,21 @@ def _load(store: Store, uploads: DataFrame, dictionary: Dictionary, now: datetim
                 load_turns(first, (first + last) // 2)
                 load_turns((first + last) // 2 + 1, last)
                 return
+            if first > last or len(faults) == max_faults:
+                raise
             logger.exception("The upload of turn %d could not be loaded", first)
             message = f"{type(error).__name__}: {str(error).strip()}"[:_MESSAGE_CHARS]
-            records = share.withColumns({"failure": F.lit(ERROR), "error_message": F.lit(message)})
-        _finish(store, records, now)
+            blame = {"failure": F.lit(ERROR), "error_message": F.lit(message)}
+            faults.append(share.withColumns(blame))
+        else:
+            _finish(store, records, now)
 
     load_turns(1, queue.count())
-    finished = broadcast_if_small(queue.select("upload_id", "turn"))
-    store.delete(STAGED, finished.select("upload_id"))
-    return store.read("uploads").join(finished, "upload_id")
+    for records in faults:
+        _finish(store, records, now)
+    finished = store.read("uploads").where(F.col("status").isin(*FINISHED))
+    store.delete(STAGED, finished.select("upload_id"))  # also what a stopped run left behind
+    return finished.join(queue.select("upload_id", "turn"), "upload_id")
 
 
 def _append(store: Store, queue: DataFrame, dictionary: Dictionary, now: datetime) -> DataFrame:

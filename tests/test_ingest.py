@@ -291,3 +291,22 @@ def test_a_backlog_is_queued_for_loading(store, table, dictionary):
     loaded = upload_queue.load_queue(store, dictionary, NOW)
     assert values(loaded, "status", *ingest.UPLOAD_COUNTS) == [("completed", 1, 1, 0, 1)]
     assert store.read("book_comments").count() == 1 and store.read("staged_reviews").isEmpty()
+
+
+def test_an_outage_leaves_uploads_open_with_their_input(
+    store, table, dictionary, stop_before, monkeypatch
+):
+    rows = table("review_rows", review(1, "u", "b"), review(2, "v", "b"))
+    ingest.ingest_backlog(store, from_scanned(rows))
+    is_up = F.assert_true(F.isnull("content"), "made up for the test").isNull()
+    with monkeypatch.context() as outage, pytest.raises(Exception, match="made up for the test"):
+        outage.setattr(ingest, "apply_models", lambda store, comments, _: comments.where(is_up))
+        upload_queue.load_queue(store, dictionary, NOW, max_faults=1)
+    assert values(store.read("uploads"), "status") == ["processing"] * 2
+
+    stop_before("staged_reviews")
+    with pytest.raises(Stopped):
+        upload_queue.load_queue(store, dictionary, NOW)
+    assert upload_queue.load_queue(store, dictionary, NOW).isEmpty()
+    assert values(store.read("uploads"), "status", "processed_records") == [("completed", 1)] * 2
+    assert store.read("book_comments").count() == 2 and store.read("staged_reviews").isEmpty()
