@@ -102,14 +102,15 @@ def _register(arguments: Arguments) -> DataFrame:
 
 def _load_queue(arguments: Arguments) -> DataFrame:
     """Load the uploads that wait in the queue."""
-    return upload_queue.load_queue(_store(arguments), _dictionary(arguments), _now(arguments))
+    store, dictionary = _store(arguments), _dictionary(arguments)
+    return upload_queue.load_queue(store, dictionary, _now(arguments), arguments.max_faults)
 
 
 def _resume_uploads(arguments: Arguments) -> DataFrame:
     """Finish every upload that a stop left open; those without input fail."""
     store, dictionary = _store(arguments), _dictionary(arguments)
-    inputs = from_scanned(store.read("review_rows"))
-    return upload_queue.resume_open_uploads(store, inputs, dictionary, _now(arguments))
+    inputs, now = from_scanned(store.read("review_rows")), _now(arguments)
+    return upload_queue.resume_open_uploads(store, inputs, dictionary, now, arguments.max_faults)
 
 
 def _book(arguments: Arguments) -> DataFrame:
@@ -242,8 +243,13 @@ def _parser() -> argparse.ArgumentParser:
     for stream in (watch, follow):
         stream.add_argument("--every", help="keep going at this interval, such as '1 minute'")
     job(_register).add_argument("path")
-    job(_load_queue, reads_text=True)
-    job(_resume_uploads, reads_text=True)
+    for loader in (_load_queue, _resume_uploads):
+        job(loader, reads_text=True).add_argument(
+            "--max-faults",
+            type=int,
+            default=upload_queue.MAX_FAULTS,
+            help="stop if more uploads than this raise an error, and leave them open",
+        )
     job(_book).add_argument("ids", nargs="+")
     job(_upload).add_argument("ids", nargs="+")
     job(_superseded)
