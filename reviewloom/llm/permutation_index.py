@@ -20,6 +20,7 @@ from reviewloom.session import materialize
 
 _PIVOTS_PER_ROOT_OF_ROWS = 4
 _MIN_PIVOTS = 64
+_PIVOT_SPACING = 3  # the least angle between sampled pivots, in angles of the threshold
 _ROWS_AT_ONCE = 256
 _ROUNDING = 1e-9
 _POSTED = ("node", "core", "pivots", "sketch")
@@ -38,6 +39,9 @@ class PermutationIndex:
 
     The pivots are a sample of at most `max_pivots` vectors, the only rows that are collected.
     Every vector is indexed. `block_size` bounds a task's work and does not change the candidates.
+
+    Sampled pivots lie much further apart than linked vectors do. Otherwise a dense group would get
+    more pivots as it grows, until two near copies in it no longer had the same nearest ones.
     """
 
     nearest: int = 10
@@ -53,7 +57,7 @@ class PermutationIndex:
     def describe(self, vectors: DataFrame, threshold: float) -> DataFrame:
         """Add to each `(node, vector)` its `pivots`, nearest first, its `sketch` and any `core`.
 
-        A pivot's core is the vectors within half the threshold's angle of it. They all reach the
+        A core is the vectors within half the threshold's angle of a centre. They all reach the
         threshold with each other, so a crowd of near copies needs no comparing within itself.
         """
         shared = vectors.sparkSession.sparkContext.broadcast(self._fit(vectors, threshold))
@@ -61,7 +65,7 @@ class PermutationIndex:
 
         @F.arrow_udf("struct<pivots:array<int>, core:int, sketch:binary>")
         def description(batch: pa.Array) -> pa.Array:
-            return _describe(batch, shared.value, self.nearest, core_cosine, self.seed)
+            return _describe(batch, *shared.value, self.nearest, core_cosine, self.seed)
 
         return vectors.withColumn("near", description("vector")).select(*vectors.columns, "near.*")
 
@@ -84,8 +88,12 @@ class PermutationIndex:
                 break
         return self._seat(reduce(DataFrame.unionByName, settled))
 
-    def _fit(self, vectors: DataFrame, threshold: float) -> np.ndarray:
-        """Sampled vectors, none a near copy of another, made up by random directions."""
+    def _fit(self, vectors: DataFrame, threshold: float) -> tuple[np.ndarray, int]:
+        """The centres of the cores, and how many of them, from the first on, are pivots.
+
+        A sampled vector too close to an earlier one yields its place as a pivot to a random
+        direction. It is still a centre, unless it is a near copy of an earlier one.
+        """
         rows = vectors.count()
         wanted = max(_PIVOTS_PER_ROOT_OF_ROWS * math.isqrt(rows), _MIN_PIVOTS, self.nearest)
         wanted = min(wanted, self.max_pivots)
@@ -93,17 +101,17 @@ class PermutationIndex:
         drawn = vectors.where(lot * rows < 2 * wanted).orderBy(lot).limit(wanted)
         sample = drawn.select("vector").toArrow()["vector"].combine_chunks()
         if len(sample) == 0:
-            return np.ones((wanted, 1), np.float32)
+            return np.ones((wanted, 1), np.float32), wanted
         lengths = pc.list_value_length(sample)
         units = unit_rows(sample.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"])))
         units = units.astype(np.float32)
         draw = np.random.default_rng(self.seed)
         pivots = draw.standard_normal((wanted, units.shape[1]), np.float32)
-        for start in range(0, len(units), _ROWS_AT_ONCE):
-            close = units[start : start + _ROWS_AT_ONCE] @ units.T >= threshold
-            fresh = start + np.flatnonzero(~np.tril(close, start - 1).any(axis=1))
-            pivots[fresh] = units[fresh]
-        return pivots
+        spacing = min(_PIVOT_SPACING * math.acos(min(threshold, 1)), math.pi)
+        closest = _closest_earlier(units)
+        is_apart = closest < math.cos(spacing)
+        pivots[np.flatnonzero(is_apart)] = units[is_apart]
+        return np.vstack([pivots, units[~is_apart & (closest < threshold)]]), wanted
 
     def _post(self, postings: DataFrame, depth: int) -> DataFrame:
         """Lengthen each path by every pivot that leaves enough higher ones to share."""
@@ -141,26 +149,37 @@ class PermutationIndex:
         return seated.select(*_POSTED, "block", F.struct("space", "path", *ends).alias("tile"))
 
 
+def _closest_earlier(units: np.ndarray) -> np.ndarray:
+    """Each row's greatest cosine with a row before it."""
+    closest = []
+    for start in range(0, len(units), _ROWS_AT_ONCE):
+        cosines = units[start : start + _ROWS_AT_ONCE] @ units.T
+        is_earlier = np.tri(*cosines.shape, start - 1, bool)
+        closest.append(cosines.max(axis=1, where=is_earlier, initial=-np.inf))
+    return np.concatenate(closest)
+
+
 def _describe(
-    vectors: pa.Array, pivots: np.ndarray, nearest: int, core_cosine: float, seed: int
+    vectors: pa.Array, centres: np.ndarray, pivots: int, nearest: int, core_cosine: float, seed: int
 ) -> pa.Array:
     order = np.empty((len(vectors), nearest), np.int32)
+    centre = np.empty(len(vectors), np.int32)
     in_core = np.empty(len(vectors), bool)
     signs = np.empty((len(vectors), sign_sketch.BYTES), np.uint8)
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
-        # Vectors of an unusual length get the same pivots, cut short or repeated to fit.
-        fitted = pivots[:, np.arange(length) % pivots.shape[1]].astype(np.float64)
+        # Vectors of an unusual length get the same centres, cut short or repeated to fit.
+        fitted = centres[:, np.arange(length) % centres.shape[1]].astype(np.float64)
         fitted /= np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), _ROUNDING)
         alike, planes = np.flatnonzero(lengths == length), sign_sketch.random_planes(length, seed)
         for rows in np.array_split(alike, math.ceil(len(alike) / _ROWS_AT_ONCE)):
             units = unit_rows(vectors.take(rows))
             cosines, signs[rows] = units @ fitted.T, sign_sketch.sketch_rows(units, planes)
-            best = np.argpartition(cosines, -nearest, axis=1)[:, -nearest:]
+            best = np.argpartition(cosines[:, :pivots], -nearest, axis=1)[:, -nearest:]
             ranks = np.argsort(-np.take_along_axis(cosines, best, axis=1), axis=1)
             order[rows] = np.take_along_axis(best, ranks, axis=1)
-            in_core[rows] = cosines.max(axis=1) >= core_cosine
+            centre[rows], in_core[rows] = cosines.argmax(axis=1), cosines.max(axis=1) >= core_cosine
     lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * nearest, order.ravel())
-    cores = pa.array(order[:, 0].copy(), mask=~in_core)
+    cores = pa.array(centre, mask=~in_core)
     sketches = pa.array([row.tobytes() for row in signs], pa.binary())
     return pa.StructArray.from_arrays([lists, cores, sketches], ["pivots", "core", "sketch"])

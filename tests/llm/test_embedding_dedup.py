@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reviewloom.llm import sign_sketch
@@ -53,6 +54,27 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert (found <= truth).all() and found.sum() >= 0.97 * truth.sum() > 2900
 
 
+@pytest.mark.parametrize("rows", [4_500, 15_000])
+def test_recall_in_a_large_group_of_loose_near_copies_does_not_fall_with_its_size(spark, rows):
+    draw = np.random.default_rng(6)
+    vectors = units(draw.standard_normal((rows, 64)))
+    vectors[: rows // 3] = turned(draw, vectors[[0] * (rows // 3)], 0.94)
+    vectors = vectors.astype(np.float32)
+    found = np.array(values(embedding_groups(table(spark, vectors, [0] * rows)), *RESULT))[:, 1]
+    unit = units(vectors.astype(float))
+    truth = np.hstack([(part @ unit.T >= THRESHOLD).sum(axis=1) - 1 for part in np.split(unit, 30)])
+    assert (found <= truth).all() and found.sum() >= 0.97 * truth.sum() > 1000
+
+
+def test_tight_crowds_too_close_for_a_pivot_each_still_have_a_core_each(spark):
+    draw = np.random.default_rng(7)
+    centres = turned(draw, np.eye(64)[[0] * 3], 0.9)
+    vectors = turned(draw, centres[np.arange(600) % 3], 0.999).astype(np.float32)
+    rows = table(spark, vectors, [0] * 600).toDF("node", "vector", "space")
+    described = PermutationIndex().describe(rows, THRESHOLD).where("core IS NOT NULL")
+    assert [*Counter(values(described, "core")).values()] == [200] * 3
+
+
 def test_crowds_copies_and_chains_are_counted_exactly_in_small_blocks(spark):
     draw = np.random.default_rng(2)
     loners = units(draw.standard_normal((200, 32)))
