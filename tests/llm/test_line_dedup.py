@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from reviewloom.llm import queries
+from reviewloom.llm.corpus import read_corpus
 from reviewloom.llm.line_dedup import RunLength, remove_repeated_lines
 from tests.builders import dicts, load, values
 from tests.llm.samples import frame, numbered, odd_documents, prose
@@ -38,7 +39,7 @@ def test_runs_worked_by_hand_among_odd_rows(spark):
         ("a\nb\nc\nd", ""),
     ]
     rows = numbered(text for text, _ in cases) + odd_documents()
-    result = dicts(remove_repeated_lines(frame(spark, rows, clashing=True)))
+    result = dicts(remove_repeated_lines(frame(spark, rows, clashing=True), RunLength(3, 200)))
     expected = [*enumerate(text for _, text in cases)]
     expected += [(row["doc_id"], row["text"]) for row in odd_documents()]
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(expected)
@@ -46,7 +47,21 @@ def test_runs_worked_by_hand_among_odd_rows(spark):
     assert {(row["document"], row["removed"], row["a.b`c"]) for row in result} == {("mine",) * 3}
 
 
-@pytest.mark.parametrize("least", [RunLength(2, 99), RunLength(4, 14)])
+def test_by_default_every_later_occurrence_of_a_line_goes(spark):
+    cases = [
+        ("Home\nfirst\n\nShare this page", "Home\nfirst\n\nShare this page"),
+        (" Home\r\nsecond\n\nShare this page\nend", "second\n\nend"),
+        ("x\nthird\nx", "x\nthird"),
+        ("Home\nx", ""),
+    ]
+    rows = numbered(text for text, _ in cases) + odd_documents()
+    result = remove_repeated_lines(frame(spark, rows, clashing=True))
+    expected = [*enumerate(text for _, text in cases)]
+    expected += [(row["doc_id"], row["text"]) for row in odd_documents()]
+    assert Counter(values(result, "doc_id", "text")) == Counter(expected)
+
+
+@pytest.mark.parametrize("least", [RunLength(1), RunLength(2, 99), RunLength(4, 14)])
 def test_a_corpus_of_few_distinct_lines_matches_brute_force(spark, least):
     draw, lines = random.Random(7), [*"abcdefg", "", " a", "long line", "a much longer line"]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 12))) for _ in range(300)]
@@ -59,3 +74,6 @@ def test_the_query_matches_brute_force(spark, data_dir):
     ids, texts = zip(*rows)
     expected = [*zip(ids, cut_by_brute_force(texts, RunLength()))]
     assert values(queries.deduplicated_lines(spark, data_dir), "doc_id", "text") == expected != rows
+    least = RunLength(3, 200)
+    result = remove_repeated_lines(read_corpus(spark, data_dir), least)
+    assert values(result, "doc_id", "text") == [*zip(ids, cut_by_brute_force(texts, least))]
