@@ -1,8 +1,9 @@
-"""Known licences as rows of `(licence, terms, text)`, named by their SPDX identifiers."""
+"""Known licences as rows of `(licence, terms, text, partial)`, named by their SPDX identifiers."""
 
 import json
 from collections.abc import Iterator
-from itertools import product
+from importlib import resources
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ _NOTICE_PARTS = (
 _TITLES = ("", "{0} License", "The {0} License", "The {0} License ({0})")
 _TAG = "SPDX-License-Identifier:"
 _RESERVATION = "All rights reserved."
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # The published texts of short licences, and the standard headers of long ones.
 _MIT = """
@@ -108,6 +110,61 @@ _BSD_THIRD_CLAUSE = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
 """
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+_BOOST_TITLE = "Boost Software License - Version 1.0 - August 17th, 2003"
+_BOOST = """
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+display, distribute, execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to do so, all subject to
+the following:
+
+The copyright notices in the Software and this entire statement, including the above license grant,
+this restriction and the following disclaimer, must be included in all copies of the Software, in
+whole or in part, and all derivative works of the Software, unless such copies or derivative works
+are solely in the form of machine-executable object code generated by a source language processor.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND
+NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE
+LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_UNLICENSE_LINK = "For more information, please refer to <http://unlicense.org/>"
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -131,7 +188,10 @@ License, or (at your option) any later version.
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: short licences in full, standard headers, notices and SPDX tags."""
+    """The built-in catalogue: licences in full, standard headers, notices and SPDX tags.
+
+    A row is `partial` if its text is only the first paragraph of a licence or a header.
+    """
 
     def table(texts: Iterator[tuple[str, str]]) -> DataFrame:
         rows = [{"licence": name, "terms": _terms(name), "text": text} for name, text in texts]
@@ -141,7 +201,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
     leads = [_TAG, *map(" ".join, product(*_NOTICE_PARTS))]
     notices = table(_names()).withColumn("lead", F.explode(F.lit(leads)))
     notices = notices.withColumn("text", F.concat_ws(" ", "lead", "text")).drop("lead")
-    return table(_texts()).unionByName(notices)
+    entire = table(chain(_texts(), _long_texts())).unionByName(notices)
+    openings = table(_with_headings(_openings())).withColumn("partial", F.lit(True))
+    return entire.withColumn("partial", F.lit(False)).unionByName(openings)
 
 
 def read_licence_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,12 +233,21 @@ def _names() -> Iterator[tuple[str, str]]:
         yield from ((licence, spelling) for spelling in sorted(spellings))
 
 
+def _known_by_opening() -> list[tuple[str, str]]:
+    """Texts whose first paragraph identifies them even as a comment above other text."""
+    isc, zero_bsd = _ISC.format(condition=_ISC_CONDITION), _ISC.format(condition="")
+    return [("MIT", _MIT), ("Apache-2.0", _APACHE_HEADER), ("ISC", isc), ("0BSD", zero_bsd)]
+
+
+def _openings() -> list[tuple[str, str]]:
+    return [(licence, text.split("\n\n")[0]) for licence, text in _known_by_opening()]
+
+
 def _texts() -> Iterator[tuple[str, str]]:
-    """Whole texts, with and without the title and the reservation that often stand above them."""
-    bodies = [("MIT", _MIT), ("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MOZILLA_HEADER)]
-    bodies += [("ISC", _ISC.format(condition=_ISC_CONDITION)), ("0BSD", _ISC.format(condition=""))]
-    # The first paragraph identifies these even as a comment above other text.
-    bodies += [(licence, text.split("\n\n")[0]) for licence, text in bodies]
+    """The whole texts of short licences and of headers."""
+    bodies = [*_known_by_opening(), ("MPL-2.0", _MOZILLA_HEADER), ("Zlib", _ZLIB)]
+    bodies += [("BSL-1.0", title + _BOOST) for title in ("", _BOOST_TITLE)]
+    bodies += [("Unlicense", _UNLICENSE + link) for link in ("", _UNLICENSE_LINK)]
     for bullets in ("123", "***"):
         third = bullets[2] + _BSD_THIRD_CLAUSE
         bodies.append(("BSD-2-Clause", _BSD.format(*bullets, third_clause="")))
@@ -186,7 +257,22 @@ def _texts() -> Iterator[tuple[str, str]]:
             number = version.removesuffix(".0")
             for work in ("program", "library"):
                 bodies.append((licence, _GNU_HEADER.format(work=work, name=name, version=number)))
+    yield from _with_headings(bodies)
+    yield "LicenseRef-All-Rights-Reserved", _RESERVATION
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The licences in `licence_texts`, with and without any appendix on how to apply them."""
+    for file in (resources.files(__package__) / "licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield licence, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield licence, terms + end
+
+
+def _with_headings(bodies: list[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+    """Each text, with and without the title and the reservation that often stand above it."""
     for licence, body in bodies:
         for title, reservation in product(_TITLES, ("", _RESERVATION)):
             yield licence, f"{title.format(licence)}\n{reservation}\n{body}"
-    yield "LicenseRef-All-Rights-Reserved", _RESERVATION

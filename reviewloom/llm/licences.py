@@ -42,6 +42,7 @@ HOLDER_PLACES = (
     ("software is provided by", "as is and any"),
     ("provided as is and", "disclaims all warranties"),
     ("event shall", "be liable for any"),
+    ("recognize copyright laws", "dedicate any and all"),
 )
 _HOLDER = r"(?:[^\n]|\n(?!\n)){1,80}?"  # a name's worth of letters, within one paragraph
 
@@ -70,11 +71,16 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     is "all rights reserved" beside a licence. `digest` is the whole text's `canonical_digest`;
     unknown digests that recur are candidates for the catalogue.
 
+    `partial` tells that a licence was found by its first paragraph, and that the whole text is not
+    a known one. Clauses may have been added or changed, so `terms` then needs a reader's check. A
+    catalogue marks such paragraphs in an optional column `partial`.
+
     A text that is null, empty or without a match has no licences, and null terms and scope.
     Repeated rows are each reported. Texts are read once and never shuffled.
     """
     catalogue = known_licences(documents.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select(canonical_digest("text").alias("digest"), "licence", "terms")
+    partial = "partial" if "partial" in catalogue.columns else F.lit(False).alias("partial")
+    known = catalogue.select(canonical_digest("text").alias("digest"), "licence", "terms", partial)
     known = known.where(F.col("digest") != canonical_digest(F.lit(""))).distinct()
     canonical = spread(documents).select(
         document_key().alias("document"), _canonical("text").alias("canonical")
@@ -91,6 +97,8 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
             F.collect_set(F.when(is_match, F.struct("licence", "terms"))).alias("matches"),
             F.min(F.when(is_match, F.col("scope"))).alias("scope"),
             F.min(F.when(is_whole, F.col("digest"))).alias("digest"),
+            F.bool_and(F.when(is_whole, F.col("partial"))).alias("whole_is_partial"),
+            F.bool_or("partial").alias("any_is_partial"),
             F.count_if(is_whole).cast("int").alias("rows"),
         )
     )
@@ -103,6 +111,7 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
         strictest.alias("terms"),
         F.get(F.lit([*SCOPES]), "scope").alias("scope"),
         "digest",
+        F.coalesce("whole_is_partial", "any_is_partial", F.lit(False)).alias("partial"),
     )
 
 

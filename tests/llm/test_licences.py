@@ -1,4 +1,4 @@
-"""The copyright holders and the custom licence here are made up for the test."""
+"""The copyright holders, the added clause and the custom licence here are made up for the test."""
 
 import re
 import textwrap
@@ -54,9 +54,9 @@ def test_variants_match_and_changed_terms_do_not(spark):
 
 
 def test_a_licence_that_names_its_holder_in_the_body_matches(spark):
-    bodies = known_licences(spark).where("text LIKE '%BE LIABLE%'")
+    bodies = known_licences(spark).where("text RLIKE '(?s)EVENT.SHALL.{1,80}BE.LIABLE'")
     plain = dict(sorted(values(bodies, "licence", "text"), key=lambda row: -len(row[1])))
-    holder = re.compile(r"the\s+(copyright holders?|authors or copyright holders|author)\b", re.I)
+    holder = re.compile(r"the\s+(copyright holders?|authors or copyright holders|authors?)\b", re.I)
     texts, expected = [], []
     for licence, body in plain.items():
         named = holder.sub("Zoë Example & Co. Ltd.", body)
@@ -66,10 +66,38 @@ def test_a_licence_that_names_its_holder_in_the_body_matches(spark):
         expected += [(len(texts), [licence]), (len(texts) + 1, [licence])]
         texts += [named, comment, smuggled]
     whole = scan_licences(frame(spark, numbered(texts))).where("scope = 'text'")
-    assert {"MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause"} == set(plain)
+    assert {*"MIT ISC 0BSD BSD-2-Clause BSD-3-Clause BSL-1.0 Unlicense".split()} == set(plain)
     assert values(whole, "doc_id", "licences") == expected
 
 
+def test_the_entire_text_of_a_licence_matches_as_a_whole(spark):
+    names = (
+        "Unlicense Zlib BSL-1.0 CC0-1.0 CC-BY-SA-4.0 Apache-2.0 MPL-2.0 EPL-2.0 GPL-2.0 GPL-3.0 "
+        "LGPL-2.1 LGPL-3.0 GFDL-1.3"
+    ).split()
+    known = values(known_licences(spark).where("length(text) > 800"), "licence", "text")
+    longest = dict(sorted(known, key=lambda row: len(row[1])))
+    texts = [textwrap.indent(f"© 2020 Ada Example\n{longest[name]}", "# ") for name in names]
+    result = scan_licences(frame(spark, numbered(texts)))
+    expected = [(doc_id, [name], "text", False) for doc_id, name in enumerate(names)]
+    assert values(result, "doc_id", "licences", "scope", "partial") == expected
+
+
+def test_a_match_by_the_first_paragraph_alone_is_partial(spark):
+    known = known_licences(spark).where("licence = 'MIT' AND text LIKE '%BE LIABLE%'")
+    mit = min(values(known, "text"), key=len).strip()
+    cases = [
+        (mit, False),
+        ("Notes\nReleased under the MIT License.", False),
+        (f"{mit}\n\nThe Software may not be sold.", True),
+        (f"SPDX-License-Identifier: MIT\n\n{mit} The Software may not be sold.", True),
+        (mit.split("\n\n")[0], True),
+    ]
+    result = scan_licences(frame(spark, numbered(text for text, _ in cases)))
+    expected = [(doc_id, ["MIT"], partial) for doc_id, (_, partial) in enumerate(cases)]
+    assert values(result, "doc_id", "licences", "partial") == expected
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     known = known_licences(spark).select(canonical_digest("text").alias("digest"), "licence")
     assert known.distinct().groupBy("digest").count().where("count > 1").isEmpty()
