@@ -30,6 +30,10 @@ class RunLength(NamedTuple):
         return (F.size(run) >= self.lines) | (chars >= self.chars)
 
 
+# A window of one line would select every line and extend no match, so this one stands in for it.
+_PASSAGE = RunLength(lines=3, chars=200)
+
+
 def remove_repeated_lines(documents: DataFrame, least: RunLength = RunLength()) -> DataFrame:
     """Cut every repeated run out of `text`, and add the `removed_lines`, numbered from 0.
 
@@ -65,16 +69,27 @@ def repeated_runs(documents: DataFrame, least: RunLength = RunLength()) -> DataF
     place: in a document with a lower id (null ids come last), or further up in its own. Lines are
     compared without padding. Blank lines are passed over, and go only with a run around them.
 
+    Runs are found by winnowing with `least` as the window. If one line is enough, the window is
+    three lines or 200 characters, and an exact check follows for the repeats too short to fill it.
+    """
+    if least.lines < 1:
+        raise ValueError("A window needs one line or more")
+    hashed = spread(documents).select(document_key().alias("document"), _lines().alias("lines"))
+    if least.lines > 1:
+        return _winnowed_runs(hashed, least)
+    with scratch_table(hashed) as pinned:
+        passages = materialize(_winnowed_runs(pinned, _PASSAGE))
+        return passages.unionByName(_short_repeats(pinned, passages))
+
+
+def _winnowed_runs(hashed: DataFrame, least: RunLength) -> DataFrame:
+    """The spans of the repeated runs that fill a window.
+
     Each fingerprint is matched with its earliest position alone, so a line that is in every
     document costs one row per document. Where that position has other lines around it, the run may
     still repeat somewhere else; those positions are matched again, with the earliest that has the
     same lines around it.
     """
-    if least.lines < 1:
-        raise ValueError("A window needs one line or more")
-    hashed = spread(documents).select(document_key().alias("document"), _lines().alias("lines"))
-    if least.lines == 1:
-        return _later_lines(hashed)
     shared = _shared(hashed.select("document", F.inline(_fingerprints(F.col("lines"), least))))
     matches = materialize(_extend_matches(shared, ["fingerprint"]))
     unmatched = matches.withColumn("window", F.explode(_unmatched_windows(least)))
@@ -94,10 +109,11 @@ def _shared(fingerprinted: DataFrame) -> DataFrame:
         return materialize(skew_join(positions, repeated, "fingerprint", "left_semi"))
 
 
-def _later_lines(hashed: DataFrame) -> DataFrame:
-    """The spans for a window of one line, in which every line is a fingerprint.
+def _short_repeats(hashed: DataFrame, passages: DataFrame) -> DataFrame:
+    """The spans of the repeated lines that lie outside the passages and are shorter than a window.
 
-    Blank lines go if the two lines around them also follow each other at an earlier place.
+    Blank lines go if the two lines around them also follow each other at an earlier place. The
+    first line of a passage may be the second of such a pair, so it takes part for their sake.
     """
 
     def described(line: Column, place: Column) -> Column:
@@ -105,18 +121,26 @@ def _later_lines(hashed: DataFrame) -> DataFrame:
         return F.struct(
             line["hash"].alias("fingerprint"),
             line["number"].alias("last_line"),
+            line["chars"].alias("chars"),
             above["hash"].alias("above"),
             (line["number"] - above["number"] - 1).alias("blanks"),
         )
 
-    shared = _shared(hashed.select("document", F.inline(F.transform("lines", described))))
+    every_line = hashed.select("document", F.inline(F.transform("lines", described)))
+    short = every_line.where(F.col("chars") < _PASSAGE.chars).drop("chars")
+    numbers = F.posexplode(F.sequence("first_line", "last_line")).alias("depth", "last_line")
+    place = ["document", "last_line"]
+    cut = passages.select("document", numbers).groupBy(place).agg(F.max("depth").alias("depth"))
+    is_uncut, opens_passage = F.isnull("depth"), F.col("depth") == 0
+    marked = skew_join(short, cut.hint("shuffle_hash"), place, "left")
+    shared = _shared(marked.where(is_uncut | opens_passage))
 
     def later(positions: DataFrame, *on: str) -> DataFrame:
-        position = F.struct("document", "last_line")
+        position = F.struct(*place)
         earliest = shared.groupBy(*on).agg(F.min(position).alias("earliest"))
         return skew_join(positions, earliest, on).where(position != F.col("earliest"))
 
-    lines = later(shared.withColumn("blanks", F.lit(0)), "fingerprint")
+    lines = later(shared.where(is_uncut).withColumn("blanks", F.lit(0)), "fingerprint")
     spans = lines.unionByName(later(shared.where("blanks > 0"), "fingerprint", "above"))
     return spans.selectExpr("document", "last_line - blanks AS first_line", "last_line")
 

@@ -1,13 +1,15 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reviewloom.llm import queries
 from reviewloom.llm.corpus import read_corpus
-from reviewloom.llm.line_dedup import RunLength, remove_repeated_lines
+from reviewloom.llm.line_dedup import RunLength, remove_repeated_lines, repeated_runs
 from tests.builders import dicts, load, values
-from tests.llm.samples import frame, numbered, odd_documents, prose
+from tests.llm.samples import SCHEMA, frame, numbered, odd_documents, prose
 
 
 def cut_by_brute_force(texts: list[str], least: RunLength) -> list[str]:
@@ -61,6 +63,36 @@ def test_by_default_every_later_occurrence_of_a_line_goes(spark):
     assert Counter(values(result, "doc_id", "text")) == Counter(expected)
 
 
+def test_by_default_a_passage_is_matched_as_one_run(spark):
+    texts = ["a\nb\nc\nHome", "new\na\nb\nc\nend\nHome"]
+    spans = values(repeated_runs(frame(spark, numbered(texts))), "first_line", "last_line")
+    assert spans == [(1, 3), (5, 5)]
+
+
+def test_the_query_needs_fingerprints_for_all_but_short_lines(spark, tmp_path, no_fingerprints):
+    passage = prose(50, 60)
+    rows = numbered([f"Home\none\n{passage}", f"Home\ntwo\n{passage}"])
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
+
+    def second_text() -> str:
+        return dict(values(queries.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text"))[1]
+
+    assert second_text() == "two"
+    with no_fingerprints():
+        assert second_text() == f"two\n{passage}"
+
+
+def test_long_short_and_blank_lines_together_match_brute_force(spark):
+    draw = random.Random(11)
+    lines = [letter * length for letter in "abc" for length in (1, 2, 99, 100, 199, 200, 201)]
+    stock = draw.choices(lines + [""] * 8, k=400)
+    starts = [draw.sample(range(len(stock)), 3) for _ in range(300)]
+    pieces = [[stock[start : start + draw.randint(1, 5)] for start in some] for some in starts]
+    texts = ["\n".join(line for piece in some for line in piece) for some in pieces]
+    result = remove_repeated_lines(frame(spark, numbered(texts)))
+    assert values(result, "doc_id", "text") == [*enumerate(cut_by_brute_force(texts, RunLength()))]
+
+
 @pytest.mark.parametrize("least", [RunLength(1), RunLength(2, 99), RunLength(4, 14)])
 def test_a_corpus_of_few_distinct_lines_matches_brute_force(spark, least):
     draw, lines = random.Random(7), [*"abcdefg", "", " a", "long line", "a much longer line"]
