@@ -10,8 +10,8 @@ from reviewloom.llm import queries
 from reviewloom.llm.corpus import COLUMNS
 from reviewloom.session import pinned_table
 from reviewloom.sources.tables import table_path
-from tests.builders import dicts, load
-from tests.llm.samples import document, frame, odd_documents, prose
+from tests.builders import dicts, load, values
+from tests.llm.samples import document, frame, numbered, odd_documents, prose
 
 
 def ids(rows: list[dict]) -> Counter:
@@ -40,6 +40,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert ids([row for row in packed if row["piece"] == 0]) == ids(mixed)
 
 
+def test_copied_passages_are_cut_by_their_fingerprints(spark, tmp_path, no_fingerprints):
+    passage = prose(50, 60)
+    first = f"Home\n{passage}"
+    docs = frame(spark, numbered([first, passage, "Home\nnews"]))
+
+    def kept() -> list[tuple]:
+        cut = corpus_pipeline.cut_repeated_lines(spark, docs, str(tmp_path))
+        return values(cut, "doc_id", "text")
+
+    assert kept() == [(0, first), (2, "news")]
+    with no_fingerprints():
+        assert kept() == [(0, first), (1, passage), (2, "news")]
+
+
 def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, data_dir, tmp_path, monkeypatch):
     started = []
 
