@@ -50,7 +50,7 @@ def test_repeats_are_removed(run):
 
 def test_scans_write_their_findings(run, saved):
     (finding,) = run("scan-secrets", "--owner", "lang")[2]["findings"]
-    assert (finding["start"], finding["end"], finding["status"]) == (8, 24, "live")
+    assert (finding["start"], finding["end"], finding["status"]) == (0, 24, "live")
     assert [row["licences"] for row in run("scan-licences")] == [[], [], [], ["Apache-2.0"]]
     pairs = saved([{"doc_id": 2, "other_id": 2}])
     assert run("fingerprint", "--pairs", pairs) == [{"doc_id": 2, "other_id": 2, "likeness": 1}]
